@@ -1,0 +1,30 @@
+"""Choosing the leading rows of each group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollbook.functions.rules import ColumnOrName
+
+# The greatest rank limit that Spark applies before a shuffle, unless configured otherwise.
+MAX_TOP_COUNT = 1_000
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``rank_no``.
+
+    Up to ``MAX_TOP_COUNT`` Spark applies the limit in every task before the shuffle, so a group
+    of any size sends at most ``count`` rows per task. Without keys all rows are one group.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_no", rank).where(f"rank_no <= {count}")
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each group; null keys are equal."""
+    return top_per_group(rows, keys, order, 1).drop("rank_no")
