@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import ColumnOrName
 from rollbook.functions.text import as_text, matches
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 LINE_END = "\r\n"
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import integer_member, json_object, string_member
 from rollbook.functions.rules import first_match, with_costly_column
-from rollbook.functions.times import iso_text, run_started_at, timestamp_literal
-from rollbook.ingest.pages import STATE_KEY
+from rollbook.functions.times import iso_text, run_started_at, timestamp_literal, utc_now
+from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
 from rollbook.operators.dedup import keep_first
+from rollbook.operators.tallies import union_all
 
 # The members of a checkpoint with their types and the values of a fresh start.
 _MEMBERS = {
@@ -41,6 +42,23 @@ _RUN_COUNTS = (
     "expected_records",
     "actual_records",
 )
+_STATE_RESULTS = (
+    "min_by(source_total, page_offset) FILTER (WHERE source_total IS NOT NULL) AS total_records",
+    "zeroifnull(sum(stored_records)) AS stored_records",
+    "count(fault) AS faults",
+    "bool_or(page_offset = 0 AND stored_records > 0) AS has_first_page",
+    "min(page_offset) FILTER (WHERE follows_a_batch AND stored_records IS NULL) AS first_gap",
+    "zeroifnull(max(page_offset) FILTER (WHERE follows_a_batch)) AS last_end",
+    """
+    min(named_struct(
+        'page_offset', page_offset,
+        'reason', coalesce(fault, last_try.outcome),
+        'stage', if(fault IS NULL, 'API_FETCH', 'ARTIFACT_PERSISTENCE'),
+        'retry_count', last_try.attempt - 1,
+        'http_status', last_try.http_status))
+    FILTER (WHERE fault IS NOT NULL OR last_try IS NOT NULL AND source_total IS NULL) AS trouble
+    """,
+)
 MAX_FAILURE_DETAIL = 2_000
 
 
@@ -61,6 +79,38 @@ def current(saves: DataFrame) -> DataFrame:
     )
 
 
+def after_extraction(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    """The checkpoints for the given response outcomes and the batches made from them.
+
+    A state is complete once its batches are sound and hold the total that its first page
+    reported. Otherwise it has failed, for the reason of the first page that gave no sound batch,
+    and its counters stay at the first gap so that fetching goes on there.
+    """
+    states = _page_results(outcomes, batches).groupBy(*STATE_KEY).agg(*map(F.expr, _STATE_RESULTS))
+    status = F.expr("if(faults = 0 AND stored_records >= total_records, 'COMPLETED', 'FAILED')")
+    detail = """
+        concat_ws('; ', stored_records || ' of ' || total_records || ' records stored',
+            'no batch at offset ' || trouble.page_offset)
+    """
+    has_failed, first_gap = F.expr("status = 'FAILED'"), F.expr("if(has_first_page, first_gap, 0)")
+    failure = {
+        "failure_reason": F.expr("coalesce(trouble.reason, 'RECONCILIATION_FAILED')"),
+        "failure_stage": F.expr("coalesce(trouble.stage, 'RECONCILIATION')"),
+        "failure_detail": F.expr(detail),
+        "retry_count": F.expr("trouble.retry_count"),
+        "http_status": F.expr("trouble.http_status"),
+        "failed_at": iso_text(timestamp_literal(utc_now())),
+    }
+    return states.withColumn("status", status).select(
+        *STATE_KEY,
+        "status",
+        "total_records",
+        F.coalesce(F.when(has_failed, first_gap), "stored_records").alias("records_written"),
+        F.coalesce(F.when(has_failed, first_gap), "last_end").alias("last_completed_offset"),
+        *(F.when(has_failed, value).alias(name) for name, value in failure.items()),
+    )
+
+
 def checkpoint_document(updated_at: datetime) -> Column:
     """The JSON text that ``current`` reads, made from a row with its columns."""
     detail = F.substring("failure_detail", 1, MAX_FAILURE_DETAIL).alias("failure_detail")
@@ -136,3 +186,24 @@ def summary_document(completed_at: datetime) -> Column:
         F.expr(f"transform(failures, failure -> {failure}) AS failures"),
     )
     return F.to_json(document, {"ignoreNullFields": "true"})
+
+
+def _page_results(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    """What is known about each offset that was asked for or at which a sound batch ends."""
+    asked = outcomes.selectExpr(
+        *PAGE_KEY,
+        "if(outcome = 'ACCEPTED', source_total, NULL) AS source_total",
+        "struct(response_id, outcome, attempt, http_status) AS last_try",
+    )
+    stored = batches.selectExpr(
+        *STATE_KEY,
+        "source_offset AS page_offset",
+        "if(fault IS NULL, record_count, NULL) AS stored_records",
+        "fault",
+    )
+    ends = batches.where("fault IS NULL").selectExpr(
+        *STATE_KEY, "try_add(source_offset, record_count) AS page_offset", "true AS follows_a_batch"
+    )
+    facts = union_all([asked, stored, ends])
+    known = [F.max(column).alias(column) for column in facts.columns if column not in PAGE_KEY]
+    return facts.groupBy(*PAGE_KEY).agg(*known)

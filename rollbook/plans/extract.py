@@ -17,7 +17,7 @@ from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
 from rollbook.ingest.resume import resume_points
 from rollbook.schemas import SOURCE_FIELDS
 from rollbook.session import run_together
-from rollbook.sources.landing import LandingZone
+from rollbook.sources.landing import BATCH_FILES, LandingZone
 from rollbook.sources.named_files import write_files
 from rollbook.sources.scratch import checkpoint, scratch_table
 from rollbook.sources.tables import of_run
@@ -63,7 +63,7 @@ def extract(
     _, states = run_together(
         zone.spark,
         lambda: _list_in_manifest(sound.where("listed_checksum IS NULL"), zone),
-        lambda: checkpoint(_state_checkpoints(outcomes.where("is_known"), batches)),
+        lambda: checkpoint(checkpoints.after_extraction(outcomes.where("is_known"), batches)),
     )
     _, runs = run_together(
         zone.spark,
@@ -84,6 +84,12 @@ def write_run_summaries(states: DataFrame, zone: LandingZone) -> DataFrame:
     return runs
 
 
+def resume_run(zone: LandingZone, run_id: str | None = None) -> DataFrame:
+    """``resume`` for what one run, or every run, has left in a landing zone."""
+    saves, lines = zone.checkpoint_saves(run_id), zone.manifest_lines(run_id)
+    return resume(saves, lines, zone.stored_files(run_id, BATCH_FILES), zone.folder.uri, zone)
+
+
 def resume(
     saves: DataFrame, lines: DataFrame, files: DataFrame, store: str, zone: LandingZone
 ) -> DataFrame:
@@ -118,7 +124,10 @@ def _requested(
         if known_states.where(F.col("state_name") == state).isEmpty():
             raise InvalidRequest(f"{state!r} is not a known state")
         responses = responses.where(F.col("source_state") == state)
-    return of_run(responses, run_id)
+    responses = of_run(responses, run_id)
+    if run_id is not None and responses.isEmpty():
+        raise InvalidRequest(f"no response has landed for run {run_id!r}")
+    return responses
 
 
 def _write_batches(
@@ -167,51 +176,3 @@ def _list_in_manifest(batches: DataFrame, zone: LandingZone) -> None:
         iso_text(timestamp_literal(utc_now())).alias("persisted_at"),
     )
     zone.append_manifest(batches, F.to_json(line), ["source_state", "source_offset"])
-
-
-def _state_checkpoints(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
-    """A state is complete once its batches hold the total that its first page reported.
-
-    Otherwise its failure is that of the first page which yielded no sound batch, if there is one.
-    """
-    requested = outcomes.groupBy(*PAGE_KEY).agg(
-        F.expr("max(source_total) FILTER (WHERE outcome = 'ACCEPTED') AS source_total"),
-        F.expr("max(struct(response_id, outcome, attempt, http_status)) AS last_try"),
-    )
-    stored = batches.selectExpr(*STATE_KEY, "source_offset AS page_offset", "record_count", "fault")
-    trouble = """
-        named_struct(
-            'page_offset', page_offset,
-            'reason', coalesce(fault, last_try.outcome),
-            'stage', if(fault IS NULL, 'API_FETCH', 'ARTIFACT_PERSISTENCE'),
-            'retry_count', last_try.attempt - 1,
-            'http_status', last_try.http_status)
-    """
-    states = (
-        requested.join(stored, list(PAGE_KEY), "left")
-        .groupBy(*STATE_KEY)
-        .agg(
-            F.expr("min_by(source_total, page_offset) FILTER (WHERE source_total IS NOT NULL)"),
-            F.expr("zeroifnull(sum(record_count) FILTER (WHERE fault IS NULL))"),
-            F.expr("zeroifnull(max(try_add(page_offset, record_count)))"),
-            F.expr(f"min({trouble}) FILTER (WHERE fault IS NOT NULL OR source_total IS NULL)"),
-            F.count("fault"),
-        )
-        .toDF(*STATE_KEY, "total_records", "records_written", "last_completed_offset", "trouble", "faults")
-    )
-    failure = {
-        "failure_reason": F.expr("coalesce(trouble.reason, 'RECONCILIATION_FAILED')"),
-        "failure_stage": F.expr("coalesce(trouble.stage, 'RECONCILIATION')"),
-        "failure_detail": F.expr(
-            "concat_ws('; ', records_written || ' of ' || total_records || ' records',"
-            " 'no batch at offset ' || trouble.page_offset)"
-        ),
-        "retry_count": F.col("trouble.retry_count"),
-        "http_status": F.col("trouble.http_status"),
-        "failed_at": iso_text(timestamp_literal(utc_now())),
-    }
-    status = F.expr("if(faults = 0 AND records_written >= total_records, 'COMPLETED', 'FAILED')")
-    has_failed = F.expr("status = 'FAILED'")
-    return states.withColumn("status", status).withColumns(
-        {name: F.when(has_failed, value) for name, value in failure.items()}
-    )

@@ -26,6 +26,9 @@ def start(
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no > catalog.properties.get(marker, -1):
             catalog.publish(update(batch), **{marker: batch_no})
+        else:
+            # Stateful operators only commit their state once the batch has been read.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
