@@ -38,8 +38,3 @@ def try_day_month_year(text: ColumnOrName) -> Column:
     """``D/M/YYYY`` text as a date; null for any other layout or an impossible day."""
     iso = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
     return F.when(matches(text, _DAY_MONTH_YEAR), iso.try_cast("date"))
-
-
-def null_if_blank(text: ColumnOrName) -> Column:
-    """Null for the two ways a CSV file spells it: an empty field and the word ``NULL``."""
-    return F.nullif(F.nullif(text, F.lit("")), F.lit("NULL"))

@@ -11,11 +11,13 @@ All repetition in the patterns is possessive, so matching is linear and needs no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ColumnOrName
+from rollbook.functions.rules import ColumnOrName, with_costly_columns
 from rollbook.functions.text import as_text, matches
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -26,6 +28,9 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
 _COMMA_AND_FIELD = rf',(?:"({_INSIDE_QUOTES})"?+)?+([^,]*+)'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_REGULAR_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+# Spark's CSV parser takes these characters for the start or end of its input.
+_PARSER_MARKS = (BYTE_ORDER_MARK, "\0", "\uffff")
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -48,6 +53,34 @@ def csv_fields(record: ColumnOrName) -> Column:
     )
 
 
+def with_fields(
+    rows: DataFrame, record: str, names: Sequence[str], usual_counts: Sequence[int]
+) -> DataFrame:
+    """Replace a record by its leading values under ``names``; missing and empty ones are null.
+
+    Spark's parser is much faster than ``csv_fields`` but guesses at stray quotes, so it only gets
+    the records that are quoted regularly and have one of the usual numbers of fields.
+    """
+
+    def padded_if_regular(count: int) -> Column:
+        pattern = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD}){{{count - 1}}}+\z"
+        return F.when(matches(record, pattern), F.concat(record, F.lit("," * (len(names) - count))))
+
+    has_mark = reduce(or_, (F.contains(record, F.lit(mark)) for mark in _PARSER_MARKS))
+    regular = F.when(~has_mark, F.coalesce(*map(padded_if_regular, usual_counts)))
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = with_costly_columns(
+        with_costly_columns(rows, _regular=regular),
+        _quick=F.from_csv("_regular", schema, {"escape": '"'}),
+        _exact=F.when(F.isnull("_regular"), csv_fields(record)),
+    )
+    values = (
+        f"nullif(coalesce(_quick.{name}, get(_exact, {no})), '') AS {name}"
+        for no, name in enumerate(names)
+    )
+    return parsed.selectExpr(*(column for column in rows.columns if column != record), *values)
+
+
 def with_field_count(record: ColumnOrName, count: int) -> Column:
     """A record as written, but cut or padded to ``count`` fields so that more can be appended."""
     pattern = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{{count - 1}}}"

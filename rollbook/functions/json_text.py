@@ -19,12 +19,20 @@ from rollbook.functions.text import matches
 _RFC_8259 = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "rollbook_end_of_document"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_STRING = r'"[ !#-\[\]-\uffff]*+(?:\\["\\/bfnrt][ !#-\[\]-\uffff]*+)*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
+_PLAIN_LIST = rf"\A\[{_PLAIN_OBJECT}(?:, ?+{_PLAIN_OBJECT})*+\]\z"
 
 
 def valid_json(text: ColumnOrName) -> Column:
-    """The unchanged text if it is one valid JSON value, else null."""
+    """The unchanged text if it is one valid JSON value, else null.
+
+    The usual list of flat objects is recognised by a pattern, which is cheaper than a parser.
+    """
     values = F.from_json(_followed_by(text, f'"{_END_MARK}"'), "array<string>", _RFC_8259)
-    return F.when(F.array_position(values, _END_MARK) == 2, F.concat(text))
+    is_valid = matches(text, _PLAIN_LIST) | (F.array_position(values, _END_MARK) == 2)
+    return F.when(is_valid, F.concat(text))
 
 
 def json_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
@@ -38,9 +46,8 @@ def json_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
 
 
 def string_member(member: ColumnOrName) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    is_string = F.schema_of_variant(member) == "STRING"
-    return F.when(is_string, F.try_variant_get(member, "$", "string"))
+    """A variant's text if it is a JSON string, else null: no other kind casts to binary."""
+    return F.try_variant_get(member, "$", "binary").cast("string")
 
 
 def integer_member(member: ColumnOrName, integer_type: str = "bigint") -> Column:

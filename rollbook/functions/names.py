@@ -25,7 +25,7 @@ def name_words(name: ColumnOrName) -> Column:
     """The distinctive words of a name, in lower-case Latin letters and sorted."""
     letters, stand_ins = _latin_stand_ins()
     latin = F.translate(name, letters, stand_ins)
-    spaced = F.regexp_replace(F.regexp_replace(latin, r"[\p{M}']", ""), "[^a-z0-9]+", " ")
+    spaced = F.regexp_replace(F.regexp_replace(latin, r"\p{M}|'", ""), r"\P{Alnum}++", " ")
     return _sorted_words(F.regexp_replace(spaced, _FILLER, " "))
 
 

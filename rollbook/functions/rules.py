@@ -32,10 +32,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed exactly once per row.
+def with_costly_columns(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
 
     Catalyst copies the expression of an ordinary column into each filter that it pushes down,
     which would parse a document several times. It never looks through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    named = (value.alias(name) for name, value in values.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))

@@ -1,4 +1,8 @@
-"""Rules for names and other free text."""
+r"""Rules for names and other free text.
+
+In Java patterns ``\p{Alpha}`` and ``\p{Alnum}`` mean ASCII only, and they match several times
+faster than the same sets written as ranges.
+"""
 
 from __future__ import annotations
 
@@ -38,7 +42,7 @@ def is_valid_name(name: ColumnOrName) -> Column:
 
 
 def _has_letter(name: ColumnOrName) -> Column:
-    return matches(name, "[A-Za-z]")
+    return matches(name, r"\p{Alpha}")
 
 
 def _has_line_feed(name: ColumnOrName) -> Column:
@@ -52,7 +56,7 @@ def ascii_upper(text: ColumnOrName) -> Column:
 
 def fold(text: ColumnOrName) -> Column:
     """Only the ASCII letters and digits of a text, in upper case."""
-    return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return ascii_upper(F.regexp_replace(text, r"\P{Alnum}++", ""))
 
 
 def contains_pattern(text: ColumnOrName, pattern: ColumnOrName) -> Column:

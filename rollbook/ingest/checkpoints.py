@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import integer_member, json_object, string_member
-from rollbook.functions.rules import first_match, with_costly_column
+from rollbook.functions.rules import first_match, with_costly_columns
 from rollbook.functions.times import iso_text, run_started_at, timestamp_literal, utc_now
 from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
 from rollbook.operators.dedup import keep_first
@@ -72,7 +72,7 @@ def current(saves: DataFrame) -> DataFrame:
         value = string_member(source) if kind == "string" else integer_member(source, kind)
         return F.coalesce(value, F.lit(default)).alias(name)
 
-    return with_costly_column(latest, "body", body).select(
+    return with_costly_columns(latest, body=body).select(
         *STATE_KEY,
         F.isnotnull("body").alias("is_readable"),
         *(member(name, *reading) for name, reading in _MEMBERS.items()),

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.casts import null_if_blank
-from rollbook.functions.csv_text import csv_fields, csv_header, csv_records
-from rollbook.functions.rules import first_match, with_costly_column
+from rollbook.functions.csv_text import csv_fields, csv_header, csv_records, with_fields
+from rollbook.functions.rules import first_match, with_costly_columns
 from rollbook.schemas import LINEAGE_FIELDS, RECORD_COLUMNS, SOURCE_FIELDS
 from rollbook.sources.layout import folder_value
 
@@ -18,11 +17,17 @@ _KINDS = {
     "COMPACTED": f"headings = array{SOURCE_FIELDS + LINEAGE_FIELDS}",
     "EMPTY": "header = ''",
 }
+_LINEAGE = r"""
+    named_struct(
+        'batch_id', nullif(__BATCH_ID, 'NULL'),
+        'source_file', nullif(__SOURCE_FILE, 'NULL'),
+        'source_offset', if(__SOURCE_OFFSET RLIKE r'\A\d{1,18}\z', bigint(__SOURCE_OFFSET), NULL))
+"""
 
 
 def with_kind(files: DataFrame) -> DataFrame:
     """Add ``file_kind`` by the header: BATCH, COMPACTED, EMPTY without any record, or OTHER."""
-    headed = with_costly_column(files, "header", csv_header("file_text"))
+    headed = with_costly_columns(files, header=csv_header("file_text"))
     kinds = headed.withColumn("headings", csv_fields("header"))
     return kinds.select(*files.columns, first_match(_KINDS, "OTHER").alias("file_kind"))
 
@@ -51,32 +56,18 @@ def wrong_headers(files: DataFrame) -> DataFrame:
     return unreadable.select("file_uri", "file_kind", csv_header("file_text").alias("header"))
 
 
-def written_records(files: DataFrame) -> DataFrame:
-    """One row per ``record`` after the header, as written, in place of ``file_text``."""
-    carried = [column for column in files.columns if column != "file_text"]
-    numbered = files.select(*carried, F.posexplode(csv_records("file_text")).alias("_no", "record"))
-    return numbered.where("_no > 0").drop("_no")
-
-
 def parsed_records(files: DataFrame) -> DataFrame:
-    """``written_records`` as the nine source columns and the ``lineage`` of a compacted row.
+    """One row per record after the header, in place of ``file_text``.
 
-    Fields are taken by position; missing, empty and ``NULL`` fields are null.
+    It has the nine source columns and the ``lineage`` of a compacted row. Fields are taken by
+    position; missing, empty and ``NULL`` fields are null.
     """
-    rows = written_records(files)
-    carried = rows.columns[:-1]
-    fields = [null_if_blank(F.get("_fields", no)) for no in range(len(SOURCE_FIELDS + LINEAGE_FIELDS))]
-    *record, batch_id, source_file, offset = fields
-    lineage = F.struct(
-        batch_id.alias("batch_id"),
-        source_file.alias("source_file"),
-        F.regexp_substr(offset, F.lit(r"\A\d{1,18}\z")).cast("bigint").alias("source_offset"),
-    )
-    return with_costly_column(rows, "_fields", csv_fields("record")).select(
-        *carried,
-        *(value.alias(column) for value, column in zip(record, RECORD_COLUMNS, strict=True)),
-        lineage.alias("lineage"),
-    )
+    carried = [column for column in files.columns if column != "file_text"]
+    numbered = files.select(*carried, F.posexplode(csv_records("file_text")).alias("_no", "record"))
+    names = (*RECORD_COLUMNS, *LINEAGE_FIELDS)
+    rows = with_fields(numbered.where("_no > 0"), "record", names, (len(SOURCE_FIELDS), len(names)))
+    values = (f"nullif({column}, 'NULL') AS {column}" for column in RECORD_COLUMNS)
+    return rows.selectExpr(*carried, *values, f"{_LINEAGE} AS lineage")
 
 
 def batch_records(files: DataFrame) -> DataFrame:

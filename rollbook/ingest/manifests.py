@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import IntegrityError
 from rollbook.functions.json_text import integer_member, json_object, string_member
 from rollbook.functions.keys import batch_id
-from rollbook.functions.rules import any_empty, first_match, with_costly_column
+from rollbook.functions.rules import any_empty, first_match, with_costly_columns
 from rollbook.functions.text import matches
 from rollbook.functions.times import try_iso_instant
 from rollbook.ingest.files import checksums
@@ -41,7 +41,7 @@ def entries(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     kinds = {member: "variant" for member, _ in _MEMBERS.values()}
     filled = lines.where(matches("line_text", r"\S"))
-    typed = with_costly_column(filled, "line", json_object("line_text", kinds)).select(
+    typed = with_costly_columns(filled, line=json_object("line_text", kinds)).select(
         "line_id",
         "run_id",
         F.isnotnull("line").alias("is_readable"),

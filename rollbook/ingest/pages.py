@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import integer_member, json_items, json_object, string_member
 from rollbook.functions.keys import batch_id
-from rollbook.functions.rules import first_match, with_costly_column
+from rollbook.functions.rules import first_match, with_costly_columns
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.schemas import RECORD_COLUMNS, SOURCE_FIELDS
@@ -34,7 +34,7 @@ def judged(responses: DataFrame) -> DataFrame:
     A readable page also gets its ``record_count`` and the ``source_total`` that it reports. Each
     response is judged alone, so this works on a stream too.
     """
-    parsed = with_costly_column(responses, "page", json_object("body_text", _PAGE_SCHEMA))
+    parsed = with_costly_columns(responses, page=json_object("body_text", _PAGE_SCHEMA))
     digits = F.regexp_substr(string_member("page.total"), F.lit(r"\A\d+\z"))
     total = F.coalesce(integer_member("page.total"), digits.try_cast("bigint"), F.lit(0))
     count = F.expr("CAST(coalesce(array_size(page.records), 0) AS bigint)")

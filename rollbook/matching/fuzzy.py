@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import name_sound, name_words
-from rollbook.functions.rules import with_costly_column
+from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import fold
 from rollbook.matching.industry import main_division
 from rollbook.matching.suppliers import MIN_ADDRESS_LENGTH, MIN_NAME_LENGTH, with_suppliers
@@ -57,7 +57,7 @@ def match_suppliers(star: Star) -> DataFrame:
 def _features(star: Star) -> DataFrame:
     kept = ("enterprise_key", "enterprise_name", "registration_date", "district_code", "pincode")
     profiles = star.profiles(*kept, "state_code", "communication_address")
-    forms = with_costly_column(profiles, "words", name_words("enterprise_name")).withColumns(
+    forms = with_costly_columns(profiles, words=name_words("enterprise_name")).withColumns(
         {
             "name": F.array_join("words", ""),
             "sound": name_sound("words"),
@@ -90,8 +90,10 @@ def _rule_edges(features: DataFrame) -> DataFrame:
 
 def _typing_error_edges(features: DataFrame) -> DataFrame:
     place = ["scope", "pincode", "address"]
+    placed = features.dropna(subset=[*place, "spelling"])
+    shared = scratch_table(placed.groupBy(*place).count().where("count > 1"))
     spellings = (
-        features.dropna(subset=[*place, "spelling"])
+        placed.join(shared, place, "semi")
         .groupBy(*place, "spelling")
         .agg(F.min("enterprise_key").alias("node"))
     )

@@ -37,7 +37,7 @@ def predict_divisions(star: Star) -> DataFrame:
     Only the names and divisions of the train split are learnt from. A name without a reliable
     word gets the commonest division.
     """
-    words = F.regexp_extract_all(ascii_upper("enterprise_name"), F.lit("[A-Z]+"), 0)
+    words = F.regexp_extract_all(ascii_upper("enterprise_name"), F.lit(r"\p{Upper}++"), 0)
     examples = checkpoint(
         star.profiles("enterprise_key", "enterprise_name")
         .select("enterprise_key", main_division().alias("division"), words.alias("words"))

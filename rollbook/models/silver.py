@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import json_items
 from rollbook.functions.keys import hash_key
-from rollbook.functions.rules import with_costly_column
+from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import is_valid_name
 from rollbook.models import bronze
 from rollbook.operators.dedup import keep_first
@@ -107,7 +107,7 @@ def with_activity_list(rows: DataFrame) -> DataFrame:
     kept. All of this happens within the row, so it needs no shuffle.
     """
     items = rows.withColumn("_items", json_items("activities", _ACTIVITY_MEMBERS))
-    in_order = with_costly_column(items, "_sorted", F.expr(_SORTED_ITEMS))
+    in_order = with_costly_columns(items, _sorted=F.expr(_SORTED_ITEMS))
     return in_order.withColumn("activities", F.expr(_FIRST_OF_EACH_CODE)).select(*rows.columns)
 
 

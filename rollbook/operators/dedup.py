@@ -14,7 +14,7 @@ MAX_TOP_COUNT = 1_000
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank_no``.
 
@@ -26,5 +26,9 @@ def top_per_group(
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each group; null keys are equal."""
-    return top_per_group(rows, keys, order, 1).drop("rank_no")
+    """The first row of each group; null keys are equal.
+
+    Spark sorts on eight bytes of the first key before it compares whole rows. Names and ids often
+    share those, so a hash of the keys goes first.
+    """
+    return top_per_group(rows, [F.xxhash64(*keys), *keys], order, 1).drop("rank_no")

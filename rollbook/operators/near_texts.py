@@ -26,12 +26,14 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
 
     rows = texts.selectExpr("*", f"CAST({text} AS binary) AS _bytes", "struct(*) AS _row")
     rows = rows.selectExpr("*", f"{hashed('_bytes')} AS _id")
+    without_one = hashed("concat(substring(_bytes, 1, _at - 1), substring(_bytes, _at + 1))")
     shortened = rows.selectExpr("*", "explode(sequence(1, length(_bytes), 1)) AS _at").selectExpr(
-        hashed("concat(substring(_bytes, 1, _at - 1), substring(_bytes, _at + 1))"), "_at", "_id"
+        "_id", "_at", f"{without_one} AS rest"
     )
-    left, right = shortened.toDF("rest", "at", "one"), shortened.toDF("rest", "at", "other")
-    replaced = left.join(right, ["rest", "at"]).where("one < other").select("one", "other")
-    candidates = replaced.union(left.selectExpr("one", "rest AS other"))
+    # One bigint for both the rest and the position lets the join use a radix sort.
+    gaps = shortened.selectExpr("rest ^ _at AS gap", "_id")
+    replaced = gaps.toDF("gap", "one").join(gaps.toDF("gap", "other"), "gap").where("one < other")
+    candidates = replaced.drop("gap").union(shortened.select("_id", "rest"))
 
     same_block = " AND ".join(f"x.{column} <=> y.{column}" for column in block)
     in_order = f"x.{text} < y.{text}"

@@ -6,7 +6,7 @@ a stopped refresh left undone is picked up by the next one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import timestamp_literal, utc_now
 from rollbook.models import bronze, gold, silver
 from rollbook.operators.merge import high_watermark, merge_rows, newer_than
-from rollbook.operators.tallies import sum_tallies
+from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.session import run_together
 from rollbook.sources.catalog import Catalog, Table
 from rollbook.sources.scratch import checkpoint
@@ -165,14 +165,16 @@ def trial_models(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def model_sizes(models: dict[str, DataFrame], count_keys: bool = False) -> DataFrame:
+def model_sizes(models: Mapping[str, DataFrame], count_keys: bool = False) -> DataFrame:
     """Each model's ``row_count`` and, if asked, the number of its distinct keys."""
-
-    def tally(model: str, rows: DataFrame) -> DataFrame:
-        if not count_keys:
-            return rows.selectExpr(f"'{model}' AS model", "1 AS row_count")
-        keys = rows.groupBy(*MODEL_KEYS[model]).count()
-        return keys.selectExpr(f"'{model}' AS model", "count AS row_count", "1 AS key_count")
-
-    names = models[BRONZE].sparkSession.tvf.explode(F.lit(list(models))).toDF("model")
-    return sum_tallies(["model"], names, *(tally(*model) for model in models.items()))
+    rows = union_all(
+        table.selectExpr(f"'{model}' AS model", *(MODEL_KEYS[model] if count_keys else ()))
+        for model, table in models.items()
+    )
+    if count_keys:
+        keys = rows.groupBy(*rows.columns).count()
+        tally = keys.selectExpr("model", "count AS row_count", "1 AS key_count")
+    else:
+        tally = rows.selectExpr("model", "1 AS row_count")
+    names = rows.sparkSession.tvf.explode(F.lit(list(models))).toDF("model")
+    return sum_tallies(["model"], tally, names)

@@ -126,7 +126,9 @@ def _tested_values(name: str, rows: DataFrame, rules: Sequence[tuple[str, Requir
         if model == name and (rule.unique or rule.parent):
             entries.append(f"{no}, string({rule.column}), 1, 0")
         elif model == name:
-            entries.append(f"{no}, string(NULL), int({rule.column} IS NULL), 0")
+            # A column that cannot be null, such as a row number, need not even be computed.
+            is_null = f"{rule.column} IS NULL" if rows.schema[rule.column].nullable else "false"
+            entries.append(f"{no}, string(NULL), int({is_null}), 0")
         if rule.parent == name:
             entries.append(f"{no}, string({rule.column}), 0, 1")
     stacked = f"stack({len(entries)}, {', '.join(entries)})"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidRequest
 from rollbook.functions.text import ascii_upper
 from rollbook.models import silver
+from rollbook.operators.tallies import union_all
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -17,17 +18,23 @@ _MERGE_GROUPS = 256
 
 def enterprise_counts(raw: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct enterprises, per requested state and over all."""
+    # A hash skips nulls, so it is told which of the two codes is missing.
+    identity = F.xxhash64(*silver.IDENTITY, F.isnull("state_code"))
     states = (
-        silver.sightings(raw, ["source_state", "enterprise_key"])
+        silver.sightings(raw, ["source_state", *silver.IDENTITY])
         .groupBy("source_state")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(identity, _HLL_PRECISION).alias("sketch"))
+    )
+    scopes = "stack(2, 'state', source_state, 'all', '') AS (scope, source_state)"
+    nothing = raw.sparkSession.sql("SELECT 'all' AS scope, '' AS source_state, 0L AS rows")
+    return (
+        union_all([states.selectExpr(scopes, "rows", "sketch"), nothing])
+        .groupBy("scope", "source_state")
         .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("enterprise_key", _HLL_PRECISION).alias("sketch"),
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_enterprises"),
         )
     )
-    overall = states.selectExpr("'all'", "''", "zeroifnull(sum(row_count))", "hll_union_agg(sketch)")
-    scopes = states.selectExpr("'state' AS scope", "*").union(overall)
-    return scopes.withColumn("approx_enterprises", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def frequent_names(raw: DataFrame, share: float = 0.001) -> DataFrame:

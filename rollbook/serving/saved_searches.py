@@ -27,15 +27,13 @@ from rollbook.sources.scratch import checkpoint
 
 # A name text without two adjacent plain characters gets the empty anchor, which every row has.
 _SEARCH_ANCHOR = """
-    coalesce(
-        'code ' || wanted_code, 'district ' || wanted_district, 'state ' || wanted_state,
-        regexp_extract(wanted_name, '[^%_]{2}', 0))
+    coalesce(wanted_code, wanted_district, wanted_state, regexp_extract(wanted_name, '[^%_]{2}', 0))
 """
 _ENTERPRISE_ANCHORS = """
-    concat(
-        transform(codes, code -> 'code ' || code),
-        array('district ' || district_name, 'state ' || state_name, ''),
-        array_distinct(regexp_extract_all(lower_name, '(?s)(?=(..)).', 1)))
+    array_distinct(concat(
+        codes,
+        array(district_name, state_name, ''),
+        regexp_extract_all(lower_name, '(?s)(?=(..)).', 1)))
 """
 _PASSES_EXACT_FILTERS = """
     (wanted_state IS NULL OR state_name = wanted_state)

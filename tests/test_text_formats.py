@@ -1,12 +1,14 @@
 """JSON and CSV expressions against Python's parsers. Broken documents are made up for the test."""
 
+import csv
+import io
 import json
 import random
 
 from pyspark.sql import functions as F
 
 from rollbook.functions import csv_text, json_text
-from tests.support import evaluate, plain, read_csv
+from tests.support import bag, evaluate, frame, plain, read_csv
 
 
 def random_texts(pieces, count, longest):
@@ -31,6 +33,10 @@ JSON_TEXTS = [
     *['{"a": 1} x', "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1, "a": 2}', "[1,]"],
     *['{"a": "x\ty"}', '"\\x"', "\ufeff{}", "\r\n{}\t", "\f{}", "{},{}]", "+1", "1.", "-0", "/**/1"],
     *['{"a": {"b": 1, "b": 2}}', '{"a": 1e999}', "[" * 200 + "]" * 200],
+    *(
+        f'[{{"a": "b"}}, {{"c":"{text}"}}]'
+        for text in random_texts(['"', "\\", "n", "u00e9", "x", "\n", "é", "😀", '": "', '", "'], 2000, 4)
+    ),
 ]
 
 
@@ -99,6 +105,25 @@ def test_files_are_split_like_pythons_reader_does(spark):
     assert {text: rows for text, rows in found.items() if rows != read_csv(text)} == {}
 
 
+def test_the_quick_and_the_exact_way_to_read_fields_agree(spark):
+    pieces = ['"', ",", "\r", "\n", "a", " ", "\t", "\\", "#", "'", "\0", "\uffff", "\ufeff", "😀"]
+    values, regular = random_texts(pieces, 9000, 4), io.StringIO()
+    for quoting, count in [(csv.QUOTE_MINIMAL, 3), (csv.QUOTE_ALL, 3), (csv.QUOTE_MINIMAL, 2)]:
+        rows = (values[at : at + count] for at in range(0, len(values), count))
+        csv.writer(regular, quoting=quoting).writerows(rows)
+    texts = [regular.getvalue(), *CSV_TEXTS]
+    records = frame(spark, "no int, text string", enumerate(texts)).select(
+        "no", F.posexplode(csv_text.csv_records("text")).alias("line", "record")
+    )
+    wanted = bag(
+        (no, line, *(value or None for value in (row + [""] * 3)[:3]))
+        for no, text in enumerate(texts)
+        for line, row in enumerate(read_csv(text))
+    )
+    found = bag(csv_text.with_fields(records, "record", "abc", usual_counts=(2, 3)))
+    assert (found - wanted, wanted - found) == ({}, {})
+
+
 def test_the_header_is_the_first_record(spark):
     firsts = evaluate(spark, lambda text: F.get(csv_text.csv_records(text), 0), CSV_TEXTS)
     assert evaluate(spark, csv_text.csv_header, CSV_TEXTS) == [first or "" for first in firsts]
