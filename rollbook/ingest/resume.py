@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import first_match
 from rollbook.ingest import manifests
 from rollbook.ingest.pages import STATE_KEY
-from rollbook.operators.chains import chain_groups, follow_chains
+from rollbook.operators.chains import follow_chains
 from rollbook.operators.dedup import keep_first
+from rollbook.operators.ordering import OrderedGroups
 from rollbook.sources.scratch import checkpoint
 
 _STOPS = {
@@ -34,7 +35,7 @@ def resume_points(
     """
     unfinished = checkpoints.where("status <> 'COMPLETED'")
     links = checkpoint(_links(unfinished, _listed_batches(lines, files, store)))
-    visited = follow_chains(links, chain_groups(links, STATE_KEY))
+    visited = follow_chains(links, OrderedGroups(links, STATE_KEY))
     ends = visited.groupBy(*STATE_KEY).agg(
         F.max("position").alias("position"), F.count("*").alias("steps")
     )

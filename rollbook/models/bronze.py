@@ -49,13 +49,13 @@ def raw_source(column: str) -> str:
     return TYPING[column][0] if column in TYPING else column
 
 
-def records(raw: DataFrame, batches: OrderedGroups | None = None) -> DataFrame:
+def records(raw: DataFrame, largest_batch: int | None = None) -> DataFrame:
     """One bronze row for each raw row. Nothing is dropped; copies get separate numbers.
 
-    Pass ``batches`` if their sizes are known, to save the pass that counts them.
+    Knowing the rows in the ``largest_batch`` saves the pass that counts them.
     """
     order = [F.asc_nulls_last(column) for column in ROW_ORDER]
-    numbered = (batches or OrderedGroups(raw, BATCH_KEY)).number(raw, order, "source_row_number")
+    numbered = OrderedGroups(raw, BATCH_KEY, largest_batch).number(raw, order, "source_row_number")
     return numbered.select(
         *typed_columns(TYPING),
         "run_id",

@@ -8,29 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import OrderedGroups
-from rollbook.session import max_group_rows
 from rollbook.sources.scratch import scratch_table
 
-# Folding copies the path at each step, so it suits smaller groups than a sort does.
-_MAX_FOLDED_LINKS = 20_000
-
-_FOLD = """
+# Appending to an array copies it, so the path is gathered in legs of this many links.
+_LEG = 500
+_NO_PATH = "CAST(array() AS array<bigint>)"
+_FOLD = f"""
     aggregate(
-        links,
-        named_struct('target', links[0].position, 'path', CAST(array() AS array<bigint>)),
-        (walk, link) -> if(
-            link.position >= walk.target,
-            named_struct('target', link.target, 'path', array_append(walk.path, link.position)),
-            walk),
+        sequence(1, size(links), {_LEG}),
+        named_struct('target', links[0].position, 'path', {_NO_PATH}),
+        (walk, start) -> aggregate(
+            slice(links, start, {_LEG}),
+            named_struct('target', walk.target, 'path', {_NO_PATH}),
+            (leg, link) -> if(
+                link.position >= leg.target,
+                named_struct('target', link.target, 'path', array_append(leg.path, link.position)),
+                leg),
+            leg -> named_struct('target', leg.target, 'path', concat(walk.path, leg.path))),
         walk -> walk.path)
 """
 
 
-def chain_groups(links: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    """Measure the groups of ``links`` for ``follow_chains``."""
-    return OrderedGroups(links, keys, min(_MAX_FOLDED_LINKS, max_group_rows(links.sparkSession)))
-
-
 def follow_chains(links: DataFrame, groups: OrderedGroups) -> DataFrame:
     """The keys and ``position`` of the links that lie on their group's chain.
 

@@ -31,9 +31,9 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
         "_id", "_at", f"{without_one} AS rest"
     )
     # One bigint for both the rest and the position lets the join use a radix sort.
-    gaps = shortened.selectExpr("rest ^ _at AS gap", "_id")
+    gaps = _never_broadcast(shortened.selectExpr("rest ^ _at AS gap", "_id"))
     replaced = gaps.toDF("gap", "one").join(gaps.toDF("gap", "other"), "gap").where("one < other")
-    candidates = replaced.drop("gap").union(shortened.select("_id", "rest"))
+    candidates = _never_broadcast(replaced.drop("gap").union(shortened.select("_id", "rest")))
 
     same_block = " AND ".join(f"x.{column} <=> y.{column}" for column in block)
     in_order = f"x.{text} < y.{text}"
@@ -44,3 +44,8 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
         .selectExpr(f"if({in_order}, x, y) AS a", f"if({in_order}, y, x) AS b")
         .distinct()
     )
+
+
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark estimates exploded rows at the size of their source, which is far too low here."""
+    return exploded.hint("merge")

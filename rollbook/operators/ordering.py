@@ -29,18 +29,21 @@ class OrderedGroups:
     whose groups are no larger than the measured ones. An ``order`` must decide between any two
     rows of a group that differ.
 
-    If the sizes are already known, ``size`` names the column of ``rows`` that holds them.
+    A caller who knows that no group exceeds ``at_most`` rows may save the counting.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], limit: int | None = None, size: str = "1"
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
         self.keys = list(keys)
         self._group = F.struct(*(self.keys or [F.lit(0).alias("all")])).alias("_group")
-        limit = limit or max_group_rows(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.expr(f"sum({size}) AS _rows"))
-        large = sizes.where(f"_rows > {limit}").select(self._group)
-        self._large = None if large.isEmpty() else scratch_table(large)
+        self._large: DataFrame | None = None
+        limit = max_group_rows(rows.sparkSession)
+        if at_most is None or at_most > limit:
+            large = rows.groupBy(*keys).count().where(f"count > {limit}").select(self._group)
+            self._large = None if large.isEmpty() else scratch_table(large)
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are costly to compute if splitting is going to read them repeatedly."""
+        return rows if self._large is None else scratch_table(rows)
 
     def split(self, rows: DataFrame, ordinary: Step, large: Step) -> DataFrame:
         """Apply one step to the rows of ordinary groups and another to those of large groups."""

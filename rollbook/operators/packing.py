@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.chains import chain_groups, follow_chains
+from rollbook.operators.chains import follow_chains
+from rollbook.operators.ordering import OrderedGroups
 
 
 def pack_in_order(
@@ -22,7 +23,7 @@ def pack_in_order(
     Laid end to end, a chunk that opens at one item is followed by the chunk that opens at the
     first item ending more than a capacity further on. The openers therefore form a chain.
     """
-    groups = chain_groups(items, keys)
+    groups = OrderedGroups(items, keys)
     laid_out = groups.sum_before(items, [order], F.col(size), "_before").withColumns(
         {"position": F.expr(f"_before + {size}"), "target": F.expr(f"_before + {capacity} + 1")}
     )

@@ -59,15 +59,20 @@ def compact(
         lambda: checkpoint(inventory(files).drop(*STATE_KEY)),
     )
     judged = checkpoint(_with_outcome(batches, stock, entries, max_rows))
-    planned = scratch_table(compaction.assign_chunks(judged, "outcome = 'COMPACTED'"))
+    planned, runs = run_together(
+        zone.spark,
+        lambda: scratch_table(compaction.assign_chunks(judged, "outcome = 'COMPACTED'")),
+        lambda: checkpoint(_summarize_runs(judged)),
+    )
     name = F.format_string(f"compacted_%05d_{CHECKSUM_PLACEHOLDER}.csv", "chunk_no")
     members = planned.where("outcome = 'COMPACTED'").withColumn(
         "path", F.concat(zone.layout.batch_folder(*STATE_KEY), name)
     )
-    _replace_manifest(members, checkpoint(_write_chunks(members, files, zone)), zone)
-    runs = _summarize_runs(planned)
+    if not runs.where("compacted_batches > 0").isEmpty():
+        _replace_manifest(members, checkpoint(_write_chunks(members, files, zone)), zone)
     zone.save_summaries(runs, "compaction_summary.json", F.to_json(F.struct(*runs.columns)))
-    return Compaction(planned.select("run_id", "batch_id", "outcome", "chunk_no", "chunk_rows"), runs)
+    outcomes = planned.select(*manifests.BATCH_KEY, "outcome", "chunk_no", "chunk_rows")
+    return Compaction(outcomes, runs)
 
 
 def _with_outcome(

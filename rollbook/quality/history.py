@@ -75,14 +75,16 @@ def run_changes(raw: DataFrame) -> DataFrame:
 
 def address_history(raw: DataFrame) -> DataFrame:
     """One row per enterprise and period in which its pincode and address stayed the same."""
-    loads = silver.enterprises_from_raw(
-        raw, ["enterprise_key", "ingested_at", *_ADDRESS], per=["ingested_at"]
-    )
-    each = OrderedGroups(silver.sightings(raw, ["enterprise_key"]), ["enterprise_key"])
+    load_times = raw.select("ingested_at").distinct().count()
+    keys = silver.sightings(raw, ["enterprise_key"])
+    each = OrderedGroups(keys, ["enterprise_key"], at_most=load_times)
+    columns = ["enterprise_key", "ingested_at", *_ADDRESS]
+    loads = each.reusable(silver.enterprises_from_raw(raw, columns, per=["ingested_at"]))
     address, time = F.struct(*_ADDRESS), F.col("ingested_at")
-    compared = each.last_before(loads, [time], address, "earlier_address")
-    moves = compared.where(~address.eqNullSafe(F.col("earlier_address"))).drop("earlier_address")
-    versions = each.last_before(each.number(moves, [time], "no"), [time.desc()], time, "valid_to")
+    compared = each.last_before(loads, [time], address, "earlier")
+    moves = each.reusable(compared.where(~address.eqNullSafe(F.col("earlier"))).drop("earlier"))
+    numbered = each.reusable(each.number(moves, [time], "no"))
+    versions = each.last_before(numbered, [time.desc()], time, "valid_to")
     return versions.selectExpr(
         "enterprise_key", "int(no) AS version_no", *_ADDRESS, "ingested_at AS valid_from", "valid_to"
     )

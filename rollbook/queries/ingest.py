@@ -60,7 +60,7 @@ def compacted_csv_records(
 
 def manifest_entries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed lines of the extraction manifests; ``strict`` refuses any broken line."""
-    return manifests.entries(read_table(spark, data_dir, "manifest_lines"), strict)
+    return manifests.entries(read_documents(spark, data_dir, "manifest_lines"), strict)
 
 
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def manifest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """``manifest_batches`` with the ``source_path`` that the jobs need."""
-    return manifests.batches(read_table(spark, data_dir, "manifest_lines"))
+    return manifests.batches(read_documents(spark, data_dir, "manifest_lines"))
 
 
 def artifact_validation(spark: SparkSession, data_dir: str, store: str = DEFAULT_STORE) -> DataFrame:

@@ -53,10 +53,9 @@ def extract_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store: str = DEFAULT_STORE
 ) -> DataFrame:
     """Advance the checkpoints of stopped extractions and tell where fetching must go on."""
-    saves, lines, files = (
-        read_table(spark, data_dir, name)
-        for name in ("checkpoint_saves", "manifest_lines", "stored_files")
-    )
+    saves = read_table(spark, data_dir, "checkpoint_saves")
+    lines = read_documents(spark, data_dir, "manifest_lines")
+    files = read_table(spark, data_dir, "stored_files")
     return extract.resume(saves, lines, files, store, open_zone(spark, output_dir))
 
 

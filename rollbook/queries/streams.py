@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans.refresh import ENTERPRISES
 from rollbook.quality.history import VERSION_COLUMNS
 from rollbook.queries.workspace import open_catalog
-from rollbook.sources.tables import read_table, stream_table
+from rollbook.sources.tables import read_documents, stream_table
 from rollbook.streaming import enterprises, monitors, pages
 
 _ENTERPRISE_COLUMNS = (
@@ -34,7 +34,7 @@ def stream_batch_file_load(
     """The enterprises in the arriving batch files that agree with the manifest."""
     catalog = open_catalog(spark, output_dir)
     files = stream_table(spark, data_dir, "stored_files")
-    lines = read_table(spark, data_dir, "manifest_lines")
+    lines = read_documents(spark, data_dir, "manifest_lines")
     enterprises.load_batch_files(files, lines, catalog).awaitTermination()
     stored = catalog.read(ENTERPRISES).select(*_ENTERPRISE_COLUMNS)
     return stored.drop("state_name", "district_name", "activities")

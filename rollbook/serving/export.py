@@ -11,6 +11,7 @@ from rollbook.functions.text import as_text
 from rollbook.models.star import Star
 from rollbook.operators.dedup import top_per_group
 from rollbook.serving.search import RESULT_ORDER, Search
+from rollbook.session import run_for_effect
 from rollbook.sources.named_files import write_files
 from rollbook.sources.scratch import checkpoint
 
@@ -47,5 +48,5 @@ def export_search(
         rows.sparkSession.range(0, 1, numPartitions=1).select("id", heading)
     )
     pieces = lines.coalesce(1).sortWithinPartitions("row_no").withColumn("path", F.lit(name))
-    write_files(pieces, folder or ".").count()
+    run_for_effect(write_files(pieces, folder or "."))
     return rows

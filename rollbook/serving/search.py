@@ -92,7 +92,7 @@ def search_page(
     if last <= MAX_TOP_COUNT:
         numbered = top_per_group(found, [], RESULT_ORDER, last)
     else:
-        numbered = OrderedGroups(found, []).number(found, RESULT_ORDER, "rank_no")
+        numbered = OrderedGroups(found, [], at_most=total).number(found, RESULT_ORDER, "rank_no")
     return numbered.where(f"rank_no BETWEEN {last - page_size + 1} AND {last}").selectExpr(
         "bigint(rank_no) AS result_no",
         *RESULT_COLUMNS,

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_GROUP_ROWS = "spark.rollbook.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -50,6 +50,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute all rows and keep none of them."""
+    rows.write.format("noop").mode("append").save()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

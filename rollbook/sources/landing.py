@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import ColumnOrName
 from rollbook.functions.times import to_utc, utc_now
 from rollbook.operators.ordering import OrderedGroups
+from rollbook.session import run_for_effect
 from rollbook.sources.filesystem import Folder, literal_path
 from rollbook.sources.layout import (
     DEFAULT_PREFIX,
@@ -141,8 +142,8 @@ class LandingZone:
         """Make one JSON ``line`` per row the whole compaction manifest of each ``run_id``."""
         generation = _new_generation()
         name = F.format_string(f"compaction/{generation}/%06d.jsonl", F.spark_partition_id())
-        if self._write(rows, name, line, order):
-            self.folder.create_text(f"runs/finished_compactions/{generation}", "")
+        self._write(rows, name, line, order)
+        self.folder.create_text(f"runs/finished_compactions/{generation}", "")
 
     def save_checkpoints(self, rows: DataFrame, body: Column) -> None:
         """Replace the checkpoint of each row's ``run_id`` and ``source_state``."""
@@ -165,10 +166,10 @@ class LandingZone:
 
     def _write(
         self, rows: DataFrame, name: Column, line: Column, order: Sequence[ColumnOrName] = ()
-    ) -> int:
+    ) -> None:
         path = F.concat(F.lit("runs/run_id="), path_safe("run_id"), F.lit("/"), name)
         pieces = rows.withColumns({"path": path, "text": F.concat(line, F.lit("\n"))})
-        return write_files(pieces.sortWithinPartitions("path", *order), self.folder.uri).count()
+        run_for_effect(write_files(pieces.sortWithinPartitions("path", *order), self.folder.uri))
 
 
 def _run_glob(run_id: str | None) -> str:

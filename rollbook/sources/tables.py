@@ -9,7 +9,11 @@ from rollbook import schemas
 from rollbook.sources.filesystem import Folder, literal_path
 
 # Tables whose rows are whole documents, with their unique column.
-_DOCUMENT_KEYS = {"api_responses": "response_id", "stored_files": "file_uri"}
+_DOCUMENT_KEYS = {
+    "api_responses": "response_id",
+    "manifest_lines": "line_id",
+    "stored_files": "file_uri",
+}
 # Spark gives a task at least this many bytes of a file.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -25,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of pages or files that are about to be parsed.
+    """Read a table of pages, lines or files that are about to be parsed.
 
     Documents compress well and are slow to parse, so a table too small to give every core a
     split is spread over the cores first. A larger one is never shuffled.

@@ -18,7 +18,7 @@ from rollbook.ingest import manifests
 from rollbook.ingest.files import inventory, parsed_records
 from rollbook.models import bronze, silver
 from rollbook.operators.dedup import keep_first
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.merge import high_watermark
 from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh
 from rollbook.schemas import RECORD_COLUMNS
 from rollbook.sources.catalog import Catalog, Table
@@ -68,14 +68,14 @@ def load_batch_files(
     """
     spark = catalog.spark
     listed = checkpoint(manifests.batches(manifest_lines, layout).where("verdict = 'OK'"))
+    largest_batch = high_watermark(listed, "record_count")
 
     def update(batch: DataFrame) -> dict[str, Table]:
         refresh = Refresh(catalog)
         checks = catalog.stage(FILE_CHECKS, _checked(batch, listed))
         taken = checks.read(spark).where("verdict = 'OK'")
         arrived = batch.withColumnRenamed("modified_at", "ingested_at").join(taken, "file_uri")
-        sizes = OrderedGroups(taken, bronze.BATCH_KEY, size="record_count")
-        records = bronze.records(parsed_records(arrived), sizes)
+        records = bronze.records(parsed_records(arrived), largest_batch)
         staged = catalog.stage(BRONZE, refresh.stamped(records, "bronze_loaded_at"))
         return {
             FILE_CHECKS: catalog.upserted(FILE_CHECKS, checks, ["file_uri"]),

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import run_for_effect
 from rollbook.sources.catalog import Catalog, Table
 
 Update = Callable[[DataFrame], Mapping[str, Table]]
@@ -28,7 +29,7 @@ def start(
             catalog.publish(update(batch), **{marker: batch_no})
         else:
             # Stateful operators only commit their state once the batch has been read.
-            batch.write.format("noop").mode("append").save()
+            run_for_effect(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

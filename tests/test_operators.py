@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import functions as F
 
 from rollbook.operators import merge, trends
-from rollbook.operators.chains import chain_groups, follow_chains
+from rollbook.operators.chains import follow_chains
 from rollbook.operators.components import connected_components, edges_by_shared_token
 from rollbook.operators.near_texts import one_edit_pairs
 from rollbook.operators.ordering import OrderedGroups
@@ -70,7 +70,13 @@ def test_chains_are_followed_to_their_end(spark, any_group_size):
             onward = [p for p in positions if targets[at] is not None and p >= targets[at]]
             at = min(onward, default=None)
     table = frame(spark, "key string, position bigint, target bigint", links)
-    assert bag(follow_chains(table, chain_groups(table, ["key"]))) == bag(wanted)
+    assert bag(follow_chains(table, OrderedGroups(table, ["key"]))) == bag(wanted)
+
+
+def test_a_long_chain_is_folded_in_one_task(spark):
+    links = spark.range(30_000).selectExpr("'k' AS key", "id AS position", "id + 3 AS target")
+    found = follow_chains(links, OrderedGroups(links, ["key"]))
+    assert bag(found, "position") == bag(zip(range(0, 30_000, 3)))
 
 
 def test_items_fill_chunks_greedily(spark, any_group_size):
