@@ -11,7 +11,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,12 +125,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load.load_run(zone, catalog, args.run_id)
 
 
-@_command("refresh", _CATALOG, _FULL_REFRESH, ("--tables", {"help": "read the raw table here"}))
+@_command(
+    "refresh",
+    *(_CATALOG, _FULL_REFRESH),
+    ("--tables", {"help": "read the raw table from this folder instead of the catalog"}),
+    ("--lookback-days", {"type": float, "default": 0, "help": "catch loads this late"}),
+    ("--drop-stale-codes", {"action": "store_true", "help": "remove codes no longer listed"}),
+)
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring bronze, silver and gold up to date with the raw table."""
     catalog = Catalog(spark, args.catalog)
     raw = read_table(spark, args.tables, load.RAW) if args.tables else catalog.read(load.RAW)
-    Refresh(catalog, args.full_refresh).run(raw)
+    healing = {"lookback": timedelta(args.lookback_days), "drop_stale_codes": args.drop_stale_codes}
+    Refresh(catalog, args.full_refresh, **healing).run(raw)
     return model_sizes(stored_models(catalog))
 
 

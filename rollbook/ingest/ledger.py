@@ -33,7 +33,9 @@ _LEDGER_AGREES = """
     (ledger.checksum = checksum
         AND ledger.expected_rows = record_count AND ledger.loaded_rows = record_count) IS TRUE
 """
-_LINEAGE_AGREES = "(found.source_file = source_file AND found.source_offset = source_offset) IS TRUE"
+_LINEAGE_AGREES = """
+    (found.source_file = source_file AND found.source_offset = source_offset) IS TRUE
+"""
 ROWS_RECONCILE = f"(found.row_count = record_count) IS TRUE AND {_LINEAGE_AGREES}"
 # In order of precedence: the first that holds for any batch refuses its whole file.
 _FILE_REFUSALS = {
@@ -108,7 +110,9 @@ def compacted_claims(entries: DataFrame, ledger: DataFrame, raw: DataFrame) -> D
         found_rows(raw), list(BATCH_KEY), "left"
     )
     whole_file = Window.partitionBy("entry_id")
-    refusals = {name: F.bool_or(F.expr(rule)).over(whole_file) for name, rule in _FILE_REFUSALS.items()}
+    refusals = {
+        name: F.bool_or(F.expr(rule)).over(whole_file) for name, rule in _FILE_REFUSALS.items()
+    }
     decisions = {"INVALID": "verdict <> 'OK'", **refusals, "SKIPPED": "found IS NOT NULL"}
     decided = compared.withColumn("decision", first_match(decisions, "PENDING"))
     return decided.select(*_CLAIM_COLUMNS)
@@ -118,7 +122,8 @@ def reconciliation(batches: DataFrame, ledger: DataFrame, raw: DataFrame) -> Dat
     """Set manifest, ledger and raw table side by side for every batch that any of them knows."""
     listed = batches.withColumnRenamed("source_path", "source_file")
     booked = _ledger_rows(ledger.fillna({"run_id": ""}), BATCH_KEY)
-    known = listed.join(booked, list(BATCH_KEY), "full").join(found_rows(raw), list(BATCH_KEY), "full")
+    batch = list(BATCH_KEY)
+    known = listed.join(booked, batch, "full").join(found_rows(raw), batch, "full")
     verdicts = {
         "NOT_IN_MANIFEST": "verdict IS NULL",
         "BAD_MANIFEST": "verdict <> 'OK'",

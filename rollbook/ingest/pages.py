@@ -41,7 +41,9 @@ def judged(responses: DataFrame) -> DataFrame:
     is_page = F.isnull("refusal")
     return (
         parsed.withColumn("refusal", first_match(_NO_PAGE))
-        .withColumns({"record_count": F.when(is_page, count), "source_total": F.when(is_page, total)})
+        .withColumns(
+            {"record_count": F.when(is_page, count), "source_total": F.when(is_page, total)}
+        )
         .withColumn("refusal", first_match({"SHORT_PAGE": _IS_SHORT}, F.col("refusal")))
         .drop("page")
     )

@@ -77,13 +77,17 @@ def _features(star: Star) -> DataFrame:
         "concat_ws('', state_code) AS scope",
         "division",
         f"if(array_size(words) >= {_WORDS_IN_A_RARE_NAME}, name, NULL) AS rare_name",
-        *(f"if(length({form}) >= {size}, {form}, NULL) AS {form}" for form, size in shortest.items()),
+        *(
+            f"if(length({form}) >= {size}, {form}, NULL) AS {form}"
+            for form, size in shortest.items()
+        ),
     )
 
 
 def _rule_edges(features: DataFrame) -> DataFrame:
-    tokens = ", ".join(" || ' ' || ".join([f"'{rule}'", *columns]) for rule, columns in RULES.items())
-    held = features.selectExpr("scope", "enterprise_key AS node", f"explode(array({tokens})) AS token")
+    tokens = [" || ' ' || ".join([f"'{rule}'", *columns]) for rule, columns in RULES.items()]
+    each_token = f"explode(array({', '.join(tokens)}))"
+    held = features.selectExpr("scope", "enterprise_key AS node", f"{each_token} AS token")
     edges = edges_by_shared_token(held.dropna())
     return edges.selectExpr("scope", "a", "b", "substring_index(token, ' ', 1) AS rule")
 

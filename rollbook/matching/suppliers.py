@@ -29,7 +29,9 @@ def supplier_entities(star: Star) -> DataFrame:
     kept = ("enterprise_key", "state_code", "registration_date", "pincode")
     enterprises = scratch_table(
         star.enterprises(*kept, "enterprise_name", "communication_address").select(
-            *kept, fold("enterprise_name").alias("name"), fold("communication_address").alias("address")
+            *kept,
+            fold("enterprise_name").alias("name"),
+            fold("communication_address").alias("address"),
         )
     )
     name_and_address = f"""

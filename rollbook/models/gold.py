@@ -30,6 +30,8 @@ ENTERPRISE_COLUMNS = (
     "pincode",
 )
 FACT_COLUMNS = ("country", "sme_flag", "registration_date", "run_id", "batch_id", "ingested_at")
+# The silver columns that geography and facts are built from.
+FACT_SOURCES = tuple(dict.fromkeys(("enterprise_key", *GEOGRAPHY_COLUMNS, *FACT_COLUMNS)))
 
 
 def dim_enterprise(enterprises: DataFrame) -> DataFrame:
@@ -62,16 +64,22 @@ def dim_nic_code(activities: DataFrame, recency: str | None = None) -> DataFrame
 
 
 def fct_registrations(
-    enterprises: DataFrame, geography: DataFrame, one_row_per_enterprise: bool = False
+    enterprises: DataFrame,
+    geography: DataFrame,
+    one_row_per_enterprise: bool = False,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Each enterprise with the key of its place, which is null if a part of the place is.
+    """Each enterprise with the key of its place.
 
-    A place with several spellings repeats its enterprises unless ``one_row_per_enterprise``.
+    A place with several spellings repeats its enterprises, unless ``one_row_per_enterprise``. A
+    place with a null part gives a null key, unless ``match_nulls``.
     """
-    places = geography.select(*PLACE, "geo_key")
+    places = geography.select(*(F.col(part).alias(f"geo_{part}") for part in PLACE), "geo_key")
     if one_row_per_enterprise:
         places = places.distinct()
-    return enterprises.join(places, list(PLACE), "left").selectExpr(
+    equals = "<=>" if match_nulls else "="
+    same_place = " AND ".join(f"{part} {equals} geo_{part}" for part in PLACE)
+    return enterprises.join(places, F.expr(same_place), "left").selectExpr(
         "enterprise_key AS registration_key", "enterprise_key", "geo_key", *FACT_COLUMNS
     )
 

@@ -50,7 +50,8 @@ class PublishedStar:
 
     def profiles(self, *columns: str) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct("nic_code", "nic_description")))
-        lists = self.activities("enterprise_key").groupBy("enterprise_key").agg(listed.alias("list"))
+        coded = self.activities("enterprise_key")
+        lists = coded.groupBy("enterprise_key").agg(listed.alias("list"))
         joined = self._catalog.read("dim_enterprise").join(lists, "enterprise_key", "left")
         return joined.select(*columns, F.coalesce("list", F.array()).alias("activities"))
 

@@ -46,7 +46,9 @@ def _components(edges: DataFrame, seeds: Iterator[int]) -> DataFrame:
         leaders = scratch_table(_choose_leaders(large, next(seeds)))
         rest = _components(scratch_table(_between_leaders(large, leaders)), seeds)
         resolved = leaders.join(rest.withColumnRenamed("node", "leader"), "leader", "left")
-        return scratch_table(resolved.selectExpr("node", "coalesce(component, leader) AS component"))
+        return scratch_table(
+            resolved.selectExpr("node", "coalesce(component, leader) AS component")
+        )
 
     return OrderedGroups(edges, ["scope"]).split(edges, _within_tasks, by_contraction)
 

@@ -16,7 +16,7 @@ from rollbook.ingest.files import inventory
 from rollbook.ingest.pages import STATE_KEY
 from rollbook.schemas import LINEAGE_FIELDS, SOURCE_FIELDS
 from rollbook.session import run_together
-from rollbook.sources.landing import LandingZone
+from rollbook.sources.landing import COMPACTION_SUMMARY, LandingZone
 from rollbook.sources.named_files import CHECKSUM_PLACEHOLDER, write_files
 from rollbook.sources.scratch import checkpoint, scratch_table
 
@@ -70,7 +70,7 @@ def compact(
     )
     if not runs.where("compacted_batches > 0").isEmpty():
         _replace_manifest(members, checkpoint(_write_chunks(members, files, zone)), zone)
-    zone.save_summaries(runs, "compaction_summary.json", F.to_json(F.struct(*runs.columns)))
+    zone.save_summaries(runs, COMPACTION_SUMMARY, F.to_json(F.struct(*runs.columns)))
     outcomes = planned.select(*manifests.BATCH_KEY, "outcome", "chunk_no", "chunk_rows")
     return Compaction(outcomes, runs)
 

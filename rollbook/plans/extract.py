@@ -17,7 +17,7 @@ from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
 from rollbook.ingest.resume import resume_points
 from rollbook.schemas import SOURCE_FIELDS
 from rollbook.session import run_together
-from rollbook.sources.landing import BATCH_FILES, LandingZone
+from rollbook.sources.landing import BATCH_FILES, RUN_SUMMARY, LandingZone
 from rollbook.sources.named_files import write_files
 from rollbook.sources.scratch import checkpoint, scratch_table
 from rollbook.sources.tables import of_run
@@ -80,7 +80,7 @@ def extract(
 def write_run_summaries(states: DataFrame, zone: LandingZone) -> DataFrame:
     """Reconcile each run over its current checkpoints and replace its ``run_summary.json``."""
     runs = checkpoint(checkpoints.summarize_runs(states))
-    zone.save_summaries(runs, "run_summary.json", checkpoints.summary_document(utc_now()))
+    zone.save_summaries(runs, RUN_SUMMARY, checkpoints.summary_document(utc_now()))
     return runs
 
 
@@ -133,7 +133,7 @@ def _requested(
 def _write_batches(
     responses: DataFrame, outcomes: DataFrame, zone: LandingZone, run_id: str | None
 ) -> DataFrame:
-    """Write the missing batch files; ``fault`` marks a stored file that is not what it should be."""
+    """Write the missing batch files; ``fault`` marks a stored file with the wrong bytes."""
     name = F.format_string("batch_%d.csv", "page_offset")
     wanted = outcomes.where("outcome = 'ACCEPTED' AND record_count > 0").select(
         "response_id",

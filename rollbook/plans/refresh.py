@@ -6,8 +6,11 @@ a stopped refresh left undone is picked up by the next one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections import ChainMap
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +50,26 @@ class Refresh:
 
     Bronze and silver rows are stamped with the load time and with ``refresh_no``, which counts
     the catalog's refreshes and, unlike a clock, never repeats or runs backwards.
+
+    Two options remove the ways in which merging drifts from a rebuild. ``lookback`` reads that
+    far behind the watermarks again, to catch loads that came late. ``drop_stale_codes`` removes
+    the industry codes that a newer version of an enterprise no longer lists.
     """
 
-    def __init__(self, catalog: Catalog, full: bool = False, loaded_at: datetime | None = None):
+    def __init__(
+        self,
+        catalog: Catalog,
+        full: bool = False,
+        *,
+        loaded_at: datetime | None = None,
+        lookback: timedelta = timedelta(0),
+        drop_stale_codes: bool = False,
+    ):
         self.catalog = catalog
         self.full = full
         self.loaded_at = loaded_at or utc_now()
+        self.lookback = lookback
+        self.drop_stale_codes = drop_stale_codes
         self.number = last_refresh_no(catalog) + 1
         catalog.publish(refresh_no=self.number)
 
@@ -70,8 +87,8 @@ class Refresh:
         self.rebuild_gold()
 
     def update_bronze(self, raw: DataFrame) -> None:
-        """Merge the raw rows above bronze's watermark. Rows at or below it are never taken."""
-        records = bronze.records(self._unseen(raw, BRONZE, "ingested_at"))
+        """Merge the raw rows that were loaded after all those in bronze."""
+        records = bronze.records(self._loaded_since(raw, BRONZE))
         table = self.catalog.stage(BRONZE, self.stamped(records, "bronze_loaded_at"))
         if self._extends(BRONZE):
             table = self.catalog.upserted(BRONZE, table, bronze.KEY)
@@ -83,36 +100,46 @@ class Refresh:
         Every run lists the whole register again, so nearly all stored rows are replaced and the
         table is written anew in one join.
         """
-        records = self._unseen(self.catalog.read(BRONZE), ENTERPRISES, "ingested_at")
+        records = self._loaded_since(self.catalog.read(BRONZE), ENTERPRISES)
         rows = self.stamped_enterprises(silver.enterprises(records))
-        self._merge(ENTERPRISES, rows, keep=["first_refresh_no"])
+        if self._extends(ENTERPRISES):
+            stored = self.catalog.read(ENTERPRISES)
+            rows = merge_rows(stored, rows, MODEL_KEYS[ENTERPRISES], keep=["first_refresh_no"])
+        self.catalog.replace(ENTERPRISES, rows)
 
     def update_activities(self) -> None:
-        """Upsert the codes of the enterprises written since. A code no longer listed stays."""
-        written = self._unseen(self.catalog.read(ENTERPRISES), ACTIVITIES, "refresh_no")
-        self._merge(ACTIVITIES, silver.activities(written, ["silver_loaded_at", "refresh_no"]))
+        """Upsert the codes of the enterprises that were written since codes last were."""
+        last_seen = self._watermark(ACTIVITIES, "refresh_no")
+        written = newer_than(self.catalog.read(ENTERPRISES), "refresh_no", last_seen)
+        rows = silver.activities(written, ["silver_loaded_at", "refresh_no"])
+        if self._extends(ACTIVITIES):
+            stored = self.catalog.read(ACTIVITIES)
+            if self.drop_stale_codes:
+                stored = stored.join(written.select("enterprise_key"), "enterprise_key", "anti")
+            rows = merge_rows(stored, rows, MODEL_KEYS[ACTIVITIES])
+        self.catalog.replace(ACTIVITIES, rows)
 
     def rebuild_gold(self) -> None:
         """Replace the five gold tables together, so that readers never see a mixed star."""
         spark, stage = self.catalog.spark, self.catalog.stage
         enterprises, activities = self.catalog.read(ENTERPRISES), self.catalog.read(ACTIVITIES)
 
-        def build(name: str, rows: DataFrame) -> dict[str, Table]:
-            return {name: stage(name, rows)}
-
-        def build_geography_and_facts() -> dict[str, Table]:
+        def stage_geography_and_facts() -> dict[str, Table]:
             geography = stage("dim_geography", gold.dim_geography(enterprises))
             facts = gold.fct_registrations(enterprises, geography.read(spark))
-            return {"dim_geography": geography, **build("fct_registrations", facts)}
+            return {"dim_geography": geography, **stage_one("fct_registrations", facts)}
 
-        built = run_together(
-            spark,
-            build_geography_and_facts,
-            lambda: build("dim_enterprise", gold.dim_enterprise(enterprises)),
-            lambda: build("dim_nic_code", gold.dim_nic_code(activities, recency="refresh_no")),
-            lambda: build("bridge_enterprise_activity", gold.bridge_enterprise_activity(activities)),
-        )
-        self.catalog.publish({name: table for tables in built for name, table in tables.items()})
+        def stage_one(name: str, rows: DataFrame) -> dict[str, Table]:
+            return {name: stage(name, rows)}
+
+        independent = {
+            "dim_enterprise": gold.dim_enterprise(enterprises),
+            "dim_nic_code": gold.dim_nic_code(activities, recency="refresh_no"),
+            "bridge_enterprise_activity": gold.bridge_enterprise_activity(activities),
+        }
+        steps = [partial(stage_one, *model) for model in independent.items()]
+        staged = run_together(spark, stage_geography_and_facts, *steps)
+        self.catalog.publish(ChainMap(*staged))
 
     def stamped(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Add this refresh's load time and number."""
@@ -127,15 +154,12 @@ class Refresh:
     def _extends(self, model: str) -> bool:
         return not self.full and model in self.catalog
 
-    def _unseen(self, source: DataFrame, model: str, column: str) -> DataFrame:
-        if not self._extends(model):
-            return source
-        return newer_than(source, column, high_watermark(self.catalog.read(model), column))
+    def _watermark(self, model: str, column: str) -> Any:
+        return high_watermark(self.catalog.read(model), column) if self._extends(model) else None
 
-    def _merge(self, model: str, rows: DataFrame, keep: Sequence[str] = ()) -> None:
-        if self._extends(model):
-            rows = merge_rows(self.catalog.read(model), rows, MODEL_KEYS[model], keep)
-        self.catalog.publish({model: self.catalog.stage(model, rows)})
+    def _loaded_since(self, source: DataFrame, model: str) -> DataFrame:
+        latest = self._watermark(model, "ingested_at")
+        return newer_than(source, "ingested_at", latest and latest - self.lookback)
 
 
 def stored_models(catalog: Catalog) -> dict[str, DataFrame]:

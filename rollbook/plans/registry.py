@@ -76,10 +76,11 @@ class RegistryUpdate:
     def compact_and_load(
         self, extraction: Extraction, loaded_at: datetime | None, max_rows: int
     ) -> None:
-        """Take the batches that no load has claimed into the raw table, losing no row on the way."""
+        """Take the batches that no load has claimed into the raw table, losing no row."""
         zone, catalog, run_id = self.zone, self.catalog, self.run_id
         listed = manifests.batches(zone.manifest_lines(run_id), zone.layout)
-        pending = checkpoint(ledger.unclaimed(listed, stored(catalog, LEDGER), stored(catalog, RAW)))
+        booked, raw = stored(catalog, LEDGER), stored(catalog, RAW)
+        pending = checkpoint(ledger.unclaimed(listed, booked, raw))
         if pending.isEmpty():
             return
         earlier = zone.compaction_entries(run_id)

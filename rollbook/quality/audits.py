@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import hash_key
 from rollbook.functions.text import is_valid_name, name_defect
-from rollbook.models import bronze, gold, silver
+from rollbook.models import bronze, gold
 from rollbook.models.star import Star
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.tallies import sum_tallies
@@ -17,25 +17,23 @@ from rollbook.sources.scratch import checkpoint
 _CAST_COLUMNS = ("state_code", "district_code", "pincode", "registration_date", "activities")
 
 
-def row_funnel(raw: DataFrame) -> DataFrame:
-    """Account for each run's raw rows as rejected, superseded or published in silver."""
-    by_row = raw.select(
-        "run_id",
-        F.lit(1).alias("raw_rows"),
-        (~is_valid_name("enterprise_name")).cast("int").alias("rejected_rows"),
-    )
-    winners = silver.enterprises_from_raw(raw, ["run_id", *gold.GEOGRAPHY_COLUMNS])
-    by_place = checkpoint(winners.groupBy(*winners.columns).agg(F.count("*").alias("silver_rows")))
-    spellings = gold.dim_geography(by_place).groupBy(*gold.PLACE).count()
-    published = by_place.join(spellings, list(gold.PLACE), "left").selectExpr(
-        "run_id", "silver_rows", "silver_rows * coalesce(count, 1) AS fact_rows"
-    )
-    return sum_tallies(["run_id"], by_row, published).selectExpr(
+def row_funnel(
+    raw: DataFrame, records: DataFrame, enterprises: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Count each run's rows in every layer, and those rejected or superseded on the way."""
+    is_rejected = (~is_valid_name("enterprise_name")).cast("int")
+    return sum_tallies(
+        ["run_id"],
+        raw.selectExpr("run_id", "1 AS raw_rows"),
+        records.select("run_id", F.lit(1).alias("bronze_rows"), is_rejected.alias("rejected_rows")),
+        enterprises.selectExpr("run_id", "1 AS silver_rows"),
+        facts.selectExpr("run_id", "1 AS fact_rows"),
+    ).selectExpr(
         "run_id",
         "raw_rows",
-        "raw_rows AS bronze_rows",
+        "bronze_rows",
         "rejected_rows",
-        "raw_rows - rejected_rows - silver_rows AS superseded_rows",
+        "bronze_rows - rejected_rows - silver_rows AS superseded_rows",
         "silver_rows",
         "fact_rows",
     )
@@ -45,7 +43,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     """Per run, state and raw column, how many values typing silently turns into null."""
     group = ("run_id", "source_state", "column_name")
 
-    def attempt(column: str):
+    def attempt(column: str) -> Column:
         source = bronze.raw_source(column)
         return F.struct(
             F.lit(source).alias("column_name"),

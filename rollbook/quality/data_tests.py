@@ -92,7 +92,13 @@ def run_tests(
     """
     rules = [(model, rule) for model, required in suite.items() for rule in required]
     declared = [
-        {"rule_no": no, "model": model, "column_name": rule.column, "test": test, "severity": rule.severity}
+        {
+            "rule_no": no,
+            "model": model,
+            "column_name": rule.column,
+            "test": test,
+            "severity": rule.severity,
+        }
         for no, (model, rule) in enumerate(rules)
         for test in rule.tests()
     ]

@@ -55,7 +55,10 @@ def run_changes(raw: DataFrame) -> DataFrame:
     runs = (
         sum_tallies([*listing, "last_seen_in"], compared, raw.select(*listing))
         .groupBy(*listing)
-        .agg(F.expr("sum(listed) AS size"), F.expr("max(struct(last_seen_in, listed, changed)) AS recent"))
+        .agg(
+            F.sum("listed").alias("size"),
+            F.max(F.struct("last_seen_in", "listed", "changed")).alias("recent"),
+        )
     )
     each_state = Window.partitionBy("source_state").orderBy("run_id")
     return (

@@ -20,7 +20,9 @@ _LOG = logging.getLogger(__name__)
 def api_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response as an accepted page, a repeat or a failure with its reason."""
     outcomes = pages.outcomes(read_documents(spark, data_dir, "api_responses"))
-    return outcomes.select("response_id", *pages.PAGE_KEY, "outcome", "record_count", "source_total")
+    return outcomes.select(
+        "response_id", *pages.PAGE_KEY, "outcome", "record_count", "source_total"
+    )
 
 
 def api_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def listed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.batches(read_documents(spark, data_dir, "manifest_lines"))
 
 
-def artifact_validation(spark: SparkSession, data_dir: str, store: str = DEFAULT_STORE) -> DataFrame:
+def artifact_validation(
+    spark: SparkSession, data_dir: str, store: str = DEFAULT_STORE
+) -> DataFrame:
     """Whether each file that a manifest names is in the store, filled and unaltered."""
     listed = manifests.successful(manifest_entries(spark, data_dir))
     stored = read_table(spark, data_dir, "stored_files")

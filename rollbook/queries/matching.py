@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.matching import fuzzy, industry, suppliers
-from rollbook.queries.workspace import live_star
-from rollbook.sources.scratch import checkpoint
+from rollbook.queries.workspace import live_star, open_catalog
 
 _LOG = logging.getLogger(__name__)
 
@@ -34,9 +33,12 @@ def fuzzy_supplier_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.match_suppliers(live_star(spark, data_dir))
 
 
-def industry_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enterprise's industry division as its name suggests it; logs the held-out accuracy."""
-    predictions = checkpoint(industry.predict_divisions(live_star(spark, data_dir)))
-    test_rows, accuracy = industry.held_out_accuracy(predictions).first()
-    _LOG.info("accuracy on %d held-out names: %s", test_rows, accuracy)
+def industry_from_name(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each enterprise's division as its name suggests it, and the held-out accuracy."""
+    catalog, star = open_catalog(spark, output_dir), live_star(spark, data_dir)
+    predictions = catalog.replace("predicted_divisions", industry.predict_divisions(star))
+    report = catalog.replace("prediction_accuracy", industry.held_out_accuracy(predictions))
+    _LOG.info("accuracy on %d held-out names: %s", *report.first())
     return predictions

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.models import bronze
+from rollbook.models import bronze, gold, silver
 from rollbook.quality import audits, estimates, history
 from rollbook.queries.workspace import live_star, read_raw
+from rollbook.sources.scratch import checkpoint, scratch_table
 from rollbook.sources.tables import read_table
 
 
@@ -19,7 +20,10 @@ def unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw row of each run."""
-    return audits.row_funnel(read_raw(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    enterprises = checkpoint(silver.enterprises_from_raw(raw, gold.FACT_SOURCES))
+    facts = gold.fct_registrations(enterprises, scratch_table(gold.dim_geography(enterprises)))
+    return audits.row_funnel(raw, bronze.records(raw), enterprises, facts)
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,11 +79,11 @@ def dim_nic_code(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def fct_registrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the facts that link each enterprise to its place."""
-    columns = dict.fromkeys(["enterprise_key", *gold.GEOGRAPHY_COLUMNS, *gold.FACT_COLUMNS])
-    enterprises = checkpoint(live_star(spark, data_dir).enterprises(*columns))
-    rows = gold.fct_registrations(enterprises, gold.dim_geography(enterprises))
-    return open_catalog(spark, output_dir).replace("fct_registrations", rows)
+    """Publish the facts that link each enterprise to its place, after the places themselves."""
+    catalog = open_catalog(spark, output_dir)
+    enterprises = checkpoint(live_star(spark, data_dir).enterprises(*gold.FACT_SOURCES))
+    geography = catalog.replace("dim_geography", gold.dim_geography(enterprises))
+    return catalog.replace("fct_registrations", gold.fct_registrations(enterprises, geography))
 
 
 def bridge_enterprise_activity(

@@ -35,13 +35,18 @@ def lookup_lists(star: Star) -> DataFrame:
     )
 
 
-def summary_tiles(star: Star) -> DataFrame:
-    """One row of totals. A district name that several states use counts once."""
-    names = star.enterprises("state_name", "district_name").groupBy("state_name", "district_name")
-    by_place = names.count().selectExpr(
-        "sum(count) AS total_enterprises",
-        "count(DISTINCT state_name) AS total_states",
-        "count(DISTINCT district_name) AS total_districts",
+def summary_tiles(star: Star, districts_per_state: bool = False) -> DataFrame:
+    """One row of totals.
+
+    A district name that several states use counts once, or with ``districts_per_state`` once for
+    each of them.
+    """
+    places = star.enterprises("state_name", "district_name").groupBy("state_name", "district_name")
+    districts = F.count if districts_per_state else F.count_distinct
+    by_place = places.count().agg(
+        F.sum("count").alias("total_enterprises"),
+        F.count_distinct("state_name").alias("total_states"),
+        districts("district_name").alias("total_districts"),
     )
     return sum_tallies([], by_place, star.industries().selectExpr("1 AS total_industries"))
 

@@ -15,6 +15,7 @@ from rollbook.functions.rules import first_match
 from rollbook.functions.text import contains_pattern
 from rollbook.models.star import Star
 from rollbook.operators.dedup import MAX_TOP_COUNT, top_per_group
+from rollbook.operators.merge import high_watermark
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.serving.search import (
     DEFAULT_PAGE_SIZE,
@@ -23,7 +24,7 @@ from rollbook.serving.search import (
     RESULT_COLUMNS,
     RESULT_ORDER,
 )
-from rollbook.sources.scratch import checkpoint
+from rollbook.sources.scratch import checkpoint, scratch_table
 
 # A name text without two adjacent plain characters gets the empty anchor, which every row has.
 _SEARCH_ANCHOR = """
@@ -45,7 +46,10 @@ _PASSES_EXACT_FILTERS = """
 def validated(requests: DataFrame) -> DataFrame:
     """Fill in default paging and add a ``verdict``: BAD_PARAMETER, NO_FILTER or OK."""
     bad_parameters = [
-        *(f"length({name}) NOT BETWEEN {low} AND {high}" for name, (low, high) in FILTER_LENGTHS.items()),
+        *(
+            f"length({name}) NOT BETWEEN {low} AND {high}"
+            for name, (low, high) in FILTER_LENGTHS.items()
+        ),
         "page_no < 1",
         f"page_size NOT IN {PAGE_SIZES}",
     ]
@@ -67,13 +71,17 @@ def pages(star: Star, requests: DataFrame) -> DataFrame:
     """The enterprises on each valid request's page, numbered within all its matches."""
     judged = validated(requests)
     hits = checkpoint(_hits(star, judged, *RESULT_COLUMNS))
-    spans = _with_totals(judged, hits).selectExpr(
-        "request_id", "page_size", "page_no * page_size AS last_no"
+    spans = scratch_table(
+        _with_totals(judged, hits).selectExpr(
+            "request_id", "total", "page_size", "page_no * page_size AS last_no"
+        )
     )
-    wanted = hits.join(checkpoint(spans), "request_id")
-    early, deep = (wanted.where(f"last_no {side} {MAX_TOP_COUNT}") for side in ("<=", ">"))
+    wanted = hits.join(spans, "request_id")
+    early = wanted.where(f"last_no <= {MAX_TOP_COUNT}")
+    deep = wanted.where(f"last_no > {MAX_TOP_COUNT}")
+    each_deep = OrderedGroups(deep, ["request_id"], at_most=high_watermark(spans, "total"))
     numbered = top_per_group(early, ["request_id"], RESULT_ORDER, MAX_TOP_COUNT).unionByName(
-        OrderedGroups(deep, ["request_id"]).number(deep, RESULT_ORDER, "rank_no")
+        each_deep.number(deep, RESULT_ORDER, "rank_no")
     )
     on_page = numbered.where("rank_no > last_no - page_size AND rank_no <= last_no")
     return on_page.selectExpr("request_id", "rank_no AS result_no", *RESULT_COLUMNS)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidRequest, require_range
@@ -75,26 +76,18 @@ class Search:
 def search_page(
     star: Star, search: Search, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """One page of the matches in order of name, with totals; past the end it is the last page.
-
-    An early page needs only the first few rows of each task. A deep one is found by numbering
-    the matches across tasks, so skipped rows never gather in one place.
-    """
+    """One page of the matches in order of name, with totals; past the end it is the last page."""
+    _require_page_size(page_size)
     if page_no < 1:
         raise InvalidRequest("pages are numbered from 1")
-    if page_size not in PAGE_SIZES:
-        raise InvalidRequest(f"the page size must be one of {PAGE_SIZES}")
     found = checkpoint(search.matches(star, *RESULT_COLUMNS))
     total = found.count()
-    total_pages = max(1, -(-total // page_size))
+    total_pages = max(1, math.ceil(total / page_size))
     page_no = min(page_no, total_pages)
-    last = page_no * page_size
-    if last <= MAX_TOP_COUNT:
-        numbered = top_per_group(found, [], RESULT_ORDER, last)
-    else:
-        numbered = OrderedGroups(found, [], at_most=total).number(found, RESULT_ORDER, "rank_no")
-    return numbered.where(f"rank_no BETWEEN {last - page_size + 1} AND {last}").selectExpr(
-        "bigint(rank_no) AS result_no",
+    skipped = (page_no - 1) * page_size
+    page = first_matches(found, total, skipped + page_size).where(f"result_no > {skipped}")
+    return page.selectExpr(
+        "result_no",
         *RESULT_COLUMNS,
         f"{total}L AS total",
         f"{total_pages}L AS total_pages",
@@ -104,9 +97,38 @@ def search_page(
     )
 
 
+def page_after(
+    star: Star, search: Search, last_seen: Row, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """The matches that follow the last row of a page. It costs the same however deep that is."""
+    _require_page_size(page_size)
+    bookmark = F.struct(*(F.lit(last_seen[column]).alias(column) for column in RESULT_ORDER))
+    later = search.matches(star, *RESULT_COLUMNS).where(F.struct(*RESULT_ORDER) > bookmark)
+    return later.orderBy(*RESULT_ORDER).limit(page_size)
+
+
+def first_matches(found: DataFrame, total: int, count: int) -> DataFrame:
+    """The first ``count`` of ``total`` matches in order of name, numbered in ``result_no``.
+
+    For a few it is enough to merge the first rows of each task. For many that would pile up in
+    one place, so the matches are numbered across tasks instead.
+    """
+    if count <= MAX_TOP_COUNT:
+        numbered = top_per_group(found, [], RESULT_ORDER, count)
+    else:
+        numbered = OrderedGroups(found, [], at_most=total).number(found, RESULT_ORDER, "rank_no")
+    first = numbered.where(f"rank_no <= {count}")
+    return first.selectExpr("bigint(rank_no) AS result_no", *found.columns)
+
+
 def enterprise_details(star: Star, enterprise_key: str | None = None) -> DataFrame:
     """The detail record with activities of one enterprise, or of all; none for an unknown key."""
     details = star.profiles(*_DETAIL_COLUMNS)
     if enterprise_key is None:
         return details
     return details.where(F.col("enterprise_key") == enterprise_key)
+
+
+def _require_page_size(page_size: int) -> None:
+    if page_size not in PAGE_SIZES:
+        raise InvalidRequest(f"the page size must be one of {PAGE_SIZES}")

@@ -14,14 +14,15 @@ One job writes to a catalog at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.errors import InvalidRequest, PublishConflict
@@ -150,9 +151,13 @@ class Catalog:
         }
 
     def _parts_holding(self, table: Table, keys: DataFrame) -> tuple[str, ...]:
-        stored_keys = (
-            Table(table.schema, (part,)).read(self.spark).selectExpr(*keys.columns, f"{no} AS _no")
-            for no, part in enumerate(table.parts)
-        )
-        hits = reduce(DataFrame.union, stored_keys).join(keys, keys.columns, "semi")
-        return tuple(table.parts[no] for (no,) in hits.select("_no").distinct().collect())
+        """The staged parts in which one of the keys occurs, and any adopted part."""
+        staged = tuple(part for part in table.parts if part.startswith(f"{self.folder.uri}/"))
+        if not staged:
+            return table.parts
+        part_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        stored = Table(table.schema, staged).read(self.spark).withColumn("_part", F.expr(part_name))
+        hits = stored.join(keys, keys.columns, "semi").select("_part").distinct()
+        names = {name for (name,) in hits.collect()}
+        unaffected = {part for part in staged if posixpath.basename(part) not in names}
+        return tuple(part for part in table.parts if part not in unaffected)

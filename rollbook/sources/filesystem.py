@@ -59,5 +59,12 @@ class Folder:
         if not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def create_temporary(self, label: str) -> str:
+        """Make a new subfolder that is removed again when the application ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._child(name))
+        self._file_system.deleteOnExit(self._child(name))
+        return f"{self.uri}/{name}"
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

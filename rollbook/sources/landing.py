@@ -35,10 +35,14 @@ from rollbook.sources.layout import (
     path_safe_text,
 )
 from rollbook.sources.named_files import write_files
+from rollbook.sources.scratch import scratch_table
 from rollbook.sources.tables import empty_table
 
+PAGE_LIMIT = 10_000
 BATCH_FILES = "batch_*.csv"
 COMPACTED_FILES = "compacted_*.csv"
+RUN_SUMMARY = "run_summary.json"
+COMPACTION_SUMMARY = "compaction_summary.json"
 
 # One line of a compaction manifest.
 _COMPACTION_LINE = (
@@ -46,6 +50,12 @@ _COMPACTION_LINE = (
     " record_count bigint, batches array<struct<batch_id: string, offset: bigint,"
     " record_count: bigint, checksum: string, source_file: string, source_uri: string>>"
 )
+_RUN_SUMMARY = (
+    "run_id string, started_at string, completed_at string, requested_states bigint,"
+    " completed_states bigint, failed_states bigint, expected_records bigint,"
+    " actual_records bigint, reconciliation_status string, run_status string,"
+    " failures array<map<string, string>>"
+)
 _REFUSALS_PER_FILE = 100_000
 
 
@@ -82,6 +92,27 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return numbered.select("line_id", run_id.alias("run_id"), "line_text")
 
 
+def read_page_files(spark: SparkSession, folder: str, page_limit: int = PAGE_LIMIT) -> DataFrame:
+    """Response bodies saved as ``run_id=<run>/state=<state>/offset=<n>/*.json`` below a folder.
+
+    They come in the shape of ``api_responses``, numbered in order of landing.
+    """
+    bodies = read_files(spark, [folder], "*.json")
+    landed = bodies.select("file_uri", "modified_at")
+    numbered = OrderedGroups(landed, []).number(landed, ["modified_at", "file_uri"], "response_id")
+    return bodies.join(scratch_table(numbered.drop("modified_at")), "file_uri").select(
+        "response_id",
+        folder_value("file_uri", "run_id").alias("run_id"),
+        folder_value("file_uri", "state").alias("source_state"),
+        folder_value("file_uri", "offset").cast("bigint").alias("page_offset"),
+        F.lit(page_limit).alias("page_limit"),
+        F.lit(1).alias("attempt"),
+        F.lit(200).alias("http_status"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("file_text").alias("body_text"),
+    )
+
+
 class LandingZone:
     """A folder on any shared file system. Each reader covers one run, or all if none is named."""
 
@@ -131,6 +162,11 @@ class LandingZone:
             F.col("file_text").alias("body_text"),
         )
 
+    def run_summaries(self, run_id: str | None = None) -> DataFrame:
+        """The summaries that extractions have written."""
+        paths = self._find(f"runs/{_run_glob(run_id)}/{RUN_SUMMARY}")
+        return self.spark.read.schema(_RUN_SUMMARY).json([literal_path(path) for path in paths])
+
     def append_manifest(self, rows: DataFrame, line: Column, order: Sequence[str]) -> None:
         """Add one JSON ``line`` per row to the manifest of its ``run_id``."""
         name = F.format_string(f"manifest/{_new_generation()}-%06d.jsonl", F.spark_partition_id())

@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
-from rollbook.sources.filesystem import literal_path
+from rollbook.sources.filesystem import Folder, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# This application's own scratch folder within each shared folder that it has used.
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -42,12 +45,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them as Parquet.
+    """Compute rows now and keep them as Parquet until the application ends.
 
     This costs more than ``checkpoint``, but later reads take only the columns they need, and
     Spark knows the true size when it chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _scratch_folders:
+        _scratch_folders[shared] = Folder(spark, f"{shared}/rollbook").create_temporary("scratch")
+    return _scratch_folders[shared]

@@ -1,4 +1,4 @@
-"""The input tables of a folder that holds one ``<name>.parquet`` for each, at rest or as streams."""
+"""The input tables, one ``<name>.parquet`` each in a folder, at rest or as streams."""
 
 from __future__ import annotations
 

@@ -40,7 +40,7 @@ def count_registrations(
 
 
 def count_loads(raw: DataFrame, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
-    """Keep the rows and rejected names of each batch per hour of loading, for ``load_throughput``."""
+    """Keep each batch's rows and rejected names per hour of loading, for ``load_throughput``."""
     counts = (
         raw.groupBy("run_id", "batch_id", F.window("ingested_at", "1 hour"))
         .agg(

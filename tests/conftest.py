@@ -12,12 +12,21 @@ from rollbook.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
+QUICK_ON_SMALL_DATA = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", QUICK_ON_SMALL_DATA)
     session.sparkContext.setLogLevel("OFF")
     return session
 

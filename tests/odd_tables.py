@@ -28,7 +28,13 @@ _VALUES = {
         *["ALPHA TRADERS", " ALPHA TRADERS", "alpha-traders", "ALPHA TRADER", "ALPHO TRADERS"],
         *['Á "100%" a\\b|c', "NA", None, " ", "123", "A\nB", "दुकान", "BETA DAIRY\u00a0"],
     ],
-    "communication_address": ["12, LONG MARKET ROAD", '"x",\r\ny\\', None, "-", " 12 long market road"],
+    "communication_address": [
+        "12, LONG MARKET ROAD",
+        '"x",\r\ny\\',
+        None,
+        "-",
+        " 12 long market road",
+    ],
     "activities": [
         activities("52417"),
         activities("52417", "01111", "52417"),
@@ -82,7 +88,9 @@ class _World:
         header = rarely(SOURCE_FIELDS, SOURCE_FIELDS[::-1])
         file = stored_file(f"{STORE}/{path}", rows, header, _START + timedelta(days=offset % 3))
         text = file["file_text"]
-        file["file_text"] = rarely(text, "", text[1:], text + "1,2\n", text + '\n\n"open', share=0.1)
+        file["file_text"] = rarely(
+            text, "", text[1:], text + "1,2\n", text + '\n\n"open', share=0.1
+        )
         checksum = sha256(file["file_text"])
         if rarely(True, False):
             self.add("stored_files", file)
@@ -119,7 +127,9 @@ class _World:
             "status": ("SUCCESS", "success", "FAILED", None),
             "persisted_at": ("2026-06-01T10:00:00.5+05:30", "2026-06-01T10:00:00", None),
         }
-        line = json.dumps({name: self.rarely(*values, share=0.03) for name, values in faults.items()})
+        line = json.dumps(
+            {name: self.rarely(*values, share=0.03) for name, values in faults.items()}
+        )
         line = self.rarely(line, line[:40], " \t", f"[{line}]", line + line)
         self.add("manifest_lines", (next(self.ids), run, line))
 
@@ -133,7 +143,12 @@ class _World:
     def compacted_file(self, run, state, batches):
         rarely, entry_id = self.rarely, next(self.ids)
         rows = [
-            {**row, "id": rarely(b["batch_id"], "", "x"), "file": b["source_file"], "at": b["batch_offset"]}
+            {
+                **row,
+                "id": rarely(b["batch_id"], "", "x"),
+                "file": b["source_file"],
+                "at": b["batch_offset"],
+            }
             for b, records in batches
             for row in records
         ]
@@ -142,10 +157,17 @@ class _World:
         file = stored_file(uri, rows, SOURCE_FIELDS + LINEAGE_FIELDS)
         self.add("stored_files", file)
         faults = [{"checksum": None}, {"checksum": ""}, {"source_file": "x"}, {"source_uri": None}]
-        listed = [rarely(b, None, *({**b, **fault} for fault in faults), share=0.1) for b, _ in batches]
-        described = (rarely(uri, None, STORE + "/c.csv"), rarely(sha256(file["file_text"]), "", "x"))
+        listed = [
+            rarely(b, None, *({**b, **fault} for fault in faults), share=0.1) for b, _ in batches
+        ]
+        described = (
+            rarely(uri, None, STORE + "/c.csv"),
+            rarely(sha256(file["file_text"]), "", "x"),
+        )
         counted = (rarely(2 * len(listed), None, 1), rarely(listed, None))
-        self.add("compaction_entries", (entry_id, run, None, rarely(state, None), *described, *counted))
+        self.add(
+            "compaction_entries", (entry_id, run, None, rarely(state, None), *described, *counted)
+        )
 
     def checkpoints(self, run, state):
         pick = self.chance.choice
@@ -160,7 +182,10 @@ class _World:
                 "http_status": pick([429, 2**40]),
             }
             text = json.dumps(body, indent=2)
-            self.add("checkpoint_saves", (next(self.ids), run, state, self.rarely(text, text[:9], share=0.15)))
+            self.add(
+                "checkpoint_saves",
+                (next(self.ids), run, state, self.rarely(text, text[:9], share=0.15)),
+            )
 
     def pages(self, run, state):
         for offset in self.chance.choices([0, 0, 2, 3, 4, 6, 8, 50], k=12):

@@ -47,7 +47,10 @@ def settings(spark, values):
 
 def arrow_table(schema, rows):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))
-    named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(named, arrow_schema)
 
 

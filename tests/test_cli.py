@@ -18,7 +18,9 @@ def rollbook(spark, capsys):
 
 
 def test_each_stage_can_be_run_by_itself(rollbook, tmp_path):
-    page = response(1, 0, [record("ALPHA DAIRY", activities=activities("10500")), record("BETA")], 2)
+    page = response(
+        1, 0, [record("ALPHA DAIRY", activities=activities("10500")), record("BETA")], 2
+    )
     folder = write_tables(tmp_path / "tables", api_responses=[page], known_states=[("NORTH",)])
     tables, run = ("--tables", folder), ("--landing", tmp_path / "landing", "--run-id", RUN)
     catalog = ("--catalog", tmp_path / "catalog")
@@ -34,13 +36,16 @@ def test_each_stage_can_be_run_by_itself(rollbook, tmp_path):
     (found,) = rollbook("search", *catalog, "--name", "dairy", "--nic-code", "10500")
     (details,) = rollbook("enterprise", found["enterprise_key"], *catalog)
     assert details["activities"] == [{"nic_code": "10500", "nic_description": "trade 10500"}]
-    assert rollbook("export", tmp_path / "a.csv", *catalog, "--state", "NORTH") == [{"exported_rows": 2}]
+    exported = rollbook("export", tmp_path / "a.csv", *catalog, "--state", "NORTH")
+    assert exported == [{"exported_rows": 2}]
     assert rollbook("report", "summary", *catalog)[0]["total_enterprises"] == 2
     assert len(rollbook("trend", "forecast", *catalog, "--as-of", "2025-06-01")) == 4
     assert rollbook("stream", "pages", *tables, *catalog) == []
 
 
-def test_the_exit_status_tells_failed_tests_from_refused_requests(spark, rollbook, published, tmp_path):
+def test_the_exit_status_tells_failed_tests_from_refused_requests(
+    spark, rollbook, published, tmp_path
+):
     catalog = ("--catalog", published.folder.uri)
     assert rollbook("test", *catalog, "--output", tmp_path / "report", status=1) == []
     assert spark.read.parquet(str(tmp_path / "report")).count() == 51

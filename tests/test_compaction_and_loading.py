@@ -53,7 +53,9 @@ def test_compaction_keeps_every_row_within_the_bound_and_is_reused(extracted):
     assert [path.stat().st_mtime_ns for path in csv_files(extracted, "*.csv")] == times
 
 
-def test_a_rebuild_replaces_the_manifest_whole_and_a_bad_batch_fails_the_run(extracted, monkeypatch):
+def test_a_rebuild_replaces_the_manifest_whole_and_a_bad_batch_fails_the_run(
+    extracted, monkeypatch
+):
     compact_run(extracted, RUN, max_rows=3)
     csv_files(extracted, "compacted_*")[0].write_text("damaged")
     csv_files(extracted, "batch_6.csv")[0].write_text("damaged")
@@ -81,10 +83,14 @@ def test_a_run_is_loaded_exactly_once_whenever_the_job_stops(extracted, catalog,
     counts = ("manifest_kind", "loaded_rows", "skipped_rows", "raw_rows", "run_status")
     first = load.load_run(extracted, catalog, RUN, LOAD_TIME)
     assert bag(first, *counts) == bag([(kind, 7, 0, 7, "COMPLETED")])
-    assert bag(load.load_run(extracted, catalog, RUN), *counts) == bag([(kind, 0, 7, 7, "COMPLETED")])
+    assert bag(load.load_run(extracted, catalog, RUN), *counts) == bag(
+        [(kind, 0, 7, 7, "COMPLETED")]
+    )
 
     raw, booked = catalog.read(load.RAW), catalog.read(load.LEDGER)
-    assert bag(raw, *RECORD_COLUMNS, "ingested_at") == bag((*row.values(), LOAD_TIME) for row in RECORDS)
+    assert bag(raw, *RECORD_COLUMNS, "ingested_at") == bag(
+        (*row.values(), LOAD_TIME) for row in RECORDS
+    )
     listed = manifests.batches(extracted.manifest_lines(RUN), extracted.layout)
     assert bag(ledger.reconciliation(listed, booked, raw), "verdict") == {("OK",): 4}
 
@@ -109,7 +115,9 @@ def test_a_failed_file_keeps_no_row_and_its_message_is_cleared_by_a_later_load(e
 def test_restarting_on_odd_tables_appends_nothing(spark, tables, tmp_path):
     first = mapping(jobs.load_run(spark, tables, str(tmp_path)), "run_id", "raw_rows")
     second = jobs.load_run(spark, tables, str(tmp_path))
-    assert bag(second, "run_id", "raw_rows", "loaded_rows") == bag((*run, 0) for run in first.items())
+    assert bag(second, "run_id", "raw_rows", "loaded_rows") == bag(
+        (*run, 0) for run in first.items()
+    )
 
 
 @pytest.mark.parametrize("run_id", [None, "", "no such run"])

@@ -9,7 +9,7 @@ from rollbook.ingest import checkpoints, manifests
 from rollbook.plans import extract
 from rollbook.queries import jobs
 from rollbook.schemas import RECORD_COLUMNS, SOURCE_FIELDS
-from rollbook.sources.landing import LandingZone
+from rollbook.sources.landing import LandingZone, read_page_files
 from tests.support import (
     RUN,
     STORE,
@@ -60,8 +60,8 @@ def test_files_hold_the_accepted_records_and_a_second_run_adds_nothing(spark, ta
     for batch in batches.collect():
         text = local(batch.batch_file).read_bytes().decode()
         header, *rows = read_csv(text)
-        assert (text[0], tuple(header), sha256(text)) == ("\N{BYTE ORDER MARK}", SOURCE_FIELDS, batch.checksum)
-        assert len(rows) == batch.record_count
+        assert (text[0], tuple(header)) == ("\N{BYTE ORDER MARK}", SOURCE_FIELDS)
+        assert (len(rows), sha256(text)) == (batch.record_count, batch.checksum)
         stored += [(batch.batch_id, *row) for row in rows]
     assert not bag(stored) - expected(connection, "api_page_records", "batch_id", *RECORD_COLUMNS)
 
@@ -75,7 +75,9 @@ def test_files_hold_the_accepted_records_and_a_second_run_adds_nothing(spark, ta
 def test_manifest_checkpoints_summary_and_refusals_describe_the_run(landed, zone):
     extract.extract(*landed, zone, RUN)
 
-    listed = manifests.validated(manifests.entries(zone.manifest_lines(RUN), strict=True), zone.layout)
+    listed = manifests.validated(
+        manifests.entries(zone.manifest_lines(RUN), strict=True), zone.layout
+    )
     assert bag(listed, "source_state", "source_offset", "record_count", "verdict") == bag(
         [("NORTH", 0, 2, "OK"), ("NORTH", 2, 1, "OK"), ("SOUTH", 0, 2, "OK")]
     )
@@ -83,15 +85,26 @@ def test_manifest_checkpoints_summary_and_refusals_describe_the_run(landed, zone
     assert bag(saved, "source_state", "status", "total_records", "last_completed_offset") == bag(
         [("NORTH", "COMPLETED", 3, 3), ("SOUTH", "FAILED", 4, 2)]
     )
-    summary = json.loads((run_folder(zone) / "run_summary.json").read_text())
+    summary = zone.run_summaries(RUN).first()
     (failure,) = summary["failures"]
     assert (summary["started_at"], summary["run_status"]) == ("2026-08-01T00:00:00+00:00", "FAILED")
-    assert (failure["state"], failure["failure_reason"], failure["retry_count"]) == ("SOUTH", "HTTP_5XX", 2)
+    assert (failure["state"], failure["failure_reason"]) == ("SOUTH", "HTTP_5XX")
+    assert (failure["retry_count"], failure["http_status"]) == ("2", "503")
     (refusals,) = (run_folder(zone) / "refused_responses").iterdir()
     reasons = [json.loads(line)["outcome"] for line in refusals.read_text().splitlines()]
     assert reasons == ["RATE_LIMITED", "HTTP_5XX", "UNKNOWN_STATE"]
 
 
+def test_pages_can_land_as_files(spark, landed, zone, tmp_path):
+    for name, page in [("0/a", RESPONSES[1]), ("0/b", RESPONSES[1]), ("2/a", RESPONSES[2])]:
+        path = tmp_path / f"pages/run_id={RUN}/state=NORTH/offset={name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(page["body_text"])
+    responses = read_page_files(spark, str(tmp_path / "pages"), page_limit=2)
+    batches = extract.extract(responses, landed[1], zone).batches
+    assert mapping(batches, "source_offset", "state_status") == {0: "COMPLETED", 2: "COMPLETED"}
+
+
 def test_one_known_state_can_be_extracted_alone(landed, zone):
     batches = extract.extract(*landed, zone, RUN, "SOUTH").batches
     assert bag(batches, "source_state") == bag([("SOUTH",)])
@@ -111,11 +124,13 @@ def test_a_restart_lists_sound_files_and_overwrites_no_other(landed, zone, monke
 
     first.write_text("altered after it was listed")
     assert bag(extract.extract(*landed, zone).batches, "source_offset") == bag([(2,)])
-    assert mapping(checkpoints.current(zone.checkpoint_saves()), "source_state", "failure_reason") == {
+    saved = checkpoints.current(zone.checkpoint_saves())
+    assert mapping(saved, "source_state", "failure_reason") == {
         "NORTH": "BATCH_ARTIFACT_INVALID",
         "SOUTH": "ORPHAN_BATCH_ARTIFACT",
     }
-    assert (first.read_text(), south.read_text()) == ("altered after it was listed", "someone else's file")
+    assert first.read_text() == "altered after it was listed"
+    assert south.read_text() == "someone else's file"
     assert zone.manifest_lines().count() == 2
 
 
@@ -158,7 +173,9 @@ def test_resuming_recovers_batches_until_something_stops_it(spark, zone, any_gro
             ("FRESH", "FETCH", 0, 0, 0, None),
         ]
     )
-    saved = {row.source_state: row for row in checkpoints.current(zone.checkpoint_saves()).collect()}
+    saved = {
+        row.source_state: row for row in checkpoints.current(zone.checkpoint_saves()).collect()
+    }
     assert (saved["LONG"].status, saved["LONG"].last_completed_offset) == ("IN_PROGRESS", 40)
     assert (saved["EMPTY"].status, saved["EMPTY"].failure_reason) == ("FAILED", "INVALID_COUNT")
     assert saved["ENOUGH"].status == "COMPLETED"
@@ -173,14 +190,23 @@ def test_runs_reconcile_in_order_of_gravity(spark, zone):
         None: [("COMPLETED", 100, 100), ("COMPLETED", 200, 200)],
     }
     saves = [
-        (1, str(reason), str(no), json.dumps({"status": status, "total_records": total, "records_written": written}))
+        (
+            1,
+            str(reason),
+            str(no),
+            json.dumps({"status": status, "total_records": total, "records_written": written}),
+        )
         for reason, states in runs.items()
         for no, (status, total, written) in enumerate(states)
     ]
-    summaries = extract.write_run_summaries(checkpoints.current(frame(spark, "checkpoint_saves", saves)), zone)
+    summaries = extract.write_run_summaries(
+        checkpoints.current(frame(spark, "checkpoint_saves", saves)), zone
+    )
     assert mapping(summaries, "run_id", "reason") == {str(reason): reason for reason in runs}
     assert bag(summaries.where("run_status = 'COMPLETED'"), "reason") == bag([("Growth",), (None,)])
-    written = json.loads((local(zone.folder.uri) / "runs/run_id=StateFailure/run_summary.json").read_text())
+    written = json.loads(
+        (local(zone.folder.uri) / "runs/run_id=StateFailure/run_summary.json").read_text()
+    )
     assert written["failures"] == [{"state": "1"}]
     assert written["completed_at"].endswith("+00:00")
 

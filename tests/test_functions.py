@@ -59,7 +59,15 @@ def test_dates_are_day_month_year(spark):
         "29/02/2024": date(2024, 2, 29),
         "10/10/1582": date(1582, 10, 10),
     }
-    unreadable = ["2024-12-31", "32/01/2024", "29/02/2023", "1/2/24", "1/2/0000", "1/2/2024\n", None]
+    unreadable = [
+        "2024-12-31",
+        "32/01/2024",
+        "29/02/2023",
+        "1/2/24",
+        "1/2/0000",
+        "1/2/2024\n",
+        None,
+    ]
     check(spark, casts.try_day_month_year, {**readable, **dict.fromkeys(unreadable)})
 
 

@@ -57,8 +57,12 @@ def test_each_kind_of_evidence_links_and_namesakes_or_neighbours_do_not(spark):
         at(6, "LAXMI KIRANA BHANDAR..", "-", "55555"),
     ]
     star = star_of(spark, [at(1, "LAXMI KIRANA BHANDAR"), *linked.values(), *apart])
-    found = {row.enterprise_name: (row.registrations, row.evidence) for row in fuzzy.match_suppliers(star).collect()}
-    assert [found[row["enterprise_name"]] for row in linked.values()] == [(5, rule) for rule in linked]
+    found = {
+        row.enterprise_name: (row.registrations, row.evidence)
+        for row in fuzzy.match_suppliers(star).collect()
+    }
+    for rule, row in linked.items():
+        assert found[row["enterprise_name"]] == (5, rule)
     assert [found[row["enterprise_name"]] for row in apart] == [(1, None)] * 3
 
 
@@ -89,7 +93,9 @@ def test_fuzzy_matching_recovers_planted_duplicates(spark):
             register(business, variant, **changes)
 
     matched = fuzzy.match_suppliers(star_of(spark, rows))
-    found, wanted = pairs_within(mapping(matched, "enterprise_name", "supplier_key")), pairs_within(truth)
+    found, wanted = pairs_within(
+        mapping(matched, "enterprise_name", "supplier_key")
+    ), pairs_within(truth)
     assert len(found & wanted) / len(found) >= 0.99
     assert len(found & wanted) / len(wanted) >= 0.99
 
@@ -97,8 +103,12 @@ def test_fuzzy_matching_recovers_planted_duplicates(spark):
 def test_predictions_do_about_as_well_on_held_out_names_as_their_last_word(spark, sample_tables):
     predictions = matching.industry_from_name(spark, sample_tables)
     connection, rows = duck(sample_tables), predictions.collect()
-    names = dict(expected(connection, "silver_enterprises", "enterprise_key", "enterprise_name").keys())
-    codes = sorted(expected(connection, "silver_activities", "enterprise_key", "nic_code"), reverse=True)
+    names = dict(
+        expected(connection, "silver_enterprises", "enterprise_key", "enterprise_name").keys()
+    )
+    codes = sorted(
+        expected(connection, "silver_activities", "enterprise_key", "nic_code"), reverse=True
+    )
     divisions = {key: code[:2] for key, code in codes if re.fullmatch("[0-9]{5}", code)}
     splits = {key: "test" if key[0] in "012" else "train" for key in divisions}
     assert bag(row[:3] for row in rows) == bag(
@@ -113,7 +123,9 @@ def test_predictions_do_about_as_well_on_held_out_names_as_their_last_word(spark
         for clue in (last_word(row), None):
             votes[clue][row.division] += 1
     test = [row for row in rows if row.split == "test"]
-    baseline = sum(votes.get(last_word(row), votes[None]).most_common(1)[0][0] == row.division for row in test)
+    baseline = sum(
+        votes.get(last_word(row), votes[None]).most_common(1)[0][0] == row.division for row in test
+    )
     correct = sum(row.predicted_division == row.division for row in test)
     assert correct >= baseline - 0.02 * len(test)
     assert {row.predicted_division for row in rows} <= set(votes[None])
@@ -142,7 +154,10 @@ def test_estimated_enterprises_are_close(spark, sample_tables):
             scopes[scope][key] += count
     found = quality.approx_enterprise_counts(spark, sample_tables).collect()
     assert {row[:2]: row[2:] for row in found} == {
-        scope: (keys.total(), pytest.approx(len(keys), rel=0.03, abs=2)) for scope, keys in scopes.items()
+        scope: (
+            keys.total(),
+            pytest.approx(len(keys), rel=0.03, abs=2),
+        ) for scope, keys in scopes.items()
     }
 
 
@@ -154,7 +169,11 @@ def test_frequent_names_are_found_among_more_names_than_the_sketch_has_counters(
     random.Random(2).shuffle(names)
     found = estimates.frequent_names(frame(spark, "enterprise_name string", zip(names))).collect()
     assert {row.enterprise_name: row[1:] for row in found} == {
-        name: (pytest.approx(planted[name], abs=0.0005 * total), total) for name in ("", "SHOPé", "NA")
+        name: (pytest.approx(planted[name], abs=0.0005 * total), total) for name in (
+            "",
+            "SHOPé",
+            "NA",
+        )
     }
 
 

@@ -167,7 +167,9 @@ def test_lines_ignore_missing_periods_and_are_exact(spark):
 
 def test_a_merge_replaces_whole_rows_and_follows_the_new_layout(spark):
     stored = frame(spark, "id int, v string, since int, old int", [(1, "a", 1, 0), (2, "b", 1, 0)])
-    updates = frame(spark, "id int, v string, since int, new int", [(2, None, 2, 5), (3, "c", 2, 6)])
+    updates = frame(
+        spark, "id int, v string, since int, new int", [(2, None, 2, 5), (3, "c", 2, 6)]
+    )
     merged = merge.merge_rows(stored, updates, ["id"], keep=["since"])
     assert bag(merge.with_merge_action(merged, stored, updates, ["id"])) == bag(
         [(1, "a", 1, None, "KEPT"), (2, None, 1, 5, "UPDATED"), (3, "c", 2, 6, "INSERTED")]

@@ -41,7 +41,9 @@ def test_an_incremental_update_merges_only_the_new_rows(spark, tables):
 
     def silver():
         enterprises = expected(connection, "silver_enterprises", *found.columns[:-2])
-        return {row[0]: row for row in enterprises}, expected(connection, "silver_activities", *CODE)
+        return {row[0]: row for row in enterprises}, expected(
+            connection, "silver_activities", *CODE
+        )
 
     old, old_codes = silver()
     connection.sql(f"CREATE OR REPLACE TABLE raw_records AS {expected_sql('extracted_raw_rows')}")
@@ -49,10 +51,14 @@ def test_an_incremental_update_merges_only_the_new_rows(spark, tables):
     codes = Counter(key for key, _ in old_codes | new_codes)
     actions = {key: "UPDATED" if key in old else "INSERTED" for key in new}
     assert set(actions.values()) == {"UPDATED", "INSERTED"}
-    assert bag(found) == bag((*row, actions.get(key, "KEPT"), codes[key]) for key, row in (old | new).items())
+    assert bag(found) == bag(
+        (*row, actions.get(key, "KEPT"), codes[key]) for key, row in (old | new).items()
+    )
 
 
-def test_after_a_stop_at_any_stage_the_active_run_is_taken_up_again(spark, landed, zone, catalog, monkeypatch):
+def test_after_a_stop_at_any_stage_the_active_run_is_taken_up_again(
+    spark, landed, zone, catalog, monkeypatch
+):
     def restart(run_id=None):
         return RegistryUpdate(zone, Catalog(spark, catalog.folder.uri), run_id)
 

@@ -8,7 +8,7 @@ from rollbook.errors import InvalidRequest
 from rollbook.models.star import LiveStar, PublishedStar
 from rollbook.serving import dashboard, growth, saved_searches
 from rollbook.serving.export import HEADINGS, export_search
-from rollbook.serving.search import Search, enterprise_details, search_page
+from rollbook.serving.search import Search, enterprise_details, page_after, search_page
 from tests.support import activities, bag, frame, mapping, raw_row, read_csv
 
 AS_OF = date(2026, 8, 1)
@@ -46,14 +46,32 @@ def test_parameters_out_of_range_are_refused(spark, ask):
 def test_early_deep_and_overshooting_pages(spark, any_group_size):
     star = star_of(spark, map(raw_row, SHOPS))
     asked = {2: 2, 12: 12, 99: 13}
-    requests = frame(spark, "search_requests", [(no, "shop", None, None, None, no, 100) for no in asked])
+    requests = frame(
+        spark, "search_requests", [(no, "shop", None, None, None, no, 100) for no in asked]
+    )
     answers = saved_searches.pages(star, requests).collect()
     for page_no, given in asked.items():
         wanted = dict(list(enumerate(SHOPS, 1))[(given - 1) * 100 : given * 100])
         page = search_page(star, Search("shop"), page_no, 100).collect()
         assert {row.result_no: row.enterprise_name for row in page} == wanted
         assert {row[-5:] for row in page} == {(1234, 13, given, given < 13, True)}
-        assert {row.result_no: row.enterprise_name for row in answers if row.request_id == page_no} == wanted
+        answer = [row for row in answers if row.request_id == page_no]
+        assert {row.result_no: row.enterprise_name for row in answer} == wanted
+
+
+def test_paging_on_from_a_bookmark_breaks_ties_by_key(spark):
+    star = star_of(spark, [raw_row("SHOP", lg_dt_code=str(code)) for code in range(25)])
+    first, second = (
+        sorted(search_page(star, Search("shop"), page_no, 10).collect()) for page_no in (1, 2)
+    )
+    following = page_after(star, Search("shop"), first[-1], 10).collect()
+    assert [row.enterprise_key for row in following] == [row.enterprise_key for row in second]
+
+
+def test_a_district_name_in_two_states_counts_once_unless_asked_otherwise(spark):
+    star = star_of(spark, [raw_row("A"), raw_row("B", state_name="SOUTH")])
+    assert bag(dashboard.summary_tiles(star)) == bag([(2, 2, 1, 0)])
+    assert bag(dashboard.summary_tiles(star, districts_per_state=True)) == bag([(2, 2, 2, 0)])
 
 
 def test_filters_combine_and_wildcards_can_be_switched_off(spark):
@@ -77,7 +95,9 @@ def test_filters_combine_and_wildcards_can_be_switched_off(spark):
 
 def test_an_export_reads_back_unchanged_and_in_order(spark, tmp_path):
     addresses = ['a, "b"', "c\\", "d\r\ne\nf", "दुकान", None, "NULL", "not exported"]
-    star = star_of(spark, [raw_row(f"N{no}", communication_address=a) for no, a in enumerate(addresses)])
+    star = star_of(
+        spark, [raw_row(f"N{no}", communication_address=a) for no, a in enumerate(addresses)]
+    )
     path = tmp_path / "export.csv"
     returned = export_search(star, Search(state_name="NORTH"), str(path), max_rows=6)
 

@@ -87,4 +87,5 @@ def test_only_verified_files_reach_bronze_and_silver(in_pieces, tables, tmp_path
     numbered = ("batch_id", "source_row_number", "enterprise_name")
     assert bag(catalog.read(BRONZE), *numbered) == expected(connection, BRONZE, *numbered)
     verdicts = {verdict for (verdict,) in bag(catalog.read(enterprises.FILE_CHECKS), "verdict")}
-    assert verdicts == {"OK", "NOT_IN_MANIFEST", "CHECKSUM_MISMATCH", "BAD_HEADER", "COUNT_MISMATCH"}
+    refusals = {"NOT_IN_MANIFEST", "CHECKSUM_MISMATCH", "BAD_HEADER", "COUNT_MISMATCH"}
+    assert verdicts == {"OK", *refusals}

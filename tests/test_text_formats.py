@@ -28,14 +28,26 @@ def parsed_strictly(text):
         return []
 
 
+STRING_PIECES = ['"', "\\", "n", "u00e9", "x", "\n", "é", "😀", '": "', '", "']
 JSON_TEXTS = [
     *random_texts(["{", "}", "[", "]", ",", ":", '"a"', '"a":', "1", "null", " ", "{}"], 4000, 7),
     *['{"a": 1} x', "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1, "a": 2}', "[1,]"],
-    *['{"a": "x\ty"}', '"\\x"', "\ufeff{}", "\r\n{}\t", "\f{}", "{},{}]", "+1", "1.", "-0", "/**/1"],
+    *[
+        '{"a": "x\ty"}',
+        '"\\x"',
+        "\ufeff{}",
+        "\r\n{}\t",
+        "\f{}",
+        "{},{}]",
+        "+1",
+        "1.",
+        "-0",
+        "/**/1",
+    ],
     *['{"a": {"b": 1, "b": 2}}', '{"a": 1e999}', "[" * 200 + "]" * 200],
     *(
         f'[{{"a": "b"}}, {{"c":"{text}"}}]'
-        for text in random_texts(['"', "\\", "n", "u00e9", "x", "\n", "é", "😀", '": "', '", "'], 2000, 4)
+        for text in random_texts(STRING_PIECES, 2000, 4)
     ),
 ]
 
@@ -50,7 +62,9 @@ def test_only_objects_are_read_as_objects(spark):
         spark, lambda text: F.isnotnull(json_text.json_object(text, {"a": "variant"})), JSON_TEXTS
     )
     read = {text for text, is_object in zip(JSON_TEXTS, found, strict=True) if is_object}
-    assert read == {t for t in JSON_TEXTS for value in parsed_strictly(t) if isinstance(value, dict)}
+    assert read == {
+        t for t in JSON_TEXTS for value in parsed_strictly(t) if isinstance(value, dict)
+    }
 
 
 def test_members_are_taken_only_if_they_have_the_right_kind(spark):
@@ -72,22 +86,36 @@ def test_members_are_taken_only_if_they_have_the_right_kind(spark):
 
 
 def test_items_keep_values_as_written(spark):
+    def shown(items):
+        return [item.a if item else "-" for item in items]
+
     cases = {
-        '[{"a": 1.50}, {"a" : 1e3}, {"a": -0}, {"a": 12345678.0}]': ["1.50", "1e3", "-0", "12345678.0"],
-        '[{"a": " é\\n"}, {"a": true}, {"a": {"z": 1, "b": [2]}}]': [" é\n", "true", '{"z":1,"b":[2]}'],
+        '[{"a": 1.50}, {"a" : 1e3}, {"a": -0}, {"a": 12345678.0}]': [
+            "1.50",
+            "1e3",
+            "-0",
+            "12345678.0",
+        ],
+        '[{"a": " é\\n"}, {"a": true}, {"a": {"z": 1, "b": [2]}}]': [
+            " é\n",
+            "true",
+            '{"z":1,"b":[2]}',
+        ],
         '[{"a": "\\"a\\": 1.0"}, {"A": 1}, {"a": null}]': ['"a": 1.0', None, None],
         '[7, {"a": 2.50}, "{\\"a\\": 1}", null, [{"a": 1}], ""]': ["-", "2.50", "-", "-", "-", "-"],
         ' {"x": {"a": "p"}, "y": 3, "z": {"a": 4}}': ["p", "-", "4"],
         '{"a": "bare"}': ["-"],
         "[]": [],
     }
-    found = evaluate(spark, lambda text: json_text.json_items(text, ["a"]), [*cases, "null", '"[]"'])
-    assert [[item.a if item else "-" for item in items] for items in found[:-2]] == [*cases.values()]
+    found = evaluate(
+        spark, lambda text: json_text.json_items(text, ["a"]), [*cases, "null", '"[]"']
+    )
+    assert list(map(shown, found[:-2])) == [*cases.values()]
     assert found[-2:] == [None, None]
 
     nested = [f'{{"before": [1], "list": {text}, "after": 2}}' for text in cases]
     found = evaluate(spark, lambda text: json_text.json_items(text, ["a"], under="list"), nested)
-    assert [[item.a if item else "-" for item in items] for items in found] == [*cases.values()]
+    assert list(map(shown, found)) == [*cases.values()]
 
 
 CSV_TEXTS = [

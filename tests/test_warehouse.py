@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.models import bronze, gold, silver
 from rollbook.models.star import LiveStar, PublishedStar
+from rollbook.plans import replay
 from rollbook.plans.refresh import (
     ACTIVITIES,
     BRONZE,
@@ -26,7 +27,9 @@ STAMPS = ("bronze_loaded_at", "silver_loaded_at", "refresh_no", "first_refresh_n
 
 
 def later(hours, name, **changes):
-    return raw_row(name, run_id=f"run {hours}", ingested_at=NOON + timedelta(hours=hours), **changes)
+    return raw_row(
+        name, run_id=f"run {hours}", ingested_at=NOON + timedelta(hours=hours), **changes
+    )
 
 
 @pytest.mark.parametrize("model", MODEL_KEYS)
@@ -40,7 +43,9 @@ def test_large_batches_and_histories_give_the_same_rows(spark, tables, any_group
     assert bag(history.address_history(raw)) == expected(connection, "enterprise_history")
 
 
-def test_the_live_star_equals_the_published_one_whichever_columns_are_read(spark, published, tables):
+def test_the_live_star_equals_the_published_one_whichever_columns_are_read(
+    spark, published, tables
+):
     stars = LiveStar(read_table(spark, tables, "raw_records")), PublishedStar(published)
     questions = [
         *(("enterprises", "enterprise_key", column) for column in gold.ENTERPRISE_COLUMNS[3:]),
@@ -59,11 +64,17 @@ def test_merges_replace_insert_and_never_delete(spark, catalog):
     rows = [later(0, "KEPT"), later(0, "MOVED", activities=activities("1", "2"))]
     Refresh(catalog).run(frame(spark, "raw_records", rows))
     redescribed = '[{"NIC5DigitId": "2", "Description": "zebra"}]'
-    rows += [later(1, "MOVED", pincode=None, activities=redescribed), later(1, "NEW"), later(-1, "LATE")]
+    rows += [
+        later(1, "MOVED", pincode=None, activities=redescribed),
+        later(1, "NEW"),
+        later(-1, "LATE"),
+    ]
     raw = frame(spark, "raw_records", rows)
     Refresh(catalog, loaded_at=NOON).run(raw)
 
-    stored = bag(catalog.read(ENTERPRISES), "enterprise_name", "pincode", "first_refresh_no", "refresh_no")
+    stored = bag(
+        catalog.read(ENTERPRISES), "enterprise_name", "pincode", "first_refresh_no", "refresh_no"
+    )
     assert stored == bag([("KEPT", "403001", 1, 1), ("MOVED", None, 1, 2), ("NEW", "403001", 2, 2)])
     assert mapping(catalog.read(ACTIVITIES), "nic_code", "refresh_no") == {"1": 1, "2": 2}
     assert mapping(catalog.read("dim_nic_code"), "nic_code", "nic_description")["2"] == "zebra"
@@ -78,6 +89,16 @@ def test_merges_replace_insert_and_never_delete(spark, catalog):
     assert (sizes[BRONZE], sizes[ENTERPRISES], sizes[ACTIVITIES]) == (5, 4, 1)
 
 
+def test_with_lookback_and_without_stale_codes_merging_equals_rebuilding(spark, tables, catalog):
+    raw = read_table(spark, tables, "raw_records")
+    assert not replay.late_batches(raw, warehouse.DELIVERY_BOUNDARIES).isEmpty()
+    for delivered in replay.deliveries(raw, warehouse.DELIVERY_BOUNDARIES):
+        refresh = Refresh(catalog, lookback=timedelta(days=60), drop_stale_codes=True)
+        refresh.run(delivered, through=ACTIVITIES)
+    for model in (BRONZE, ENTERPRISES, ACTIVITIES):
+        assert bag(catalog.read(model).drop(*STAMPS)) == expected(duck(tables), model)
+
+
 def test_a_batch_that_is_loaded_again_replaces_its_bronze_rows(spark, catalog):
     rows = [raw_row("A"), raw_row("B")]
     Refresh(catalog).update_bronze(frame(spark, "raw_records", rows))
@@ -88,7 +109,8 @@ def test_a_batch_that_is_loaded_again_replaces_its_bronze_rows(spark, catalog):
 
 def test_an_empty_start_and_stops_between_models_are_healed(spark, catalog, monkeypatch):
     Refresh(catalog).run(empty_table(spark, "raw_records"))
-    assert bag(model_sizes(stored_models(catalog), count_keys=True), "row_count", "key_count") == {(0, 0): 8}
+    sizes = model_sizes(stored_models(catalog), count_keys=True)
+    assert bag(sizes, "row_count", "key_count") == {(0, 0): 8}
     rows = []
     for hours, step in enumerate(["rebuild_gold", "update_activities", "update_enterprises"]):
         rows.append(later(hours, step, activities=activities(step)))
@@ -100,7 +122,9 @@ def test_an_empty_start_and_stops_between_models_are_healed(spark, catalog, monk
     restarted = Catalog(spark, catalog.folder.uri)
     Refresh(restarted).run(frame(spark, "raw_records", rows))
     coded = PublishedStar(restarted).activities("enterprise_name")
-    assert bag(coded, "enterprise_name", "nic_code") == bag((row["enterprise_name"],) * 2 for row in rows)
+    assert bag(coded, "enterprise_name", "nic_code") == bag(
+        (row["enterprise_name"],) * 2 for row in rows
+    )
 
 
 def test_two_spellings_of_a_place_repeat_its_facts_unless_asked_not_to(spark):
@@ -110,13 +134,17 @@ def test_two_spellings_of_a_place_repeat_its_facts_unless_asked_not_to(spark):
     assert gold.fct_registrations(enterprises, geography).count() == 5
     facts = gold.fct_registrations(enterprises, geography, one_row_per_enterprise=True)
     assert (facts.count(), facts.where("geo_key IS NULL").count()) == (3, 1)
+    facts = gold.fct_registrations(enterprises, geography, match_nulls=True)
+    assert facts.where("geo_key IS NULL").isEmpty()
 
 
 def test_the_data_tests_count_what_one_query_each_would(spark, published, tables):
     connection = duck(tables)
     for model in MODEL_KEYS:
         stamps = "now() AS bronze_loaded_at, now() AS silver_loaded_at"
-        connection.sql(f"CREATE TABLE stored_{model} AS SELECT *, {stamps} FROM ({expected_sql(model)})")
+        connection.sql(
+            f"CREATE TABLE stored_{model} AS SELECT *, {stamps} FROM ({expected_sql(model)})"
+        )
     wanted = []
     for model, rules in data_tests.SUITE.items():
         for rule in rules:
@@ -127,9 +155,10 @@ def test_the_data_tests_count_what_one_query_each_would(spark, published, tables
                 "relationships": f"{column} NOT IN (SELECT {column} FROM stored_{rule.parent})",
             }
             for test in rule.tests():
-                found = connection.sql(f"SELECT 1 FROM stored_{model} WHERE {failing[test]}").fetchall()
-                status = {"error": "fail", "warn": "warn"}[rule.severity] if found else "pass"
-                wanted.append((model, column, test, rule.severity, len(found), status))
+                found = connection.sql(f"SELECT 1 FROM stored_{model} WHERE {failing[test]}")
+                failures = len(found.fetchall())
+                status = {"error": "fail", "warn": "warn"}[rule.severity] if failures else "pass"
+                wanted.append((model, column, test, rule.severity, failures, status))
 
     assert len(wanted) == 51
     assert bag(data_tests.run_tests(stored_models(published))) == bag(wanted)
@@ -144,5 +173,6 @@ def test_orphans_fail_a_relationship_and_warnings_do_not_fail_the_suite(spark):
     for severity in ("warn", "error"):
         rule = data_tests.Required("id", unique=True, parent="parent", severity=severity)
         report = data_tests.run_tests(models, {"child": [rule]})
-        assert mapping(report, "test", "failures") == {"not_null": 1, "unique": 1, "relationships": 2}
+        failures = mapping(report, "test", "failures")
+        assert failures == {"not_null": 1, "unique": 1, "relationships": 2}
         assert data_tests.has_failed(report) == (severity == "error")
