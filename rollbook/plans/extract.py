@@ -65,11 +65,9 @@ def extract(
         lambda: _list_in_manifest(sound.where("listed_checksum IS NULL"), zone),
         lambda: checkpoint(checkpoints.after_extraction(outcomes.where("is_known"), batches)),
     )
-    _, runs = run_together(
-        zone.spark,
-        lambda: zone.save_checkpoints(states, checkpoints.checkpoint_document(utc_now())),
-        lambda: write_run_summaries(states, zone),
-    )
+    zone.save_checkpoints(states, checkpoints.checkpoint_document(utc_now()))
+    all_states = states if state is None else checkpoints.current(zone.checkpoint_saves(run_id))
+    runs = write_run_summaries(all_states, zone)
     statuses = states.selectExpr(*STATE_KEY, "status AS state_status")
     persisted = sound.select(
         *STATE_KEY, "source_offset", "batch_id", "record_count", "batch_file", "checksum"

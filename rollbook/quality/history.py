@@ -89,7 +89,11 @@ def address_history(raw: DataFrame) -> DataFrame:
     numbered = each.reusable(each.number(moves, [time], "no"))
     versions = each.last_before(numbered, [time.desc()], time, "valid_to")
     return versions.selectExpr(
-        "enterprise_key", "int(no) AS version_no", *_ADDRESS, "ingested_at AS valid_from", "valid_to"
+        "enterprise_key",
+        "int(no) AS version_no",
+        *_ADDRESS,
+        "ingested_at AS valid_from",
+        "valid_to",
     )
 
 

@@ -7,7 +7,7 @@
     <root>/runs/run_id=<run>/manifest/<generation>-<part>.jsonl
                              compaction/<generation>/<part>.jsonl
                              checkpoints/state=<state>.json
-                             refused_responses/<block>.jsonl
+                             refused_responses/state=<state>-<block>.jsonl
                              run_summary.json, compaction_summary.json
     <root>/runs/finished_compactions/<generation>
 
@@ -191,11 +191,12 @@ class LandingZone:
         self._write(rows, F.lit(name), body)
 
     def save_refusals(self, responses: DataFrame) -> None:
-        """Keep the rows as JSON lines, in files that depend only on their ``response_id``."""
+        """Keep the rows as JSON lines; run, state and ``response_id`` alone choose the file."""
         block = F.expr(f"response_id div {_REFUSALS_PER_FILE}")
-        name = F.format_string("refused_responses/%06d.jsonl", block)
+        state = path_safe("source_state")
+        name = F.format_string("refused_responses/state=%s-%06d.jsonl", state, block)
         line = F.to_json(F.struct(*responses.columns))
-        self._write(responses.repartition("run_id", block), name, line, ["response_id"])
+        self._write(responses.repartition("run_id", name), name, line, ["response_id"])
 
     def _find(self, pattern: str) -> list[str]:
         return [f"{self.folder.uri}/{path}" for path in self.folder.glob(pattern)]

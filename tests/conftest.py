@@ -26,7 +26,8 @@ QUICK_ON_SMALL_DATA = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", QUICK_ON_SMALL_DATA)
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*, 2]", QUICK_ON_SMALL_DATA)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -90,8 +90,8 @@ def test_manifest_checkpoints_summary_and_refusals_describe_the_run(landed, zone
     assert (summary["started_at"], summary["run_status"]) == ("2026-08-01T00:00:00+00:00", "FAILED")
     assert (failure["state"], failure["failure_reason"]) == ("SOUTH", "HTTP_5XX")
     assert (failure["retry_count"], failure["http_status"]) == ("2", "503")
-    (refusals,) = (run_folder(zone) / "refused_responses").iterdir()
-    reasons = [json.loads(line)["outcome"] for line in refusals.read_text().splitlines()]
+    refusals = sorted((run_folder(zone) / "refused_responses").iterdir())
+    reasons = [json.loads(file.read_text())["outcome"] for file in refusals]
     assert reasons == ["RATE_LIMITED", "HTTP_5XX", "UNKNOWN_STATE"]
 
 
@@ -105,9 +105,11 @@ def test_pages_can_land_as_files(spark, landed, zone, tmp_path):
     assert mapping(batches, "source_offset", "state_status") == {0: "COMPLETED", 2: "COMPLETED"}
 
 
-def test_one_known_state_can_be_extracted_alone(landed, zone):
+def test_known_states_can_be_extracted_one_by_one(landed, zone):
     batches = extract.extract(*landed, zone, RUN, "SOUTH").batches
     assert bag(batches, "source_state") == bag([("SOUTH",)])
+    summary = extract.extract(*landed, zone, RUN, "NORTH").runs
+    assert bag(summary, "requested_states", "completed_states") == bag([(2, 1)])
     for run_id, state in [(RUN, "South"), ("another run", None)]:
         with pytest.raises(InvalidRequest):
             extract.extract(*landed, zone, run_id, state)

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -89,6 +90,19 @@ def test_without_overwrite_an_existing_file_is_compared_and_left_alone(spark, tm
     assert contents == {"same": b"new", "other": b"old", "absent": b"new"}
 
 
+def test_a_task_that_is_lost_after_writing_can_be_repeated(spark, tmp_path):
+    def lose_first_attempt(batches):
+        reports = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        yield from reports
+
+    pieces = spark.range(20).selectExpr("string(id) AS path", "'text ' || id AS text")
+    written = write_files(pieces, str(tmp_path), overwrite=False)
+    assert bag(written.mapInArrow(lose_first_attempt, written.schema), "is_stored") == {(True,): 20}
+    assert len(files_below(str(tmp_path))) == 20
+
+
 def test_a_path_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="leaves the folder"):
         write_files(frame(spark, PIECES, [("../x", "")]), str(tmp_path / "inner")).count()
