@@ -169,11 +169,12 @@ def _abandon(spark: SparkSession, args: argparse.Namespace) -> None:
     "stream",
     *(("job", {"choices": _STREAMS}), _TABLES, _CATALOG),
     ("--interval", {"help": "keep running, for example every '5 minutes'"}),
+    ("--files-per-trigger", {"type": int, "help": "take a backlog in steps of this many files"}),
 )
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep catalog tables current from the files that arrive in an input table."""
     start, followed, *at_rest = _STREAMS[args.job]
-    inputs = [stream_table(spark, args.tables, followed)]
+    inputs = [stream_table(spark, args.tables, followed, args.files_per_trigger)]
     inputs += [read_table(spark, args.tables, name) for name in at_rest]
     start(*inputs, Catalog(spark, args.catalog), interval=args.interval).awaitTermination()
 

@@ -62,11 +62,15 @@ def fold(text: ColumnOrName) -> Column:
 def contains_pattern(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     """Whether the text contains the pattern, in which ``%`` and ``_`` are wildcards.
 
-    A backslash is a plain character. Both arguments are compared as given.
+    A backslash is a plain character, and both arguments are compared as given. Each piece between
+    two ``%`` is fixed at its first occurrence; ``LIKE`` would backtrack, which takes exponential
+    time for a pattern such as ``a%a%a%b``.
     """
-    like = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    like = F.regexp_replace(like, "%+", "%")
-    return F.when(matches(pattern, "[%_]"), F.like(text, like)).otherwise(F.contains(text, pattern))
+    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    pieces = F.split(F.replace(literal, F.lit("_"), F.lit(".")), "%")
+    regex = F.concat(F.lit(r"(?s)\A(?>.*?"), F.array_join(pieces, ")(?>.*?"), F.lit(")"))
+    has_wildcard = matches(pattern, "[%_]")
+    return F.when(has_wildcard, F.rlike(text, regex)).otherwise(F.contains(text, pattern))
 
 
 def industry_label(code: ColumnOrName, description: ColumnOrName) -> Column:

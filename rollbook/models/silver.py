@@ -12,7 +12,7 @@ from rollbook.functions.keys import hash_key
 from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import is_valid_name
 from rollbook.models import bronze
-from rollbook.operators.dedup import keep_first
+from rollbook.operators.dedup import keep_first, top_per_group
 
 COUNTRY = "IND"
 
@@ -62,10 +62,14 @@ _FIRST_OF_EACH_CODE = """
 
 
 def enterprises(records: DataFrame) -> DataFrame:
-    """The latest bronze record of each enterprise that has a valid name."""
+    """The latest bronze record of each enterprise that has a valid name.
+
+    The result is partitioned and sorted by key, which a merge into the stored table reuses.
+    """
     newest_first = [F.desc(column) for column in (*RECENCY, "source_row_number")]
-    winners = keep_first(records.where(is_valid_name("enterprise_name")), IDENTITY, newest_first)
-    return _published(winners, ENTERPRISE_COLUMNS)
+    candidates = _published(records.where(is_valid_name("enterprise_name")), ["*"])
+    winners = top_per_group(candidates, ["enterprise_key"], newest_first, 1)
+    return winners.select(*ENTERPRISE_COLUMNS)
 
 
 def sightings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.models import gold, silver
 from rollbook.sources.catalog import Catalog
+from rollbook.sources.scratch import checkpoint
 
 
 class Star(Protocol):
@@ -29,6 +31,9 @@ class Star(Protocol):
     def industries(self) -> DataFrame:
         """The industry dimension."""
 
+    def industry_sizes(self, *columns: str) -> DataFrame:
+        """The ``enterprises`` per value of the columns and industry, with its description."""
+
     def load_times(self) -> DataFrame:
         """The ``ingested_at`` of the registration facts."""
 
@@ -61,6 +66,9 @@ class PublishedStar:
     def industries(self) -> DataFrame:
         return self._catalog.read("dim_nic_code")
 
+    def industry_sizes(self, *columns: str) -> DataFrame:
+        return _described(_industry_tally(self.activities(*columns), columns), self.industries())
+
     def load_times(self) -> DataFrame:
         return self._catalog.read("fct_registrations").select("ingested_at")
 
@@ -86,5 +94,22 @@ class LiveStar:
     def industries(self) -> DataFrame:
         return gold.dim_nic_code(self.activities())
 
+    def industry_sizes(self, *columns: str) -> DataFrame:
+        tally = _industry_tally(self.activities(*columns), columns)
+        if not columns:
+            return tally
+        tally = checkpoint(tally)
+        return _described(tally, gold.dim_nic_code(tally))
+
     def load_times(self) -> DataFrame:
         return self.enterprises("ingested_at")
+
+
+def _industry_tally(activities: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return activities.groupBy("nic_code", *columns).agg(
+        F.count("*").alias("enterprises"), F.min("nic_description").alias("nic_description")
+    )
+
+
+def _described(tally: DataFrame, industries: DataFrame) -> DataFrame:
+    return tally.drop("nic_description").join(industries.drop("nic_key"), "nic_code")

@@ -35,6 +35,7 @@ def _filled(*columns: str) -> list[Required]:
     return [Required(column) for column in columns]
 
 
+# The tested columns of each model.
 SUITE: Mapping[str, Sequence[Required]] = {
     "bronze_records": [
         *_filled("state_code", "state_name"),

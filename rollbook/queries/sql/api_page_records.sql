@@ -7,7 +7,8 @@ WITH items AS (
 )
 SELECT response_id, record_no, batch_id,
        concat(item ->> '$.LG_ST_Code') AS lg_st_code, concat(item ->> '$.State') AS state_name,
-       concat(item ->> '$.LG_DT_Code') AS lg_dt_code, concat(item ->> '$.District') AS district_name,
+       concat(item ->> '$.LG_DT_Code') AS lg_dt_code,
+       concat(item ->> '$.District') AS district_name,
        concat(item ->> '$.Pincode') AS pincode,
        concat(item ->> '$.RegistrationDate') AS registration_date,
        concat(item ->> '$.EnterpriseName') AS enterprise_name,

@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(body_text) THEN body_text END AS body,
-           if(json_type(body, '$.records') = 'ARRAY', json_array_length(body, '$.records'), 0)::BIGINT
+           if(json_type(body, '$.records') = 'ARRAY', json_array_length(body, '$.records'),
+               0)::BIGINT
                AS n,
            if(json_type(body, '$.total') IN ('BIGINT', 'UBIGINT')
                   OR regexp_full_match(body ->> '$.total', '\d+'),
@@ -18,7 +19,8 @@ judged AS (
     FROM parsed
 )
 SELECT response_id, run_id, source_state, page_offset,
-       coalesce(refusal, if(response_id = min(response_id) OVER same, 'ACCEPTED', 'REPEAT')) AS outcome,
+       coalesce(refusal, if(response_id = min(response_id) OVER same, 'ACCEPTED', 'REPEAT'))
+           AS outcome,
        if(refusal <> 'SHORT_PAGE', NULL, n) AS record_count,
        if(refusal <> 'SHORT_PAGE', NULL, total) AS source_total
 FROM judged

@@ -1,4 +1,6 @@
-WITH listed AS (SELECT m.*, source_path FROM manifest_batches m JOIN manifest_validation USING (line_id)),
+WITH listed AS (
+    SELECT m.*, source_path FROM manifest_batches m JOIN manifest_validation USING (line_id)
+),
 booked AS (SELECT * REPLACE (concat(run_id) AS run_id) FROM load_ledger)
 SELECT run_id, batch_id, record_count AS manifest_rows, loaded_rows AS ledger_rows,
        coalesce(row_count, 0) AS raw_rows, load_status,

@@ -8,8 +8,10 @@ WITH attempts AS (
                    registration_date IS NULL, activities IS NULL]) AS is_lost
     FROM typed_records
 )
-SELECT run_id, source_state, column_name, count(*) AS row_count, count(*) - count(given) AS null_rows,
+SELECT run_id, source_state, column_name, count(*) AS row_count,
+       count(*) - count(given) AS null_rows,
        count(given) FILTER (is_lost) AS failed_rows,
-       count(DISTINCT given) FILTER (is_lost) AS failed_values, min(given) FILTER (is_lost) AS example
+       count(DISTINCT given) FILTER (is_lost) AS failed_values,
+       min(given) FILTER (is_lost) AS example
 FROM attempts
 GROUP BY ALL

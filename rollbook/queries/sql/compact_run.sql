@@ -20,7 +20,8 @@ packed AS (
     UNION ALL
     SELECT q.*, chunk_no + (filled + q.record_count > 100000)::INTEGER,
            q.record_count + if(filled + q.record_count > 100000, 0, filled)
-    FROM packed p JOIN queue q ON (q.run_id, q.source_state, q.n) = (p.run_id, p.source_state, p.n + 1)
+    FROM packed p JOIN queue q ON (q.run_id, q.source_state, q.n) = (p.run_id, p.source_state,
+        p.n + 1)
 )
 SELECT run_id, batch_id, j.outcome, chunk_no,
        max(filled) OVER (PARTITION BY run_id, j.source_state, chunk_no) AS chunk_rows

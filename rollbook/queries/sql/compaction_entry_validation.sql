@@ -4,7 +4,8 @@ WITH listings AS (
 ),
 faults AS (
     SELECT entry_id, count(*) AS n, sum(b.record_count) AS listed_rows,
-           bool_or(b.batch_id || b.batch_offset || b.record_count || b.checksum || b.source_file IS NULL)
+           bool_or(b.batch_id || b.batch_offset || b.record_count || b.checksum
+               || b.source_file IS NULL)
                AS incomplete,
            bool_or(mention > 1) AS repeated,
            bool_or(b.batch_id <> concat_ws('_', run_id, source_state, b.batch_offset)
@@ -21,10 +22,12 @@ SELECT entry_id, run_id, coalesce(n, 0)::INTEGER AS batch_count,
             WHEN incomplete THEN 'INCOMPLETE_BATCH'
             WHEN record_count IS DISTINCT FROM listed_rows THEN 'COUNT_MISMATCH'
             WHEN concat(checksum) = '' THEN 'MISSING_CHECKSUM'
-            WHEN NOT starts_with(regexp_extract(concat(batch_file), '(?s)^(s3|gs)://[^/]+/(.*)', 2), folder)
+            WHEN NOT starts_with(regexp_extract(concat(batch_file), '(?s)^(s3|gs)://[^/]+/(.*)', 2),
+                folder)
                 THEN 'BAD_PATH'
             WHEN repeated THEN 'DUPLICATE_BATCH'
             WHEN bad THEN 'BAD_BATCH'
-            WHEN len([x FOR x IN source_files IF NOT starts_with(x, folder)]) > 0 THEN 'BAD_SOURCE_PATH'
+            WHEN len([x FOR x IN source_files IF NOT starts_with(x, folder)]) > 0
+                THEN 'BAD_SOURCE_PATH'
             ELSE 'OK' END AS verdict
 FROM described

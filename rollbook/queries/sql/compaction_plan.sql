@@ -4,7 +4,8 @@ WITH RECURSIVE candidates AS (
     FROM manifest_batches WHERE verdict = 'OK'
 ),
 queue AS (
-    SELECT *, row_number() OVER (PARTITION BY max_rows, run_id, source_state ORDER BY source_offset) AS n
+    SELECT *, row_number() OVER (PARTITION BY max_rows, run_id, source_state ORDER BY source_offset)
+        AS n
     FROM candidates WHERE record_count <= max_rows
 ),
 packed AS (
@@ -13,7 +14,8 @@ packed AS (
     SELECT q.*, chunk_no + (filled + q.record_count > q.max_rows)::INTEGER,
            q.record_count + if(filled + q.record_count > q.max_rows, 0, filled)
     FROM packed p JOIN queue q
-      ON (q.max_rows, q.run_id, q.source_state, q.n) = (p.max_rows, p.run_id, p.source_state, p.n + 1)
+      ON (q.max_rows, q.run_id, q.source_state, q.n) = (p.max_rows, p.run_id, p.source_state,
+          p.n + 1)
 )
 SELECT c.*, chunk_no,
        max(filled) OVER (PARTITION BY max_rows, run_id, c.source_state, chunk_no) AS chunk_rows

@@ -14,11 +14,13 @@ cells AS (
 ),
 placed AS (
     SELECT *, count(*) FILTER (cell.comma = '') OVER (
-        PARTITION BY file_uri ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
+        PARTITION BY file_uri ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS line
     FROM cells
 )
 SELECT file_uri, row_number() OVER (PARTITION BY file_uri ORDER BY line) AS row_no,
-       list(nullif(nullif(replace(cell.quoted, '""', '"') || cell.plain, ''), 'NULL') ORDER BY place) AS f
+       list(nullif(nullif(replace(cell.quoted, '""', '"') || cell.plain, ''), 'NULL')
+           ORDER BY place) AS f
 FROM placed
 GROUP BY file_uri, line
 HAVING bool_or(regexp_matches(token, '[^\r\n]'))

@@ -1,6 +1,7 @@
 WITH lists AS (
     SELECT enterprise_key,
-           list({'nic_code': nic_code, 'nic_description': nic_description} ORDER BY nic_code) AS codes
+           list({'nic_code': nic_code, 'nic_description': nic_description} ORDER BY nic_code)
+               AS codes
     FROM bridge_enterprise_activity
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH loads AS (
 moves AS (
     SELECT * FROM loads
     QUALIFY (pincode, communication_address) IS DISTINCT FROM
-        lag((pincode, communication_address)) OVER (PARTITION BY enterprise_key ORDER BY ingested_at)
+        lag((pincode, communication_address)) OVER (PARTITION BY enterprise_key
+            ORDER BY ingested_at)
 )
 SELECT enterprise_key, (row_number() OVER w)::INTEGER AS version_no, pincode, communication_address,
        ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to

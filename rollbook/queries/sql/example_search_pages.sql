@@ -12,7 +12,8 @@ WITH found AS (
 ),
 numbered AS (
     SELECT *, count(*) OVER (PARTITION BY kind) AS total,
-           row_number() OVER (PARTITION BY kind ORDER BY enterprise_name, enterprise_key) AS result_no
+           row_number() OVER (PARTITION BY kind ORDER BY enterprise_name, enterprise_key)
+               AS result_no
     FROM found
 )
 SELECT kind, result_no, enterprise_key, enterprise_name, communication_address, state_name,

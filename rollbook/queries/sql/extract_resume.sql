@@ -19,7 +19,8 @@ walk AS (
            nullif(verdict, 'OK'), total_records
     FROM (SELECT w.*, verdict, if(verdict = 'OK' AND record_count >= 1, record_count, 0) AS gained
           FROM walk w LEFT JOIN listed l
-            ON l.run_id = w.run_id AND batch_id = concat_ws('_', w.run_id, source_state, next_offset)
+            ON l.run_id = w.run_id
+                AND batch_id = concat_ws('_', w.run_id, source_state, next_offset)
           WHERE w.outcome IS NULL)
 )
 SELECT * EXCLUDE (total_records) FROM walk WHERE outcome IS NOT NULL

@@ -4,7 +4,8 @@ WITH claimed AS (
     UNION SELECT batch_id FROM load_ledger WHERE load_status IN ('LOADED', 'LOADING')
 ),
 fields AS (
-    SELECT batch_id, nullif(nullif(COLUMNS(* EXCLUDE (response_id, record_no, batch_id)), ''), 'NULL')
+    SELECT batch_id, nullif(nullif(COLUMNS(* EXCLUDE (response_id, record_no, batch_id)), ''),
+        'NULL')
     FROM api_page_records ANTI JOIN claimed USING (batch_id)
 )
 SELECT f.* EXCLUDE (batch_id), run_id, source_state, batch_id, batch_id AS source_file,

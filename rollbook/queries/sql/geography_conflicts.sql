@@ -4,7 +4,8 @@ WITH counts AS (
     FROM silver_enterprises GROUP BY ALL
 )
 SELECT geo_key,
-       (row_number() OVER (PARTITION BY geo_key ORDER BY enterprises DESC, state_name, district_name))::INTEGER
+       (row_number() OVER (PARTITION BY geo_key ORDER BY enterprises DESC, state_name,
+           district_name))::INTEGER
            AS rank_no,
        state_code, district_code, pincode, state_name, district_name,
        count(*) OVER (PARTITION BY geo_key) AS spellings, enterprises

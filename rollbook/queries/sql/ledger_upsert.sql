@@ -4,7 +4,8 @@ WITH writes AS (
     FROM load_batches JOIN manifest_batches USING (run_id, batch_id)
     WHERE outcome IN ('LOADED', 'FAILED')
     UNION ALL
-    SELECT b.batch_id, c.run_id, source_state, coalesce(b.source_uri, b.source_file), b.batch_offset,
+    SELECT b.batch_id, c.run_id, source_state, coalesce(b.source_uri, b.source_file),
+           b.batch_offset,
            b.record_count, if(outcome = 'LOADED', b.record_count, 0), b.checksum, outcome
     FROM load_compacted JOIN listing_checks c USING (entry_id)
     WHERE outcome = 'LOADED' OR outcome = 'FAILED' AND NOT is_present
@@ -13,4 +14,5 @@ SELECT *, if(batch_id IN (SELECT batch_id FROM load_ledger), 'UPDATED', 'INSERTE
 FROM writes
 QUALIFY run_id = max(run_id) OVER (PARTITION BY batch_id)
 UNION ALL
-SELECT * EXCLUDE (loaded_at, error_message), 'KEPT' FROM load_ledger ANTI JOIN writes USING (batch_id)
+SELECT * EXCLUDE (loaded_at, error_message), 'KEPT' FROM load_ledger ANTI JOIN writes
+    USING (batch_id)

@@ -8,7 +8,8 @@ SELECT line_id, run_id, batch_id,
             WHEN source_offset < 0
               OR batch_id <> concat_ws('_', run_id, source_state, source_offset) THEN 'BAD_ID'
             WHEN record_count < 1 THEN 'BAD_COUNT'
-            WHEN NOT regexp_full_match(batch_file, '(?s)(s3|gs)://[^/]+/registry/raw/.+') THEN 'BAD_PATH'
+            WHEN NOT regexp_full_match(batch_file, '(?s)(s3|gs)://[^/]+/registry/raw/.+')
+                THEN 'BAD_PATH'
             ELSE 'OK' END AS verdict,
        if(verdict = 'OK', regexp_replace(batch_file, '^..://[^/]+/', ''), NULL) AS source_path
 FROM manifest_entries

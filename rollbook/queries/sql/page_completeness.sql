@@ -7,7 +7,9 @@ WITH accepted AS (
     WHERE outcome = 'ACCEPTED'
     WINDOW w AS (PARTITION BY run_id, source_state ORDER BY page_offset)
 ),
-asked AS (SELECT run_id, source_state, page_offset, count(*) AS responses FROM api_responses GROUP BY ALL)
+asked AS (
+    SELECT run_id, source_state, page_offset, count(*) AS responses FROM api_responses GROUP BY ALL
+)
 SELECT run_id, source_state, page_offset, responses,
        CASE sign(gap) WHEN 1 THEN 'GAP' WHEN -1 THEN 'OVERLAP' WHEN 0 THEN 'OK'
                       ELSE 'UNANSWERED' END AS verdict,

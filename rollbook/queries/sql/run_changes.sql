@@ -4,7 +4,8 @@ WITH snapshots AS (
     FROM named_records GROUP BY ALL
 ),
 runs AS (
-    SELECT source_state, run_id, lag(run_id) OVER (PARTITION BY source_state ORDER BY run_id) AS previous_run_id
+    SELECT source_state, run_id,
+           lag(run_id) OVER (PARTITION BY source_state ORDER BY run_id) AS previous_run_id
     FROM raw_records GROUP BY source_state, run_id
     QUALIFY previous_run_id IS NOT NULL
 ),

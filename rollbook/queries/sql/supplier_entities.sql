@@ -1,9 +1,11 @@
 WITH RECURSIVE links AS (
     SELECT a.enterprise_key AS a, b.enterprise_key AS b
-    FROM folded_enterprises a JOIN folded_enterprises b USING (pincode, name) WHERE length(name) >= 8
+    FROM folded_enterprises a JOIN folded_enterprises b USING (pincode, name)
+    WHERE length(name) >= 8
     UNION
     SELECT a.enterprise_key, b.enterprise_key
-    FROM folded_enterprises a JOIN folded_enterprises b USING (pincode, address) WHERE length(address) >= 15
+    FROM folded_enterprises a JOIN folded_enterprises b USING (pincode, address)
+    WHERE length(address) >= 15
 ),
 reach AS (
     SELECT enterprise_key, enterprise_key AS origin FROM folded_enterprises

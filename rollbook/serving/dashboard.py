@@ -62,40 +62,32 @@ def data_freshness(star: Star) -> DataFrame:
 
 def top_states(star: Star, count: int = 10) -> DataFrame:
     """The states with the most enterprises; ties go by name."""
-    counts = _count_by(star.enterprises("state_name").dropna(), "state_name")
+    named = star.enterprises("state_name").dropna()
+    counts = named.groupBy("state_name").agg(F.count("*").alias("enterprises"))
     return _ranked(counts, "state_name", count).select("rank_no", "state_name", "enterprises")
 
 
 def top_industries(star: Star, count: int = 10) -> DataFrame:
     """The industry codes with the most enterprises, labelled for display; ties go by code."""
     label = industry_label("nic_code", "nic_description").alias("label")
-    leaders = _ranked(_count_by(star.activities(), "nic_code"), "nic_code", count)
-    described = leaders.join(star.industries(), "nic_code")
-    return described.select("rank_no", "nic_code", label, "enterprises")
+    leaders = _ranked(star.industry_sizes(), "nic_code", count)
+    return leaders.select("rank_no", "nic_code", label, "enterprises")
 
 
 def state_top_industries(star: Star, count: int = 10) -> DataFrame:
     """Each state's leading industries, with their share of all the state's enterprises."""
-    coded = star.activities("state_name").where("state_name IS NOT NULL")
-    leaders = _ranked(_count_by(coded, "state_name", "nic_code"), "nic_code", count, "state_name")
-    return (
-        leaders.join(star.enterprises("state_name").groupBy("state_name").count(), "state_name")
-        .join(star.industries(), "nic_code")
-        .selectExpr(
-            "state_name",
-            "nic_code",
-            "rank_no",
-            "nic_description",
-            "enterprises",
-            "enterprises / count AS share",
-        )
+    leaders = _ranked(star.industry_sizes("state_name"), "nic_code", count, "state_name")
+    state_sizes = star.enterprises("state_name").groupBy("state_name").count()
+    return leaders.join(state_sizes, "state_name").selectExpr(
+        "state_name",
+        "nic_code",
+        "rank_no",
+        "nic_description",
+        "enterprises",
+        "enterprises / count AS share",
     )
 
 
-def _count_by(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("enterprises"))
-
-
 def _ranked(counts: DataFrame, label: str, count: int, *within: str) -> DataFrame:
     require_range("the length of a ranking", count, 1, MAX_RANKED)
     return top_per_group(counts, within, [F.desc("enterprises"), label], count)

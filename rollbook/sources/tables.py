@@ -54,7 +54,8 @@ def stream_table(
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table of the declared schema without rows."""
-    return spark.read.schema(schemas.TABLES[name]).parquet()
+    row = F.lit(None).cast(f"struct<{schemas.TABLES[name]}>")
+    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
 
 
 def of_run(rows: DataFrame, run_id: str | None) -> DataFrame:

@@ -99,6 +99,9 @@ def test_folding_touches_only_ascii(spark):
         ("a\\b", {"a\\b": True, "ab": False}),
         ("\\_", {"\\x": True, "_": False}),
         (".*", {"x.*": True, "xy": False}),
+        ("(.)%[$^]_", {"(.) [$^]!": True, "(x) [$^]!": False}),
+        ("%%", {"": True}),
+        ("a%" * 90 + "b", {"a" * 400: False, "a" * 400 + "b": True}),
     ],
 )
 def test_wildcards(spark, pattern, cases):

@@ -54,6 +54,8 @@ def test_the_live_star_equals_the_published_one_whichever_columns_are_read(
         ("profiles", "enterprise_key"),
         ("geography",),
         ("industries",),
+        ("industry_sizes",),
+        ("industry_sizes", "state_name"),
     ]
     for method, *columns in questions:
         live, stored = (bag(getattr(star, method)(*columns)) for star in stars)
