@@ -67,7 +67,7 @@ def enterprises(records: DataFrame) -> DataFrame:
     The result is partitioned and sorted by key, which a merge into the stored table reuses.
     """
     newest_first = [F.desc(column) for column in (*RECENCY, "source_row_number")]
-    candidates = _published(records.where(is_valid_name("enterprise_name")), ["*"])
+    candidates = _identified(records.where(is_valid_name("enterprise_name")))
     winners = top_per_group(candidates, ["enterprise_key"], newest_first, 1)
     return winners.select(*ENTERPRISE_COLUMNS)
 
@@ -75,7 +75,8 @@ def enterprises(records: DataFrame) -> DataFrame:
 def sightings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every raw row with a valid name, as the given enterprise or lineage columns."""
     named = raw.where(is_valid_name("enterprise_name"))
-    return _published(named.select(*bronze.typed_columns([*IDENTITY, *_varying(columns)])), columns)
+    typed = named.select(*bronze.typed_columns([*IDENTITY, *_varying(columns)]))
+    return _identified(typed).select(*columns)
 
 
 def enterprises_from_raw(
@@ -91,12 +92,13 @@ def enterprises_from_raw(
     """
     wanted = _varying([column for column in columns if column not in per])
     if not wanted:
-        return _published(sightings(raw, [*IDENTITY, *per]).distinct(), columns)
+        return _identified(sightings(raw, [*IDENTITY, *per]).distinct()).select(*columns)
     sources = {bronze.raw_source(column) for column in wanted} - set(RECENCY)
     depth = max((bronze.ROW_ORDER.index(source) + 1 for source in sources), default=0)
     winners = _winners(raw, bronze.ROW_ORDER[:depth], per)
     identity = [F.expr(f"_{column} AS {column}") for column in IDENTITY]
-    return _published(winners.select(*identity, *per, *bronze.typed_columns(wanted)), columns)
+    typed = winners.select(*identity, *per, *bronze.typed_columns(wanted))
+    return _identified(typed).select(*columns)
 
 
 def winning_raw_rows(raw: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def _varying(columns: Sequence[str]) -> list[str]:
 def _winners(raw: DataFrame, tie_break: Sequence[str], per: Sequence[str]) -> DataFrame:
     """The winning raw rows, with their typed identity in columns that start with an underscore.
 
-    Grouping by the identity itself rather than by its hash lets Catalyst move a filter on name,
+    Grouping by the identity itself rather than by its key lets Catalyst move a filter on name,
     codes, date or key in front of the shuffle.
     """
     identity = {f"_{column}": bronze.typed(column) for column in IDENTITY}
@@ -145,6 +147,7 @@ def _winners(raw: DataFrame, tie_break: Sequence[str], per: Sequence[str]) -> Da
     return keep_first(candidates, [*identity, *per], order)
 
 
-def _published(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _identified(rows: DataFrame) -> DataFrame:
+    """Add the key and the constants to rows that have a typed identity."""
     added = {"enterprise_key": hash_key(*IDENTITY), "country": F.lit(COUNTRY), "sme_flag": F.lit(1)}
-    return rows.withColumns(added).select(*columns)
+    return rows.withColumns(added)

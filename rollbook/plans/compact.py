@@ -14,6 +14,7 @@ from rollbook.ingest import compaction, manifests
 from rollbook.ingest.compaction import DEFAULT_MAX_ROWS
 from rollbook.ingest.files import inventory
 from rollbook.ingest.pages import STATE_KEY
+from rollbook.operators.fan_out import join_documents
 from rollbook.schemas import LINEAGE_FIELDS, SOURCE_FIELDS
 from rollbook.session import run_together
 from rollbook.sources.landing import COMPACTION_SUMMARY, LandingZone
@@ -100,7 +101,7 @@ def _write_chunks(members: DataFrame, files: DataFrame, zone: LandingZone) -> Da
     lineage = csv_line("batch_id", "source_path", "source_offset").alias("lineage")
     sources = members.select(F.expr("batch_file AS file_uri"), "path", "source_offset", lineage)
     arranged = (
-        files.join(sources, "file_uri")
+        join_documents(files, sources, "file_uri")
         .repartition("path")
         .sortWithinPartitions("path", "source_offset")
     )

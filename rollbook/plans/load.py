@@ -19,6 +19,7 @@ from rollbook.ingest import compaction, ledger, manifests
 from rollbook.ingest.files import parsed_records, with_kind
 from rollbook.ingest.ledger import UNIT_KEY
 from rollbook.operators.dedup import keep_first
+from rollbook.operators.fan_out import join_documents
 from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.schemas import RAW_COLUMNS, RECORD_COLUMNS
 from rollbook.session import run_together
@@ -159,7 +160,7 @@ def _candidate_rows(claims: DataFrame, files: DataFrame, loaded_at: datetime) ->
         )
         .distinct()
     )
-    readable = with_kind(files.join(wanted, "file_uri")).where("file_kind = wanted_kind")
+    readable = with_kind(join_documents(files, wanted, "file_uri")).where("file_kind = wanted_kind")
     records = parsed_records(readable.select(*UNIT_KEY, "source_state", "listed", "file_text"))
     return records.withColumn("lineage", F.coalesce("listed", "lineage")).select(
         *RECORD_COLUMNS,

@@ -18,6 +18,7 @@ from rollbook.ingest import manifests
 from rollbook.ingest.files import inventory, parsed_records
 from rollbook.models import bronze, silver
 from rollbook.operators.dedup import keep_first
+from rollbook.operators.fan_out import join_documents
 from rollbook.operators.merge import high_watermark
 from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh
 from rollbook.schemas import RECORD_COLUMNS
@@ -74,8 +75,8 @@ def load_batch_files(
         refresh = Refresh(catalog)
         checks = catalog.stage(FILE_CHECKS, _checked(batch, listed))
         taken = checks.read(spark).where("verdict = 'OK'")
-        arrived = batch.withColumnRenamed("modified_at", "ingested_at").join(taken, "file_uri")
-        records = bronze.records(parsed_records(arrived), largest_batch)
+        raw = parsed_records(join_documents(batch, taken, "file_uri"))
+        records = bronze.records(raw.withColumnRenamed("modified_at", "ingested_at"), largest_batch)
         staged = catalog.stage(BRONZE, refresh.stamped(records, "bronze_loaded_at"))
         return {
             FILE_CHECKS: catalog.upserted(FILE_CHECKS, checks, ["file_uri"]),

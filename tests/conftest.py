@@ -15,12 +15,10 @@ from tests.support import settings, write_tables
 QUICK_ON_SMALL_DATA = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "2",
-    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import merge, trends
 from rollbook.operators.chains import follow_chains
 from rollbook.operators.components import connected_components, edges_by_shared_token
+from rollbook.operators.fan_out import join_documents
 from rollbook.operators.near_texts import one_edit_pairs
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.packing import pack_in_order
@@ -126,6 +127,18 @@ def test_a_shared_token_gives_a_star_of_edges(spark):
     assert bag(edges, "a", "b") == bag((f"n{number:02d}", "n00") for number in range(1, 40))
 
 
+def test_the_uses_of_a_popular_document_are_spread_over_tasks(spark):
+    documents = frame(
+        spark, "key string, text string", [("hot", "H"), ("cold", "C"), ("idle", "I")]
+    )
+    keys = ["hot"] * 500 + ["cold", "cold", "missing"]
+    uses = frame(spark, "no int, key string", enumerate(keys))
+    joined = join_documents(documents, uses.hint("broadcast"), "key")
+    rows = joined.select("no", "text", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:2] for row in rows) == bag(enumerate("H" * 500 + "CC"))
+    assert len({row.task for row in rows if row.text == "H"}) > 1
+
+
 def is_one_edit_apart(a, b):
     short, long = sorted([a, b], key=len)
     if len(short) == len(long):
