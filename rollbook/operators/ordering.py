@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ColumnOrName
 from rollbook.session import max_group_rows
-from rollbook.sources.scratch import scratch_table
+from rollbook.sources.scratch import checkpoint, scratch_table
 
 Order = Sequence[ColumnOrName]
 Step = Callable[[DataFrame], DataFrame]
@@ -132,5 +132,10 @@ class OrderedGroups:
         )
 
 
-def _preceding(keys: Sequence[str], order: Order):
+def with_rising_id(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add a unique bigint that rises in the given order, with gaps, and fix it by a checkpoint."""
+    return checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def _preceding(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from rollbook.sources.catalog import Catalog, Table
 from rollbook.sources.landing import BATCH_FILES, COMPACTED_FILES, LandingZone
 from rollbook.sources.layout import BUCKET_LAYOUT, StoreLayout
 from rollbook.sources.scratch import checkpoint, scratch_table
-from rollbook.sources.tables import empty_table
+from rollbook.sources.tables import empty_table, of_run
 
 RAW = "raw_records"
 LEDGER = "load_ledger"
@@ -95,17 +96,15 @@ def load_run(
     """
     if not run_id:
         raise InvalidRequest("a load needs an explicit run id")
-    entries = checkpoint(zone.compaction_entries(run_id))
-    if not entries.isEmpty():
-        manifest, names, source = entries, COMPACTED_FILES, {"entries": entries}
+    load_from = partial(load, catalog, loaded_at=loaded_at, layout=zone.layout)
+    if not (manifest := zone.compaction_entries(run_id)).isEmpty():
+        done = load_from(zone.stored_files(run_id, COMPACTED_FILES), entries=manifest)
+    elif not (manifest := zone.manifest_lines(run_id)).isEmpty():
+        batches = manifests.batches(manifest, zone.layout)
+        done = load_from(zone.stored_files(run_id, BATCH_FILES), batches=batches)
     else:
-        manifest, names = checkpoint(zone.manifest_lines(run_id)), BATCH_FILES
-        if manifest.isEmpty():
-            raise InvalidRequest(f"run {run_id!r} has no manifest in {zone.folder.uri}")
-        source = {"batches": manifests.batches(manifest, zone.layout)}
-    files = zone.stored_files(run_id, names)
-    done = load(catalog, files, **source, loaded_at=loaded_at, layout=zone.layout)
-    return done.runs(manifest, catalog.read(RAW).where(F.col("run_id") == run_id))
+        raise InvalidRequest(f"run {run_id!r} has no manifest in {zone.folder.uri}")
+    return done.runs(manifest, of_run(catalog.read(RAW), run_id))
 
 
 def uncompacted(batches: DataFrame, entries: DataFrame) -> DataFrame:

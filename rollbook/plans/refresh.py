@@ -49,7 +49,8 @@ class Refresh:
     """One refresh of a catalog's models; with ``full`` it ignores what they held before.
 
     Bronze and silver rows are stamped with the load time and with ``refresh_no``, which counts
-    the catalog's refreshes and, unlike a clock, never repeats or runs backwards.
+    the catalog's refreshes and, unlike a clock, never repeats or runs backwards. Creating a
+    refresh claims the next number.
 
     Two options remove the ways in which merging drifts from a rebuild. ``lookback`` reads that
     far behind the watermarks again, to catch loads that came late. ``drop_stale_codes`` removes

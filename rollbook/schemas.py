@@ -46,11 +46,13 @@ API_RESPONSES = (
 STORED_FILES = "file_uri string, modified_at timestamp_ntz, file_text string"
 MANIFEST_LINES = "line_id bigint, run_id string, line_text string"
 CHECKPOINT_SAVES = "save_id bigint, run_id string, source_state string, body_text string"
+LISTED_BATCHES = (
+    "array<struct<batch_id: string, batch_offset: bigint, record_count: bigint,"
+    " checksum: string, source_file: string, source_uri: string>>"
+)
 COMPACTION_ENTRIES = (
     "entry_id bigint, run_id string, record_type string, source_state string, batch_file string,"
-    " checksum string, record_count bigint,"
-    " batches array<struct<batch_id: string, batch_offset: bigint, record_count: bigint,"
-    " checksum: string, source_file: string, source_uri: string>>"
+    f" checksum string, record_count bigint, batches {LISTED_BATCHES}"
 )
 KNOWN_STATES = "state_name string"
 SEARCH_REQUESTS = (

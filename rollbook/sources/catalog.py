@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from rollbook.errors import InvalidRequest, PublishConflict
 from rollbook.operators.merge import sync_columns
 from rollbook.sources.filesystem import Folder, literal_path
+from rollbook.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of this version."""
+        if not self.parts:
+            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*map(literal_path, self.parts))
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ColumnOrName
 from rollbook.functions.times import to_utc, utc_now
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.ordering import with_rising_id
+from rollbook.schemas import LISTED_BATCHES
 from rollbook.session import run_for_effect
 from rollbook.sources.filesystem import Folder, literal_path
 from rollbook.sources.layout import (
@@ -74,7 +75,7 @@ def read_files(spark: SparkSession, folders: Sequence[str], names: str = "*") ->
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of files below ``run_id=`` folders, in the shape of ``manifest_lines``.
 
-    Lines are numbered in order of file name and of place in the file.
+    Their ids rise in order of file name and of place in the file.
     """
     if not paths:
         return empty_table(spark, "manifest_lines")
@@ -85,8 +86,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS read_order",
     )
-    order = ["file_path", "file_block_start", "read_order"]
-    numbered = OrderedGroups(lines, []).number(placed, order, "line_id")
+    numbered = with_rising_id(placed, ["file_path", "file_block_start", "read_order"], "line_id")
     file_uri = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     run_id = F.url_decode(folder_value(file_uri, "run_id"))
     return numbered.select("line_id", run_id.alias("run_id"), "line_text")
@@ -99,7 +99,7 @@ def read_page_files(spark: SparkSession, folder: str, page_limit: int = PAGE_LIM
     """
     bodies = read_files(spark, [folder], "*.json")
     landed = bodies.select("file_uri", "modified_at")
-    numbered = OrderedGroups(landed, []).number(landed, ["modified_at", "file_uri"], "response_id")
+    numbered = with_rising_id(landed, ["modified_at", "file_uri"], "response_id")
     return bodies.join(scratch_table(numbered.drop("modified_at")), "file_uri").select(
         "response_id",
         folder_value("file_uri", "run_id").alias("run_id"),
@@ -139,7 +139,6 @@ class LandingZone:
                 latest[run_folder] = path
         lines = read_lines(self.spark, list(latest.values()))
         entries = lines.select("*", F.from_json("line_text", _COMPACTION_LINE).alias("entry"))
-        listing = empty_table(self.spark, "compaction_entries").schema["batches"].dataType
         return entries.selectExpr(
             "line_id AS entry_id",
             "run_id",
@@ -148,7 +147,7 @@ class LandingZone:
             "entry.batch_file",
             "entry.checksum",
             "entry.record_count",
-            f"CAST(entry.batches AS {listing.simpleString()}) AS batches",
+            f"CAST(entry.batches AS {LISTED_BATCHES}) AS batches",
         )
 
     def checkpoint_saves(self, run_id: str | None = None) -> DataFrame:

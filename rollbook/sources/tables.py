@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook import schemas
 from rollbook.sources.filesystem import Folder, literal_path
@@ -54,8 +55,12 @@ def stream_table(
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table of the declared schema without rows."""
-    row = F.lit(None).cast(f"struct<{schemas.TABLES[name]}>")
-    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+    return no_rows(spark, StructType.fromDDL(schemas.TABLES[name]))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so it drops the work that reads it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def of_run(rows: DataFrame, run_id: str | None) -> DataFrame:

@@ -1,12 +1,14 @@
 """Running figures over arriving rows and manifest lines.
 
-Spark's state store holds the aggregates, and the rows that a micro-batch changes are upserted
-into a catalog table. There is no watermark on purpose: every run delivers the whole register
-again and loads can be weeks late, so no input is ever too old to count.
+The figures that a micro-batch changes are upserted into a catalog table. There is no watermark on
+purpose: every run delivers the whole register again and loads can be weeks late, so no input is
+ever too old to count.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +17,11 @@ from rollbook.functions.text import is_valid_name
 from rollbook.functions.times import period_label
 from rollbook.ingest import manifests
 from rollbook.models import silver
-from rollbook.sources.catalog import Catalog
-from rollbook.streaming.sink import start_upserts
+from rollbook.operators.tallies import sum_tallies
+from rollbook.sources.catalog import Catalog, Table
+from rollbook.streaming.sink import combined_with_stored, start, start_upserts
 
+COUNTED_ENTERPRISES = "counted_enterprises"
 MONTHLY_REGISTRATIONS = "monthly_registrations"
 HOURLY_BATCH_LOADS = "hourly_batch_loads"
 LISTED_BATCHES = "listed_batches"
@@ -26,17 +30,36 @@ LISTED_BATCHES = "listed_batches"
 def count_registrations(
     raw: DataFrame, catalog: Catalog, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the exact number of distinct enterprises per state code and month of registration."""
-    keys = ["state_code", "period"]
-    counts = (
+    """Keep the exact number of distinct enterprises per state code and month of registration.
+
+    The enterprises counted so far are an append-only table rather than the state of a streaming
+    ``dropDuplicates``, which would send every copy of one enterprise to the same task.
+    """
+    month = ["state_code", "period"]
+    sightings = (
         silver.sightings(raw, ["enterprise_key", "state_code", "registration_date"])
         .dropna()
-        .dropDuplicates(["enterprise_key"])
-        .withColumn("period", period_label("registration_date"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("enterprises"))
+        .select("enterprise_key", "state_code", period_label("registration_date").alias("period"))
     )
-    return start_upserts(counts, catalog, MONTHLY_REGISTRATIONS, keys, interval)
+    added_up = partial(sum_tallies, month)
+
+    def counted(enterprises: DataFrame) -> DataFrame:
+        return added_up(enterprises.selectExpr(*month, "1 AS enterprises"))
+
+    def update(batch: DataFrame) -> dict[str, Table]:
+        known = catalog.read(COUNTED_ENTERPRISES).select("enterprise_key")
+        unknown = batch.distinct().join(known, "enterprise_key", "anti")
+        new = catalog.stage(COUNTED_ENTERPRISES, unknown)
+        gains = counted(new.read(catalog.spark))
+        totals = combined_with_stored(catalog, MONTHLY_REGISTRATIONS, gains, month, added_up)
+        return {
+            COUNTED_ENTERPRISES: catalog.appended(COUNTED_ENTERPRISES, new),
+            MONTHLY_REGISTRATIONS: catalog.upserted(MONTHLY_REGISTRATIONS, totals, month),
+        }
+
+    catalog.declare(COUNTED_ENTERPRISES, sightings.schema)
+    catalog.declare(MONTHLY_REGISTRATIONS, counted(sightings).schema)
+    return start(sightings, catalog, MONTHLY_REGISTRATIONS, update, interval)
 
 
 def count_loads(raw: DataFrame, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
