@@ -69,8 +69,8 @@ def contains_pattern(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
     pieces = F.split(F.replace(literal, F.lit("_"), F.lit(".")), "%")
     regex = F.concat(F.lit(r"(?s)\A(?>.*?"), F.array_join(pieces, ")(?>.*?"), F.lit(")"))
-    has_wildcard = matches(pattern, "[%_]")
-    return F.when(has_wildcard, F.rlike(text, regex)).otherwise(F.contains(text, pattern))
+    has_first_piece = F.contains(text, F.regexp_extract(pattern, "[^%_]+", 0))
+    return has_first_piece & (~matches(pattern, "[%_]") | F.rlike(text, regex))
 
 
 def industry_label(code: ColumnOrName, description: ColumnOrName) -> Column:

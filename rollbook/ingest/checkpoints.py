@@ -11,7 +11,7 @@ from rollbook.functions.json_text import integer_member, json_object, string_mem
 from rollbook.functions.rules import first_match, with_costly_columns
 from rollbook.functions.times import iso_text, run_started_at, timestamp_literal, utc_now
 from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
-from rollbook.operators.dedup import keep_first
+from rollbook.operators.leading import keep_first
 from rollbook.operators.tallies import union_all
 
 # The members of a checkpoint with their types and the values of a fresh start.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.json_text import integer_member, json_items, json_object, string_member
 from rollbook.functions.keys import batch_id
 from rollbook.functions.rules import first_match, with_costly_columns
-from rollbook.operators.dedup import keep_first
+from rollbook.operators.leading import keep_first
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.schemas import RECORD_COLUMNS, SOURCE_FIELDS
 from rollbook.sources.scratch import checkpoint

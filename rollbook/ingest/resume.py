@@ -13,7 +13,7 @@ from rollbook.functions.rules import first_match
 from rollbook.ingest import manifests
 from rollbook.ingest.pages import STATE_KEY
 from rollbook.operators.chains import follow_chains
-from rollbook.operators.dedup import keep_first
+from rollbook.operators.leading import keep_first
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.sources.scratch import checkpoint
 

@@ -12,7 +12,7 @@ from rollbook.functions.keys import hash_key
 from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import is_valid_name
 from rollbook.models import bronze
-from rollbook.operators.dedup import keep_first, top_per_group
+from rollbook.operators.leading import keep_first, top_per_group
 
 COUNTRY = "IND"
 

@@ -37,6 +37,9 @@ class Star(Protocol):
     def load_times(self) -> DataFrame:
         """The ``ingested_at`` of the registration facts."""
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Rows selected from this star, in a form that is cheap to read more than once."""
+
 
 class PublishedStar:
     """The gold tables of a catalog: the way to serve many questions after one refresh."""
@@ -72,6 +75,9 @@ class PublishedStar:
     def load_times(self) -> DataFrame:
         return self._catalog.read("fct_registrations").select("ingested_at")
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class LiveStar:
     """The star that a full refresh of ``raw`` would publish, computed only as far as asked."""
@@ -104,6 +110,9 @@ class LiveStar:
     def load_times(self) -> DataFrame:
         return self.enterprises("ingested_at")
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
+
 
 def _industry_tally(activities: DataFrame, columns: Sequence[str]) -> DataFrame:
     return activities.groupBy("nic_code", *columns).agg(

@@ -19,8 +19,8 @@ from rollbook.functions.times import timestamp_literal, utc_now
 from rollbook.ingest import compaction, ledger, manifests
 from rollbook.ingest.files import parsed_records, with_kind
 from rollbook.ingest.ledger import UNIT_KEY
-from rollbook.operators.dedup import keep_first
 from rollbook.operators.fan_out import join_documents
+from rollbook.operators.leading import keep_first
 from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.schemas import RAW_COLUMNS, RECORD_COLUMNS
 from rollbook.session import run_together

@@ -9,7 +9,7 @@ from rollbook.errors import require_range
 from rollbook.functions.text import industry_label
 from rollbook.functions.times import display_date, next_refresh_day
 from rollbook.models.star import Star
-from rollbook.operators.dedup import top_per_group
+from rollbook.operators.leading import top_per_group
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.sources.scratch import checkpoint

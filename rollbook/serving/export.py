@@ -9,7 +9,8 @@ from rollbook.errors import require_range
 from rollbook.functions.csv_text import csv_line, header_line
 from rollbook.functions.text import as_text
 from rollbook.models.star import Star
-from rollbook.serving.search import Search, first_matches
+from rollbook.operators.leading import first_rows
+from rollbook.serving.search import RESULT_ORDER, Search
 from rollbook.session import run_for_effect
 from rollbook.sources.named_files import write_files
 from rollbook.sources.scratch import checkpoint
@@ -36,10 +37,10 @@ def export_search(
     The file is UTF-8 with a byte order mark. All values are text and nulls are empty.
     """
     require_range("the number of exported rows", max_rows, 1, MAX_EXPORT_ROWS)
-    found = checkpoint(search.matches(star, "enterprise_key", *HEADINGS))
+    found = star.reusable(search.matches(star, "enterprise_key", *HEADINGS))
     texts = [as_text(column).alias(column) for column in HEADINGS]
-    first = first_matches(found, found.count(), max_rows)
-    rows = checkpoint(first.select(F.expr("result_no AS row_no"), *texts))
+    first = first_rows(found, RESULT_ORDER, max_rows, found.count())
+    rows = checkpoint(first.select(F.expr("rank_no AS row_no"), *texts))
 
     folder, _, name = str(path).rpartition("/")
     heading = F.lit(header_line(list(HEADINGS.values()), byte_order_mark=True))

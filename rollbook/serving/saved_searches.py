@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import first_match
 from rollbook.functions.text import contains_pattern
 from rollbook.models.star import Star
-from rollbook.operators.dedup import MAX_TOP_COUNT, top_per_group
+from rollbook.operators.leading import MAX_TOP_COUNT, top_per_group
 from rollbook.operators.merge import high_watermark
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.serving.search import (

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidRequest, require_range
 from rollbook.functions.text import contains_pattern
 from rollbook.models.star import Star
-from rollbook.operators.dedup import MAX_TOP_COUNT, top_per_group
-from rollbook.operators.ordering import OrderedGroups
-from rollbook.sources.scratch import checkpoint
+from rollbook.operators.leading import first_rows
 
 # The limits of the search form: shortest and longest text of each filter, and page sizes.
 FILTER_LENGTHS = {
@@ -80,14 +78,14 @@ def search_page(
     _require_page_size(page_size)
     if page_no < 1:
         raise InvalidRequest("pages are numbered from 1")
-    found = checkpoint(search.matches(star, *RESULT_COLUMNS))
+    found = star.reusable(search.matches(star, *RESULT_COLUMNS))
     total = found.count()
     total_pages = max(1, math.ceil(total / page_size))
     page_no = min(page_no, total_pages)
     skipped = (page_no - 1) * page_size
-    page = first_matches(found, total, skipped + page_size).where(f"result_no > {skipped}")
-    return page.selectExpr(
-        "result_no",
+    first = first_rows(found, RESULT_ORDER, skipped + page_size, total)
+    return first.where(f"rank_no > {skipped}").selectExpr(
+        "rank_no AS result_no",
         *RESULT_COLUMNS,
         f"{total}L AS total",
         f"{total_pages}L AS total_pages",
@@ -107,20 +105,6 @@ def page_after(
     return later.orderBy(*RESULT_ORDER).limit(page_size)
 
 
-def first_matches(found: DataFrame, total: int, count: int) -> DataFrame:
-    """The first ``count`` of ``total`` matches in order of name, numbered in ``result_no``.
-
-    For a few it is enough to merge the first rows of each task. For many that would pile up in
-    one place, so the matches are numbered across tasks instead.
-    """
-    if count <= MAX_TOP_COUNT:
-        numbered = top_per_group(found, [], RESULT_ORDER, count)
-    else:
-        numbered = OrderedGroups(found, [], at_most=total).number(found, RESULT_ORDER, "rank_no")
-    first = numbered.where(f"rank_no <= {count}")
-    return first.selectExpr("bigint(rank_no) AS result_no", *found.columns)
-
-
 def enterprise_details(star: Star, enterprise_key: str | None = None) -> DataFrame:
     """The detail record with activities of one enterprise, or of all; none for an unknown key."""
     details = star.profiles(*_DETAIL_COLUMNS)

@@ -17,8 +17,8 @@ from rollbook.functions.rules import first_match
 from rollbook.ingest import manifests
 from rollbook.ingest.files import inventory, parsed_records
 from rollbook.models import bronze, silver
-from rollbook.operators.dedup import keep_first
 from rollbook.operators.fan_out import join_documents
+from rollbook.operators.leading import keep_first
 from rollbook.operators.merge import high_watermark
 from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh
 from rollbook.schemas import RECORD_COLUMNS

@@ -5,12 +5,14 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import merge, trends
 from rollbook.operators.chains import follow_chains
 from rollbook.operators.components import connected_components, edges_by_shared_token
 from rollbook.operators.fan_out import join_documents
+from rollbook.operators.leading import first_rows
 from rollbook.operators.near_texts import one_edit_pairs
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.packing import pack_in_order
@@ -40,6 +42,14 @@ def test_without_keys_all_rows_are_one_group(spark, any_group_size):
     assert mapping(numbered, "id", "no") == {value: 50 - value for value in range(50)}
 
 
+@pytest.mark.parametrize("count", [7, 1_500, 19_000, 30_000])
+def test_the_first_rows_are_exact_however_many_are_asked_for(spark, count):
+    rows = spark.range(20_000).selectExpr("string(id % 3) AS name", "id")
+    wanted = sorted((str(number % 3), number) for number in range(20_000))[:count]
+    found = first_rows(rows, ["name", "id"], count, total=20_000)
+    assert bag(found) == bag((*row, no) for no, row in enumerate(wanted, 1))
+
+
 def test_sums_and_last_values_reach_across_slices(spark, any_group_size):
     chance = random.Random(2)
     keys = skewed_keys(chance, 120)
