@@ -138,3 +138,25 @@ def completeness(responses: DataFrame) -> DataFrame:
         "gap",
         F.expr(missing_tail).alias("missing_tail"),
     )
+
+
+def missing_ranges(responses: DataFrame) -> DataFrame:
+    """The offsets that a fetcher should ask for again, from ``from_offset`` up to ``to_offset``.
+
+    The ``reason`` is GAP, TAIL, or NO_PAGE for a state without any accepted page, whose end is
+    unknown.
+    """
+    audited = checkpoint(completeness(responses))
+    page_end = "page_offset + record_count"
+    ranges = f"""
+        stack(2, 'GAP', page_offset - gap, page_offset,
+                 'TAIL', {page_end}, {page_end} + missing_tail)
+        AS (reason, from_offset, to_offset)
+    """
+    unanswered = (
+        audited.groupBy(*STATE_KEY)
+        .agg(F.count("record_count").alias("accepted_pages"))
+        .where("accepted_pages = 0")
+        .selectExpr(*STATE_KEY, "'NO_PAGE'", "0L", "NULL")
+    )
+    return audited.selectExpr(*STATE_KEY, ranges).where("from_offset < to_offset").union(unanswered)

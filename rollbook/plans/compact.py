@@ -32,8 +32,10 @@ class Compaction:
 
 def compact_run(zone: LandingZone, run_id: str, max_rows: int = DEFAULT_MAX_ROWS) -> Compaction:
     """Compact the batches that one run has left in a landing zone."""
+    if not run_id:
+        raise InvalidRequest("a compaction needs an explicit run id")
     lines = zone.manifest_lines(run_id)
-    if not run_id or lines.isEmpty():
+    if lines.isEmpty():
         raise InvalidRequest(f"run {run_id!r} has no manifest in {zone.folder.uri}")
     batches = manifests.batches(lines, zone.layout)
     entries = zone.compaction_entries(run_id)

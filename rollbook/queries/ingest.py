@@ -36,6 +36,13 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.completeness(read_documents(spark, data_dir, "api_responses"))
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets of each known state that must be fetched again to complete its run."""
+    known = read_table(spark, data_dir, "known_states").toDF("source_state")
+    responses = read_documents(spark, data_dir, "api_responses")
+    return pages.missing_ranges(responses.join(known, "source_state", "semi"))
+
+
 def stored_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored file with its run, state, size, checksum, kind and row count."""
     return files.inventory(read_documents(spark, data_dir, "stored_files"))
