@@ -42,7 +42,8 @@ class RegistryUpdate:
         self.zone = zone
         self.catalog = catalog
         active = catalog.properties.get("active_run")
-        if active is None:
+        self._is_first_attempt = active is None
+        if self._is_first_attempt:
             active = {"run_id": run_id, "after_refresh_no": last_refresh_no(catalog)}
             catalog.publish(active_run=active)
         elif run_id not in (None, active["run_id"]):
@@ -65,7 +66,13 @@ class RegistryUpdate:
         A state with missing pages contributes the pages it has, unless ``require_complete``
         stops the update before anything is loaded.
         """
-        extraction = extract(responses, known_states, self.zone, self.run_id)
+        try:
+            extraction = extract(responses, known_states, self.zone, self.run_id)
+        except InvalidRequest:
+            # A mistyped run id must not block the run that was meant.
+            if self._is_first_attempt:
+                self.close()
+            raise
         if require_complete and (failed := extraction.runs.where("run_status = 'FAILED'").first()):
             raise IntegrityError(f"the extraction of {failed.run_id} failed: {failed.reason}")
         self.compact_and_load(extraction, loaded_at, max_rows)

@@ -78,6 +78,12 @@ def test_after_a_stop_at_any_stage_the_active_run_is_taken_up_again(
     assert restart("a later run").run_id == "a later run"
 
 
+def test_a_run_without_pages_does_not_stay_active(landed, zone, catalog):
+    with pytest.raises(InvalidRequest, match="mistyped"):
+        RegistryUpdate(zone, catalog, "mistyped").run(*landed)
+    assert RegistryUpdate(zone, catalog, RUN).run_id == RUN
+
+
 def test_an_incomplete_extraction_can_stop_the_update(landed, zone, catalog):
     with pytest.raises(IntegrityError, match="StateFailure"):
         RegistryUpdate(zone, catalog, RUN).run(*landed, require_complete=True)
