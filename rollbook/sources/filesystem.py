@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,5 +68,14 @@ class Folder:
         self._file_system.deleteOnExit(self._child(name))
         return f"{self.uri}/{name}"
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a new subfolder that is removed again when the block ends."""
+        created = self.create_temporary(label)
+        try:
+            yield created
+        finally:
+            self._file_system.delete(self._hadoop_path(created), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

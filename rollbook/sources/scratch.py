@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
+from rollbook.session import temporary_settings
 from rollbook.sources.filesystem import Folder, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 # This application's own scratch folder within each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
@@ -50,10 +57,25 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     This costs more than ``checkpoint``, but later reads take only the columns they need, and
     Spark knows the true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    return _store(_scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a job of many steps a function like ``scratch_table`` whose tables end with the block.
+
+    Shuffle files are released after each step, so the job needs the disk of its largest step
+    rather than that of all steps together.
+    """
+    scratch = Folder(spark, _scratch_folder(spark))
+    with scratch.temporary("work") as folder, temporary_settings(spark, _RELEASE_SHUFFLES):
+        yield partial(_store, folder)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _scratch_folder(spark: SparkSession) -> str:

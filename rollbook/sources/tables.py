@@ -30,15 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of pages, lines or files that are about to be parsed.
+    """Read a table of pages, lines or files that are about to be parsed."""
+    return spread_if_small(read_table(spark, folder, name), folder, name, _DOCUMENT_KEYS[name])
 
-    Documents compress well and are slow to parse, so a table too small to give every core a
-    split is spread over the cores first. A larger one is never shuffled.
+
+def spread_if_small(table: DataFrame, folder: str, name: str, key: str) -> DataFrame:
+    """Spread a table that is too small to give every core a split over the cores.
+
+    Documents compress well and are slow to parse. A larger table is never shuffled.
     """
-    table = read_table(spark, folder, name)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if Folder(spark, folder).size(f"{name}.parquet") < cores * _SMALLEST_SPLIT:
-        return table.repartition(cores, _DOCUMENT_KEYS[name])
+        return table.repartition(cores, key)
     return table
 
 

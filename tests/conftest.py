@@ -5,12 +5,12 @@ import os
 import pytest
 
 from rollbook.plans.refresh import Refresh
-from rollbook.session import MAX_GROUP_ROWS, build_session
+from rollbook.session import MAX_GROUP_ROWS, build_session, temporary_settings
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.landing import LandingZone
 from rollbook.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 QUICK_ON_SMALL_DATA = {
     "spark.sql.shuffle.partitions": "8",
@@ -58,7 +58,7 @@ def published(spark, tables, tmp_path_factory):
 def any_group_size(request, spark):
     """Run a test twice, the second time with groups of more than three rows counting as huge."""
     split = {MAX_GROUP_ROWS: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, split if request.param == "split groups" else {}):
+    with temporary_settings(spark, split if request.param == "split groups" else {}):
         yield
 
 

@@ -5,7 +5,6 @@ import hashlib
 import io
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -31,20 +30,6 @@ def stop(*_args, **_kwargs):
     raise Stop
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
-
-
 def arrow_table(schema, rows):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))
     named = [

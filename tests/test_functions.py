@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import casts, keys, names, text, times
 from rollbook.sources.layout import BUCKET_LAYOUT, folder_value, path_safe, path_safe_text
-from tests.support import evaluate, frame, settings
+from rollbook.session import temporary_settings
+from tests.support import evaluate, frame
 
 
 def check(spark, function, cases, kind="string"):
@@ -36,7 +37,7 @@ def test_numbers_round_half_away_from_zero_and_never_raise(spark, ansi):
     }
     unreadable = ["", " ", "NA", "NaN", "Infinity", "1 2", "\t1", "1\n", "1d", "0x1", "१२", None]
     too_large = ["2147483647.5", "99999999999", "1e999999999"]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, casts.try_int, {**readable, **dict.fromkeys(unreadable + too_large)})
 
 
@@ -142,7 +143,7 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
         "20260101T240000Z": None,
         "2026": None,
     }
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, times.try_iso_instant, instants)
         check(spark, times.run_started_at, run_ids)
         check(spark, times.display_date, {date(2026, 9, 5): "05-Sep-2026"}, "date")

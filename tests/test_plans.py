@@ -9,14 +9,13 @@ from rollbook.models import silver
 from rollbook.operators.components import edges_by_shared_token
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.queries import serving
-from rollbook.session import MAX_GROUP_ROWS
-from tests.support import settings
+from rollbook.session import MAX_GROUP_ROWS, temporary_settings
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -53,7 +52,7 @@ def test_a_huge_group_of_copies_is_numbered_by_many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.files.minPartitionNum": "8",
     }
-    with settings(spark, uncoalesced):
+    with temporary_settings(spark, uncoalesced):
         numbered = OrderedGroups(rows, ["key"]).number(rows, ["v"], "no")
         placed = numbered.select("*", F.spark_partition_id().alias("task")).where("key = 0")
         found = placed.select("no", "task").collect()
@@ -72,7 +71,7 @@ def test_the_join_on_a_token_that_most_rows_share_is_split(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         edges = edges_by_shared_token(tokens)
         assert len(edges.collect()) == 39_999 + 10_000
         assert "skew=true" in plan_of(edges)
