@@ -17,8 +17,9 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,44 @@ from rollbook.sources.filesystem import Folder, literal_path
 from rollbook.sources.tables import no_rows
 
 
+# Patches are merged into their table once they reach this share of its bytes.
+_MAX_PATCH_SHARE = 1 / 8
+# So many folders of similar size are written again as one; a table's own parts only while small.
+_GATHERED_AT = 6
+_SMALL_PART_BYTES = 128 * 1024 * 1024
+
+Parts = tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Table:
-    """One version of a table: its schema and the folders that hold its rows."""
+    """One version of a table: its schema and the folders that hold its rows.
+
+    The rows of each of the ``patches`` stand in for all earlier rows with their ``keys``.
+    """
 
     schema: StructType
-    parts: tuple[str, ...]
+    parts: Parts
+    patches: Parts = ()
+    keys: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of this version."""
-        if not self.parts:
+        rows = self.scan(spark, self.parts)
+        return self._overlay(rows, self.changes(spark, self.patches)) if self.patches else rows
+
+    def scan(self, spark: SparkSession, folders: Parts) -> DataFrame:
+        """All rows in some of the folders."""
+        if not folders:
             return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*map(literal_path, self.parts))
+        return spark.read.schema(self.schema).parquet(*map(literal_path, folders))
+
+    def changes(self, spark: SparkSession, patches: Parts) -> DataFrame:
+        """One patch with the effect of several in a row."""
+        return reduce(self._overlay, (self.scan(spark, (patch,)) for patch in patches))
+
+    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return new.unionByName(old.join(new.select(*self.keys), list(self.keys), "anti"))
 
 
 class Catalog:
@@ -53,6 +80,7 @@ class Catalog:
         self.folder = Folder(spark, root)
         self.properties: dict[str, Any] = {}
         self._tables: dict[str, Table] = {}
+        self._known_sizes: dict[str, int] = {}
         self._version = 0
         self._publishing = threading.Lock()
         if versions := self.folder.glob("versions/[0-9]*.json"):
@@ -78,28 +106,31 @@ class Catalog:
         return Table(rows.schema.toNullable(), (part,))
 
     def appended(self, name: str, staged: Table) -> Table:
-        """The published table with staged rows of the same columns added; no row is copied."""
-        stored_parts = self._tables[name].parts if name in self else ()
-        return Table(staged.schema, stored_parts + staged.parts)
+        """The published table with staged rows of the same columns, and of new keys, added."""
+        stored = self._tables.get(name, Table(staged.schema, ()))
+        return self._with_parts(name, replace(stored, schema=staged.schema), staged.parts)
 
     def upserted(self, name: str, staged: Table, keys: Sequence[str]) -> Table:
-        """The published table with staged rows in place of the stored rows with their keys.
+        """The published table with staged rows in place of all stored rows with their keys.
 
-        Only the parts that hold one of those keys are written again, so adding new keys to a
-        large table costs one scan of its key columns. If the columns have changed, all stored
-        rows are brought to the staged layout.
+        A small change is kept as a patch and copies no stored row. Once the patches have grown,
+        the parts that hold one of their keys are written again. If the columns have changed, all
+        stored rows are brought to the staged layout.
         """
         if self.is_new(name):
             return staged
-        stored, updates = self._tables[name], staged.read(self.spark)
-        new_keys = updates.select(*keys)
+        stored, keys = self._tables[name], tuple(keys)
         same_layout = stored.schema.simpleString() == staged.schema.simpleString()
-        touched = self._parts_holding(stored, new_keys) if same_layout else stored.parts
-        parts = tuple(part for part in stored.parts if part not in touched)
-        if touched:
-            kept = Table(stored.schema, touched).read(self.spark).join(new_keys, list(keys), "anti")
-            parts += self.stage(name, sync_columns(kept, staged.schema)).parts
-        return Table(staged.schema, parts + staged.parts)
+        if not same_layout or stored.keys not in ((), keys):
+            new_keys = staged.read(self.spark).select(*keys)
+            kept = stored.read(self.spark).join(new_keys, list(keys), "anti")
+            rewritten = self.stage(name, sync_columns(kept, staged.schema))
+            return replace(staged, parts=rewritten.parts + staged.parts)
+        table = replace(stored, patches=stored.patches + staged.parts, keys=keys)
+        if sum(self._sizes(table.patches)) > _MAX_PATCH_SHARE * sum(self._sizes(table.parts)):
+            return self._without_patches(name, table)
+        patches = self._gathered(name, table.patches, partial(table.changes, self.spark))
+        return replace(table, patches=patches)
 
     def publish(self, tables: Mapping[str, Table] | None = None, **properties: Any) -> None:
         """Make the given table versions and properties visible, all in one step."""
@@ -108,7 +139,7 @@ class Catalog:
                 "version": self._version + 1,
                 "properties": {**self.properties, **properties},
                 "tables": {
-                    name: {"schema": table.schema.jsonValue(), "parts": table.parts}
+                    name: {**vars(table), "schema": table.schema.jsonValue()}
                     for name, table in {**self._tables, **(tables or {})}.items()
                 },
             }
@@ -141,7 +172,7 @@ class Catalog:
 
     def unused_parts(self) -> list[str]:
         """The folders of superseded versions and stopped jobs, for a retention rule to expire."""
-        used = {part for table in self._tables.values() for part in table.parts}
+        used = {part for table in self._tables.values() for part in table.parts + table.patches}
         written = (f"{self.folder.uri}/{part}" for part in self.folder.glob("*/" + "[0-9a-f]" * 32))
         return [part for part in written if part not in used]
 
@@ -149,17 +180,58 @@ class Catalog:
         self._version = version["version"]
         self.properties = version["properties"]
         self._tables = {
-            name: Table(StructType.fromJson(table["schema"]), tuple(table["parts"]))
+            name: Table(
+                StructType.fromJson(table["schema"]),
+                *(tuple(table.get(member, ())) for member in ("parts", "patches", "keys")),
+            )
             for name, table in version["tables"].items()
         }
 
+    def _sizes(self, folders: Parts) -> list[int]:
+        for folder in set(folders) - self._known_sizes.keys():
+            parent, name = posixpath.split(folder)
+            self._known_sizes[folder] = Folder(self.spark, parent).size(name)
+        return [self._known_sizes[folder] for folder in folders]
+
+    def _gathered(self, name: str, folders: Parts, read: Callable[[Parts], DataFrame]) -> Parts:
+        """Write the newest folders again as one if they are many and the oldest is a minor part.
+
+        Sizes then fall geometrically, so folders stay few and a row is seldom copied.
+        """
+        if len(folders) < _GATHERED_AT:
+            return folders
+        sizes = self._sizes(folders)
+        for first in range(len(folders) - _GATHERED_AT + 1):
+            if 3 * sizes[first] <= sum(sizes[first + 1 :]):
+                gathered = self.stage(name, read(folders[first:]).hint("rebalance"))
+                return folders[:first] + gathered.parts
+        return folders
+
+    def _with_parts(self, name: str, table: Table, added: Parts) -> Table:
+        parts = table.parts + added
+        sizes = dict(zip(parts, self._sizes(parts), strict=True))
+        small = tuple(part for part in parts if sizes[part] < _SMALL_PART_BYTES)
+        large = tuple(part for part in parts if part not in small)
+        return replace(table, parts=large + self._gathered(name, small, partial(table.scan, self.spark)))
+
+    def _without_patches(self, name: str, table: Table) -> Table:
+        spark, changes = self.spark, table.patches
+        if len(changes) > 1:
+            changes = self.stage(name, table.changes(spark, changes)).parts
+        new_keys = table.scan(spark, changes).select(*table.keys)
+        if touched := self._parts_holding(table, new_keys):
+            kept = table.scan(spark, touched).join(new_keys, list(table.keys), "anti")
+            changes = self.stage(name, kept).parts + changes
+        untouched = tuple(part for part in table.parts if part not in touched)
+        return self._with_parts(name, Table(table.schema, untouched), changes)
+
     def _parts_holding(self, table: Table, keys: DataFrame) -> tuple[str, ...]:
         """The staged parts in which one of the keys occurs, and any adopted part."""
         staged = tuple(part for part in table.parts if part.startswith(f"{self.folder.uri}/"))
         if not staged:
             return table.parts
         part_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        stored = Table(table.schema, staged).read(self.spark).withColumn("_part", F.expr(part_name))
+        stored = table.scan(self.spark, staged).withColumn("_part", F.expr(part_name))
         hits = stored.join(keys, keys.columns, "semi").select("_part").distinct()
         names = {name for (name,) in hits.collect()}
         unaffected = {part for part in staged if posixpath.basename(part) not in names}

@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -16,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from rollbook import schemas
 from rollbook.queries.expected import expected_sql
+from rollbook.session import temporary_settings
 
 RUN = "20260801T000000Z_0000abcd"
 NOON = datetime(2026, 8, 2, 12)
 STORE = "s3://landing.invalid"
+FULL_PLANS = {"spark.sql.maxMetadataStringLength": "5000"}
 
 
 class Stop(Exception):
@@ -81,6 +84,14 @@ def mapping(rows, key, value):
     return dict(rows.select(key, value).collect())
 
 
+def plan_of(rows):
+    """The physical plan, with its pushed filters in full."""
+    text = io.StringIO()
+    with redirect_stdout(text), temporary_settings(rows.sparkSession, FULL_PLANS):
+        rows.explain()
+    return text.getvalue()
+
+
 def duck(folder):
     """A DuckDB connection that holds the input tables of a folder."""
     connection = duckdb.connect()

@@ -1,7 +1,9 @@
 """The catalog, the sink for named files and the scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -12,7 +14,7 @@ from rollbook.sources import scratch
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.landing import read_files
 from rollbook.sources.named_files import CHECKSUM_PLACEHOLDER, write_files
-from tests.support import bag, files_below, frame, local, mapping, sha256
+from tests.support import bag, files_below, frame, local, mapping, plan_of, sha256
 
 PAIRS = "id int, value string"
 PIECES = "path string, text string"
@@ -61,6 +63,50 @@ def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, catalog):
     assert len(catalog.unused_parts()) == 1
 
 
+def rows_written(catalog):
+    return sum(pq.read_metadata(file).num_rows for file in local(catalog.folder.uri).rglob("*.parquet"))
+
+
+def test_a_small_upsert_writes_only_its_own_rows_and_folders_stay_few(spark, catalog):
+    def change(ids, salt):
+        wanted.update(changes := {no: sha256(f"{salt}{no}") for no in ids})
+        return reopened(catalog).upsert("t", frame(spark, PAIRS, changes.items()), ["id"])
+
+    wanted = {no: sha256(str(no)) for no in range(20_000)}
+    catalog.replace("t", frame(spark, PAIRS, wanted.items()))
+    change([7], "one row")
+    change(range(0, 20_000, 100), "one percent")
+    assert rows_written(catalog) == 20_000 + 1 + 200
+
+    for step in range(50):
+        stored = change([step % 20, 30_000 + step], f"step {step}")
+        assert len({Path(file).parent for file in stored.inputFiles()}) <= 10
+    assert mapping(stored, "id", "value") == wanted
+    assert rows_written(catalog) < 21_500
+
+    stored = change(range(5, 20_000, 2), "half of the table")
+    assert bag(stored) == bag(wanted.items())
+
+
+def test_patches_that_have_grown_are_merged_into_their_table(spark, catalog):
+    def rows(ids, salt):
+        return frame(spark, PAIRS, [(no, sha256(f"{salt}{no}")) for no in ids])
+
+    catalog.replace("t", rows(range(2_000), "old"))
+    assert "LeftAnti" in plan_of(catalog.upsert("t", rows([0, 1], "patch"), ["id"]))
+    stored = catalog.upsert("t", rows(range(1, 1_000), "new"), ["id"])
+    assert "LeftAnti" not in plan_of(stored)
+    wanted = rows([0], "patch").union(rows(range(1, 1_000), "new")).union(rows(range(1_000, 2_000), "old"))
+    assert bag(stored) == bag(wanted)
+
+
+def test_many_small_appends_are_gathered(spark, catalog):
+    for no in range(15):
+        catalog.publish({"t": catalog.appended("t", catalog.stage("t", frame(spark, PAIRS, [(no, "")])))})
+    assert bag(catalog.read("t"), "id") == bag(zip(range(15)))
+    assert len({Path(file).parent for file in catalog.read("t").inputFiles()}) <= 6
+
+
 def test_an_upsert_syncs_columns_and_dropped_values_stay_gone(spark, catalog):
     catalog.replace("t", frame(spark, PAIRS, [(1, "a")]))
     stored = catalog.upsert("t", frame(spark, "id int, size int", [(2, 20)]), ["id"])
@@ -114,6 +160,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
         assert local(uri.replace("///", "/")).is_relative_to(shared)
 
 
+def test_working_tables_end_with_their_block(spark):
+    with scratch.working_tables(spark) as store:
+        working = store(spark.range(3))
+        files, result = working.inputFiles(), scratch.scratch_table(working)
+    assert not any(local(uri).exists() for uri in files)
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RollbookError, match=scratch.CHECKPOINT_DIR):
