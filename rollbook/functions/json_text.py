@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from rollbook.functions.text import matches
 
 _RFC_8259 = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "rollbook_end_of_document"
+_NUMBER_MARK = "rollbook_number_as_written:"
+_NUMBER = r"-?\d[-+.\deE]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _PLAIN_STRING = r'"[ !#-\[\]-\uffff]*+(?:\\["\\/bfnrt][ !#-\[\]-\uffff]*+)*+"'
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+{_PLAIN_STRING}"
@@ -63,7 +66,7 @@ def json_items(text: ColumnOrName, members: Sequence[str], under: str | None = N
     no object is null. ``under`` names the member of the document that holds the items.
     """
     item = _struct_type(dict.fromkeys(members, "string"))
-    document = _numbers_as_strings(text, members)
+    opens_member = rf'"({"|".join(map(re.escape, members))})"\s*+:\s*+'
 
     def parse(source: Column, container: str) -> Column:
         if under is None:
@@ -74,16 +77,20 @@ def json_items(text: ColumnOrName, members: Sequence[str], under: str | None = N
         elements = parse(source, "array<string>")
         return F.coalesce(elements, F.map_values(parse(source, "map<string, string>")))
 
-    only_objects = parse(document, f"array<{item}>")
+    def exact_item(value: Column, shape: Column) -> Column:
+        members_as_written = bind(F.from_json(value, item), partial(_unmarked, members))
+        return F.when(F.startswith(shape, F.lit("{")), members_as_written)
+
+    # The parser would respell numbers (1.50 as 1.5), so they reach it as strings.
+    quoted = F.regexp_replace(text, f"{opens_member}({_NUMBER})", '"$1":"$2"')
+    is_flat = ~matches(text, opens_member + r"[\[{]")
     if under is None:
         # At the top of a document Spark would read a lone object as an array of one.
-        only_objects = F.when(matches(text, r"\A\s*+\["), only_objects)
-    mixed = F.zip_with(
-        values(document),
-        values(_strings_emptied(text)),
-        lambda value, shape: F.when(F.startswith(shape, F.lit("{")), F.from_json(value, item)),
+        is_flat &= matches(text, r"\A\s*+\[")
+    return F.coalesce(
+        F.when(is_flat, parse(quoted, f"array<{item}>")),
+        F.zip_with(values(_numbers_marked(text)), values(_strings_emptied(text)), exact_item),
     )
-    return F.coalesce(only_objects, mixed)
 
 
 def _followed_by(text: ColumnOrName, mark: str) -> Column:
@@ -94,10 +101,15 @@ def _struct_type(members: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
 
-def _numbers_as_strings(text: ColumnOrName, members: Sequence[str]) -> Column:
-    """Quote the members' numbers, which the parser would respell (``1.50`` as ``1.5``)."""
-    names = "|".join(map(re.escape, members))
-    return F.regexp_replace(text, rf'"({names})"\s*+:\s*+(-?\d[-+.\deE]*+)', '"$1":"$2"')
+def _numbers_marked(text: ColumnOrName) -> Column:
+    """Turn every number, at any depth, into a string that ``_unmarked`` recognises."""
+    up_to_a_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})'
+    return F.regexp_replace(text, up_to_a_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmarked(members: Sequence[str], item: Column) -> Column:
+    marked = f'"?{_NUMBER_MARK}({_NUMBER})"?'
+    return F.struct(*(F.regexp_replace(item[name], marked, "$1").alias(name) for name in members))
 
 
 def _strings_emptied(text: ColumnOrName) -> Column:

@@ -104,6 +104,12 @@ def test_items_keep_values_as_written(spark):
         '[{"a": "\\"a\\": 1.0"}, {"A": 1}, {"a": null}]': ['"a": 1.0', None, None],
         '[7, {"a": 2.50}, "{\\"a\\": 1}", null, [{"a": 1}], ""]': ["-", "2.50", "-", "-", "-", "-"],
         ' {"x": {"a": "p"}, "y": 3, "z": {"a": 4}}': ["p", "-", "4"],
+        '[{"a": {"a": 5}}, {"a": [1.50, 1e2, "3", {"b": -0}]}, {"a": 2.50}, {"a": "7 \\"8"}]': [
+            '{"a":5}',
+            '[1.50,1e2,"3",{"b":-0}]',
+            "2.50",
+            '7 "8',
+        ],
         '{"a": "bare"}': ["-"],
         "[]": [],
     }
