@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import integer_member, json_items, json_object, string_member
@@ -11,7 +11,7 @@ from rollbook.functions.rules import first_match, with_costly_columns
 from rollbook.operators.leading import keep_first
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.schemas import RECORD_COLUMNS, SOURCE_FIELDS
-from rollbook.sources.scratch import checkpoint
+from rollbook.sources.scratch import checkpoint, scratch_table
 
 STATE_KEY = ("run_id", "source_state")
 PAGE_KEY = (*STATE_KEY, "page_offset")
@@ -66,14 +66,27 @@ def outcomes(responses: DataFrame) -> DataFrame:
 
 
 def accepted(responses: DataFrame) -> DataFrame:
-    """The accepted response of each page, with its body."""
-    return keep_first(judged(responses).where("refusal IS NULL"), PAGE_KEY, ["response_id"])
+    """The accepted response of each page, with its body.
+
+    Most pages have one response. The keys alone show which have more, and only those are shuffled.
+    """
+    contested = scratch_table(responses.groupBy(*PAGE_KEY).count().where("count > 1"))
+    only, rivals = (
+        judged(responses.join(contested, list(PAGE_KEY), how)).where("refusal IS NULL")
+        for how in ("anti", "semi")
+    )
+    return only.unionByName(keep_first(rivals, PAGE_KEY, ["response_id"]))
+
+
+def listed_records() -> Column:
+    """The records in the body of a good page, as structs of the source fields."""
+    return json_items("body_text", SOURCE_FIELDS, under="records")
 
 
 def with_records(pages: DataFrame) -> DataFrame:
-    """Replace the body of good pages by their ``records``, as structs of the source fields."""
-    listed = json_items("body_text", SOURCE_FIELDS, under="records")
-    return pages.withColumn("records", F.when(F.expr("record_count > 0"), listed)).drop("body_text")
+    """Replace the body of good pages by their ``records``."""
+    listed = F.when(F.expr("record_count > 0"), listed_records())
+    return pages.withColumn("records", listed).drop("body_text")
 
 
 def records(pages: DataFrame) -> DataFrame:
@@ -111,15 +124,7 @@ def completeness(responses: DataFrame) -> DataFrame:
     ``gap`` is the distance from the end of the accepted page before. ``missing_tail`` tells, on a
     state's last accepted page, how many records the source reports beyond it.
     """
-    pages = checkpoint(
-        tally(judged(responses)).selectExpr(
-            *PAGE_KEY,
-            "responses",
-            "first_good.record_count",
-            "first_good.source_total",
-            "try_add(page_offset, first_good.record_count) AS page_end",
-        )
-    )
+    pages = checkpoint(_answers(responses))
     states, page_end = OrderedGroups(pages, STATE_KEY), F.col("page_end")
     pages = states.last_before(pages, ["page_offset"], page_end, "previous_end")
     pages = states.last_before(pages, [F.desc("page_offset")], page_end, "next_end")
@@ -143,20 +148,34 @@ def completeness(responses: DataFrame) -> DataFrame:
 def missing_ranges(responses: DataFrame) -> DataFrame:
     """The offsets that a fetcher should ask for again, from ``from_offset`` up to ``to_offset``.
 
-    The ``reason`` is GAP, TAIL, or NO_PAGE for a state without any accepted page, whose end is
-    unknown.
-    """
-    audited = checkpoint(completeness(responses))
-    page_end = "page_offset + record_count"
-    ranges = f"""
-        stack(2, 'GAP', page_offset - gap, page_offset,
-                 'TAIL', {page_end}, {page_end} + missing_tail)
-        AS (reason, from_offset, to_offset)
+    The ``reason`` is GAP for offsets that no accepted page covers, TAIL for those from there up to
+    the greatest total that any page reports, or NO_PAGE for a state whose end is unknown.
     """
-    unanswered = (
-        audited.groupBy(*STATE_KEY)
-        .agg(F.count("record_count").alias("accepted_pages"))
-        .where("accepted_pages = 0")
-        .selectExpr(*STATE_KEY, "'NO_PAGE'", "0L", "NULL")
+    pages = checkpoint(_answers(responses))
+    filled = pages.where("record_count > 0")
+    gaps = (
+        OrderedGroups(filled, STATE_KEY)
+        .max_before(filled, ["page_offset"], F.col("page_end"), "covered")
+        .selectExpr(*STATE_KEY, "'GAP' AS reason", "covered", "page_offset AS to_offset")
+    )
+    ends = pages.groupBy(*STATE_KEY).agg(
+        F.expr("if(count(record_count) > 0, 'TAIL', 'NO_PAGE') AS reason"),
+        F.expr("max(page_end) FILTER (WHERE record_count > 0) AS covered"),
+        F.expr("max(source_total) AS to_offset"),
+    )
+    return (
+        gaps.unionByName(ends)
+        .selectExpr(*STATE_KEY, "reason", "greatest(covered, 0) AS from_offset", "to_offset")
+        .where("from_offset < to_offset OR reason = 'NO_PAGE'")
+    )
+
+
+def _answers(responses: DataFrame) -> DataFrame:
+    """Each requested page with the extent of its accepted response, null if it has none."""
+    return tally(judged(responses)).selectExpr(
+        *PAGE_KEY,
+        "responses",
+        "first_good.record_count",
+        "first_good.source_total",
+        "try_add(page_offset, first_good.record_count) AS page_end",
     )
-    return audited.selectExpr(*STATE_KEY, ranges).where("from_offset < to_offset").union(unanswered)

@@ -79,6 +79,10 @@ class OrderedGroups:
         summed = self._before(rows, order, value, name, F.sum, F.sum("_value"))
         return summed.withColumn(name, F.zeroifnull(name))
 
+    def max_before(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+        """Add the greatest ``value`` among the earlier rows of the group."""
+        return self._before(rows, order, value, name, F.max, F.max("_value"))
+
     def last_before(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         """Add the last non-null ``value`` among the earlier rows of the group."""
         last = partial(F.last, ignorenulls=True)

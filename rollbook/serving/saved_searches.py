@@ -68,9 +68,12 @@ def totals(star: Star, requests: DataFrame) -> DataFrame:
 
 
 def pages(star: Star, requests: DataFrame) -> DataFrame:
-    """The enterprises on each valid request's page, numbered within all its matches."""
+    """The enterprises on each valid request's page, numbered within all its matches.
+
+    Matches are counted and ranked by name and key alone; only the pages get the other columns.
+    """
     judged = validated(requests)
-    hits = checkpoint(_hits(star, judged, *RESULT_COLUMNS))
+    hits = checkpoint(_hits(star, judged, *RESULT_ORDER))
     spans = scratch_table(
         _with_totals(judged, hits).selectExpr(
             "request_id", "total", "page_size", "page_no * page_size AS last_no"
@@ -84,7 +87,9 @@ def pages(star: Star, requests: DataFrame) -> DataFrame:
         each_deep.number(deep, RESULT_ORDER, "rank_no")
     )
     on_page = numbered.where("rank_no > last_no - page_size AND rank_no <= last_no")
-    return on_page.selectExpr("request_id", "rank_no AS result_no", *RESULT_COLUMNS)
+    shown = scratch_table(on_page.selectExpr("request_id", "rank_no AS result_no", "enterprise_key"))
+    details = star.enterprises(*RESULT_COLUMNS).join(shown, "enterprise_key", "semi")
+    return shown.join(details, "enterprise_key").select("request_id", "result_no", *RESULT_COLUMNS)
 
 
 def _hits(star: Star, requests: DataFrame, *columns: str) -> DataFrame:
