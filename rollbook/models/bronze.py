@@ -29,6 +29,8 @@ TYPING: dict[str, tuple[str, Callable[[str], Column]]] = {
 }
 # A record has no id, so the raw columns number the rows of a batch: ascending, nulls last.
 ROW_ORDER = (*RECORD_COLUMNS, "ingested_at", "source_file")
+# A struct of the raw texts that typing has changed. With it, a typed row still knows its order.
+SPELLING = "source_spelling"
 
 
 def typed(column: str) -> Column:
@@ -49,6 +51,21 @@ def raw_source(column: str) -> str:
     return TYPING[column][0] if column in TYPING else column
 
 
+def typed_rows(raw: DataFrame, *carried: str) -> DataFrame:
+    """The typed columns, the ``carried`` ones and the ``SPELLING`` of each raw row."""
+    both = raw.select(*typed_columns(TYPING), *carried, F.struct(*RECORD_COLUMNS).alias("raw"))
+    changed = (
+        F.expr(f"nullif(raw.{source}, string({column})) AS {column}")
+        for column, (source, _) in TYPING.items()
+    )
+    return both.withColumn(SPELLING, F.struct(*changed)).drop("raw")
+
+
+def raw_texts(row: Column) -> list[Column]:
+    """The nine source columns that a struct of ``typed_rows`` columns was read from."""
+    return [F.coalesce(row[SPELLING][column], row[column].cast("string")) for column in TYPING]
+
+
 def records(raw: DataFrame, largest_batch: int | None = None) -> DataFrame:
     """One bronze row for each raw row. Nothing is dropped; copies get separate numbers.
 
@@ -56,12 +73,7 @@ def records(raw: DataFrame, largest_batch: int | None = None) -> DataFrame:
     """
     order = [F.asc_nulls_last(column) for column in ROW_ORDER]
     numbered = OrderedGroups(raw, BATCH_KEY, largest_batch).number(raw, order, "source_row_number")
-    return numbered.select(
-        *typed_columns(TYPING),
-        "run_id",
-        "batch_id",
-        "source_file",
-        "source_offset",
-        F.col("source_row_number").cast("int"),
-        "ingested_at",
+    return typed_rows(
+        numbered.withColumn("source_row_number", F.col("source_row_number").cast("int")),
+        *("run_id", "batch_id", "source_file", "source_offset", "source_row_number", "ingested_at"),
     )

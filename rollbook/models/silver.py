@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import json_items
@@ -61,15 +61,26 @@ _FIRST_OF_EACH_CODE = """
 """
 
 
-def enterprises(records: DataFrame) -> DataFrame:
-    """The latest bronze record of each enterprise that has a valid name.
+def enterprises(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The latest bronze record of each enterprise that has a valid name, with its spelling.
 
     The result is partitioned and sorted by key, which a merge into the stored table reuses.
     """
     newest_first = [F.desc(column) for column in (*RECENCY, "source_row_number")]
-    candidates = _identified(records.where(is_valid_name("enterprise_name")))
-    winners = top_per_group(candidates, ["enterprise_key"], newest_first, 1)
-    return winners.select(*ENTERPRISE_COLUMNS)
+    winners = top_per_group(named_records(records), ["enterprise_key"], newest_first, 1)
+    return winners.select(*ENTERPRISE_COLUMNS, bronze.SPELLING, *carry)
+
+
+def named_records(records: DataFrame) -> DataFrame:
+    """The bronze records that have a valid name, with the key of their enterprise."""
+    return _identified(records.where(is_valid_name("enterprise_name")))
+
+
+def precedence(row: Column) -> Column:
+    """A value that is greater for the later of two versions, however each of them arrived."""
+    order = [*(row[column] for column in RECENCY), *bronze.raw_texts(row), row["source_file"]]
+    parts = (part for value in order for part in (value.isNull(), value))
+    return F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(parts)))
 
 
 def sightings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,15 +106,17 @@ def enterprises_from_raw(
         return _identified(sightings(raw, [*IDENTITY, *per]).distinct()).select(*columns)
     sources = {bronze.raw_source(column) for column in wanted} - set(RECENCY)
     depth = max((bronze.ROW_ORDER.index(source) + 1 for source in sources), default=0)
-    winners = _winners(raw, bronze.ROW_ORDER[:depth], per)
+    winners = _winners(raw.where(is_valid_name("enterprise_name")), bronze.ROW_ORDER[:depth], per)
     identity = [F.expr(f"_{column} AS {column}") for column in IDENTITY]
     typed = winners.select(*identity, *per, *bronze.typed_columns(wanted))
     return _identified(typed).select(*columns)
 
 
-def winning_raw_rows(raw: DataFrame) -> DataFrame:
-    """The unchanged raw row that stands for each enterprise."""
-    return _winners(raw, bronze.ROW_ORDER, per=()).select(*raw.columns)
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """The columns of ``enterprises`` for each identity among raw rows, whatever its name."""
+    winners = _winners(raw, bronze.ROW_ORDER, per=())
+    typed = bronze.typed_rows(winners, *RECENCY, "source_file")
+    return _identified(typed).select(*ENTERPRISE_COLUMNS, bronze.SPELLING)
 
 
 def with_activity_list(rows: DataFrame) -> DataFrame:
@@ -142,9 +155,8 @@ def _winners(raw: DataFrame, tie_break: Sequence[str], per: Sequence[str]) -> Da
     codes, date or key in front of the shuffle.
     """
     identity = {f"_{column}": bronze.typed(column) for column in IDENTITY}
-    candidates = raw.where(is_valid_name("enterprise_name")).withColumns(identity)
     order = [F.desc_nulls_first(column) for column in dict.fromkeys([*RECENCY, *tie_break])]
-    return keep_first(candidates, [*identity, *per], order)
+    return keep_first(raw.withColumns(identity), [*identity, *per], order)
 
 
 def _identified(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,15 @@ def newer_than(rows: DataFrame, column: str, watermark: Any) -> DataFrame:
     return rows.where(F.col(column) > mark)
 
 
+def within_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose column lies between the least and the greatest value that ``wanted`` has.
+
+    The bounds enter the plan as literals, so a scan skips the files of other runs.
+    """
+    low, high = wanted.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high))
+
+
 def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:
     """Stored rows in a new layout: added columns are null and removed ones are dropped."""
     added = {
@@ -41,12 +50,17 @@ def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:
 
 
 def merge_rows(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    precedence: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The stored rows after each update has replaced the row with its keys or been inserted.
 
     Keys must be unique and not null on both sides. The result has the columns of ``updates``. A
-    replaced row takes all new values, nulls included, except in the ``keep`` columns.
+    replaced row takes all new values, nulls included, except in the ``keep`` columns. With
+    ``precedence``, a function of a row's values, a row only gives way to a greater one.
     """
     values = [column for column in updates.columns if column not in keys]
     old = sync_columns(stored, updates.schema).select(*keys, F.struct(*values).alias("old"))
@@ -57,6 +71,9 @@ def merge_rows(
         return f"if({first} IS NULL, {second}.`{column}`, {first}.`{column}`) AS `{column}`"
 
     both = old.join(new, list(keys), "full")
+    if precedence:
+        wins = F.isnull("old") | (precedence(F.col("new")) > precedence(F.col("old")))
+        both = both.withColumn("new", F.when(wins, F.col("new")))
     return both.selectExpr(*(name if name in keys else merged(name) for name in updates.columns))
 
 

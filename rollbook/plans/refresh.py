@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import timestamp_literal, utc_now
 from rollbook.models import bronze, gold, silver
-from rollbook.operators.merge import high_watermark, merge_rows, newer_than
+from rollbook.operators.merge import high_watermark, merge_rows, newer_than, within_range
 from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.session import run_together
 from rollbook.sources.catalog import Catalog, Table
-from rollbook.sources.scratch import checkpoint
+from rollbook.sources.scratch import checkpoint, scratch_table
 
 BRONZE = "bronze_records"
 ENTERPRISES = "silver_enterprises"
 ACTIVITIES = "silver_activities"
+# A catalog property, set when raw rows were removed. No merge can follow that.
+NEEDS_REBUILD = "needs_rebuild"
 
 # The models in order of dependency, with the columns that are meant to identify a row.
 MODEL_KEYS = {
@@ -52,9 +54,8 @@ class Refresh:
     the catalog's refreshes and, unlike a clock, never repeats or runs backwards. Creating a
     refresh claims the next number.
 
-    Two options remove the ways in which merging drifts from a rebuild. ``lookback`` reads that
-    far behind the watermarks again, to catch loads that came late. ``drop_stale_codes`` removes
-    the industry codes that a newer version of an enterprise no longer lists.
+    A plain merge drifts from a rebuild: it misses loads behind the watermark and keeps industry
+    codes that an enterprise no longer lists. An ``exact`` one does neither.
     """
 
     def __init__(
@@ -63,14 +64,12 @@ class Refresh:
         full: bool = False,
         *,
         loaded_at: datetime | None = None,
-        lookback: timedelta = timedelta(0),
-        drop_stale_codes: bool = False,
+        exact: bool = False,
     ):
         self.catalog = catalog
-        self.full = full
+        self.full = full or catalog.properties.get(NEEDS_REBUILD, False)
         self.loaded_at = loaded_at or utc_now()
-        self.lookback = lookback
-        self.drop_stale_codes = drop_stale_codes
+        self.exact = exact
         self.number = last_refresh_no(catalog) + 1
         catalog.publish(refresh_no=self.number)
 
@@ -86,26 +85,36 @@ class Refresh:
             if model == through:
                 return
         self.rebuild_gold()
+        if self.catalog.properties.get(NEEDS_REBUILD):
+            self.catalog.publish(**{NEEDS_REBUILD: False})
 
     def update_bronze(self, raw: DataFrame) -> None:
-        """Merge the raw rows that were loaded after all those in bronze."""
-        records = bronze.records(self._loaded_since(raw, BRONZE))
-        table = self.catalog.stage(BRONZE, self.stamped(records, "bronze_loaded_at"))
+        """Merge the raw rows that were loaded after all those in bronze, or all changed batches."""
+        watermark = self._watermark(BRONZE, "ingested_at")
+        taken, keys = newer_than(raw, "ingested_at", watermark), bronze.KEY
+        if self.exact and watermark is not None:
+            taken, keys = self._changed_batches(raw, watermark), bronze.BATCH_KEY
+        table = self.catalog.stage(BRONZE, self.stamped(bronze.records(taken), "bronze_loaded_at"))
         if self._extends(BRONZE):
-            table = self.catalog.upserted(BRONZE, table, bronze.KEY)
+            if table.read(self.catalog.spark).isEmpty():
+                return
+            table = self.catalog.upserted(BRONZE, table, keys)
         self.catalog.publish({BRONZE: table})
 
     def update_enterprises(self) -> None:
-        """Upsert the latest version of each enterprise among the bronze rows that are new.
+        """Let the latest version of each enterprise among the new bronze rows meet the stored one.
 
-        Every run lists the whole register again, so nearly all stored rows are replaced and the
-        table is written anew in one join.
+        The watermark is the refresh that wrote the bronze row, which no stream moves. Every run
+        lists the whole register again, so the table is written anew in one join.
         """
-        records = self._loaded_since(self.catalog.read(BRONZE), ENTERPRISES)
-        rows = self.stamped_enterprises(silver.enterprises(records))
+        records = self.catalog.read(BRONZE).withColumnRenamed("refresh_no", "bronze_refresh_no")
+        watermark = self._watermark(ENTERPRISES, "bronze_refresh_no")
+        records = newer_than(records, "bronze_refresh_no", watermark)
+        rows = self.stamped_enterprises(silver.enterprises(records, ["bronze_refresh_no"]))
         if self._extends(ENTERPRISES):
-            stored = self.catalog.read(ENTERPRISES)
-            rows = merge_rows(stored, rows, MODEL_KEYS[ENTERPRISES], keep=["first_refresh_no"])
+            if records.isEmpty():
+                return
+            rows = merge_enterprises(self.catalog.read(ENTERPRISES), rows)
         self.catalog.replace(ENTERPRISES, rows)
 
     def update_activities(self) -> None:
@@ -114,8 +123,10 @@ class Refresh:
         written = newer_than(self.catalog.read(ENTERPRISES), "refresh_no", last_seen)
         rows = silver.activities(written, ["silver_loaded_at", "refresh_no"])
         if self._extends(ACTIVITIES):
+            if written.isEmpty():
+                return
             stored = self.catalog.read(ACTIVITIES)
-            if self.drop_stale_codes:
+            if self.exact:
                 stored = stored.join(written.select("enterprise_key"), "enterprise_key", "anti")
             rows = merge_rows(stored, rows, MODEL_KEYS[ACTIVITIES])
         self.catalog.replace(ACTIVITIES, rows)
@@ -135,7 +146,7 @@ class Refresh:
 
         independent = {
             "dim_enterprise": gold.dim_enterprise(enterprises),
-            "dim_nic_code": gold.dim_nic_code(activities, recency="refresh_no"),
+            "dim_nic_code": gold.dim_nic_code(activities, None if self.exact else "refresh_no"),
             "bridge_enterprise_activity": gold.bridge_enterprise_activity(activities),
         }
         steps = [partial(stage_one, *model) for model in independent.items()]
@@ -148,7 +159,9 @@ class Refresh:
         return rows.withColumns(stamps)
 
     def stamped_enterprises(self, rows: DataFrame) -> DataFrame:
-        """Stamp enterprises as if they were new; a merge keeps an earlier ``first_refresh_no``."""
+        """Give enterprises the stamps that all writers of the table share, as if they were new."""
+        from_bronze = F.col("bronze_refresh_no") if "bronze_refresh_no" in rows.columns else None
+        rows = rows.withColumn("bronze_refresh_no", F.lit(from_bronze).cast("int"))
         stamped = self.stamped(rows, "silver_loaded_at")
         return stamped.withColumn("first_refresh_no", F.lit(self.number))
 
@@ -156,11 +169,29 @@ class Refresh:
         return not self.full and model in self.catalog
 
     def _watermark(self, model: str, column: str) -> Any:
-        return high_watermark(self.catalog.read(model), column) if self._extends(model) else None
+        if not self._extends(model) or column not in (stored := self.catalog.read(model)).columns:
+            return None
+        return high_watermark(stored, column)
 
-    def _loaded_since(self, source: DataFrame, model: str) -> DataFrame:
-        latest = self._watermark(model, "ingested_at")
-        return newer_than(source, "ingested_at", latest and latest - self.lookback)
+    def _changed_batches(self, raw: DataFrame, watermark: datetime) -> DataFrame:
+        """All rows of the batches that have a row above the watermark or a late one below it.
+
+        Late rows show in the batches' sizes, so finding them reads only lineage columns.
+        """
+        is_new = (F.col("ingested_at") > timestamp_literal(watermark)).cast("int")
+        sizes = sum_tallies(
+            bronze.BATCH_KEY,
+            raw.select(*bronze.BATCH_KEY, is_new.alias("new"), (1 - is_new).alias("older")),
+            self.catalog.read(BRONZE).selectExpr(*bronze.BATCH_KEY, "1 AS merged"),
+        )
+        changed = scratch_table(sizes.where("new > 0 OR older <> merged"))
+        return within_range(raw, "run_id", changed).join(changed, list(bronze.BATCH_KEY), "semi")
+
+
+def merge_enterprises(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The later version of each enterprise, which keeps the ``first_refresh_no`` of the stored."""
+    keys = MODEL_KEYS[ENTERPRISES]
+    return merge_rows(stored, arrived, keys, ["first_refresh_no"], silver.precedence)
 
 
 def stored_models(catalog: Catalog) -> dict[str, DataFrame]:

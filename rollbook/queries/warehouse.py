@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.models import gold, silver
+from rollbook.functions.text import is_valid_name
+from rollbook.models import bronze, gold, silver
+from rollbook.models.star import PublishedStar
 from rollbook.operators.tallies import union_all
 from rollbook.plans import replay
 from rollbook.plans.refresh import (
@@ -35,7 +37,7 @@ def bronze_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every raw record, typed and numbered within its batch."""
     catalog = open_catalog(spark, output_dir)
     Refresh(catalog, full=True).update_bronze(read_raw(spark, data_dir))
-    return catalog.read(BRONZE).drop("bronze_loaded_at", "refresh_no")
+    return catalog.read(BRONZE).drop(bronze.SPELLING, "bronze_loaded_at", "refresh_no")
 
 
 def silver_enterprises(
@@ -43,9 +45,9 @@ def silver_enterprises(
 ) -> DataFrame:
     """Store the latest version of each enterprise."""
     catalog = open_catalog(spark, output_dir)
-    rows = silver.enterprises_from_raw(read_raw(spark, data_dir))
+    rows = silver.latest_versions(read_raw(spark, data_dir).where(is_valid_name("enterprise_name")))
     stored = catalog.replace(ENTERPRISES, Refresh(catalog).stamped_enterprises(rows))
-    return stored.select(*rows.columns)
+    return stored.select(*silver.ENTERPRISE_COLUMNS)
 
 
 def silver_activities(
@@ -124,12 +126,33 @@ def warehouse_incremental_refresh(
     return union_all(sizes)
 
 
+def refresh_with_lookback(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[str] = DELIVERY_BOUNDARIES
+) -> DataFrame:
+    """The enterprises after each delivery, when merges take late rows and drop stale codes.
+
+    The warehouse then always equals a rebuild. ``dropped_codes`` counts the industry codes that an
+    enterprise had after the delivery before and has lost.
+    """
+    catalog, snapshots = open_catalog(spark, None), []
+    for delivered in replay.deliveries(read_raw(spark, data_dir), boundaries):
+        refresh = Refresh(catalog, exact=True)
+        refresh.run(delivered)
+        snapshots.append(_enterprise_snapshot(catalog).withColumn("delivery", F.lit(refresh.number)))
+    codes = F.col("activity_list.nic_code")
+    earlier_codes = F.lag(codes).over(Window.partitionBy("enterprise_key").orderBy("delivery"))
+    dropped = F.zeroifnull(F.array_size(F.array_except(earlier_codes, codes))).cast("bigint")
+    columns = snapshots[0].columns[:-1]
+    return union_all(snapshots).select("delivery", *columns, dropped.alias("dropped_codes"))
+
+
 def bronze_incremental(
     spark: SparkSession, data_dir: str, boundaries: Sequence[str] = DELIVERY_BOUNDARIES
 ) -> DataFrame:
     """Bronze as merged delivery after delivery, with the delivery that wrote each row."""
     records = _replayed(spark, data_dir, boundaries, through=BRONZE).read(BRONZE)
-    return records.drop("bronze_loaded_at").withColumnRenamed("refresh_no", "delivery")
+    records = records.withColumnRenamed("refresh_no", "delivery")
+    return records.drop(bronze.SPELLING, "bronze_loaded_at")
 
 
 def silver_incremental(
@@ -189,6 +212,18 @@ def incremental_drift(
     return history.drift(raw, catalog.read(ENTERPRISES), catalog.read(ACTIVITIES))
 
 
+def _enterprise_snapshot(catalog: Catalog) -> DataFrame:
+    sightings = silver.named_records(catalog.read(BRONZE)).groupBy("enterprise_key").count()
+    lists = PublishedStar(catalog).profiles("enterprise_key")
+    shown = ("enterprise_key", "enterprise_name", "pincode", "communication_address")
+    return (
+        catalog.read(ENTERPRISES)
+        .select(*shown, *history.VERSION_COLUMNS)
+        .join(sightings.withColumnRenamed("count", "sightings"), "enterprise_key")
+        .join(lists.withColumnRenamed("activities", "activity_list"), "enterprise_key")
+    )
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, boundaries: Sequence[str], through: str
 ) -> Catalog:

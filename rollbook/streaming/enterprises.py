@@ -7,21 +7,18 @@ refresh, which lets ``Refresh`` derive activities and gold from the streamed tab
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.rules import first_match
+from rollbook.functions.text import is_valid_name
 from rollbook.ingest import manifests
 from rollbook.ingest.files import inventory, parsed_records
 from rollbook.models import bronze, silver
 from rollbook.operators.fan_out import join_documents
-from rollbook.operators.leading import keep_first
 from rollbook.operators.merge import high_watermark
-from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh
-from rollbook.schemas import RECORD_COLUMNS
+from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh, merge_enterprises
 from rollbook.sources.catalog import Catalog, Table
 from rollbook.sources.layout import BUCKET_LAYOUT, StoreLayout
 from rollbook.sources.scratch import checkpoint
@@ -36,20 +33,11 @@ _KEY = ["enterprise_key"]
 def upsert_enterprises(
     raw: DataFrame, catalog: Catalog, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest version of each enterprise from a stream of raw rows.
-
-    The rows of one batch may arrive apart, and a tie between them is decided by their raw text,
-    so the table keeps that text in ``source_record``.
-    """
-    tie_break = [*(f"source_record.{column}" for column in RECORD_COLUMNS), "source_file"]
+    """Keep the latest version of each enterprise from a stream of raw rows."""
 
     def update(batch: DataFrame) -> dict[str, Table]:
-        winners = silver.winning_raw_rows(batch)
-        rows = silver.sightings(
-            winners.withColumn("source_record", F.struct(*RECORD_COLUMNS)),
-            [*silver.ENTERPRISE_COLUMNS, "source_record"],
-        )
-        return {ENTERPRISES: _with_winners(Refresh(catalog), rows, tie_break)}
+        rows = silver.latest_versions(batch.where(is_valid_name("enterprise_name")))
+        return {ENTERPRISES: _with_winners(Refresh(catalog), rows)}
 
     _declare_enterprises(catalog)
     return start(raw, catalog, "raw_rows", update, interval)
@@ -105,17 +93,10 @@ def _checked(files: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _with_winners(refresh: Refresh, rows: DataFrame, tie_break: Sequence[str] = ()) -> Table:
+def _with_winners(refresh: Refresh, rows: DataFrame) -> Table:
     """The enterprise table after each row has competed with the stored row of its key."""
-    catalog = refresh.catalog
-    order = [*map(F.desc_nulls_first, [*silver.RECENCY, *tie_break]), "refresh_no"]
-    first_seen = F.min("first_refresh_no").over(Window.partitionBy(*_KEY))
-
-    def compete(rivals: DataFrame) -> DataFrame:
-        return keep_first(rivals.withColumn("first_refresh_no", first_seen), _KEY, order)
-
-    arrived = refresh.stamped_enterprises(rows)
-    winners = combined_with_stored(catalog, ENTERPRISES, arrived, _KEY, compete)
+    catalog, arrived = refresh.catalog, refresh.stamped_enterprises(rows)
+    winners = combined_with_stored(catalog, ENTERPRISES, arrived, _KEY, merge_enterprises)
     return catalog.upserted(ENTERPRISES, winners, _KEY)
 
 

@@ -47,7 +47,8 @@ def count_registrations(
         return added_up(enterprises.selectExpr(*month, "1 AS enterprises"))
 
     def update(batch: DataFrame) -> dict[str, Table]:
-        known = catalog.read(COUNTED_ENTERPRISES).select("enterprise_key")
+        # Narrowing the stored keys to those that have arrived spares them a shuffle.
+        known = catalog.read(COUNTED_ENTERPRISES).join(batch, "enterprise_key", "semi")
         unknown = batch.distinct().join(known, "enterprise_key", "anti")
         new = catalog.stage(COUNTED_ENTERPRISES, unknown)
         gains = counted(new.read(catalog.spark))

@@ -66,7 +66,8 @@ def _stored_form(accepted: DataFrame) -> DataFrame:
     return pages.with_records(accepted).select(*PAGE_KEY, "response_id", "records")
 
 
-def _added_up(tallies: DataFrame) -> DataFrame:
+def _added_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    tallies = stored.unionByName(arrived)
     return tallies.groupBy(*PAGE_KEY).agg(
         F.sum("responses").alias("responses"),
         F.sum("refused_responses").alias("refused_responses"),

@@ -58,12 +58,12 @@ def combined_with_stored(
     table: str,
     rows: DataFrame,
     keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Table:
-    """Stage what ``combine`` makes of rows with unique keys and the stored rows with those keys."""
+    """Stage what ``combine`` makes of the stored rows with some unique keys and the new ones."""
     staged = catalog.stage(table, rows)
     if catalog.is_new(table):
         return staged
     arrived = staged.read(catalog.spark)
     rivals = catalog.read(table).join(arrived.select(*keys), list(keys), "semi")
-    return catalog.stage(table, combine(arrived.unionByName(rivals)).select(*rows.columns))
+    return catalog.stage(table, combine(rivals, arrived).select(*rows.columns))

@@ -1,18 +1,35 @@
 """The streams give one result however their input is ordered, cut and restarted."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.plans.refresh import BRONZE, Refresh
+from rollbook.models import silver
+from rollbook.plans.refresh import BRONZE, ENTERPRISES, Refresh
 from rollbook.queries import streams
 from rollbook.queries.expected import expected_sql
 from rollbook.queries.workspace import open_catalog
 from rollbook.sources.catalog import Catalog
 from rollbook.streaming import enterprises, pages
-from tests.support import Stop, bag, duck, expected
+from tests.support import (
+    NOON,
+    RUN,
+    STORE,
+    Stop,
+    arrow_table,
+    bag,
+    batch_uri,
+    duck,
+    expected,
+    frame,
+    manifest_line,
+    raw_row,
+    record,
+    stored_file,
+)
 
 
 @pytest.fixture
@@ -89,3 +106,41 @@ def test_only_verified_files_reach_bronze_and_silver(in_pieces, tables, tmp_path
     verdicts = {verdict for (verdict,) in bag(catalog.read(enterprises.FILE_CHECKS), "verdict")}
     refusals = {"NOT_IN_MANIFEST", "CHECKSUM_MISMATCH", "BAD_HEADER", "COUNT_MISMATCH"}
     assert verdicts == {"OK", *refusals}
+
+
+def test_refreshes_and_both_streams_share_one_enterprise_table(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "output")
+
+    def arrive(table, rows):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    def at(hours):
+        return {"ingested_at": NOON + timedelta(hours=hours), "run_id": f"run {hours}"}
+
+    # Rivals within one batch go by their raw text, in which "99.0" is greater than "100.0".
+    first = [raw_row("TIE KEPT", pincode="99.0"), raw_row("TIE LOST", pincode="100.0")]
+    streamed = [raw_row("TIE KEPT", pincode="100.0"), raw_row("TIE LOST", pincode="99.0")]
+    streamed += [raw_row("AHEAD", pincode="5", **at(5))]
+    second = [raw_row("AHEAD", pincode="1", **at(1)), raw_row("BEHIND THE STREAM", **at(1))]
+    file = stored_file(batch_uri(2), [record("FILE KEPT", pincode="2"), record("FILE LOST")])
+    lineage = {"batch_id": f"{RUN}_NORTH_2", "source_offset": 2}
+    lineage["source_file"] = batch_uri(2).removeprefix(f"{STORE}/")
+    filed = [raw_row("FILE KEPT", pincode="2", **lineage), raw_row("FILE LOST", **lineage)]
+    last = [raw_row("FILE KEPT", pincode="10", **lineage), raw_row("FILE LOST", pincode=None, **lineage)]
+
+    Refresh(open_catalog(spark, arguments[-1])).run(frame(spark, "raw_records", first), ENTERPRISES)
+    arrive("raw_records", streamed)
+    streams.stream_silver_upsert(*arguments)
+    both = frame(spark, "raw_records", first + second)
+    Refresh(open_catalog(spark, arguments[-1])).run(both, ENTERPRISES)
+    arrive("manifest_lines", [manifest_line(1, 2, 2, file)])
+    arrive("stored_files", [file])
+    streams.stream_batch_file_load(*arguments)
+    arrive("raw_records", last)
+    found = streams.stream_silver_upsert(*arguments)
+
+    everything = frame(spark, "raw_records", first + streamed + second + filed + last)
+    assert bag(found) == bag(silver.enterprises_from_raw(everything, found.columns))
+    assert {row.pincode for row in found.collect()} == {"000099", "000005", "403001", "000002", None}

@@ -19,11 +19,15 @@ from rollbook.plans.refresh import (
 from rollbook.quality import data_tests, history
 from rollbook.queries import warehouse
 from rollbook.queries.expected import expected_sql
+from rollbook.schemas import RECORD_COLUMNS
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.tables import empty_table, read_table
 from tests.support import NOON, Stop, activities, bag, duck, expected, frame, mapping, raw_row, stop
 
-STAMPS = ("bronze_loaded_at", "silver_loaded_at", "refresh_no", "first_refresh_no")
+STAMPS = (
+    *("bronze_loaded_at", "silver_loaded_at", bronze.SPELLING),
+    *("refresh_no", "first_refresh_no", "bronze_refresh_no"),
+)
 
 
 def later(hours, name, **changes):
@@ -39,7 +43,7 @@ def test_a_full_refresh_stores_each_model(published, tables, model):
 
 def test_large_batches_and_histories_give_the_same_rows(spark, tables, any_group_size):
     raw, connection = read_table(spark, tables, "raw_records"), duck(tables)
-    assert bag(bronze.records(raw)) == expected(connection, "bronze_records")
+    assert bag(bronze.records(raw).drop(*STAMPS)) == expected(connection, "bronze_records")
     assert bag(history.address_history(raw)) == expected(connection, "enterprise_history")
 
 
@@ -91,14 +95,35 @@ def test_merges_replace_insert_and_never_delete(spark, catalog):
     assert (sizes[BRONZE], sizes[ENTERPRISES], sizes[ACTIVITIES]) == (5, 4, 1)
 
 
-def test_with_lookback_and_without_stale_codes_merging_equals_rebuilding(spark, tables, catalog):
+def test_exact_merging_equals_rebuilding_and_a_repeat_changes_nothing(spark, tables, catalog):
     raw = read_table(spark, tables, "raw_records")
     assert not replay.late_batches(raw, warehouse.DELIVERY_BOUNDARIES).isEmpty()
-    for delivered in replay.deliveries(raw, warehouse.DELIVERY_BOUNDARIES):
-        refresh = Refresh(catalog, lookback=timedelta(days=60), drop_stale_codes=True)
-        refresh.run(delivered, through=ACTIVITIES)
-    for model in (BRONZE, ENTERPRISES, ACTIVITIES):
-        assert bag(catalog.read(model).drop(*STAMPS)) == expected(duck(tables), model)
+    # Besides whole batches, rows of batches that are already merged come late.
+    for delivered in [*replay.deliveries(raw.where("hash(*) > 0"), ["20260701"]), raw]:
+        Refresh(catalog, exact=True).run(delivered)
+    for model, rows in stored_models(catalog).items():
+        assert bag(rows.drop(*STAMPS)) == expected(duck(tables), model)
+
+    before = {model: bag(rows) for model, rows in stored_models(catalog).items()}
+    Refresh(catalog, exact=True).run(raw)
+    assert {model: bag(rows) for model, rows in stored_models(catalog).items()} == before
+
+
+def test_typed_rows_give_back_their_raw_texts(spark, tables):
+    raw = read_table(spark, tables, "raw_records")
+    typed = bronze.typed_rows(raw).selectExpr("struct(*) AS row")
+    assert bag(typed.select(*bronze.raw_texts(typed.row))) == bag(raw, *RECORD_COLUMNS)
+
+
+def test_a_refresh_without_new_rows_writes_no_bronze_or_silver_file(spark, catalog):
+    def files():
+        return [set(catalog.read(model).inputFiles()) for model in (BRONZE, ENTERPRISES, ACTIVITIES)]
+
+    raw = frame(spark, "raw_records", [raw_row("A", activities=activities("1"))])
+    Refresh(catalog).run(raw, through=ACTIVITIES)
+    before = files()
+    Refresh(catalog).run(raw, through=ACTIVITIES)
+    assert files() == before
 
 
 def test_a_batch_that_is_loaded_again_replaces_its_bronze_rows(spark, catalog):
