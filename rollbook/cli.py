@@ -11,7 +11,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,13 @@ from rollbook.functions.times import utc_now
 from rollbook.ingest.compaction import DEFAULT_MAX_ROWS
 from rollbook.matching import fuzzy, industry, suppliers
 from rollbook.models.star import PublishedStar
+from rollbook.operators.tallies import sum_tallies
 from rollbook.plans import compact, extract, load
+from rollbook.plans.leftovers import Leftovers
 from rollbook.plans.refresh import Refresh, model_sizes, stored_models
-from rollbook.plans.registry import RegistryUpdate
+from rollbook.plans.registry import DATA_TESTS, RegistryUpdate
+from rollbook.plans.repair import IS_UNREPAIRED, repair
+from rollbook.plans.retry import HAS_FAILED, retry
 from rollbook.quality.data_tests import run_tests
 from rollbook.serving import dashboard, growth
 from rollbook.serving.export import export_search
@@ -34,8 +38,6 @@ from rollbook.sources.scratch import checkpoint
 from rollbook.sources.tables import read_table, stream_table
 from rollbook.streaming import enterprises, monitors, pages
 
-_MAX_PRINTED_ROWS = 1_000
-
 _REPORTS = {
     "summary": dashboard.summary_tiles,
     "freshness": dashboard.data_freshness,
@@ -46,7 +48,6 @@ _REPORTS = {
     "years": growth.by_year,
     "industry-years": growth.by_state_industry_and_year,
     "suppliers": suppliers.supplier_entities,
-    "fuzzy-suppliers": fuzzy.match_suppliers,
     "similar-names": suppliers.similar_names,
     "predicted-industries": industry.predict_divisions,
 }
@@ -76,6 +77,8 @@ _RUN = "--run-id", {"required": True}
 _OPTIONAL_RUN = "--run-id", {"help": "default: every run"}
 _MAX_ROWS = "--max-rows", {"type": int, "default": DEFAULT_MAX_ROWS, "help": "per compacted file"}
 _FULL_REFRESH = "--full-refresh", {"action": "store_true", "help": "rebuild instead of merging"}
+_EARLIER_TABLES = "--tables", {"help": "folder of the tables that earlier jobs have left"}
+_LEFTOVERS = _EARLIER_TABLES, ("--store", {"help": "the bucket that those tables describe"})
 _FILTERS = [(flag, {}) for flag in ("--name", "--state", "--district", "--nic-code")]
 
 
@@ -118,10 +121,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compact.compact_run(LandingZone(spark, args.landing), args.run_id, args.max_rows).runs
 
 
-@_command("load", _LANDING, _CATALOG, _RUN, fails_if="run_status = 'FAILED'")
+@_command("load", _LANDING, _CATALOG, _RUN, _EARLIER_TABLES, fails_if="run_status = 'FAILED'")
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a run into the raw table exactly once."""
-    zone, catalog = LandingZone(spark, args.landing), Catalog(spark, args.catalog)
+    zone, catalog = LandingZone(spark, args.landing), _loaded_catalog(spark, args)
     return load.load_run(zone, catalog, args.run_id)
 
 
@@ -129,15 +132,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     "refresh",
     *(_CATALOG, _FULL_REFRESH),
     ("--tables", {"help": "read the raw table from this folder instead of the catalog"}),
-    ("--lookback-days", {"type": float, "default": 0, "help": "catch loads this late"}),
-    ("--drop-stale-codes", {"action": "store_true", "help": "remove codes no longer listed"}),
+    ("--exact", {"action": "store_true", "help": "take late loads and drop stale codes"}),
 )
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring bronze, silver and gold up to date with the raw table."""
     catalog = Catalog(spark, args.catalog)
     raw = read_table(spark, args.tables, load.RAW) if args.tables else catalog.read(load.RAW)
-    healing = {"lookback": timedelta(args.lookback_days), "drop_stale_codes": args.drop_stale_codes}
-    Refresh(catalog, args.full_refresh, **healing).run(raw)
+    Refresh(catalog, args.full_refresh, exact=args.exact).run(raw)
     return model_sizes(stored_models(catalog))
 
 
@@ -145,17 +146,36 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     "update",
     *(_TABLES, _LANDING, _CATALOG, _OPTIONAL_RUN, _MAX_ROWS, _FULL_REFRESH),
     ("--require-complete", {"action": "store_true", "help": "stop if a state lacks pages"}),
+    fails_if="failed_states > 0",
 )
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Extract, compact, load and refresh; a restart takes up the unfinished run."""
-    zone, catalog = LandingZone(spark, args.landing), Catalog(spark, args.catalog)
-    stored = RegistryUpdate(zone, catalog, args.run_id).run(
+    """Extract, compact, load, refresh and test; a restart takes up the unfinished run."""
+    zone, catalog = LandingZone(spark, args.landing), _loaded_catalog(spark, args)
+    update = RegistryUpdate(zone, catalog, args.run_id)
+    stored = update.run(
         *_landed_pages(spark, args),
         full_refresh=args.full_refresh,
         max_rows=args.max_rows,
         require_complete=args.require_complete,
     )
-    return stored.groupBy("merge_action").count()
+    actions = ("inserted", "updated", "kept")
+    return sum_tallies(
+        [],
+        stored.selectExpr(*(f"int(lower(merge_action) = '{name}') AS {name}" for name in actions)),
+        catalog.read(DATA_TESTS).selectExpr("int(status = 'fail') AS failed_tests"),
+    ).selectExpr("*", f"{update.failed_states} AS failed_states")
+
+
+@_command("retry", _LANDING, _CATALOG, _RUN, *_LEFTOVERS, fails_if=HAS_FAILED)
+def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Finish a stopped run from its checkpoints and files, without its pages."""
+    return retry(_leftovers(spark, args), _loaded_catalog(spark, args))
+
+
+@_command("repair", _LANDING, _CATALOG, _OPTIONAL_RUN, *_LEFTOVERS, fails_if=IS_UNREPAIRED)
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reload the batches that are lost, partial or doubled in the raw table from verified files."""
+    return repair(_leftovers(spark, args), _loaded_catalog(spark, args))
 
 
 @_command("abandon", _LANDING, _CATALOG, _RUN)
@@ -216,6 +236,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _REPORTS[args.report](_star(spark, args))
 
 
+@_command("match", _CATALOG)
+def _match(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Group all loaded registrations by business, despite rewording, other scripts and moves."""
+    return fuzzy.match_suppliers(Catalog(spark, args.catalog).read(load.RAW))
+
+
 @_command(
     "trend",
     *(("trend", {"choices": _TRENDS}), _CATALOG),
@@ -264,17 +290,30 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
         return
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    lines = result.selectExpr(as_json).take(_MAX_PRINTED_ROWS + 1)
-    for (line,) in lines[:_MAX_PRINTED_ROWS]:
+    for (line,) in result.selectExpr(as_json).toLocalIterator():
         print(line)
-    if len(lines) > _MAX_PRINTED_ROWS:
-        print("rollbook: there are more rows; use --output to get them all", file=sys.stderr)
 
 
 def _landed_pages(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     return [read_table(spark, args.tables, name) for name in ("api_responses", "known_states")]
 
 
+def _loaded_catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+    catalog = Catalog(spark, args.catalog)
+    if args.tables:
+        load.adopt_earlier_loads(catalog, args.tables)
+    return catalog
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> Leftovers:
+    zone = LandingZone(spark, args.landing)
+    if not args.store:
+        return Leftovers.in_zone(zone, args.run_id)
+    if not args.tables:
+        raise InvalidRequest("--store needs the --tables that describe it")
+    return Leftovers.in_tables(args.tables, args.store, zone, args.run_id)
+
+
 def _star(spark: SparkSession, args: argparse.Namespace) -> PublishedStar:
     return PublishedStar(Catalog(spark, args.catalog))
 

@@ -22,6 +22,7 @@ _IS_MISCOUNTED = """
     record_count IS NULL OR record_count IS DISTINCT FROM
         aggregate(batches, 0L, (total, b) -> try_add(total, coalesce(b.record_count, 0)))
 """
+_IS_BAD_ENTRY = f"{any_empty('batch_file', 'checksum')} OR batches IS NULL OR {_IS_MISCOUNTED}"
 _ENTRY_FAULTS = {
     "INVALID_RECORD": f"{any_empty('source_state')} OR batch_count = 0",
     "INCOMPLETE_BATCH": """
@@ -36,7 +37,7 @@ _ENTRY_FAULTS = {
         exists(batches, b -> b.batch_id <> concat_ws('_', run_id, source_state, b.batch_offset)
             OR b.batch_offset < 0 OR b.record_count < 1 OR b.checksum = '')
     """,
-    "BAD_SOURCE_PATH": "exists(batches, b -> NOT startswith(b.source_file, folder))",
+    "BAD_SOURCE_PATH": "exists(batches, b -> NOT startswith(b.source_file, source_folder))",
 }
 _LISTING_AGREES = """
     listing.batch_offset = source_offset AND listing.record_count = record_count
@@ -48,10 +49,13 @@ def assign_chunks(batches: DataFrame, is_packed: str) -> DataFrame:
     """Add ``chunk_no`` and ``chunk_rows`` to the batches for which the SQL ``is_packed`` holds.
 
     The batches of a run and state fill chunks of at most ``max_rows`` records in order of offset.
+    A larger batch has a chunk to itself.
     """
     keys = ("max_rows", *STATE_KEY)
-    packed = pack_in_order(batches.where(is_packed), keys, "source_offset", "record_count", keys[0])
-    return packed.withColumnRenamed("chunk_size", "chunk_rows").unionByName(
+    items = batches.where(is_packed).withColumn("room", F.least("record_count", "max_rows"))
+    packed = pack_in_order(items, keys, "source_offset", "room", "max_rows")
+    chunk_rows = F.greatest("chunk_size", "record_count").alias("chunk_rows")
+    return packed.select(*batches.columns, "chunk_no", chunk_rows).unionByName(
         batches.where(f"({is_packed}) IS NOT TRUE"), allowMissingColumns=True
     )
 
@@ -67,11 +71,16 @@ def plan(batches: DataFrame, bounds: Sequence[int] = (DEFAULT_MAX_ROWS,)) -> Dat
     return assign_chunks(checkpoint(candidates), "record_count <= max_rows")
 
 
-def validated(entries: DataFrame, layout: StoreLayout = BUCKET_LAYOUT) -> DataFrame:
-    """Add each compaction entry's ``batch_count`` and its first fault as ``verdict``, or OK."""
+def validated(
+    entries: DataFrame, layout: StoreLayout = BUCKET_LAYOUT, sources: StoreLayout | None = None
+) -> DataFrame:
+    """Add each compaction entry's ``batch_count`` and its first fault as ``verdict``, or OK.
+
+    ``sources`` is the layout of the batch files, if they lie in another store.
+    """
     # An entry repeats no batch if it is the first to list as many ids as it has batches.
     first_listings = (
-        _listings(entries)
+        listings(entries)
         .groupBy(*BATCH_KEY)
         .agg(F.min("entry_id").alias("entry_id"))
         .groupBy("entry_id")
@@ -81,6 +90,7 @@ def validated(entries: DataFrame, layout: StoreLayout = BUCKET_LAYOUT) -> DataFr
         {
             "batch_count": F.zeroifnull(F.array_size("batches")),
             "folder": layout.batch_folder(*STATE_KEY),
+            "source_folder": (sources or layout).batch_folder(*STATE_KEY),
             "path": layout.source_path("batch_file"),
         }
     )
@@ -91,7 +101,7 @@ def validated(entries: DataFrame, layout: StoreLayout = BUCKET_LAYOUT) -> DataFr
 def coverage(batches: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare extraction and compaction manifests batch by batch, for the compacted runs."""
     listed = (
-        _listings(entries)
+        listings(entries)
         .groupBy(*BATCH_KEY)
         .agg(F.count("*").alias("times_listed"), F.max("listing").alias("listing"))
     )
@@ -115,14 +125,10 @@ def reuse(batches: DataFrame, entries: DataFrame, checksums: DataFrame) -> DataF
     It is reusable if it covers exactly the run's batches, its entries add up and its files are
     stored unaltered according to ``checksums``.
     """
-    is_bad_entry = f"{any_empty('batch_file', 'checksum')} OR batches IS NULL OR {_IS_MISCOUNTED}"
-    intact = checksums.where("size_bytes > 0").selectExpr(
-        "file_uri AS batch_file", "sha256 AS checksum", "true AS is_intact"
-    )
-    by_entry = entries.join(intact, ["batch_file", "checksum"], "left").selectExpr(
+    by_entry = _with_file_check(entries, checksums).selectExpr(
         "run_id",
         "1 AS entry_count",
-        f"int({is_bad_entry}) AS bad_entries",
+        f"int({_IS_BAD_ENTRY}) AS bad_entries",
         "int(is_intact IS NULL) AS bad_files",
     )
     by_batch = coverage(batches, entries).selectExpr(
@@ -142,7 +148,22 @@ def reuse(batches: DataFrame, entries: DataFrame, checksums: DataFrame) -> DataF
     )
 
 
-def _listings(entries: DataFrame) -> DataFrame:
+def still_valid(batches: DataFrame, entries: DataFrame, checksums: DataFrame) -> DataFrame:
+    """The entries that pass the tests of ``reuse`` by themselves, whatever else their run has."""
+    disputed = coverage(batches, entries).where("verdict <> 'MATCH'")
+    outdated = listings(entries).join(disputed, list(BATCH_KEY), "semi")
+    sound = _with_file_check(entries, checksums).where(f"is_intact AND NOT ({_IS_BAD_ENTRY})")
+    return sound.join(outdated, "entry_id", "anti").select(*entries.columns)
+
+
+def listings(entries: DataFrame) -> DataFrame:
     """One row per listed batch; one without an id counts under the empty id."""
     listed = entries.select("entry_id", "run_id", F.explode("batches").alias("listing"))
     return listed.withColumn("batch_id", F.expr("coalesce(listing.batch_id, '')"))
+
+
+def _with_file_check(entries: DataFrame, checksums: DataFrame) -> DataFrame:
+    intact = checksums.where("size_bytes > 0").selectExpr(
+        "file_uri AS batch_file", "sha256 AS checksum", "true AS is_intact"
+    )
+    return entries.join(intact, ["batch_file", "checksum"], "left")

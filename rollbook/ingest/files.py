@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import csv_fields, csv_header, csv_records, with_fields
 from rollbook.functions.rules import first_match, with_costly_columns
+from rollbook.operators.merge import within_range
 from rollbook.schemas import LINEAGE_FIELDS, RECORD_COLUMNS, SOURCE_FIELDS
 from rollbook.sources.layout import folder_value
+from rollbook.sources.scratch import scratch_table
 
 _KINDS = {
     "BATCH": f"headings = array{SOURCE_FIELDS}",
@@ -25,6 +27,12 @@ _LINEAGE = r"""
 """
 
 
+def named_by(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Only the files that are a ``batch_file`` of the manifest, so that no other is hashed."""
+    uris = scratch_table(manifest.selectExpr("batch_file AS file_uri"))
+    return within_range(files, "file_uri", uris).join(uris, "file_uri", "semi")
+
+
 def with_kind(files: DataFrame) -> DataFrame:
     """Add ``file_kind`` by the header: BATCH, COMPACTED, EMPTY without any record, or OTHER."""
     headed = with_costly_columns(files, header=csv_header("file_text"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.rules import first_match
 from rollbook.ingest.manifests import BATCH_KEY
+from rollbook.operators.merge import within_range
 
 UNIT_KEY = ("run_id", "unit")
 
@@ -91,11 +92,14 @@ def batch_claims(batches: DataFrame, ledger: DataFrame) -> DataFrame:
     return claims.withColumn("decision", first_match(decisions, "PENDING")).select(*_CLAIM_COLUMNS)
 
 
-def compacted_claims(entries: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFrame:
+def compacted_claims(
+    entries: DataFrame, ledger: DataFrame, raw: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """Decide about the batches of validated compaction entries by the ledger and the raw rows.
 
     A batch whose raw rows reconcile is skipped even if the ledger lags, which heals a load that
-    stopped between the two. An invalid entry has one claim, without a batch.
+    stopped between the two. An invalid entry has one claim, without a batch. If batches are named
+    in ``only``, the others in a file are neither claimed nor checked.
     """
     listed = entries.selectExpr(
         "run_id",
@@ -106,10 +110,12 @@ def compacted_claims(entries: DataFrame, ledger: DataFrame, raw: DataFrame) -> D
         "verdict",
         "inline_outer(if(verdict = 'OK', batches, NULL))",
     ).withColumnRenamed("batch_offset", "source_offset")
+    if only is not None:
+        listed = listed.join(only, list(BATCH_KEY), "semi")
     compared = listed.join(_ledger_rows(ledger), "batch_id", "left").join(
-        found_rows(raw), list(BATCH_KEY), "left"
+        found_rows(within_range(raw, "run_id", entries)), list(BATCH_KEY), "left"
     )
-    whole_file = Window.partitionBy("entry_id")
+    whole_file = Window.partitionBy(*UNIT_KEY)
     refusals = {
         name: F.bool_or(F.expr(rule)).over(whole_file) for name, rule in _FILE_REFUSALS.items()
     }
@@ -147,7 +153,8 @@ def reconciliation(batches: DataFrame, ledger: DataFrame, raw: DataFrame) -> Dat
 def unclaimed(batches: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFrame:
     """The batches that have no raw rows and that the ledger marks neither LOADED nor LOADING."""
     booked = ledger.where("load_status IN ('LOADED', 'LOADING')").select("batch_id")
-    return batches.join(booked.union(raw.select("batch_id")).distinct(), "batch_id", "anti")
+    claimed = within_range(booked.union(raw.select("batch_id")), "batch_id", batches)
+    return batches.join(claimed.distinct(), "batch_id", "anti")
 
 
 def _ledger_rows(ledger: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:

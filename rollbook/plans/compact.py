@@ -12,12 +12,12 @@ from rollbook.functions.csv_text import csv_line, csv_records, header_line, with
 from rollbook.functions.rules import first_match
 from rollbook.ingest import compaction, manifests
 from rollbook.ingest.compaction import DEFAULT_MAX_ROWS
-from rollbook.ingest.files import inventory
+from rollbook.ingest.files import checksums, inventory, named_by
 from rollbook.ingest.pages import STATE_KEY
 from rollbook.operators.fan_out import join_documents
 from rollbook.schemas import LINEAGE_FIELDS, SOURCE_FIELDS
 from rollbook.session import run_together
-from rollbook.sources.landing import COMPACTION_SUMMARY, LandingZone
+from rollbook.sources.landing import BATCH_FILES, COMPACTED_FILES, COMPACTION_SUMMARY, LandingZone
 from rollbook.sources.named_files import CHECKSUM_PLACEHOLDER, write_files
 from rollbook.sources.scratch import checkpoint, scratch_table
 
@@ -37,62 +37,77 @@ def compact_run(zone: LandingZone, run_id: str, max_rows: int = DEFAULT_MAX_ROWS
     lines = zone.manifest_lines(run_id)
     if lines.isEmpty():
         raise InvalidRequest(f"run {run_id!r} has no manifest in {zone.folder.uri}")
-    batches = manifests.batches(lines, zone.layout)
-    entries = zone.compaction_entries(run_id)
-    return compact(batches, zone.stored_files(run_id), entries, zone, max_rows)
+    batches = checkpoint(manifests.batches(lines, zone.layout))
+    earlier = zone.compaction_entries(run_id), zone.stored_files(run_id, COMPACTED_FILES)
+    files = zone.stored_files(run_id, BATCH_FILES)
+    return compact(batches, files, reusable_entries(batches, *earlier), zone, max_rows)
+
+
+def reusable_entries(batches: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
+    """The entries of the runs whose compaction is still valid. Only compacted files are read."""
+    verdicts = compaction.reuse(batches, entries, checksums(named_by(files, entries)))
+    return checkpoint(entries.join(verdicts.where("verdict = 'REUSABLE'"), "run_id", "semi"))
 
 
 def compact(
     batches: DataFrame,
     files: DataFrame,
-    entries: DataFrame,
+    kept: DataFrame,
     zone: LandingZone,
     max_rows: int = DEFAULT_MAX_ROWS,
+    *,
+    refuse_oversize: bool = True,
+    whole_runs_only: bool = False,
 ) -> Compaction:
     """Verify the files of ``batches`` and combine them into files of at most ``max_rows`` rows.
 
-    A run whose earlier compaction ``entries`` are still valid is left alone. Otherwise its new
+    The batches of the ``kept`` compaction entries are reused without reading their files. New
     files are written to ``zone`` under names that hold their checksum, so the earlier manifest
-    stays true until the new one replaces it. A refused batch holds back no other, but fails its
-    run. Batch files are only read.
+    stays true until one of the kept and the new entries replaces it. Batch files are only read.
+
+    A refused batch fails its run, but holds back the others only with ``whole_runs_only``. Without
+    ``refuse_oversize``, a batch above the bound gets a file of its own.
     """
-    batches, stock = run_together(
-        zone.spark,
-        lambda: checkpoint(batches),
-        lambda: checkpoint(inventory(files).drop(*STATE_KEY)),
-    )
-    judged = checkpoint(_with_outcome(batches, stock, entries, max_rows))
+    judged = checkpoint(_with_outcome(batches, files, kept, max_rows, refuse_oversize))
     planned, runs = run_together(
         zone.spark,
         lambda: scratch_table(compaction.assign_chunks(judged, "outcome = 'COMPACTED'")),
         lambda: checkpoint(_summarize_runs(judged)),
     )
-    name = F.format_string(f"compacted_%05d_{CHECKSUM_PLACEHOLDER}.csv", "chunk_no")
-    members = planned.where("outcome = 'COMPACTED'").withColumn(
-        "path", F.concat(zone.layout.batch_folder(*STATE_KEY), name)
-    )
-    if not runs.where("compacted_batches > 0").isEmpty():
-        _replace_manifest(members, checkpoint(_write_chunks(members, files, zone)), zone)
+    rewritten = runs.where("compacted_batches > 0")
+    if whole_runs_only:
+        rewritten = rewritten.where("refused_batches = 0")
+    if run_ids := [run_id for (run_id,) in rewritten.select("run_id").collect()]:
+        is_rewritten = F.col("run_id").isin(run_ids)
+        name = F.format_string(f"compacted_%05d_{CHECKSUM_PLACEHOLDER}.csv", "chunk_no")
+        members = planned.where(is_rewritten & F.expr("outcome = 'COMPACTED'")).withColumn(
+            "path", F.concat(zone.layout.batch_folder(*STATE_KEY), name)
+        )
+        written = checkpoint(_write_chunks(members, files, zone))
+        entries = _entries(members, written)
+        carried = kept.where(is_rewritten).select(*entries.columns)
+        zone.replace_compaction_manifest(entries.unionByName(carried))
     zone.save_summaries(runs, COMPACTION_SUMMARY, F.to_json(F.struct(*runs.columns)))
     outcomes = planned.select(*manifests.BATCH_KEY, "outcome", "chunk_no", "chunk_rows")
     return Compaction(outcomes, runs)
 
 
 def _with_outcome(
-    batches: DataFrame, stock: DataFrame, entries: DataFrame, max_rows: int
+    batches: DataFrame, files: DataFrame, kept: DataFrame, max_rows: int, refuse_oversize: bool
 ) -> DataFrame:
-    earlier = compaction.reuse(batches, entries, stock).selectExpr("run_id", "verdict AS earlier")
+    reused = compaction.listings(kept).selectExpr(*manifests.BATCH_KEY, "true AS is_reused")
+    marked = batches.join(reused, list(manifests.BATCH_KEY), "left")
+    stock = inventory(named_by(files, marked.where("is_reused IS NULL"))).drop(*STATE_KEY)
     outcomes = {
-        "REUSED": "earlier = 'REUSABLE'",
-        "INVALID": "verdict <> 'OK' OR record_count > max_rows",
+        "REUSED": "is_reused",
+        "INVALID": f"verdict <> 'OK' OR {refuse_oversize} AND record_count > max_rows",
         "FILE_MISSING": "sha256 IS NULL",
         "CHECKSUM_MISMATCH": "sha256 <> checksum",
         "BAD_HEADER": "file_kind <> 'BATCH'",
         "COUNT_MISMATCH": "row_count <> record_count",
     }
     return (
-        batches.join(stock.withColumnRenamed("file_uri", "batch_file"), "batch_file", "left")
-        .join(earlier, "run_id")
+        marked.join(stock.withColumnRenamed("file_uri", "batch_file"), "batch_file", "left")
         .withColumn("max_rows", F.lit(max_rows))
         .select(*batches.columns, "max_rows", first_match(outcomes, "COMPACTED").alias("outcome"))
     )
@@ -115,21 +130,20 @@ def _write_chunks(members: DataFrame, files: DataFrame, zone: LandingZone) -> Da
     return write_files(pieces, zone.folder.uri, header_line(SOURCE_FIELDS + LINEAGE_FIELDS))
 
 
-def _replace_manifest(members: DataFrame, written: DataFrame, zone: LandingZone) -> None:
+def _entries(members: DataFrame, written: DataFrame) -> DataFrame:
     listing = """
-        struct(source_offset AS offset, batch_id, record_count, checksum,
-            source_path AS source_file, batch_file AS source_uri)
+        struct(source_offset, struct(batch_id, source_offset AS batch_offset, record_count,
+            checksum, source_path AS source_file, batch_file AS source_uri) AS listing)
     """
-    chunks = members.groupBy(*STATE_KEY, "chunk_no", "path").agg(
+    chunks = members.groupBy(*STATE_KEY, "path").agg(
         F.sum("record_count").alias("record_count"),
-        F.sort_array(F.collect_list(F.expr(listing))).alias("batches"),
+        F.sort_array(F.collect_list(F.expr(listing)))["listing"].alias("batches"),
     )
-    line = """
-        to_json(struct('compacted_file' AS record_type, run_id, source_state AS state,
-            file_uri AS batch_file, checksum, record_count, batches))
-    """
-    zone.replace_compaction_manifest(
-        chunks.join(written, "path"), F.expr(line), ["source_state", "chunk_no"]
+    return chunks.join(written, "path").selectExpr(
+        *STATE_KEY,
+        "'compacted_file' AS record_type",
+        "file_uri AS batch_file",
+        *("checksum", "record_count", "batches"),
     )
 
 

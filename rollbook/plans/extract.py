@@ -13,6 +13,7 @@ from rollbook.functions.keys import batch_id
 from rollbook.functions.rules import first_match
 from rollbook.functions.times import iso_text, timestamp_literal, utc_now
 from rollbook.ingest import checkpoints, manifests, pages
+from rollbook.ingest.files import checksums
 from rollbook.ingest.pages import PAGE_KEY, STATE_KEY
 from rollbook.ingest.resume import resume_points
 from rollbook.schemas import SOURCE_FIELDS
@@ -25,12 +26,21 @@ from rollbook.sources.tables import of_run
 
 @dataclass(frozen=True)
 class Extraction:
-    """What an extraction has persisted: one row per batch, and one summary per run."""
+    """One row per sound batch, one per batch whose file has a ``fault``, one summary per run."""
 
     batches: DataFrame
+    faults: DataFrame
     runs: DataFrame
 
 
+@dataclass(frozen=True)
+class Resumption:
+    """For each run and state, where its extraction stands and its checkpoint as it is now."""
+
+    points: DataFrame
+    checkpoints: DataFrame
+
+
 def extract(
     responses: DataFrame,
     known_states: DataFrame,
@@ -42,7 +52,7 @@ def extract(
 
     Files come first, then their manifest lines, then checkpoints and summary, so whatever is
     listed exists. No batch file is ever overwritten: on a restart one that holds the right bytes
-    is kept and listed once, and any other fails its state.
+    is kept and listed once, and any other fails its state until it has been removed.
     """
     responses = _requested(responses, known_states, run_id, state)
     known = known_states.selectExpr("state_name AS source_state", "true AS is_known")
@@ -72,7 +82,8 @@ def extract(
     persisted = sound.select(
         *STATE_KEY, "source_offset", "batch_id", "record_count", "batch_file", "checksum"
     )
-    return Extraction(persisted.join(statuses, list(STATE_KEY)), runs)
+    faults = batches.where("fault IS NOT NULL").select("batch_file", "fault")
+    return Extraction(persisted.join(statuses, list(STATE_KEY)), faults, runs)
 
 
 def write_run_summaries(states: DataFrame, zone: LandingZone) -> DataFrame:
@@ -85,15 +96,16 @@ def write_run_summaries(states: DataFrame, zone: LandingZone) -> DataFrame:
 def resume_run(zone: LandingZone, run_id: str | None = None) -> DataFrame:
     """``resume`` for what one run, or every run, has left in a landing zone."""
     saves, lines = zone.checkpoint_saves(run_id), zone.manifest_lines(run_id)
-    return resume(saves, lines, zone.stored_files(run_id, BATCH_FILES), zone.folder.uri, zone)
+    files = zone.stored_files(run_id, BATCH_FILES)
+    return resume(saves, lines, files, zone.folder.uri, zone).points
 
 
 def resume(
     saves: DataFrame, lines: DataFrame, files: DataFrame, store: str, zone: LandingZone
-) -> DataFrame:
+) -> Resumption:
     """Recover the batches beyond each checkpoint and save the advanced checkpoints in ``zone``.
 
-    Returns one row per run and state; those with outcome FETCH go on at ``next_offset``.
+    The states whose outcome is FETCH go on at ``next_offset``.
     """
     states = checkpoint(checkpoints.current(saves))
     points = checkpoint(resume_points(states, lines, files, store))
@@ -112,7 +124,9 @@ def resume(
         }
     )
     zone.save_checkpoints(advanced, checkpoints.checkpoint_document(utc_now()))
-    return points.drop("total_records")
+    complete = states.where("status = 'COMPLETED'").drop("is_readable")
+    current = complete.unionByName(advanced.select(*complete.columns))
+    return Resumption(points.drop("total_records"), current)
 
 
 def _requested(
@@ -133,34 +147,60 @@ def _write_batches(
 ) -> DataFrame:
     """Write the missing batch files; ``fault`` marks a stored file with the wrong bytes."""
     name = F.format_string("batch_%d.csv", "page_offset")
+    path = F.concat(zone.layout.batch_folder(*STATE_KEY), name).alias("path")
     wanted = outcomes.where("outcome = 'ACCEPTED' AND record_count > 0").select(
         "response_id",
         *STATE_KEY,
         F.expr("page_offset AS source_offset"),
         batch_id(*PAGE_KEY).alias("batch_id"),
         "record_count",
-        F.concat(zone.layout.batch_folder(*STATE_KEY), name).alias("path"),
+        F.concat(F.lit(f"{zone.folder.uri}/"), path).alias("batch_file"),
     )
-    bodies = responses.join(wanted.select("response_id", "record_count", "path"), "response_id")
-    lines = F.transform("records", lambda record: csv_line(*(record[f] for f in SOURCE_FIELDS)))
-    texts = pages.with_records(bodies).select("path", F.array_join(lines, "").alias("text"))
+    wanted = checkpoint(_with_earlier_listing(wanted, zone, run_id))
+    bodies = _chosen_responses(responses, outcomes, wanted.where("NOT is_verified"))
+    lines = F.transform(
+        pages.listed_records(), lambda record: csv_line(*(record[f] for f in SOURCE_FIELDS))
+    )
+    texts = bodies.select(path, F.array_join(lines, "").alias("text"))
     header = header_line(SOURCE_FIELDS, byte_order_mark=True)
     written = write_files(texts, zone.folder.uri, header, overwrite=False)
-    listed = manifests.batches(zone.manifest_lines(run_id), zone.layout).selectExpr(
-        *manifests.BATCH_KEY, "checksum AS listed_checksum"
-    )
     faults = {
         "ORPHAN_BATCH_ARTIFACT": "NOT is_stored AND listed_checksum IS NULL",
         "BATCH_ARTIFACT_INVALID": "NOT is_stored OR listed_checksum <> checksum",
     }
     return checkpoint(
-        wanted.join(checkpoint(written), "path")
-        .join(listed, list(manifests.BATCH_KEY), "left")
-        .withColumnRenamed("file_uri", "batch_file")
+        wanted.join(checkpoint(written), F.expr("batch_file = file_uri"), "left")
+        .withColumn("checksum", F.coalesce("checksum", "listed_checksum"))
         .withColumn("fault", first_match(faults))
     )
 
 
+def _with_earlier_listing(batches: DataFrame, zone: LandingZone, run_id: str | None) -> DataFrame:
+    """Add the ``listed_checksum`` from an earlier attempt, and whether its file ``is_verified``."""
+    listed = manifests.batches(zone.manifest_lines(run_id), zone.layout).selectExpr(
+        *manifests.BATCH_KEY, "checksum AS listed_checksum", "record_count AS listed_count"
+    )
+    stored = checksums(zone.stored_files(run_id, BATCH_FILES))
+    is_verified = "(sha256 = listed_checksum AND record_count = listed_count) IS TRUE"
+    return (
+        batches.join(listed, list(manifests.BATCH_KEY), "left")
+        .join(stored, F.expr("batch_file = file_uri"), "left")
+        .selectExpr(*batches.columns, "listed_checksum", f"{is_verified} AS is_verified")
+    )
+
+
+def _chosen_responses(responses: DataFrame, outcomes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen responses with their bodies.
+
+    A first attempt chooses nearly all and a restart few. Filtering by whichever list is shorter
+    keeps that list small enough to broadcast, so that no body is shuffled.
+    """
+    ids, how = chosen.select("response_id"), "semi"
+    if 2 * ids.count() > outcomes.count():
+        ids, how = outcomes.select("response_id").join(ids, "response_id", "anti"), "anti"
+    return responses.join(scratch_table(ids), "response_id", how)
+
+
 def _list_in_manifest(batches: DataFrame, zone: LandingZone) -> None:
     line = F.struct(
         "batch_id",

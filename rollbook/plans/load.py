@@ -22,13 +22,13 @@ from rollbook.ingest.ledger import UNIT_KEY
 from rollbook.operators.fan_out import join_documents
 from rollbook.operators.leading import keep_first
 from rollbook.operators.tallies import sum_tallies, union_all
-from rollbook.schemas import RAW_COLUMNS, RECORD_COLUMNS
+from rollbook.schemas import RAW_COLUMNS, RECORD_COLUMNS, TABLES
 from rollbook.session import run_together
 from rollbook.sources.catalog import Catalog, Table
+from rollbook.sources.filesystem import Folder
 from rollbook.sources.landing import BATCH_FILES, COMPACTED_FILES, LandingZone
-from rollbook.sources.layout import BUCKET_LAYOUT, StoreLayout
 from rollbook.sources.scratch import checkpoint, scratch_table
-from rollbook.sources.tables import empty_table, of_run
+from rollbook.sources.tables import empty_table, of_run, table_path
 
 RAW = "raw_records"
 LEDGER = "load_ledger"
@@ -86,6 +86,14 @@ def stored(catalog: Catalog, name: str) -> DataFrame:
     return catalog.read(name) if name in catalog else empty_table(catalog.spark, name)
 
 
+def adopt_earlier_loads(catalog: Catalog, folder: str) -> None:
+    """Let a catalog that has none yet start from the raw table and ledger in a folder, if any."""
+    tables = Folder(catalog.spark, folder)
+    for name in (RAW, LEDGER):
+        if name not in catalog and tables.exists(f"{name}.parquet"):
+            catalog.adopt(name, table_path(folder, name), TABLES[name])
+
+
 def load_run(
     zone: LandingZone, catalog: Catalog, run_id: str, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -96,9 +104,10 @@ def load_run(
     """
     if not run_id:
         raise InvalidRequest("a load needs an explicit run id")
-    load_from = partial(load, catalog, loaded_at=loaded_at, layout=zone.layout)
+    load_from = partial(load, catalog, loaded_at=loaded_at)
     if not (manifest := zone.compaction_entries(run_id)).isEmpty():
-        done = load_from(zone.stored_files(run_id, COMPACTED_FILES), entries=manifest)
+        entries = compaction.validated(manifest, zone.layout)
+        done = load_from(zone.stored_files(run_id, COMPACTED_FILES), entries=entries)
     elif not (manifest := zone.manifest_lines(run_id)).isEmpty():
         batches = manifests.batches(manifest, zone.layout)
         done = load_from(zone.stored_files(run_id, BATCH_FILES), batches=batches)
@@ -118,17 +127,19 @@ def load(
     *,
     batches: DataFrame | None = None,
     entries: DataFrame | None = None,
+    only: DataFrame | None = None,
     loaded_at: datetime | None = None,
-    layout: StoreLayout = BUCKET_LAYOUT,
 ) -> Load:
-    """Load manifest ``batches`` and compaction ``entries`` from ``files`` into a catalog."""
+    """Load manifest ``batches`` and validated compaction ``entries`` from ``files``.
+
+    ``only`` names the batches to take from compacted files, if not all.
+    """
     spark, loaded_at = catalog.spark, loaded_at or utc_now()
     booked, sources = stored(catalog, LEDGER), []
     if batches is not None:
         sources.append(ledger.batch_claims(batches, booked))
     if entries is not None:
-        valid = compaction.validated(entries, layout)
-        sources.append(ledger.compacted_claims(valid, booked, stored(catalog, RAW)))
+        sources.append(ledger.compacted_claims(entries, booked, stored(catalog, RAW), only))
     claims = scratch_table(union_all(sources))
 
     candidates = catalog.stage(RAW, _candidate_rows(claims, files, loaded_at))
@@ -136,7 +147,7 @@ def load(
     claims = settled.where("decision IS NOT NULL")
 
     def stage_ledger() -> tuple[Table, Table]:
-        bookings = catalog.stage(LEDGER, _bookings(claims, loaded_at))
+        bookings = catalog.stage(LEDGER, ledger_rows(_to_book(claims), loaded_at))
         return bookings, catalog.upserted(LEDGER, bookings, ["batch_id"])
 
     rows, (bookings, new_ledger) = run_together(
@@ -146,6 +157,23 @@ def load(
     return Load(claims, rows.read(spark), bookings.read(spark))
 
 
+def ledger_rows(batches: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The ledger rows of batches whose ``outcome`` is LOADED, or FAILED with a message."""
+    return keep_first(batches, ["batch_id"], [F.desc("run_id")]).select(
+        "batch_id",
+        "run_id",
+        "source_state",
+        F.coalesce("source_uri", "source_file").alias("source_file"),
+        "source_offset",
+        F.expr("record_count AS expected_rows"),
+        F.expr("if(outcome = 'LOADED', record_count, 0) AS loaded_rows"),
+        "checksum",
+        F.expr("outcome AS load_status"),
+        timestamp_literal(loaded_at).alias("loaded_at"),
+        "error_message",
+    )
+
+
 def _candidate_rows(claims: DataFrame, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """All records of the files that hold a pending batch, as raw rows that name their ``unit``."""
     wanted = (
@@ -193,8 +221,8 @@ def _without_rejected_rows(catalog: Catalog, candidates: Table, settled: DataFra
     return catalog.stage(RAW, kept.select(*RAW_COLUMNS))
 
 
-def _bookings(claims: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The ledger rows of a load: every batch of a loaded unit, the pending ones of a failed one."""
+def _to_book(claims: DataFrame) -> DataFrame:
+    """Every batch of a loaded unit, and the pending ones of a failed one."""
     written = claims.where("outcome = 'LOADED' OR outcome = 'FAILED' AND decision = 'PENDING'")
     message = F.format_string(
         "%s does not reconcile with its manifest: it holds %d rows of this batch, %d are listed",
@@ -203,16 +231,4 @@ def _bookings(claims: DataFrame, loaded_at: datetime) -> DataFrame:
         "record_count",
     )
     error = F.when(F.expr("outcome = 'FAILED'"), F.substring(message, 1, MAX_ERROR_MESSAGE))
-    return keep_first(written, ["batch_id"], [F.desc("run_id")]).select(
-        "batch_id",
-        "run_id",
-        "source_state",
-        F.coalesce("source_uri", "source_file").alias("source_file"),
-        "source_offset",
-        F.expr("record_count AS expected_rows"),
-        F.expr("if(outcome = 'LOADED', record_count, 0) AS loaded_rows"),
-        "checksum",
-        F.expr("outcome AS load_status"),
-        timestamp_literal(loaded_at).alias("loaded_at"),
-        error.alias("error_message"),
-    )
+    return written.withColumn("error_message", error)

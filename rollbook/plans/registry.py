@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from rollbook.errors import IntegrityError, InvalidRequest
 from rollbook.functions.rules import first_match
 from rollbook.functions.times import utc_now
-from rollbook.ingest import ledger, manifests
+from rollbook.ingest import compaction, ledger, manifests
 from rollbook.ingest.compaction import DEFAULT_MAX_ROWS
+from rollbook.ingest.files import checksums
 from rollbook.operators.tallies import sum_tallies
 from rollbook.plans.compact import compact
 from rollbook.plans.extract import Extraction, extract
 from rollbook.plans.load import LEDGER, RAW, load, stored
-from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh, last_refresh_no
+from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh, last_refresh_no, stored_models
+from rollbook.quality.data_tests import run_tests
 from rollbook.sources.catalog import Catalog
-from rollbook.sources.landing import COMPACTED_FILES, LandingZone
+from rollbook.sources.landing import BATCH_FILES, COMPACTED_FILES, LandingZone
 from rollbook.sources.scratch import checkpoint
 
+DATA_TESTS = "data_tests"
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -49,6 +53,7 @@ class RegistryUpdate:
         elif run_id not in (None, active["run_id"]):
             raise InvalidRequest(f"run {active['run_id']} must be finished or abandoned first")
         self.run_id: str | None = active["run_id"]
+        self.failed_states = 0
         self._after_refresh_no: int = active["after_refresh_no"]
 
     def run(
@@ -63,8 +68,9 @@ class RegistryUpdate:
     ) -> DataFrame:
         """Run all stages in order and return ``enterprises``.
 
-        A state with missing pages contributes the pages it has, unless ``require_complete``
-        stops the update before anything is loaded.
+        A state with missing pages contributes the pages it has and counts in ``failed_states``,
+        unless ``require_complete`` stops the update before anything is loaded. A page that has
+        landed but does not reach the raw table raises ``IntegrityError``.
         """
         try:
             extraction = extract(responses, known_states, self.zone, self.run_id)
@@ -73,40 +79,64 @@ class RegistryUpdate:
             if self._is_first_attempt:
                 self.close()
             raise
-        if require_complete and (failed := extraction.runs.where("run_status = 'FAILED'").first()):
-            raise IntegrityError(f"the extraction of {failed.run_id} failed: {failed.reason}")
+        for failed in extraction.runs.where("run_status = 'FAILED'").collect():
+            message = f"the extraction of {failed.run_id} failed: {failed.reason}"
+            if require_complete:
+                raise IntegrityError(message)
+            _LOG.warning("%s in %s", message, [state.source_state for state in failed.failures])
+            self.failed_states += failed.failed_states
+        if damaged := extraction.faults.first():
+            raise IntegrityError(f"{damaged.fault}: remove {damaged.batch_file} and start again")
         self.compact_and_load(extraction, loaded_at, max_rows)
-        Refresh(self.catalog, full_refresh).run(stored(self.catalog, RAW))
+        self.refresh_and_test(full_refresh)
         self.close()
         return self.enterprises()
 
     def compact_and_load(
         self, extraction: Extraction, loaded_at: datetime | None, max_rows: int
     ) -> None:
-        """Take the batches that no load has claimed into the raw table, losing no row."""
+        """Compact all listed batches, and load those that no load has claimed, losing no row.
+
+        Compacted files of an earlier pass stay in the manifest as long as they are valid.
+        """
         zone, catalog, run_id = self.zone, self.catalog, self.run_id
-        listed = manifests.batches(zone.manifest_lines(run_id), zone.layout)
+        listed = checkpoint(manifests.batches(zone.manifest_lines(run_id), zone.layout))
+        earlier_files = checksums(zone.stored_files(run_id, COMPACTED_FILES))
+        kept = compaction.still_valid(listed, zone.compaction_entries(run_id), earlier_files)
+        compacted = compact(
+            *(listed, zone.stored_files(run_id, BATCH_FILES), checkpoint(kept), zone, max_rows),
+            refuse_oversize=False,
+            whole_runs_only=True,
+        )
+        if refused := compacted.batches.where("outcome NOT IN ('COMPACTED', 'REUSED')").first():
+            raise IntegrityError(f"{refused.batch_id} cannot be compacted: {refused.outcome}")
+
         booked, raw = stored(catalog, LEDGER), stored(catalog, RAW)
         pending = checkpoint(ledger.unclaimed(listed, booked, raw))
-        if pending.isEmpty():
-            return
-        earlier = zone.compaction_entries(run_id)
-        compacted = compact(pending, zone.stored_files(run_id), earlier, zone, max_rows)
-        entries = zone.compaction_entries(run_id).join(compacted.runs, "run_id", "semi")
-        files = zone.stored_files(run_id, COMPACTED_FILES)
-        loaded = load(catalog, files, entries=entries, loaded_at=loaded_at, layout=zone.layout)
-
-        extracted = extraction.batches.join(pending, list(manifests.BATCH_KEY), "semi")
+        loaded = raw.limit(0)
+        if not pending.isEmpty():
+            entries = compaction.validated(zone.compaction_entries(run_id), zone.layout)
+            files = zone.stored_files(run_id, COMPACTED_FILES)
+            loaded = load(catalog, files, entries=entries, only=pending, loaded_at=loaded_at).new_rows
+
+        unlisted = extraction.batches.join(listed, [*manifests.BATCH_KEY, "record_count"], "anti")
         counts = sum_tallies(
             [],
-            extracted.selectExpr("record_count AS extracted"),
+            unlisted.selectExpr("record_count AS unlisted"),
+            listed.selectExpr("record_count AS listed"),
             compacted.runs.selectExpr("record_count AS compacted"),
-            loaded.new_rows.selectExpr("1 AS loaded"),
+            pending.selectExpr("record_count AS pending"),
+            loaded.selectExpr("1 AS loaded"),
         ).first()
         _LOG.info("rows by stage: %s", counts.asDict())
-        if len(set(counts)) > 1:
+        if counts.unlisted or counts.listed != counts.compacted or counts.pending != counts.loaded:
             raise IntegrityError(f"row counts differ between stages: {counts.asDict()}")
 
+    def refresh_and_test(self, full_refresh: bool = False) -> None:
+        """Refresh the warehouse and store the report of its data tests, which stops nothing."""
+        Refresh(self.catalog, full_refresh).run(stored(self.catalog, RAW))
+        self.catalog.replace(DATA_TESTS, run_tests(stored_models(self.catalog)))
+
     def close(self) -> None:
         """End the run, so that the next update may start another."""
         self.catalog.publish(active_run=None)

@@ -5,19 +5,26 @@ Calling one again with the same ``output_dir`` is a restart.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.ingest import compaction
 from rollbook.ingest.compaction import DEFAULT_MAX_ROWS
 from rollbook.operators.merge import high_watermark, with_merge_action
 from rollbook.plans import extract, load
-from rollbook.plans.compact import compact
+from rollbook.plans.compact import compact, reusable_entries
+from rollbook.plans.leftovers import Leftovers
 from rollbook.plans.refresh import ACTIVITIES, Refresh
 from rollbook.plans.registry import RegistryUpdate
+from rollbook.plans.repair import IS_UNREPAIRED, repair
+from rollbook.plans.retry import retry
 from rollbook.queries.ingest import DEFAULT_STORE, listed_batches, state_checkpoints
-from rollbook.queries.workspace import open_loaded_catalog, open_zone, read_raw
+from rollbook.queries.workspace import open_loaded_catalog, open_zone
+from rollbook.session import run_together
 from rollbook.sources.catalog import Catalog
+from rollbook.sources.scratch import checkpoint
 from rollbook.sources.tables import of_run, read_documents, read_table
 
 DEFAULT_LOAD_TIME = datetime(2026, 8, 20)
@@ -35,6 +42,8 @@ _ENTERPRISE_COLUMNS = (
 )
 _UNIT_COLUMNS = ("outcome", "loaded_rows", "skipped_rows")
 
+_LOG = logging.getLogger(__name__)
+
 
 def extract_run(
     spark: SparkSession,
@@ -56,7 +65,7 @@ def extract_resume(
     saves = read_table(spark, data_dir, "checkpoint_saves")
     lines = read_documents(spark, data_dir, "manifest_lines")
     files = read_table(spark, data_dir, "stored_files")
-    return extract.resume(saves, lines, files, store, open_zone(spark, output_dir))
+    return extract.resume(saves, lines, files, store, open_zone(spark, output_dir)).points
 
 
 def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,13 +82,12 @@ def compact_run(
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Compact the batch files of a run, or of all, and give each batch's outcome."""
-    zone = open_zone(spark, output_dir)
-    rebuilt = zone.compaction_entries(run_id)
-    given = of_run(read_table(spark, data_dir, "compaction_entries"), run_id)
-    entries = rebuilt.unionByName(given.join(rebuilt.select("run_id").distinct(), "run_id", "anti"))
-    batches = of_run(listed_batches(spark, data_dir), run_id)
-    files = read_documents(spark, data_dir, "stored_files")
-    return compact(batches, files, entries, zone, max_rows).batches
+    left = Leftovers.in_tables(data_dir, DEFAULT_STORE, open_zone(spark, output_dir), run_id)
+    batches, entries = run_together(
+        spark, lambda: checkpoint(left.batches()), lambda: checkpoint(left.entries())
+    )
+    kept = reusable_entries(batches, entries, left.files())
+    return compact(batches, left.given_files, kept, left.zone, max_rows).batches
 
 
 def load_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,18 +101,20 @@ def load_batches(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def load_compacted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the compacted files and give each one's outcome."""
-    entries = read_table(spark, data_dir, "compaction_entries")
+    entries = compaction.validated(read_table(spark, data_dir, "compaction_entries"))
     files = read_documents(spark, data_dir, "stored_files")
     done = load.load(open_loaded_catalog(spark, data_dir, output_dir), files, entries=entries)
     return done.units().select("entry_id", "run_id", *_UNIT_COLUMNS)
 
 
-def load_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each run that a manifest names, and sum it up. ``plans.load.load_run`` loads one."""
+def load_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Load the named run, or each run that a manifest names, and sum it up."""
     catalog = open_loaded_catalog(spark, data_dir, output_dir)
-    done = _load_all_runs(catalog, data_dir, loaded_at=None)
-    run_ids = read_table(spark, data_dir, "manifest_lines")
-    return done.runs(run_ids, catalog.read(load.RAW))
+    done = _load_runs(catalog, data_dir, loaded_at=None, run_id=run_id)
+    run_ids = of_run(read_table(spark, data_dir, "manifest_lines"), run_id)
+    return done.runs(run_ids, of_run(catalog.read(load.RAW), run_id))
 
 
 def loaded_raw_rows(
@@ -115,14 +125,14 @@ def loaded_raw_rows(
 ) -> DataFrame:
     """Load every run and return the rows that this added to the raw table."""
     catalog = open_loaded_catalog(spark, data_dir, output_dir)
-    return _load_all_runs(catalog, data_dir, loaded_at).new_rows
+    return _load_runs(catalog, data_dir, loaded_at).new_rows
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every run and return the ledger, with what the load did to each of its rows."""
     catalog = open_loaded_catalog(spark, data_dir, output_dir)
     before = catalog.read(load.LEDGER)
-    written = _load_all_runs(catalog, data_dir, loaded_at=None).new_ledger_rows
+    written = _load_runs(catalog, data_dir, loaded_at=None).new_ledger_rows
     after = catalog.read(load.LEDGER).drop("loaded_at", "error_message")
     return with_merge_action(after, before, written, ["batch_id"])
 
@@ -144,29 +154,64 @@ def registry_incremental_update(
     A catalog that has no warehouse yet first gets its bronze and silver from the raw table.
     """
     catalog = open_loaded_catalog(spark, data_dir, output_dir)
-    if ACTIVITIES not in catalog:
-        Refresh(catalog, full=True).run(read_raw(spark, data_dir), through=ACTIVITIES)
+    _ensure_warehouse(catalog)
     enterprises = _update_registry(catalog, data_dir, output_dir, run_id, full_refresh=False)
     return enterprises.select(*_ENTERPRISE_COLUMNS, "merge_action", "activity_count")
 
 
-def _load_all_runs(catalog: Catalog, data_dir: str, loaded_at: datetime | None) -> load.Load:
+def registry_retry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Finish a stopped run, or all, from their stored files, and tell how far each has come."""
+    catalog = open_loaded_catalog(spark, data_dir, output_dir)
+    _ensure_warehouse(catalog)
+    left = Leftovers.in_tables(data_dir, DEFAULT_STORE, open_zone(spark, output_dir), run_id)
+    return retry(left, catalog, _next_load_time(catalog))
+
+
+def raw_batch_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    loaded_at: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Reload the batches that do not reconcile from verified files, and tell what has changed."""
+    left = Leftovers.in_tables(data_dir, DEFAULT_STORE, open_zone(spark, output_dir), run_id)
+    report = checkpoint(repair(left, open_loaded_catalog(spark, data_dir, output_dir), loaded_at))
+    if unrepaired := report.where(IS_UNREPAIRED).count():
+        _LOG.error("%d batches have no sound file to be repaired from", unrepaired)
+    return report
+
+
+def _load_runs(
+    catalog: Catalog, data_dir: str, loaded_at: datetime | None, run_id: str | None = None
+) -> load.Load:
     spark = catalog.spark
-    entries = read_table(spark, data_dir, "compaction_entries")
-    batches = load.uncompacted(listed_batches(spark, data_dir), entries)
-    files = read_documents(spark, data_dir, "stored_files")
+    entries = of_run(read_table(spark, data_dir, "compaction_entries"), run_id)
+    batches = load.uncompacted(of_run(listed_batches(spark, data_dir), run_id), entries)
+    files, entries = read_documents(spark, data_dir, "stored_files"), compaction.validated(entries)
     return load.load(catalog, files, batches=batches, entries=entries, loaded_at=loaded_at)
 
 
+def _ensure_warehouse(catalog: Catalog) -> None:
+    if ACTIVITIES not in catalog:
+        Refresh(catalog, full=True).run(catalog.read(load.RAW), through=ACTIVITIES)
+
+
+def _next_load_time(catalog: Catalog) -> datetime | None:
+    """A load time that no clock affects: an hour after the latest load."""
+    latest = high_watermark(catalog.read(load.RAW), "ingested_at")
+    return latest and latest + timedelta(hours=1)
+
+
 def _update_registry(
     catalog: Catalog, data_dir: str, output_dir: str | None, run_id: str | None, full_refresh: bool
 ) -> DataFrame:
-    """Run the chain with a load time that no clock affects: an hour after the latest load."""
     spark = catalog.spark
-    latest = high_watermark(catalog.read(load.RAW), "ingested_at")
     return RegistryUpdate(open_zone(spark, output_dir), catalog, run_id).run(
         read_documents(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "known_states"),
         full_refresh=full_refresh,
-        loaded_at=latest and latest + timedelta(hours=1),
+        loaded_at=_next_load_time(catalog),
     )

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook import schemas
 from rollbook.models.star import LiveStar
-from rollbook.plans.load import LEDGER, RAW
+from rollbook.plans.load import RAW, adopt_earlier_loads
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.landing import LandingZone
 from rollbook.sources.scratch import new_folder
-from rollbook.sources.tables import read_table, table_path
+from rollbook.sources.tables import read_table
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +35,7 @@ def open_catalog(spark: SparkSession, output_dir: str | None) -> Catalog:
 def open_loaded_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Catalog:
     """A catalog whose raw table and ledger start out as those in ``data_dir``."""
     catalog = open_catalog(spark, output_dir)
-    for name in (RAW, LEDGER):
-        if name not in catalog:
-            catalog.adopt(name, table_path(data_dir, name), schemas.TABLES[name])
+    adopt_earlier_loads(catalog, data_dir)
     return catalog
 
 

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.rules import ColumnOrName
 from rollbook.functions.times import to_utc, utc_now
@@ -171,13 +172,13 @@ class LandingZone:
         name = F.format_string(f"manifest/{_new_generation()}-%06d.jsonl", F.spark_partition_id())
         self._write(rows, name, line, order)
 
-    def replace_compaction_manifest(
-        self, rows: DataFrame, line: Column, order: Sequence[str]
-    ) -> None:
-        """Make one JSON ``line`` per row the whole compaction manifest of each ``run_id``."""
+    def replace_compaction_manifest(self, entries: DataFrame) -> None:
+        """Make rows like ``compaction_entries`` the whole compaction manifest of their runs."""
+        members = ("record_type", "run_id", "source_state", "batch_file", "checksum", "record_count")
+        line = F.to_json(F.struct(*members, "batches").cast(StructType.fromDDL(_COMPACTION_LINE)))
         generation = _new_generation()
         name = F.format_string(f"compaction/{generation}/%06d.jsonl", F.spark_partition_id())
-        self._write(rows, name, line, order)
+        self._write(entries, name, line, ["source_state", "batch_file"])
         self.folder.create_text(f"runs/finished_compactions/{generation}", "")
 
     def save_checkpoints(self, rows: DataFrame, body: Column) -> None:

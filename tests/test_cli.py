@@ -1,11 +1,13 @@
-"""The command line, from landed pages to answers."""
+"""The command line, from landed pages to answers. Damaged files are made up for the test."""
 
 import json
 
 import pytest
 
 from rollbook.cli import main
-from tests.support import RUN, activities, record, response, write_tables
+from rollbook.plans.refresh import Refresh
+from rollbook.sources.catalog import Catalog
+from tests.support import RUN, activities, frame, raw_row, record, response, write_tables
 
 
 @pytest.fixture
@@ -31,7 +33,12 @@ def test_each_stage_can_be_run_by_itself(rollbook, tmp_path):
     assert rollbook("load", *catalog, *run)[0]["loaded_rows"] == 2
     assert len(rollbook("refresh", *catalog, "--full-refresh")) == 8
     assert {row["status"] for row in rollbook("test", *catalog)} == {"pass"}
-    assert rollbook("update", *tables, *catalog, *run) == [{"merge_action": "KEPT", "count": 2}]
+    assert rollbook("update", *tables, *catalog, *run) == [
+        {"inserted": 0, "updated": 0, "kept": 2, "failed_tests": 0, "failed_states": 0}
+    ]
+    assert rollbook("retry", *catalog, *run)[0]["outcome"] == "ALREADY_LOADED"
+    assert rollbook("repair", *catalog, *run) == []
+    assert len(rollbook("match", *catalog)) == 2
 
     (found,) = rollbook("search", *catalog, "--name", "dairy", "--nic-code", "10500")
     (details,) = rollbook("enterprise", found["enterprise_key"], *catalog)
@@ -50,3 +57,31 @@ def test_the_exit_status_tells_failed_tests_from_refused_requests(
     assert rollbook("test", *catalog, "--output", tmp_path / "report", status=1) == []
     assert spark.read.parquet(str(tmp_path / "report")).count() == 51
     assert rollbook("search", *catalog, status=2) == []
+
+
+def test_an_update_fails_on_an_altered_file_and_finishes_once_it_is_removed(
+    spark, rollbook, tmp_path
+):
+    pages = [response(at, at, [record(f"A{at}"), record(f"B{at}")], 6) for at in (0, 2)]
+    earlier = [raw_row("EARLIER", run_id="an earlier run")]
+    folder = write_tables(tmp_path, api_responses=pages, known_states=[("NORTH",)], raw_records=earlier)
+    run = ("--tables", folder, "--landing", tmp_path / "landing", "--run-id", RUN)
+    update = ("update", *run, "--catalog", tmp_path / "catalog")
+    rollbook("extract", *run, status=1)
+    (altered,) = tmp_path.rglob("batch_2.csv")
+    altered.write_bytes(altered.read_bytes() + b"x")
+
+    assert rollbook(*update, status=1) == []
+    assert Catalog(spark, str(tmp_path / "catalog")).properties["active_run"]["run_id"] == RUN
+
+    altered.unlink()
+    (summary,) = rollbook(*update, status=1)
+    assert (summary["inserted"], summary["failed_states"]) == (5, 1)
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    assert (catalog.read("raw_records").count(), catalog.properties["active_run"]) == (5, None)
+
+
+def test_a_long_result_is_printed_in_full(spark, rollbook, catalog):
+    codes = activities(*map(str, range(2_500)))
+    Refresh(catalog).run(frame(spark, "raw_records", [raw_row("A", activities=codes)]))
+    assert len(rollbook("report", "lists", "--catalog", catalog.folder.uri)) == 2_502

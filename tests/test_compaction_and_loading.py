@@ -13,7 +13,22 @@ from rollbook.queries import jobs
 from rollbook.schemas import RECORD_COLUMNS
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.filesystem import Folder
-from tests.support import RUN, Stop, bag, files_below, frame, local, mapping, record, response, stop
+from tests.support import (
+    RUN,
+    Stop,
+    bag,
+    batch_uri,
+    files_below,
+    frame,
+    local,
+    manifest_line,
+    mapping,
+    record,
+    response,
+    stop,
+    stored_file,
+    write_tables,
+)
 
 AWKWARD = ['a "quoted", name', "back\\", '\\"', "two\r\nlines\n", " padded ", "दुकान", "x" * 9000]
 RECORDS = [record(text, communication_address=text) for text in AWKWARD]
@@ -53,6 +68,25 @@ def test_compaction_keeps_every_row_within_the_bound_and_is_reused(extracted):
     assert [path.stat().st_mtime_ns for path in csv_files(extracted, "*.csv")] == times
 
 
+def test_a_reused_compaction_reads_no_batch_file(extracted, monkeypatch):
+    compact_run(extracted, RUN)
+    stored_files = extracted.stored_files
+
+    def unreadable_batches(run_id, names):
+        text = "if(contains(file_uri, '/batch_'), raise_error('a batch file was read'), file_text)"
+        return stored_files(run_id, names).selectExpr("file_uri", f"{text} AS file_text")
+
+    monkeypatch.setattr(extracted, "stored_files", unreadable_batches)
+    assert bag(compact_run(extracted, RUN).batches, "outcome") == {("REUSED",): 4}
+
+
+def test_a_restart_on_the_input_tables_reuses_what_it_has_compacted(spark, tmp_path):
+    file = stored_file(batch_uri(0), RECORDS[:2])
+    tables = {"stored_files": [file], "manifest_lines": [manifest_line(1, 0, 2, file)]}
+    arguments = spark, write_tables(tmp_path, **tables), str(tmp_path / "output"), RUN
+    assert [jobs.compact_run(*arguments).first().outcome for _ in "12"] == ["COMPACTED", "REUSED"]
+
+
 def test_a_rebuild_replaces_the_manifest_whole_and_a_bad_batch_fails_the_run(
     extracted, monkeypatch
 ):
@@ -120,6 +154,12 @@ def test_restarting_on_odd_tables_appends_nothing(spark, tables, tmp_path):
     )
 
 
+def test_one_run_can_be_loaded_alone(spark, tables):
+    largest = jobs.load_run(spark, tables).orderBy("loaded_rows").collect()[-1]
+    assert largest.loaded_rows > 0
+    assert jobs.load_run(spark, tables, run_id=largest.run_id).collect() == [largest]
+
+
 @pytest.mark.parametrize("run_id", [None, "", "no such run"])
 def test_the_run_must_be_named_and_have_a_manifest(zone, catalog, run_id):
     with pytest.raises(InvalidRequest):

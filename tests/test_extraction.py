@@ -6,8 +6,10 @@ import pytest
 
 from rollbook.errors import IntegrityError, InvalidRequest
 from rollbook.ingest import checkpoints, manifests
+from rollbook.ingest.pages import STATE_KEY, missing_ranges
 from rollbook.plans import extract
 from rollbook.queries import jobs
+from rollbook.queries.ingest import refetch_ranges
 from rollbook.schemas import RECORD_COLUMNS, SOURCE_FIELDS
 from rollbook.sources.landing import LandingZone, read_page_files
 from tests.support import (
@@ -136,6 +138,44 @@ def test_a_restart_lists_sound_files_and_overwrites_no_other(landed, zone, monke
     assert zone.manifest_lines().count() == 2
 
 
+def test_a_restart_touches_only_the_folders_of_missing_batches(landed, zone):
+    first = bag(extract.extract(*landed, zone).batches)
+    north, south = sorted(local(zone.folder.uri).rglob("batches"))
+    (south / "batch_0.csv").unlink()
+    unchanged_since = north.stat().st_mtime_ns
+    assert bag(extract.extract(*landed, zone).batches) == first
+    assert north.stat().st_mtime_ns == unchanged_since
+    assert (south / "batch_0.csv").exists()
+
+
+def test_what_must_be_fetched_again_follows_coverage_and_the_greatest_total(spark):
+    states = {
+        "TOTAL LOST": [(0, 2, 10, 200), (2, 2, None, 200), (4, 2, 10, 500)],
+        "NESTED": [(0, 6, 8, 200), (1, 2, 8, 200), (6, 2, 8, 200)],
+        "HOLES": [(2, 2, 9, 200), (6, 2, 11, 200)],
+        "PAST THE END": [(0, 2, 2, 200), (50, 0, 2, 200)],
+        "SILENT": [(0, 2, 4, 429)],
+    }
+    pages = [(state, *page) for state, own in states.items() for page in own]
+    responses = [
+        response(no, offset, TWO[:1] * count, total, source_state=state, http_status=status)
+        for no, (state, offset, count, total, status) in enumerate(pages)
+    ]
+    assert bag(missing_ranges(frame(spark, "api_responses", responses)).drop("run_id")) == bag(
+        [
+            ("TOTAL LOST", "TAIL", 4, 10),
+            *[("HOLES", "GAP", 0, 2), ("HOLES", "GAP", 4, 6), ("HOLES", "TAIL", 8, 11)],
+            ("SILENT", "NO_PAGE", 0, None),
+        ]
+    )
+
+
+def test_every_state_that_falls_short_is_told_what_to_fetch(spark, tables):
+    failed = jobs.extract_run(spark, tables).where("state_status = 'FAILED'")
+    short, told = (bag(rows, *STATE_KEY).keys() for rows in (failed, refetch_ranges(spark, tables)))
+    assert short and short <= told
+
+
 def test_resuming_in_the_landing_zone_goes_on_at_the_first_missing_page(spark, landed, zone):
     pages = [response(offset, offset, TWO, 8) for offset in (0, 4, 6)]
     extract.extract(frame(spark, "api_responses", pages), landed[1], zone)
@@ -162,9 +202,9 @@ def test_resuming_recovers_batches_until_something_stops_it(spark, zone, any_gro
     state("DONE", [(0, 2)], status="COMPLETED")
     state("FRESH", [])
     inputs = {"checkpoint_saves": saves, "manifest_lines": lines, "stored_files": files}
-    points = extract.resume(*(frame(spark, *table) for table in inputs.items()), STORE, zone)
+    resumed = extract.resume(*(frame(spark, *table) for table in inputs.items()), STORE, zone)
 
-    assert bag(points.drop("run_id")) == bag(
+    assert bag(resumed.points.drop("run_id")) == bag(
         [
             ("LONG", "FETCH", 40, 36, 18, None),
             ("JUMP_S", "FETCH", 6, 6, 2, None),

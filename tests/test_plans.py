@@ -2,47 +2,68 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
+from rollbook.ingest import compaction, ledger, manifests, pages
 from rollbook.models import silver
 from rollbook.operators.components import edges_by_shared_token
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.queries import serving
+from rollbook.serving import saved_searches
 from rollbook.session import MAX_GROUP_ROWS, temporary_settings
+from rollbook.sources.scratch import scratch_table
+from rollbook.sources.tables import of_run, read_table
+from tests.support import plan_of
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(rows):
-        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_a_count_by_state_reads_neither_addresses_nor_activities(spark, tables, plan_of):
+def test_a_count_by_state_reads_neither_addresses_nor_activities(spark, tables):
     (columns,) = re.findall(r"ReadSchema: (.*)", plan_of(serving.top_states(spark, tables)))
     assert "state_name" in columns
     assert "communication_address" not in columns and "activities" not in columns
 
 
-def test_copies_and_other_keys_are_dropped_before_the_only_shuffle(spark, tables, plan_of):
+def test_copies_and_other_keys_are_dropped_before_the_only_shuffle(spark, tables):
     _, before_shuffle = plan_of(serving.enterprise_details(spark, tables, "f00d")).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "f00d" in before_shuffle
     assert "from_json" not in before_shuffle
 
 
-def test_flattening_activities_needs_no_shuffle(published, plan_of):
+def test_flattening_activities_needs_no_shuffle(published):
     assert "Exchange" not in plan_of(silver.activities(published.read("silver_enterprises")))
 
 
-def test_saved_searches_meet_enterprises_in_an_equi_join(spark, tables, plan_of):
+def test_saved_searches_meet_enterprises_in_an_equi_join(spark, tables):
     plan = plan_of(serving.search_request_totals(spark, tables))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_saved_searches_store_no_address_before_paging(spark, tables, monkeypatch):
+    stored = []
+    monkeypatch.setattr(saved_searches, "checkpoint", lambda rows: stored.append(rows) or rows)
+    serving.search_request_pages(spark, tables)
+    assert [rows.columns for rows in stored] == [["request_id", "enterprise_name", "enterprise_key"]]
+
+
+def test_the_checks_before_a_load_scan_only_its_run(spark, tables):
+    entries, lines, booked, raw = (
+        read_table(spark, tables, name)
+        for name in ("compaction_entries", "manifest_lines", "load_ledger", "raw_records")
+    )
+    run_id = entries.first().run_id
+    entries = scratch_table(compaction.validated(of_run(entries, run_id)))
+    claims = ledger.compacted_claims(entries, booked, raw)
+    pending = ledger.unclaimed(manifests.batches(of_run(lines, run_id)), booked, raw)
+    for rows, bound in [(claims, f"run_id,{run_id}"), (pending, "batch_id,")]:
+        (scan,) = re.findall("FileScan.*raw_records.*", plan_of(rows))
+        assert f"GreaterThanOrEqual({bound}" in scan and f"LessThanOrEqual({bound}" in scan
+
+
+def test_only_pages_with_several_responses_have_their_bodies_shuffled(spark, tables):
+    plan = plan_of(pages.accepted(read_table(spark, tables, "api_responses")))
+    single, contested = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in contested
+
+
 def test_a_huge_group_of_copies_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 60_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "1 AS v"
@@ -60,7 +81,7 @@ def test_a_huge_group_of_copies_is_numbered_by_many_tasks(spark):
     assert len({row.task for row in found}) >= 4
 
 
-def test_the_join_on_a_token_that_most_rows_share_is_split(spark, plan_of):
+def test_the_join_on_a_token_that_most_rows_share_is_split(spark):
     tokens = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "'scope' AS scope",
         "if(id % 3 > 0, 'common', string(id div 6)) AS token",

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from rollbook.errors import IntegrityError, InvalidRequest
+from rollbook.ingest import compaction, manifests
 from rollbook.plans import registry
-from rollbook.plans.load import RAW
+from rollbook.plans.load import RAW, load, load_run
 from rollbook.plans.refresh import Refresh
 from rollbook.plans.registry import RegistryUpdate
 from rollbook.queries import jobs
@@ -90,11 +91,37 @@ def test_an_incomplete_extraction_can_stop_the_update(landed, zone, catalog):
     assert RAW not in catalog
 
 
-def test_rows_lost_between_stages_stop_the_update(landed, zone, catalog):
+def test_rows_lost_between_stages_stop_the_update(landed, zone, catalog, monkeypatch):
+    def load_nothing(catalog, files, **options):
+        return load(catalog, files.limit(0), **options)
+
+    monkeypatch.setattr(registry, "load", load_nothing)
     with pytest.raises(IntegrityError, match="row counts differ"):
-        RegistryUpdate(zone, catalog, RUN).run(*landed, max_rows=1)
+        RegistryUpdate(zone, catalog, RUN).run(*landed)
     assert catalog.properties["active_run"]["run_id"] == RUN
 
 
+def test_a_page_above_the_bound_is_loaded_from_a_file_of_its_own(landed, zone, catalog):
+    RegistryUpdate(zone, catalog, RUN).run(*landed, max_rows=1)
+    assert bag(zone.compaction_entries(RUN), "record_count") == {(2,): 2}
+    assert (catalog.read(RAW).count(), catalog.read(registry.DATA_TESTS).count()) == (4, 51)
+
+
+def test_a_second_pass_over_a_run_keeps_its_compaction_manifest_whole(
+    spark, landed, zone, catalog, tmp_path
+):
+    responses, known = landed
+    RegistryUpdate(zone, catalog, RUN).run(responses.where("page_offset = 0"), known)
+    first_file = bag(zone.compaction_entries(RUN), "batch_file")
+    RegistryUpdate(zone, catalog, RUN).run(responses, known)
+
+    listed, entries = manifests.batches(zone.manifest_lines(RUN), zone.layout), zone.compaction_entries(RUN)
+    assert bag(compaction.coverage(listed, entries), "verdict") == {("MATCH",): 2}
+    assert first_file < bag(entries, "batch_file")
+    assert catalog.read(RAW).count() == 4
+    elsewhere = load_run(zone, Catalog(spark, str(tmp_path / "other")), RUN)
+    assert bag(elsewhere, "loaded_rows", "run_status") == bag([(4, "COMPLETED")])
+
+
 def test_new_run_ids_carry_their_start_time():
     assert re.fullmatch(r"\d{8}T\d{6}Z_[0-9a-f]{8}", registry.new_run_id())
