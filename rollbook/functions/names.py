@@ -21,12 +21,18 @@ _ACCENTED_LATIN = range(0x00C0, 0x0250)
 _INDIC_SCRIPTS = range(0x0900, 0x0D80)
 
 
+def plain_words(text: ColumnOrName) -> Column:
+    """The words of a text between single spaces, in lower case and without marks.
+
+    Indic scripts become Latin letters; the letters of any other script stay.
+    """
+    latin = F.lower(F.translate(text, *_latin_stand_ins()))
+    return F.regexp_replace(F.regexp_replace(latin, r"\p{M}|'", ""), r"[^\p{L}\p{N}]++", " ")
+
+
 def name_words(name: ColumnOrName) -> Column:
-    """The distinctive words of a name, in lower-case Latin letters and sorted."""
-    letters, stand_ins = _latin_stand_ins()
-    latin = F.translate(name, letters, stand_ins)
-    spaced = F.regexp_replace(F.regexp_replace(latin, r"\p{M}|'", ""), r"\P{Alnum}++", " ")
-    return _sorted_words(F.regexp_replace(spaced, _FILLER, " "))
+    """The distinctive ``plain_words`` of a name, sorted."""
+    return _sorted_words(F.regexp_replace(plain_words(name), _FILLER, " "))
 
 
 def name_sound(words: ColumnOrName) -> Column:

@@ -1,49 +1,73 @@
 """Recognising one business behind reworded names, other scripts and a change of address.
 
-Two registrations of a state are linked if their names agree in some loose form *and* something
-else confirms it. The looser the form, the stronger the confirmation must be. Every rule is an
-equality on derived columns, so no pairs are compared and no candidates are capped.
+Two registrations are linked if their names agree in some loose form *and* two other things
+confirm it. How much a confirmation is worth depends on how many namesakes could have met it by
+chance, which is counted: a shared date links two holders of a rare name, but not two of thousands.
+Every rule is an equality on derived columns, so no pairs are compared and no candidates are capped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import name_sound, name_words
+from rollbook.functions.names import name_sound, name_words, plain_words
 from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import fold
 from rollbook.matching.industry import main_division
 from rollbook.matching.suppliers import MIN_ADDRESS_LENGTH, MIN_NAME_LENGTH, with_suppliers
-from rollbook.models.star import Star
-from rollbook.operators.components import edges_by_shared_token
+from rollbook.models import silver
 from rollbook.operators.near_texts import one_edit_pairs
 from rollbook.session import run_together
 from rollbook.sources.scratch import checkpoint, scratch_table
 
-_MIN_SOUND_LENGTH = 4
-# Namesakes in one district are common; with this many words in the name they are not.
-_WORDS_IN_A_RARE_NAME = 3
 
-# Each kind of evidence with the columns that must all be present and equal.
+class Rule(NamedTuple):
+    """Those who are equal in the ``namesakes`` columns are linked by equal ``signals``.
+
+    A name often hints at the trade, so the division narrows the namesakes but is no signal.
+    """
+
+    namesakes: tuple[str, ...]
+    signals: tuple[str, ...]
+
+
 RULES = {
-    "SOUNDS_ALIKE_AT_ONE_ADDRESS": ("sound", "pincode", "address"),
-    "SAME_NAME_AND_DATE": ("name", "registration_date"),
-    "MOVED_WITHIN_PINCODE": ("name", "pincode", "division"),
-    "MOVED_WITHIN_DISTRICT": ("rare_name", "district_code", "division"),
+    "SOUNDS_ALIKE_AT_ONE_ADDRESS": Rule(("sound",), ("pincode", "address")),
+    "SAME_NAME_AND_DATE": Rule(("name",), ("registration_date", "district")),
+    "MOVED_WITHIN_PINCODE": Rule(("name", "division"), ("pincode",)),
+    "MOVED_WITHIN_DISTRICT": Rule(("name", "division"), ("district",)),
+    "MOVED_WITH_ITS_DATE": Rule(("name", "division"), ("registration_date",)),
 }
 TYPING_ERROR = "TYPING_ERROR_AT_ONE_ADDRESS"
 
+# The share of a national register that has one value of a signal. It counts as much as
+# _PRIOR_ROWS measured rows, so it only matters for small tables and for rare values.
+_USUAL_SHARES = {"registration_date": 5e-4, "district": 2e-3, "pincode": 1e-4, "address": 1e-3}
+_PRIOR_ROWS = 1_000
+# A name is rare up to so many namesakes. Beyond, so few of them may be expected to agree by chance.
+_RARE_NAMESAKES = 4
+_MAX_CHANCE_MATCHES = 0.01
+# Fewer consonants tell too little, so a shorter name sounds only like itself.
+_MIN_SOUND_LENGTH = 4
+
+
+def match_suppliers(raw: DataFrame) -> DataFrame:
+    """Each registration with its ``supplier_key``, the supplier's size and its own ``evidence``.
 
-def match_suppliers(star: Star) -> DataFrame:
-    """Each enterprise with its ``supplier_key``, the supplier's size and its own ``evidence``."""
-    features = scratch_table(_features(star))
+    Registrations are the latest versions among the raw rows, also those whose names keep them out
+    of silver. One whose name has no letter or digit is a supplier by itself.
+    """
+    features = scratch_table(_features(raw))
     by_rule, by_typing_error = run_together(
         features.sparkSession,
         lambda: checkpoint(_rule_edges(features)),
         lambda: checkpoint(_typing_error_edges(features)),
     )
-    edges = by_rule.unionByName(by_typing_error)
+    # A business may move anywhere, so all links share one scope.
+    edges = by_rule.unionByName(by_typing_error).withColumn("scope", F.lit(0))
     evidence = (
         edges.selectExpr("explode(array(a, b)) AS enterprise_key", "rule")
         .groupBy("enterprise_key")
@@ -54,47 +78,87 @@ def match_suppliers(star: Star) -> DataFrame:
     return matched.join(evidence, "enterprise_key", "left")
 
 
-def _features(star: Star) -> DataFrame:
-    kept = ("enterprise_key", "enterprise_name", "registration_date", "district_code", "pincode")
-    profiles = star.profiles(*kept, "state_code", "communication_address")
+def _features(raw: DataFrame) -> DataFrame:
+    profiles = silver.with_activity_list(silver.latest_versions(raw))
     forms = with_costly_columns(profiles, words=name_words("enterprise_name")).withColumns(
         {
-            "name": F.array_join("words", ""),
+            "name": F.nullif(F.array_join("words", ""), F.lit("")),
             "sound": name_sound("words"),
-            "spelling": fold("enterprise_name"),
-            "address": fold("communication_address"),
+            "spelling": fold(plain_words("enterprise_name")),
+            "address": F.replace(plain_words("communication_address"), F.lit(" ")),
             "division": main_division(),
         }
     )
-    shortest = {
-        "name": MIN_NAME_LENGTH,
-        "sound": _MIN_SOUND_LENGTH,
-        "spelling": MIN_NAME_LENGTH,
-        "address": MIN_ADDRESS_LENGTH,
-    }
     return forms.selectExpr(
-        *kept,
-        "concat_ws('', state_code) AS scope",
-        "division",
-        f"if(array_size(words) >= {_WORDS_IN_A_RARE_NAME}, name, NULL) AS rare_name",
-        *(
-            f"if(length({form}) >= {size}, {form}, NULL) AS {form}"
-            for form, size in shortest.items()
-        ),
+        *("enterprise_key", "enterprise_name", "registration_date", "pincode"),
+        *("name", "spelling", "division"),
+        f"if(length(sound) >= {_MIN_SOUND_LENGTH}, sound, name) AS sound",
+        "nullif(address, '') AS address",
+        "state_code || ' ' || district_code AS district",
     )
 
 
 def _rule_edges(features: DataFrame) -> DataFrame:
-    tokens = [" || ' ' || ".join([f"'{rule}'", *columns]) for rule, columns in RULES.items()]
-    each_token = f"explode(array({', '.join(tokens)}))"
-    held = features.selectExpr("scope", "enterprise_key AS node", f"{each_token} AS token")
-    edges = edges_by_shared_token(held.dropna())
-    return edges.selectExpr("scope", "a", "b", "substring_index(token, ' ', 1) AS rule")
+    """Tie the members of each group that agrees beyond chance to the smallest of them."""
+    group = ["rule", "namesakes", "signals"]
+    held = features.select(
+        F.col("enterprise_key").alias("a"),
+        F.inline(F.array_compact(F.array(*(_token(*rule) for rule in RULES.items())))),
+    )
+    sizes, frequencies, n_rows = run_together(
+        features.sparkSession,
+        lambda: scratch_table(held.groupBy(*group).count()),
+        lambda: scratch_table(_signal_frequencies(features)),
+        features.count,
+    )
+    crowds = sizes.groupBy("rule", "namesakes").agg(F.sum("count").alias("crowd"))
+    share = (F.col("holders") - F.col("count") + F.col("prior")) / (n_rows + _PRIOR_ROWS)
+    convincing = scratch_table(
+        sizes.where("count > 1")
+        .join(checkpoint(crowds.where("crowd > 1")), ["rule", "namesakes"])
+        .withColumn("signal", F.explode("signals"))
+        .join(frequencies, "signal")
+        .groupBy(*group, "crowd")
+        .agg(F.product(share).alias("chance"))
+        .where(f"crowd <= {_RARE_NAMESAKES} OR (crowd - 1) * chance <= {_MAX_CHANCE_MATCHES}")
+        .select(*group)
+    )
+    members = checkpoint(held.join(convincing, group))
+    hubs = members.groupBy(*group).agg(F.min("a").alias("b"))
+    return members.join(checkpoint(hubs), group).where("a <> b").select("a", "b", "rule")
+
+
+def _token(name: str, rule: Rule) -> Column:
+    """What a registration must share with another under one rule; null if it lacks a part."""
+    token = F.struct(
+        F.lit(name).alias("rule"),
+        F.xxhash64(*rule.namesakes).alias("namesakes"),
+        F.array(*map(_signal, rule.signals)).alias("signals"),
+    )
+    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in rule.namesakes + rule.signals)
+    return F.when(F.expr(is_complete), token)
+
+
+def _signal(column: str) -> Column:
+    return F.xxhash64(F.lit(column), column)
+
+
+def _signal_frequencies(features: DataFrame) -> DataFrame:
+    """How many registrations are ``holders`` of each value, and how many more are assumed."""
+    values = (
+        F.struct(_signal(column).alias("signal"), F.lit(share * _PRIOR_ROWS).alias("prior"))
+        for column, share in _USUAL_SHARES.items()
+    )
+    held = features.select(F.inline(F.array(*values)))
+    return held.groupBy("signal", "prior").agg(F.count("*").alias("holders")).where("holders > 1")
 
 
 def _typing_error_edges(features: DataFrame) -> DataFrame:
-    place = ["scope", "pincode", "address"]
-    placed = features.dropna(subset=[*place, "spelling"])
+    """One wrong letter only counts in a name and at an address long enough to be distinctive."""
+    place = ["pincode", "address"]
+    placed = features.dropna(subset=place).where(
+        f"length(spelling) >= {MIN_NAME_LENGTH} AND length(address) >= {MIN_ADDRESS_LENGTH}"
+    )
     shared = scratch_table(placed.groupBy(*place).count().where("count > 1"))
     spellings = (
         placed.join(shared, place, "semi")
@@ -102,4 +166,4 @@ def _typing_error_edges(features: DataFrame) -> DataFrame:
         .agg(F.min("enterprise_key").alias("node"))
     )
     pairs = one_edit_pairs(checkpoint(spellings), place, "spelling")
-    return pairs.selectExpr("a.scope", "a.node AS a", "b.node AS b", f"'{TYPING_ERROR}' AS rule")
+    return pairs.selectExpr("a.node AS a", "b.node AS b", f"'{TYPING_ERROR}' AS rule")

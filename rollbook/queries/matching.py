@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.matching import fuzzy, industry, suppliers
-from rollbook.queries.workspace import live_star, open_catalog
+from rollbook.queries.workspace import live_star, open_catalog, read_raw
 
 _LOG = logging.getLogger(__name__)
 
@@ -29,8 +29,8 @@ def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_supplier_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enterprise with its supplier despite rewording, other scripts and moves."""
-    return fuzzy.match_suppliers(live_star(spark, data_dir))
+    """Each registration with its supplier despite rewording, other scripts and moves."""
+    return fuzzy.match_suppliers(read_raw(spark, data_dir))
 
 
 def industry_from_name(

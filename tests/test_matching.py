@@ -13,7 +13,7 @@ from rollbook.models.star import LiveStar
 from rollbook.quality import estimates
 from rollbook.queries import matching, quality
 from rollbook.sources.tables import empty_table
-from tests.support import activities, bag, duck, expected, frame, mapping, raw_row
+from tests.support import activities, bag, duck, expected, frame, mapping, raw_row, write_tables
 
 
 def star_of(spark, rows):
@@ -40,30 +40,51 @@ def test_a_supplier_spans_a_long_chain_of_names_and_addresses(spark, any_group_s
     assert bag(suppliers.supplier_counts(entities)) == bag([(1, 4, 43, 1, 40)])
 
 
-def test_each_kind_of_evidence_links_and_namesakes_or_neighbours_do_not(spark):
-    def at(day, name, address="12, LONG MARKET ROAD", code="10111", **changes):
-        dated = {"registration_date": f"{day}/01/2025", "activities": activities(code)}
-        return raw_row(name, communication_address=address, **dated, **changes)
+def at(day, name, address="12, LONG MARKET ROAD", code="10111", **changes):
+    dated = {"registration_date": f"{day}/01/2025", "activities": activities(code)}
+    return raw_row(name, communication_address=address, **dated, **changes)
 
+
+def test_each_kind_of_evidence_links_and_namesakes_or_neighbours_do_not(spark, tmp_path):
     linked = {
-        "SOUNDS_ALIKE_AT_ONE_ADDRESS": at(2, "M/S लक्ष्मी किराना भंडार", code="99999"),
+        "SOUNDS_ALIKE_AT_ONE_ADDRESS": at(2, "लक्ष्मी किराना भंडार", code="99999"),
         "TYPING_ERROR_AT_ONE_ADDRESS": at(3, "LAXMI KIRANA BHANDAT", code="99999"),
         "SAME_NAME_AND_DATE": at(1, "Laxmi Kirana Bhandar", "-", "99999", pincode="2"),
         "MOVED_WITHIN_DISTRICT": at(4, "KIRANA BHANDAR LÁXMI PVT LTD", "-", pincode="3"),
+        "MOVED_WITH_ITS_DATE": at(1, "M/S LAXMI KIRANA BHANDAR", "-", lg_st_code="2", pincode="5"),
     }
+    short_name = [at(7, "OM", "-", pincode="6"), at(8, "Om", "-", lg_dt_code="12", pincode="6")]
     apart = [
         at(1, "GANESH KIRANA BHANDAR"),
         at(5, "LAXMI KIRANA BHANDAR.", "-", lg_dt_code="11", pincode="4"),
         at(6, "LAXMI KIRANA BHANDAR..", "-", "55555"),
+        at(9, "GANESH TRADERS", "1 HILL ROAD", "20000", lg_dt_code="20", pincode="20"),
+        at(9, "Ganesh Traders", "2 LAKE ROAD", "30000", lg_dt_code="30", pincode="30"),
+        *(at(1, name) for name in (None, ".", "--")),
     ]
-    star = star_of(spark, [at(1, "LAXMI KIRANA BHANDAR"), *linked.values(), *apart])
-    found = {
-        row.enterprise_name: (row.registrations, row.evidence)
-        for row in fuzzy.match_suppliers(star).collect()
-    }
+    rows = [at(1, "LAXMI KIRANA BHANDAR"), *linked.values(), *short_name, *apart]
+    matched = matching.fuzzy_supplier_matching(spark, write_tables(tmp_path, raw_records=rows))
+    found = {row.enterprise_name: (row.registrations, row.evidence) for row in matched.collect()}
     for rule, row in linked.items():
-        assert found[row["enterprise_name"]] == (5, rule)
-    assert [found[row["enterprise_name"]] for row in apart] == [(1, None)] * 3
+        assert found[row["enterprise_name"]] == (6, rule)
+    assert found["OM"] == found["Om"] == (2, "MOVED_WITHIN_PINCODE")
+    assert [found[row["enterprise_name"]] for row in apart] == [(1, None)] * len(apart)
+
+
+def test_thousands_of_namesakes_stay_apart_unless_two_signals_agree(spark):
+    chance, rows, truth = random.Random(1), [], {}
+    for business in range(4_000):
+        district = chance.randrange(550)
+        place = {"lg_dt_code": str(district), "pincode": str(district * 13 + chance.randrange(13))}
+        day = f"{chance.randint(1, 28)}/{chance.randint(1, 12)}/{chance.randint(2020, 2025)}"
+        for again in range(1 + (business < 300)):
+            # Trailing dots keep the names apart for this test, but not for the matching.
+            name = "GANESH TRADERS" + "." * len(rows)
+            rows.append(at(1, name, f"{business} ROAD {again}", **place) | {"registration_date": day})
+            truth[name] = business
+    matched = fuzzy.match_suppliers(frame(spark, "raw_records", rows))
+    found = pairs_within(mapping(matched, "enterprise_name", "supplier_key"))
+    assert len(found & pairs_within(truth)) >= 0.95 * max(len(found), 300)
 
 
 def test_fuzzy_matching_recovers_planted_duplicates(spark):
@@ -92,7 +113,7 @@ def test_fuzzy_matching_recovers_planted_duplicates(spark):
         for variant, changes in chance.sample(variants, chance.randint(0, 3)):
             register(business, variant, **changes)
 
-    matched = fuzzy.match_suppliers(star_of(spark, rows))
+    matched = fuzzy.match_suppliers(frame(spark, "raw_records", rows))
     found, wanted = pairs_within(
         mapping(matched, "enterprise_name", "supplier_key")
     ), pairs_within(truth)
