@@ -54,8 +54,9 @@ class Leftovers:
 
     def entries(self) -> DataFrame:
         """Each run's compaction entries as they are now, with their verdicts."""
+        rebuilt = self.zone.compaction_entries(self.run_id)
         # Negative ids keep the zone's entries apart from the given ones.
-        rebuilt = self.zone.compaction_entries(self.run_id).withColumn("entry_id", F.expr("~entry_id"))
+        rebuilt = rebuilt.withColumn("entry_id", -1 - F.col("entry_id"))
         given = self.given_entries.join(rebuilt.select("run_id").distinct(), "run_id", "anti")
         return compaction.validated(given, self.layout).unionByName(
             compaction.validated(rebuilt, self.zone.layout, sources=self.layout)

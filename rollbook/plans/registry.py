@@ -117,7 +117,8 @@ class RegistryUpdate:
         if not pending.isEmpty():
             entries = compaction.validated(zone.compaction_entries(run_id), zone.layout)
             files = zone.stored_files(run_id, COMPACTED_FILES)
-            loaded = load(catalog, files, entries=entries, only=pending, loaded_at=loaded_at).new_rows
+            done = load(catalog, files, entries=entries, only=pending, loaded_at=loaded_at)
+            loaded = done.new_rows
 
         unlisted = extraction.batches.join(listed, [*manifests.BATCH_KEY, "record_count"], "anti")
         counts = sum_tallies(

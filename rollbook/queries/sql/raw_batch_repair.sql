@@ -24,7 +24,8 @@ whole AS (
     QUALIFY count(*) OVER (PARTITION BY run_id, batch_id, kind, entry_id) = manifest_rows
 ),
 fresh AS (
-    SELECT * FROM whole QUALIFY rank() OVER (PARTITION BY run_id, batch_id ORDER BY kind, entry_id) = 1
+    SELECT * FROM whole
+    QUALIFY rank() OVER (PARTITION BY run_id, batch_id ORDER BY kind, entry_id) = 1
 ),
 gains AS (
     SELECT run_id, batch_id, min(kind) AS kind, min(ingested_at) AS earliest,

@@ -27,8 +27,8 @@ new_files AS (
     SELECT m.*, source_path, raw_rows,
            bool_or(r.verdict IN ('RAW_MISSING', 'COUNT_MISMATCH', 'LINEAGE_MISMATCH',
                                  'LEDGER_MISMATCH')
-                   OR NOT starts_with(source_path, format('registry/raw/run_id={}/state={}/batches/',
-                                                          m.run_id, m.source_state)))
+                   OR NOT starts_with(source_path, 'registry/raw/run_id=' || m.run_id
+                                      || '/state=' || m.source_state || '/batches/'))
                OVER (PARTITION BY m.run_id, m.source_state, chunk_no) AS is_refused
     FROM compact_run c
     JOIN manifest_batches m USING (run_id, batch_id)

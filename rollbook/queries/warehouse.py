@@ -138,12 +138,11 @@ def refresh_with_lookback(
     for delivered in replay.deliveries(read_raw(spark, data_dir), boundaries):
         refresh = Refresh(catalog, exact=True)
         refresh.run(delivered)
-        snapshots.append(_enterprise_snapshot(catalog).withColumn("delivery", F.lit(refresh.number)))
+        snapshots.append(_enterprise_snapshot(catalog, refresh.number))
     codes = F.col("activity_list.nic_code")
     earlier_codes = F.lag(codes).over(Window.partitionBy("enterprise_key").orderBy("delivery"))
     dropped = F.zeroifnull(F.array_size(F.array_except(earlier_codes, codes))).cast("bigint")
-    columns = snapshots[0].columns[:-1]
-    return union_all(snapshots).select("delivery", *columns, dropped.alias("dropped_codes"))
+    return union_all(snapshots).withColumn("dropped_codes", dropped)
 
 
 def bronze_incremental(
@@ -212,15 +211,16 @@ def incremental_drift(
     return history.drift(raw, catalog.read(ENTERPRISES), catalog.read(ACTIVITIES))
 
 
-def _enterprise_snapshot(catalog: Catalog) -> DataFrame:
+def _enterprise_snapshot(catalog: Catalog, delivery: int) -> DataFrame:
     sightings = silver.named_records(catalog.read(BRONZE)).groupBy("enterprise_key").count()
     lists = PublishedStar(catalog).profiles("enterprise_key")
     shown = ("enterprise_key", "enterprise_name", "pincode", "communication_address")
     return (
         catalog.read(ENTERPRISES)
-        .select(*shown, *history.VERSION_COLUMNS)
+        .withColumn("delivery", F.lit(delivery))
         .join(sightings.withColumnRenamed("count", "sightings"), "enterprise_key")
         .join(lists.withColumnRenamed("activities", "activity_list"), "enterprise_key")
+        .select("delivery", *shown, *history.VERSION_COLUMNS, "sightings", "activity_list")
     )
 
 

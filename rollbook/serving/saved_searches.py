@@ -87,7 +87,9 @@ def pages(star: Star, requests: DataFrame) -> DataFrame:
         each_deep.number(deep, RESULT_ORDER, "rank_no")
     )
     on_page = numbered.where("rank_no > last_no - page_size AND rank_no <= last_no")
-    shown = scratch_table(on_page.selectExpr("request_id", "rank_no AS result_no", "enterprise_key"))
+    shown = scratch_table(
+        on_page.selectExpr("request_id", "rank_no AS result_no", "enterprise_key")
+    )
     details = star.enterprises(*RESULT_COLUMNS).join(shown, "enterprise_key", "semi")
     return shown.join(details, "enterprise_key").select("request_id", "result_no", *RESULT_COLUMNS)
 

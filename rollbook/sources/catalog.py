@@ -212,7 +212,8 @@ class Catalog:
         sizes = dict(zip(parts, self._sizes(parts), strict=True))
         small = tuple(part for part in parts if sizes[part] < _SMALL_PART_BYTES)
         large = tuple(part for part in parts if part not in small)
-        return replace(table, parts=large + self._gathered(name, small, partial(table.scan, self.spark)))
+        small = self._gathered(name, small, partial(table.scan, self.spark))
+        return replace(table, parts=large + small)
 
     def _without_patches(self, name: str, table: Table) -> Table:
         spark, changes = self.spark, table.patches

@@ -174,8 +174,11 @@ class LandingZone:
 
     def replace_compaction_manifest(self, entries: DataFrame) -> None:
         """Make rows like ``compaction_entries`` the whole compaction manifest of their runs."""
-        members = ("record_type", "run_id", "source_state", "batch_file", "checksum", "record_count")
-        line = F.to_json(F.struct(*members, "batches").cast(StructType.fromDDL(_COMPACTION_LINE)))
+        members = F.struct(
+            *("record_type", "run_id", "source_state", "batch_file"),
+            *("checksum", "record_count", "batches"),
+        )
+        line = F.to_json(members.cast(StructType.fromDDL(_COMPACTION_LINE)))
         generation = _new_generation()
         name = F.format_string(f"compaction/{generation}/%06d.jsonl", F.spark_partition_id())
         self._write(entries, name, line, ["source_state", "batch_file"])

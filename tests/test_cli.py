@@ -64,7 +64,8 @@ def test_an_update_fails_on_an_altered_file_and_finishes_once_it_is_removed(
 ):
     pages = [response(at, at, [record(f"A{at}"), record(f"B{at}")], 6) for at in (0, 2)]
     earlier = [raw_row("EARLIER", run_id="an earlier run")]
-    folder = write_tables(tmp_path, api_responses=pages, known_states=[("NORTH",)], raw_records=earlier)
+    tables = {"api_responses": pages, "known_states": [("NORTH",)], "raw_records": earlier}
+    folder = write_tables(tmp_path, **tables)
     run = ("--tables", folder, "--landing", tmp_path / "landing", "--run-id", RUN)
     update = ("update", *run, "--catalog", tmp_path / "catalog")
     rollbook("extract", *run, status=1)

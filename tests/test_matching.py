@@ -80,7 +80,8 @@ def test_thousands_of_namesakes_stay_apart_unless_two_signals_agree(spark):
         for again in range(1 + (business < 300)):
             # Trailing dots keep the names apart for this test, but not for the matching.
             name = "GANESH TRADERS" + "." * len(rows)
-            rows.append(at(1, name, f"{business} ROAD {again}", **place) | {"registration_date": day})
+            row = at(1, name, f"{business} ROAD {again}", **place)
+            rows.append(row | {"registration_date": day})
             truth[name] = business
     matched = fuzzy.match_suppliers(frame(spark, "raw_records", rows))
     found = pairs_within(mapping(matched, "enterprise_name", "supplier_key"))

@@ -41,7 +41,8 @@ def test_saved_searches_store_no_address_before_paging(spark, tables, monkeypatc
     stored = []
     monkeypatch.setattr(saved_searches, "checkpoint", lambda rows: stored.append(rows) or rows)
     serving.search_request_pages(spark, tables)
-    assert [rows.columns for rows in stored] == [["request_id", "enterprise_name", "enterprise_key"]]
+    (hits,) = stored
+    assert hits.columns == ["request_id", "enterprise_name", "enterprise_key"]
 
 
 def test_the_checks_before_a_load_scan_only_its_run(spark, tables):

@@ -115,7 +115,8 @@ def test_a_second_pass_over_a_run_keeps_its_compaction_manifest_whole(
     first_file = bag(zone.compaction_entries(RUN), "batch_file")
     RegistryUpdate(zone, catalog, RUN).run(responses, known)
 
-    listed, entries = manifests.batches(zone.manifest_lines(RUN), zone.layout), zone.compaction_entries(RUN)
+    listed = manifests.batches(zone.manifest_lines(RUN), zone.layout)
+    entries = zone.compaction_entries(RUN)
     assert bag(compaction.coverage(listed, entries), "verdict") == {("MATCH",): 2}
     assert first_file < bag(entries, "batch_file")
     assert catalog.read(RAW).count() == 4

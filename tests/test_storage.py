@@ -64,7 +64,8 @@ def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, catalog):
 
 
 def rows_written(catalog):
-    return sum(pq.read_metadata(file).num_rows for file in local(catalog.folder.uri).rglob("*.parquet"))
+    files = local(catalog.folder.uri).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 def test_a_small_upsert_writes_only_its_own_rows_and_folders_stay_few(spark, catalog):
@@ -96,13 +97,15 @@ def test_patches_that_have_grown_are_merged_into_their_table(spark, catalog):
     assert "LeftAnti" in plan_of(catalog.upsert("t", rows([0, 1], "patch"), ["id"]))
     stored = catalog.upsert("t", rows(range(1, 1_000), "new"), ["id"])
     assert "LeftAnti" not in plan_of(stored)
-    wanted = rows([0], "patch").union(rows(range(1, 1_000), "new")).union(rows(range(1_000, 2_000), "old"))
+    wanted = rows([0], "patch").union(rows(range(1, 1_000), "new"))
+    wanted = wanted.union(rows(range(1_000, 2_000), "old"))
     assert bag(stored) == bag(wanted)
 
 
 def test_many_small_appends_are_gathered(spark, catalog):
     for no in range(15):
-        catalog.publish({"t": catalog.appended("t", catalog.stage("t", frame(spark, PAIRS, [(no, "")])))})
+        staged = catalog.stage("t", frame(spark, PAIRS, [(no, "")]))
+        catalog.publish({"t": catalog.appended("t", staged)})
     assert bag(catalog.read("t"), "id") == bag(zip(range(15)))
     assert len({Path(file).parent for file in catalog.read("t").inputFiles()}) <= 6
 

@@ -128,7 +128,7 @@ def test_refreshes_and_both_streams_share_one_enterprise_table(spark, tmp_path):
     lineage = {"batch_id": f"{RUN}_NORTH_2", "source_offset": 2}
     lineage["source_file"] = batch_uri(2).removeprefix(f"{STORE}/")
     filed = [raw_row("FILE KEPT", pincode="2", **lineage), raw_row("FILE LOST", **lineage)]
-    last = [raw_row("FILE KEPT", pincode="10", **lineage), raw_row("FILE LOST", pincode=None, **lineage)]
+    last = [filed[0] | {"pincode": "10"}, filed[1] | {"pincode": None}]
 
     Refresh(open_catalog(spark, arguments[-1])).run(frame(spark, "raw_records", first), ENTERPRISES)
     arrive("raw_records", streamed)
@@ -143,4 +143,5 @@ def test_refreshes_and_both_streams_share_one_enterprise_table(spark, tmp_path):
 
     everything = frame(spark, "raw_records", first + streamed + second + filed + last)
     assert bag(found) == bag(silver.enterprises_from_raw(everything, found.columns))
-    assert {row.pincode for row in found.collect()} == {"000099", "000005", "403001", "000002", None}
+    pincodes = {row.pincode for row in found.collect()}
+    assert pincodes == {"000099", "000005", "403001", "000002", None}

@@ -22,7 +22,7 @@ def test_each_outcome_of_a_response(spark, tmp_path):
     ]
     responses = [response(no, 0, full, 9, **changes) for no, (_, changes) in enumerate(cases)]
     found = ingest.api_response_outcomes(spark, write_tables(tmp_path, api_responses=responses))
-    assert mapping(found, "response_id", "outcome") == {no: case[0] for no, case in enumerate(cases)}
+    assert mapping(found, "response_id", "outcome") == dict(enumerate(name for name, _ in cases))
 
 
 def test_each_verdict_of_the_reconciliation(spark, tmp_path):
@@ -90,9 +90,9 @@ def test_each_outcome_of_loading_a_compacted_file(spark, tmp_path):
 
 
 def test_unreadable_files_show_the_header_that_they_have(spark, tmp_path):
-    texts = {"empty": "", "only a mark": "\ufeff\r\n", "swapped": "\ufeffState,LG_ST_Code\r\n1,2\r\n"}
+    texts = {"empty": "", "mark": "﻿\r\n", "swapped": "﻿State,LG_ST_Code\r\n1,2\r\n"}
     files = [stored_file(uri, []) | {"file_text": text} for uri, text in texts.items()]
     folder = write_tables(tmp_path, stored_files=[*files, stored_file(batch_uri(0), [])])
     assert bag(ingest.unreadable_files(spark, folder)) == bag(
-        [("empty", "EMPTY", ""), ("only a mark", "EMPTY", ""), ("swapped", "OTHER", "State,LG_ST_Code")]
+        [("empty", "EMPTY", ""), ("mark", "EMPTY", ""), ("swapped", "OTHER", "State,LG_ST_Code")]
     )

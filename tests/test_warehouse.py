@@ -117,7 +117,8 @@ def test_typed_rows_give_back_their_raw_texts(spark, tables):
 
 def test_a_refresh_without_new_rows_writes_no_bronze_or_silver_file(spark, catalog):
     def files():
-        return [set(catalog.read(model).inputFiles()) for model in (BRONZE, ENTERPRISES, ACTIVITIES)]
+        models = (BRONZE, ENTERPRISES, ACTIVITIES)
+        return [set(catalog.read(model).inputFiles()) for model in models]
 
     raw = frame(spark, "raw_records", [raw_row("A", activities=activities("1"))])
     Refresh(catalog).run(raw, through=ACTIVITIES)

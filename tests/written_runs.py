@@ -6,7 +6,11 @@ from collections import defaultdict
 from rollbook.schemas import LINEAGE_FIELDS, SOURCE_FIELDS
 from tests.support import NOON, STORE, manifest_line, raw_row, record, sha256, stored_file
 
-_IDS = {"manifest_lines": "line_id", "checkpoint_saves": "save_id", "compaction_entries": "entry_id"}
+_IDS = {
+    "manifest_lines": "line_id",
+    "checkpoint_saves": "save_id",
+    "compaction_entries": "entry_id",
+}
 
 
 class WrittenRun:
@@ -71,7 +75,8 @@ class WrittenRun:
 
     def _lineage(self, offset):
         listing = self.listing(offset)
-        return {name: listing[name] for name in ("batch_id", "source_file")} | {"source_offset": offset}
+        lineage = {name: listing[name] for name in ("batch_id", "source_file")}
+        return lineage | {"source_offset": offset}
 
 
 def tables_of(*runs):
