@@ -144,10 +144,13 @@ class Refresh:
         def stage_one(name: str, rows: DataFrame) -> dict[str, Table]:
             return {name: stage(name, rows)}
 
+        # Sorted files let a search by place or code skip most of their pages, at no shuffle.
+        by_place = enterprises.sortWithinPartitions("state_name", "district_name")
+        by_code = activities.sortWithinPartitions("nic_code")
         independent = {
-            "dim_enterprise": gold.dim_enterprise(enterprises),
+            "dim_enterprise": gold.dim_enterprise(by_place),
             "dim_nic_code": gold.dim_nic_code(activities, None if self.exact else "refresh_no"),
-            "bridge_enterprise_activity": gold.bridge_enterprise_activity(activities),
+            "bridge_enterprise_activity": gold.bridge_enterprise_activity(by_code),
         }
         steps = [partial(stage_one, *model) for model in independent.items()]
         staged = run_together(spark, stage_geography_and_facts, *steps)

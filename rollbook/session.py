@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_GROUP_ROWS = "spark.rollbook.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results depend on none of these; they only make the jobs faster or tidier.
 _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    _ARROW_BATCH_BYTES: "8m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +44,16 @@ def build_session(
     return builder.config(map={**_RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the recommended batch size, unless it has its own.
+
+    A batch is held several times outside the JVM's heap, and one of long texts reaches Spark's
+    default of 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _RECOMMENDED_SETTINGS[_ARROW_BATCH_BYTES])
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the actions that run inside the block."""
