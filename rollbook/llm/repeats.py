@@ -93,7 +93,8 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
     texts = documents.select(*keys, F.col("text").cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= window)
     with working_tables(documents.sparkSession) as store:
-        pieces = store(_pieces(texts, _candidates(texts, window, store), window))
+        suspects = texts.join(_candidates(texts, window, store), _KEY)
+        pieces = store(suspects.mapInArrow(partial(search.cut_pieces, window), search.PIECES))
         order = ["home_doc", "home_tile", *_KEY, "start"]
         verdicts = store(
             pieces.repartitionByRange(*order)
@@ -105,21 +106,19 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, window: int, store: Store) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once, each with its home."""
-    runs = per_text(partial(search.anchor_runs, window), search.ANCHOR_RUNS)
-    anchors = store(texts.select(*_KEY, F.inline(runs)))
-    homes = anchors.groupBy("anchor").agg(
-        F.min("doc").alias("home_doc"),
-        F.expr(f"int(min(start) DIV {search.PIECE_WINDOWS}) AS home_tile"),
-        F.sum("occurrences").alias("occurrences"),
-    )
-    return anchors.join(store(homes.where("occurrences > 1").drop("occurrences")), "anchor")
-
-
-def _pieces(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    run = F.struct("start", "stop", "home_doc", "home_tile")
-    runs = candidates.repartition(*_KEY).groupBy(*_KEY).agg(F.collect_set(run).alias("runs"))
-    return texts.join(runs, _KEY).mapInArrow(partial(search.cut_pieces, window), search.PIECES)
+    """For each document, the ``runs`` of windows whose anchor is not unique, with their homes."""
+    with working_tables(texts.sparkSession) as store_briefly:
+        runs = per_text(partial(search.anchor_runs, window), search.ANCHOR_RUNS)
+        anchors = store_briefly(texts.select(*_KEY, F.inline(runs)))
+        homes = anchors.groupBy("anchor").agg(
+            F.min("doc").alias("home_doc"),
+            F.expr(f"int(min(start) DIV {search.PIECE_WINDOWS}) AS home_tile"),
+            F.sum("occurrences").alias("occurrences"),
+        )
+        homes = store_briefly(homes.where("occurrences > 1").drop("occurrences"))
+        by_document = anchors.join(homes, "anchor").repartition(*_KEY).groupBy(*_KEY)
+        run = F.struct("start", "stop", "home_doc", "home_tile")
+        return store(by_document.agg(F.collect_set(run).alias("runs")))
 
 
 def _across_arrays(verdicts: DataFrame, window: int, store: Store) -> DataFrame:
