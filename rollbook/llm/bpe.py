@@ -8,6 +8,7 @@ the whole text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from rollbook.llm.arrays import bounded_slices, from_lists, offsets_of, to_lists
-from rollbook.llm.chunk_encoder import ID_TYPE, ChunkEncoder, cut_chunks
+from rollbook.llm.arrays import bounded_slices, from_lists, offsets_of, to_lists, to_struct
+from rollbook.llm.chunk_encoder import ChunkEncoder, cut_chunks
 from rollbook.llm.frames import unused_name, with_match
 from rollbook.llm.texts import Texts, per_text, text_blocks
 from rollbook.sources.scratch import scratch_table, working_tables
 
 _ENCODED_CHUNKS = pa.list_(pa.struct({"digest": pa.binary(), "tokens": pa.binary()}))
+_PACKED_BYTES_PER_STEP = 1 << 20
 _IDS_PER_STEP = 1 << 18
 
 
@@ -49,13 +51,13 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(definition)
         for texts, shared in batches:
-            for rows, block in text_blocks(texts):
+            for rows, block in text_blocks(texts, _PACKED_BYTES_PER_STEP):
                 yield _assemble(encoder, _unpacked(block), shared[rows].flatten())
 
     text = per_text(lambda block: pa.array(_unpacked(block).items, pa.binary()), "binary", packed)
     return with_match(
         travelling,
-        _shared_chunks(documents, definition),
+        _in_own_stage(_shared_chunks(documents, definition)),
         {"holder": F.col(key)},
         lambda match: {
             "text": F.concat("text", text.cast("string")),
@@ -74,18 +76,58 @@ def decode(token_ids: str, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(definition)
-        for batch in batches:
-            for rows in bounded_slices(batch.value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP):
-                yield decoder.decode(*from_lists(batch[rows]))
+        for ids in _id_blocks(batches):
+            yield decoder.decode(*from_lists(ids))
 
     return to_text(token_ids)
 
 
+def round_trip(token_ids: str, tokenizer_file: str, keep_ids: bool = False) -> Column:
+    """A struct by which two runs can be compared: ``n_tokens``, the ``ids_sha256`` of the ids as
+    little-endian 32-bit integers, the ``decoded_sha256`` of ``decode``, and ``token_ids`` if kept.
+
+    As the only reader of ``encode``'s result it runs in the same Python worker, so neither the ids
+    nor the decoded texts pass through the JVM in between.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
+    @F.arrow_udf(fields + ", token_ids array<int>" * keep_ids)
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _Decoder(definition)
+        for block in _id_blocks(batches):
+            ids, offsets = from_lists(block)
+            decoded = decoder.decode(ids, offsets).view(pa.binary()).to_pylist()
+            yield to_struct(
+                n_tokens=np.diff(offsets),
+                ids_sha256=_sha256(np.split(ids.astype("<u4"), offsets[1:-1])),
+                decoded_sha256=_sha256(decoded),
+                **({"token_ids": block} if keep_ids else {}),
+            )
+
+    return digest(token_ids)
+
+
+def _id_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for rows in bounded_slices(batch.value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP):
+            yield batch[rows]
+
+
+def _sha256(contents: list) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
 def _holder() -> Column:
     """What a document fetches its chunks by. They carry their digests, so a clash is harmless."""
     return F.xxhash64("doc_id", "text")
 
 
+def _in_own_stage(joined: DataFrame) -> DataFrame:
+    """A broadcast would put packing and encoding in one task, which doubles the Python workers."""
+    return joined.hint("merge")
+
+
 def _pack(texts: Texts) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.items), pa.binary())
 
@@ -101,17 +143,20 @@ def _shared_chunks(documents: DataFrame, definition: str) -> DataFrame:
     def encode_listed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(definition)
         for texts, digests in batches:
-            for rows, block in text_blocks(texts):
+            for rows, block in text_blocks(texts, _PACKED_BYTES_PER_STEP):
                 yield _encode_listed(encoder, _unpacked(block), digests[rows].to_pylist())
 
     texts = documents.select(_holder().alias("holder"), "text")
     with working_tables(documents.sparkSession) as store:
         digests = F.explode(per_text(_digests, "array<binary>")).alias("digest")
         held = store(texts.select("holder", digests))
-        counted = held.groupBy("digest").agg(F.min("holder").alias("holder"), F.count("*").alias("n"))
+        counted = held.groupBy("digest").agg(
+            F.min("holder").alias("holder"), F.count("*").alias("n")
+        )
         shared = store(counted.where("n > 1"))
         duties = shared.groupBy("holder").agg(F.collect_list("digest").alias("digests"))
-        on_duty = texts.select("holder", per_text(_pack, "binary").alias("packed")).join(duties, "holder")
+        packed = texts.select("holder", per_text(_pack, "binary").alias("packed"))
+        on_duty = packed.join(_in_own_stage(duties), "holder").dropDuplicates(["holder"])
         encoded = scratch_table(on_duty.select(F.inline(encode_listed("packed", "digests"))))
         uses = scratch_table(held.join(shared, "digest", "semi"))
     chunks = F.collect_list(F.struct("digest", "tokens")).alias("chunks")
@@ -125,8 +170,10 @@ def _digests(texts: Texts) -> pa.Array:
 
 def _encode_listed(encoder: ChunkEncoder, texts: Texts, listed: list[list[bytes]]) -> pa.Array:
     chunks = {xxh3_128_digest(chunk): chunk for chunk in chain.from_iterable(cut_chunks(texts))}
+    listed = [[digest for digest in some if digest in chunks] for some in listed]
     tokens = iter(encoder.encode([chunks[digest] for digest in chain.from_iterable(listed)]))
-    return pa.array([[(digest, next(tokens)) for digest in some] for some in listed], _ENCODED_CHUNKS)
+    encoded = [[(digest, next(tokens)) for digest in some] for some in listed]
+    return pa.array(encoded, _ENCODED_CHUNKS)
 
 
 def _assemble(encoder: ChunkEncoder, texts: Texts, shared: pa.StructArray) -> pa.Array:
@@ -136,8 +183,9 @@ def _assemble(encoder: ChunkEncoder, texts: Texts, shared: pa.StructArray) -> pa
     own = {digest: chunk for digest, chunk in chunks if digest not in tokens}
     tokens.update(zip(own, encoder.encode(list(own.values())), strict=True))
     joined = encoder.join(by_text, [tokens[digest] for digest, _ in chunks])
-    counts = np.fromiter(map(len, joined), np.int64) // ID_TYPE.itemsize
-    return to_lists(np.frombuffer(b"".join(joined), ID_TYPE), offsets_of(counts))
+    counts = np.fromiter(map(len, joined), np.int64) // encoder.id_type.itemsize
+    ids = np.frombuffer(b"".join(joined), encoder.id_type)
+    return to_lists(ids.astype(np.int32), offsets_of(counts))
 
 
 class _Decoder:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rollbook.llm.texts import Texts, rolling_hashes
 
-# Tokens are kept as the bytes of little-endian 32-bit ids, which join and compare quickly.
-ID_TYPE = np.dtype("<i4")
 _HASHED_BYTES = 16
 _MEAN_CHUNK_BYTES = 512
 _LOOK_BACK_BYTES = 64
-_MAX_REMEMBERED_WORDS = 500_000
+_BYTES_PER_STEP = 1 << 16
+_MAX_REMEMBERED_WORDS = 1_000_000
+# New words are encoded many at a time, with a word between them that texts seldom have.
+_WORDS_PER_CALL = 256
+_SEPARATOR = b" \x7f "
 _WORD_END = re.compile(rb"[!-~] ")
 _LAST_WORD_END = re.compile(rb".*[!-~] ", re.DOTALL)
 
@@ -28,8 +33,7 @@ def cut_chunks(texts: Texts) -> list[list[bytes]]:
     may split a word but not a character, and needs a word's end shortly before it, which bounds
     what mending the join has to encode again.
     """
-    hashes = rolling_hashes(texts.data, _HASHED_BYTES)
-    places = np.flatnonzero(hashes < 2**64 // _MEAN_CHUNK_BYTES) + _HASHED_BYTES
+    places = np.concatenate(list(_small_hashes(texts.data))) + _HASHED_BYTES
     by_text = np.split(places, np.searchsorted(places, texts.offsets[1:-1]))
     chunks = []
     for text, offset, found in zip(texts.items, texts.offsets, by_text, strict=False):
@@ -44,26 +48,50 @@ def cut_chunks(texts: Texts) -> list[list[bytes]]:
     return chunks
 
 
+def _small_hashes(data: bytes) -> Iterator[np.ndarray]:
+    for base in range(0, len(data), _BYTES_PER_STEP):
+        stretch = data[base : base + _BYTES_PER_STEP + _HASHED_BYTES - 1]
+        hashes = rolling_hashes(stretch, _HASHED_BYTES)
+        yield base + np.flatnonzero(hashes < 2**64 // _MEAN_CHUNK_BYTES)
+
+
 class ChunkEncoder:
-    """A tokenizer that never merges across the end of a word and adds nothing to a text."""
+    """A tokenizer that never merges across the end of a word and adds nothing to a text.
+
+    Tokens are kept as the bytes of an array of ``id_type``, which join and compare quickly.
+    """
 
     def __init__(self, definition: str):
+        # A task has one core, and each of the library's threads would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        last_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if last_id < 2**16 else "<u4")
         # If white space leaves no trace in the tokens, a word's tokens can be remembered.
-        self._drops_space = self._ids("a\t \nb") == self._ids("a") + self._ids("b")
-        self._words: dict[bytes, bytes] = {}
+        self._drops_space = self._tokens(b"a\t \nb") == self._tokens(b"a") + self._tokens(b"b")
+        self._separator = np.frombuffer(self._tokens(_SEPARATOR), self.id_type)
+        self._words = self._word_tokens = pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The tokens of each text on its own."""
-        if not self._drops_space:
-            return [self._ids(text.decode(errors="replace")) for text in texts]
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._words.clear()
-        words = [text.split() for text in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self._words)))
-        return [b"".join(map(self._words.__getitem__, some)) for some in words]
+        if not (self._drops_space and len(self._separator)):
+            return list(map(self._tokens, texts))
+        by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        # The remembered words go first, so they keep their numbers and new ones get the next.
+        n_known = len(self._words)
+        words = pa.concat_arrays([self._words, by_text.flatten().view(pa.binary())])
+        words = words.dictionary_encode()
+        learned = (
+            self._encode_words(words.dictionary[first : first + _WORDS_PER_CALL])
+            for first in range(n_known, len(words.dictionary), _WORDS_PER_CALL)
+        )
+        tokens = pa.concat_arrays([self._word_tokens, *learned])
+        self._words = words.dictionary[:_MAX_REMEMBERED_WORDS]
+        self._word_tokens = tokens[:_MAX_REMEMBERED_WORDS]
+        in_order = pa.ListArray.from_arrays(by_text.offsets, tokens.take(words.indices[n_known:]))
+        return pc.binary_join(in_order, b"").to_pylist()
 
     def join(self, chunks: Sequence[Sequence[bytes]], tokens: Sequence[bytes]) -> list[bytes]:
         """The tokens of whole texts, given their chunks and the tokens of each chunk in turn.
@@ -79,22 +107,28 @@ class ChunkEncoder:
             seams = {no: _Seams(*text, reach) for no, text in pending.items()}
             encoded = iter(self.encode([part for text in seams.values() for part in text.parts]))
             for no, text in seams.items():
-                if (mended := text.mend([next(encoded) for _ in text.parts])) is not None:
+                parts = [next(encoded) for _ in text.parts]
+                if (mended := text.mend(parts, self.id_type.itemsize)) is not None:
                     joined[no] = mended
                     del pending[no]
             reach *= 4
         return [joined[no] for no in range(len(chunks))]
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+    def _tokens(self, text: bytes) -> bytes:
+        given = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(given, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type).tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._words.update(zip(words, (ids[a:b] for a, b in pairwise(offsets.tolist())), strict=True))
+    def _encode_words(self, some: pa.Array) -> pa.Array:
+        words = some.to_numpy(zero_copy_only=False)
+        ids = np.frombuffer(self._tokens(_SEPARATOR.join([*words, b""])), self.id_type)
+        is_separator = ids == self._separator[0]
+        if len(self._separator) > 1 or np.count_nonzero(is_separator) != len(words):
+            return pa.array(map(self._tokens, words), pa.binary())
+        stops = np.flatnonzero(is_separator) - np.arange(len(words))
+        offsets = np.append(0, stops * ids.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_separator])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 class _Seams:
@@ -127,18 +161,18 @@ class _Seams:
             for start, stop in ((seam[0], seam[-1]), *pairwise(seam))
         ]
 
-    def mend(self, encoded: Sequence[bytes]) -> bytes | None:
+    def mend(self, encoded: Sequence[bytes], width: int) -> bytes | None:
         """The tokens of the text, given those of ``parts``; None unless all seams agree."""
         mended, rest, chunk_no, part_no = [], self._tokens[0], 0, 0
         for seam in self._seams:
             whole, left, *_, right = encoded[part_no : part_no + len(seam)]
             part_no, chunk_no = part_no + len(seam), chunk_no + len(seam) - 2
-            following, one = self._tokens[chunk_no], ID_TYPE.itemsize
+            following = self._tokens[chunk_no]
             if not (
                 rest.endswith(left)
                 and following.startswith(right)
-                and (seam[0] == 0 or whole[:one] == left[:one])
-                and (seam[-1] == self._length or whole[-one:] == right[-one:])
+                and (seam[0] == 0 or whole[:width] == left[:width])
+                and (seam[-1] == self._length or whole[-width:] == right[-width:])
             ):
                 return None
             mended += rest[: len(rest) - len(left)], whole

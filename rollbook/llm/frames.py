@@ -29,16 +29,15 @@ def with_match(
 ) -> DataFrame:
     """Add the columns that ``results`` derives from each row's one match in a table.
 
-    ``keys`` tells what each key column of the table must equal; nulls are equal. The match is
-    handed over as a struct, which is null if there is none.
+    ``keys`` tells what each key column of the table must equal. The match is handed over as a
+    struct, which is null if there is none.
     """
     match = unused_name(rows, "_match")
     own = {key: unused_name(rows, f"_key_{key}") for key in keys}
-    joined = rows.withColumns({own[key]: value for key, value in keys.items()}).join(
-        table.select(F.struct("*").alias(match)),
-        [F.col(own[key]).eqNullSafe(F.col(match)[key]) for key in keys],
-        "left",
-    )
+    keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
+    their_keys = (F.col(key).alias(own[key]) for key in keys)
+    matches = table.select(*their_keys, F.struct("*").alias(match))
+    joined = keyed.join(matches, list(own.values()), "left")
     return joined.withColumns(dict(results(F.col(match)))).drop(match, *own.values())
 
 

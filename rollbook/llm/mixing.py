@@ -55,7 +55,7 @@ def plan_mix(
     return with_match(
         documents.withColumn("size", _size()),
         cuts,
-        {"source": F.col("source")},
+        {"group": _group()},
         lambda cut: {
             "source_size": cut["source_size"],
             "target": cut["target"],
@@ -81,7 +81,7 @@ def mix(
     planned = with_match(
         documents.withColumn(size, _size()),
         _cuts(documents, weights, total_share, max_epochs, seed),
-        {"source": F.col("source")},
+        {"group": _group()},
         lambda cut: {taken: _taken(cut, F.col(size), seed)},
     )
     words_left = F.expr(f"explode(if({taken} > 0, sequence({taken}, 1, -{size}), NULL))")
@@ -94,6 +94,11 @@ def mix(
     return with_results(planned, words_left, shortened).drop(size, taken)
 
 
+def _group() -> Column:
+    """The source in a struct, where null equals itself and joins like any other value."""
+    return F.struct("source")
+
+
 def _size() -> Column:
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint")
 
@@ -115,8 +120,7 @@ def _cuts(
     require_range("max_epochs", max_epochs, 1, 1_000)
     if not total_share >= 0:
         raise InvalidRequest(f"total_share must not be negative, not {total_share}")
-    # In a struct, a null source equals itself and joins like any other.
-    source = F.struct("source").alias("group")
+    source = _group().alias("group")
     with working_tables(documents.sparkSession) as store:
         sized = store(documents.select(source, _key(seed).alias("key"), _size().alias("size")))
         weighted = weights.groupBy(source).agg(F.max("weight").cast("double").alias("weight"))

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.errors import require_range
-from rollbook.llm.frames import with_match
+from rollbook.llm.arrays import to_lists
+from rollbook.llm.frames import document_key
 from rollbook.llm.sketch_tiles import PROPOSALS, TILE, propose_partners
 from rollbook.llm.sketches import SKETCH, Similarity
 from rollbook.llm.texts import per_text
@@ -69,16 +70,11 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, any one stays.
     """
+    keys = document_key()
     groups = group_near_duplicates(documents, shingle_words, percent)
-    keys = {"doc_id": F.col("doc_id"), "variant": F.xxhash64("text")}
+    kept = groups.where("kept").select(keys["doc"].alias("doc"), "variant")
     rows = documents.select(F.struct("*").alias("row"), *(keys[key].alias(key) for key in keys))
-    marked = with_match(
-        rows,
-        groups.where("kept").select(*keys).distinct(),
-        {key: F.col(key) for key in keys},
-        lambda match: {"kept": match.isNotNull()},
-    )
-    return marked.where("kept").dropDuplicates(list(keys)).select("row.*")
+    return rows.join(kept, list(keys), "semi").dropDuplicates(list(keys)).select("row.*")
 
 
 class _LinkSearch:

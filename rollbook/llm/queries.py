@@ -6,12 +6,8 @@ toxic) for some of them, and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +23,6 @@ from rollbook.llm import (
     toxicity,
     weak_labels,
 )
-from rollbook.llm.arrays import from_lists
 from rollbook.llm.license_templates import TEMPLATES
 from rollbook.sources.filesystem import literal_path
 from rollbook.sources.tables import spread_if_small, table_path
@@ -103,12 +98,13 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What removing every repeat of 100 bytes takes from each document, and what it leaves."""
     marked = repeats.mark_repeats(_documents(spark, sf_dir), min_bytes=100)
+    kept = F.coalesce(repeats.bytes_outside("text", F.col("repeats")), F.lit(b""))
     return marked.select(
         "doc_id",
         F.expr("bigint(zeroifnull(octet_length(text))) AS n_bytes"),
         F.expr("aggregate(repeats, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
         F.expr("bigint(size(repeats)) AS n_spans"),
-        _sha256(repeats.bytes_outside("text", F.col("repeats"))).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
     )
 
 
@@ -150,18 +146,9 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of their decoding."""
     file = word_tokenizer_file(tokenizer_dir)
-    return token_digests(bpe.encode(_documents(spark, sf_dir), file), file)
-
-
-def token_digests(encoded: DataFrame, tokenizer_file: str, *further: str) -> DataFrame:
-    """Digests by which another run can be compared with this one, and ``further`` columns."""
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        _sha256(bpe.decode("token_ids", tokenizer_file)).alias("decoded_sha256"),
-        *further,
-    )
+    digests = bpe.round_trip("token_ids", file).alias("digests")
+    encoded = bpe.encode(_documents(spark, sf_dir), file)
+    return encoded.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,14 +172,3 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
-
-
-def _sha256(content: Column) -> Column:
-    return F.sha2(F.coalesce(content.cast("binary"), F.lit(b"")), 256)
-
-
-def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for ids, offsets in map(from_lists, batches):
-        ids = ids.astype("<i4", copy=False)
-        digests = [hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)]
-        yield pa.array(digests, pa.string())

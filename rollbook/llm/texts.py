@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import (
@@ -20,6 +20,7 @@ from rollbook.llm.arrays import (
     sums,
     true_runs,
 )
+from rollbook.session import use_small_arrow_batches
 
 _BLOCK_BYTES = 1 << 18
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -111,15 +112,19 @@ def rolling_hashes(data: bytes, length: int) -> np.ndarray:
     return hashes
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
+def text_blocks(column: pa.Array, limit: int = _BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """The texts of a binary column in blocks, each with the rows that it holds."""
     column = column.fill_null(b"")
-    for rows in bounded_slices(pc.binary_length(column).to_numpy() + 1, _BLOCK_BYTES):
+    for rows in bounded_slices(pc.binary_length(column).to_numpy() + 1, limit):
         yield rows, Texts(column[rows].to_pylist())
 
 
 def per_text(compute: Callable[[Texts], pa.Array], result_type: str, text: str = "text") -> Column:
-    """A column made block by block by a function that gives one value for each text."""
+    """A column made block by block by a function that gives one value for each text.
+
+    Spark sizes batches per session, not per function, so this keeps the session's batches small.
+    """
+    use_small_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

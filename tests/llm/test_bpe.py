@@ -9,14 +9,15 @@ import pytest
 from tokenizers import Tokenizer
 
 from rollbook.llm import bpe
-from rollbook.llm.chunk_encoder import ID_TYPE, ChunkEncoder, cut_chunks
+from rollbook.llm.chunk_encoder import ChunkEncoder, cut_chunks
 from rollbook.llm.texts import Texts
-from tests.llm.corpus import corpus, edited, odd_corpus, odd_rows, prose, untouched
+from tests.llm.corpus import corpus, document, edited, odd_corpus, odd_rows, prose, table, untouched
 from tests.support import bag
 
 AWKWARD = [
-    *("it's", "'ll", "İ", "ΣΑΣ", "é", "́", "한국어", "😀", "12", "...", "<|endoftext|>"),
-    *(" ", " ", " ", "  ", "\n", "\t", " ", "　", "\x00", "\x1c", "a ", "word ", "x" * 90),
+    *("it's", "'ll", "İ", "ΣΑΣ", "é", "́", "한국어", "😀"),
+    *("12", "...", "\x7f", "<|endoftext|>"),
+    *(" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x00", "\x1c", "a ", "word ", "x" * 90),
 ]
 
 
@@ -42,7 +43,7 @@ def test_joins_are_mended_wherever_they_fall(file):
     assert len(tokens) > 4 * len(texts)
     for text, joined in zip(texts, encoder.join(chunks, tokens), strict=True):
         wanted = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(joined, ID_TYPE).tolist() == wanted
+        assert np.frombuffer(joined, encoder.id_type).tolist() == wanted
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
@@ -62,8 +63,9 @@ def test_shared_chunks_are_not_encoded_again(spark, file, monkeypatch):
 
     monkeypatch.setattr(bpe, "ChunkEncoder", Counting)
     texts = [edited(prose(0, 3_000, "cc"), seed, seed % 2) for seed in range(40)]
-    assert_equals_the_library(bpe.encode(corpus(spark, texts), file), file)
-    assert 0 < encoded_bytes.value < sum(map(len, texts)) / 3
+    rows = [*map(document, range(40), texts), *[document(40, prose(1, 3_000))] * 40]
+    assert_equals_the_library(bpe.encode(table(spark, rows), file), file)
+    assert 0 < encoded_bytes.value < sum(n_chars for *_, n_chars in rows) / 3
 
 
 def test_odd_rows_come_back_with_their_tokens(spark, file):
