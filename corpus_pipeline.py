@@ -39,7 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated ones included, its token ids and their digests."""
     file = queries.word_tokenizer_file()
-    return queries.token_digests(bpe.encode(docs, file), file, "source", "token_ids")
+    tokens = bpe.round_trip("token_ids", file, keep_ids=True).alias("tokens")
+    encoded = bpe.encode(docs, file).select("doc_id", "source", tokens)
+    return encoded.select("doc_id", "tokens.*", "source")
 
 
 STAGES = [
