@@ -89,7 +89,8 @@ class _Grower:
         allowed = np.tile([-np.inf, np.inf], (len(values), 1))
         for node in range(len(values) // 2):
             rows, children = np.flatnonzero(node_of == node), [2 * node + 1, 2 * node + 2]
-            node_of[rows], values[children], allowed[children] = children[0], values[node], allowed[node]
+            node_of[rows] = children[0]
+            values[children], allowed[children] = values[node], allowed[node]
             if split := self._best_split(rows, gradients[:, rows], allowed[node]):
                 feature, last_bin, values[children] = split
                 features[node], thresholds[node] = feature, self._edges[feature, last_bin]
@@ -104,7 +105,7 @@ class _Grower:
     ) -> tuple[int, int, np.ndarray] | None:
         """The feature, the last bin that goes left and the two values that lower the loss most."""
         bins = self._bins[:, rows]
-        left = np.array([[np.bincount(b, part, _BINS) for b in bins] for part in gradients]).cumsum(2)
+        left = np.cumsum([[np.bincount(b, part, _BINS) for b in bins] for part in gradients], 2)
         slope, curvature, count = np.stack([left, left[..., -1:] - left], axis=1)
         values = np.clip(slope / (curvature + _L2), *allowed)
         gains = (values * (slope - 0.5 * (curvature + _L2) * values)).sum(axis=0)

@@ -32,6 +32,9 @@ _MAX_SHIFT = 6
 # Templates are broadcast, so their size is bounded.
 _MAX_TEMPLATE_WORDS = 1_000_000
 
+_DOCUMENT = ("doc_id", "variant", "n_words")
+_PAIRING = (*_DOCUMENT, "template", "template_length")
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -107,23 +110,15 @@ def _hits(documents: DataFrame, index: _TemplateIndex) -> DataFrame:
         "hashed.words",
         "posexplode(concat(array(0L), hashed.grams)) AS (gram_no, gram)",
     )
+    carried = f"slice(words, greatest(place, 0) + 1, gram_length + {_MAX_SHIFT})"
     return (
         grams.join(F.broadcast(index.grams(documents.sparkSession)), "gram", "left")
         .where("template IS NOT NULL OR gram_no = 0")
         .withColumn("place", F.expr(f"(gram_no - 1) DIV {len(index.gram_lengths)}"))
-        .withColumns(
-            {
-                "n_words": F.size("words").cast("bigint"),
-                "words": F.expr(f"slice(words, greatest(place, 0) + 1, gram_length + {_MAX_SHIFT})"),
-            }
-        )
+        .withColumns({"n_words": F.size("words").cast("bigint"), "words": F.expr(carried)})
     )
 
 
-_DOCUMENT = ("doc_id", "variant", "n_words")
-_PAIRING = (*_DOCUMENT, "template", "template_length")
-
-
 def _vote(hits: DataFrame) -> DataFrame:
     """The votes of each diagonal. One shuffle by document serves this and all later steps."""
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")

@@ -81,7 +81,8 @@ def _feature_rows(statistics: Statistics) -> np.ndarray:
 
 
 def _feature_lists(texts: Texts) -> pa.Array:
-    return to_lists(_feature_rows(measure(texts)).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+    offsets = np.arange(len(texts) + 1) * len(FEATURES)
+    return to_lists(_feature_rows(measure(texts)).ravel(), offsets)
 
 
 def _judge(trees: Forest, texts: Texts) -> pa.Array:

@@ -81,7 +81,7 @@ def odd_rows():
         document(7, prose(70, 40)),
         document(7, prose(71, 40)),
         document(None, prose(8, 40), source=None),
-        document(-9, "Ünï çödé\x00 😀 ΣΑΣ İ é MIT license"),
+        document(-9, "Ünï\u00a0çödé\x00 😀 ΣΑΣ İ e\u0301 MIT license"),
     ]
 
 

@@ -17,7 +17,7 @@ def words_of(text):
 
 def test_every_place_of_a_name_is_found(spark):
     rng = random.Random(1)
-    parts = ["MIT", "license", "License", "general", "public", "mité", " ", " ", "-", "_", "\n", "."]
+    parts = ["MIT", "license", "License", "general", "public", "mité", *"  -_\n."]
     texts = [rng.choice(["", " "]).join(rng.choices(parts, k=no)) for no in range(150)]
     found = scan_licenses(corpus(spark, texts), NAMES).collect()
     assert len(found) == len(texts)

@@ -42,7 +42,7 @@ def trees(spark):
 
 def test_counts_agree_with_plain_python(spark, trees):
     rng = random.Random(0)
-    parts = ["a ", "a ", "b ", "\n", "\n", "\r", "\x0c", "é", "😀", " ", "\x1c", "#", "<|"]
+    parts = ["a ", "a ", "b ", "\n", "\n", "\r", "\x0c", "é", "😀", "\u00a0", "\x1c", "#", "<|"]
     texts = ["".join(rng.choices(parts[: 3 + no % 11], k=no)) for no in range(300)]
     judged = apply_quality_rules(corpus(spark, texts), trees)
     wanted = [(no, *counts(text)) for no, text in enumerate(texts)]
@@ -97,7 +97,8 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_the_scorer_tells_unseen_junk_from_prose_without_any_label(spark):
     scorer = fit_quality_scorer(corpus(spark, examples(range(800))), max_examples=400)
-    assert mapping(score_quality(corpus(spark, UNSEEN), scorer), "doc_id", "kept") == UNSEEN_VERDICTS
+    scored = score_quality(corpus(spark, UNSEEN), scorer)
+    assert mapping(scored, "doc_id", "kept") == UNSEEN_VERDICTS
 
 
 def test_the_scorer_on_odd_rows(spark):

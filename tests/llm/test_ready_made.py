@@ -57,7 +57,7 @@ def test_license_scan_counts_the_three_names(spark, tiny_tables, texts):
     assert len(found) == len(texts)
     for row in found:
         words = test_licenses.words_of(texts[row.doc_id])
-        runs = [(no, " ".join(words[no : no + n])) for n in (2, 3) for no in range(len(words) - n + 1)]
+        runs = [(no, " ".join(words[no : no + n])) for n in (2, 3) for no in range(len(words))]
         places = {no: names[run] for no, run in runs if run in names}
         bounds = min(places, default=None), max(places, default=None)
         assert row[1:6] == (len(words), len(places), *bounds, ",".join(sorted({*places.values()})))
@@ -115,13 +115,16 @@ def write_corpus(folder, documents, labels):
 
 
 def stage_results(spark, docs, folder):
-    return [docs := scratch_table(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES]
+    for _, stage in corpus_pipeline.STAGES:
+        docs = scratch_table(stage(spark, docs, folder))
+        yield docs
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     passage = prose(999, 60, "bb")
     texts = {no: prose(no, 150) + " grumpwit" * (no % 4 == 0) for no in range(100)}
-    texts |= {100: texts[1], 101: edited(texts[2], 0, 1), 102: f"A{passage}", 103: f"{prose(103, 99)}{passage}"}
+    texts |= {100: texts[1], 101: edited(texts[2], 0, 1)}
+    texts |= {102: f"A{passage}", 103: prose(103, 99) + passage}
     rows = [document(no, text, source=f"s{no % 3}") for no, text in texts.items()]
     folder = write_corpus(tmp_path, rows, [(no, 1, int(no % 4 == 0)) for no in range(80)])
     documents = queries.read_corpus_table(spark, folder, "documents")

@@ -54,7 +54,8 @@ def test_copies_shared_passages_and_periods_agree_with_brute_force(spark, tasks)
     base, passage = prose(0, 500, "cc"), prose(1, 40)
     texts = [edited(base, seed % 120, seed % 6) for seed in range(150)]
     texts += [prose(seed, 30) + passage[seed % 7 :] + prose(seed % 9, 30) for seed in range(2, 200)]
-    texts += ["ab" * 3_000, "ba" * 60, "z" * 100, "y" * 101, passage[:99], passage[:100], passage * 3]
+    texts += ["ab" * 3_000, "ba" * 60, "z" * 100, "y" * 101]
+    texts += [passage[:99], passage[:100], passage * 3]
     random.Random(0).shuffle(texts)
     with temporary_settings(spark, tasks):
         assert found_spans(corpus(spark, texts), 100) == brute_force(texts, 100)

@@ -18,7 +18,8 @@ def vectors(spark, rows):
 def brute_force(queries, rows, k):
     wanted = []
     for query_id, query in queries:
-        scored = [(-sum(map(int.__mul__, query, vector)), no) for no, vector in rows if no != query_id]
+        others = [row for row in rows if row[0] != query_id]
+        scored = [(-sum(map(int.__mul__, query, vector)), no) for no, vector in others]
         ranked = enumerate(sorted(scored)[:k], 1)
         wanted += [(query_id, rank, no, -negated) for rank, (negated, no) in ranked]
     return bag(wanted)
