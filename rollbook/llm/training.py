@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.errors import require_range
+from rollbook.sources.scratch import scratch_table, working_tables
 
 MOST_EXAMPLES = 1_000_000
 
 
+def hashed_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_examples: int
 ) -> DataFrame:
@@ -22,22 +28,25 @@ def labelled_sample(
     shuffled. Copies of one text count once.
     """
     require_range("max_examples", max_examples, 1, MOST_EXAMPLES)
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col(label).cast("boolean").cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    with working_tables(documents.sparkSession) as store:
+        usable, draw = store(usable), hashed_draw("doc_id")
+        # Only draws low enough to have a chance leave their task.
+        lucky = usable.where(draw * usable.count() < 2 * max_examples + 100)
+        chosen = scratch_table(lucky.orderBy(draw, "doc_id").limit(max_examples))
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.select("text", "label").distinct()
 
 
 def collect_examples(sample: DataFrame, max_examples: int, *columns: Column | str) -> pa.Table:
     """Some columns of at most ``max_examples`` sampled rows, in an order that reruns repeat."""
-    drawn = sample.select(F.xxhash64(*sample.columns).alias("_draw"), *columns)
+    drawn = sample.select(hashed_draw(*sample.columns).alias("_draw"), *columns)
     return drawn.orderBy("_draw").limit(max_examples).toArrow()
 
 

@@ -14,14 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.errors import require_range
 from rollbook.llm.arrays import from_lists, owners_of, scramble, sigmoid, sums, to_lists, to_struct
 from rollbook.llm.frames import with_results
 from rollbook.llm.text_statistics import Statistics, measure
 from rollbook.llm.texts import NOT_SPACE, Texts, Words, per_text
-from rollbook.llm.training import MOST_EXAMPLES, Adam, collect_examples
+from rollbook.llm.training import MOST_EXAMPLES, Adam, collect_examples, hashed_draw
 
 # A labeller gives 1 for a good text, -1 for a bad one and 0 to abstain.
 Labeller = Callable[[Statistics], np.ndarray]
@@ -37,7 +36,9 @@ LABELLERS: Mapping[str, Labeller] = {
     "poor_vocabulary": lambda s: -1 * (s["distinct_share"] < 0.15),
     "no_sentences": lambda s: -1 * ((s["sentence_line_share"] < 0.3) & (s["n_words"] >= 30)),
     "plain_sentences": lambda s: (
-        (s["sentence_line_share"] > 0.6) & (s["symbols_per_word"] < 0.02) & (s["repeat_share"] < 0.5)
+        (s["sentence_line_share"] > 0.6)
+        & (s["symbols_per_word"] < 0.02)
+        & (s["repeat_share"] < 0.5)
     ),
     "varied_words": lambda s: (
         (s["distinct_share"] > 0.25) & (s["stutter_share"] < 0.1) & (s["letter_share"] > 0.92)
@@ -84,7 +85,7 @@ def fit_quality_scorer(
     counts = patterns["count"].to_numpy()
     accuracies = estimate_accuracies(_vote_rows(patterns["votes"], rules), counts)
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(int(counts.sum()), 1)))
+    draw = hashed_draw("doc_id", "text") * int(counts.sum())
     sample = documents.where(draw < max_examples).select("text").distinct()
     described = per_text(
         partial(_describe, rules), "votes array<tinyint>, buckets array<int>, values array<float>"
