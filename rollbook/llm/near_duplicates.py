@@ -7,6 +7,8 @@ A group of n near copies has up to n² links, but n - 1 of them are enough to ho
 the search goes in passes. In each, a node proposes only its nearest few partners outside its
 component. A node that had no more than that is done; the others try again with a larger quota,
 until no bucket has two components left. No candidate is ever given up for being one too many.
+
+Aggregates are stored before they are joined back, since only then can Spark split a crowded key.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def group_near_duplicates(
         )
         nodes = sketched.withColumnRenamed("row_no", "node").join(sets, "node", "semi")
         components = _LinkSearch(nodes, texts, similarity, block_nodes, store).components()
-        return scratch_table(_name_groups(sketched, sets, components))
+        return scratch_table(_name_groups(sketched, _with_component(sets, components), store))
 
 
 def drop_near_duplicates(
@@ -98,19 +100,19 @@ class _LinkSearch:
     def components(self) -> DataFrame:
         """Each ``node`` that has a link, with its ``component``."""
         members = self._entries.selectExpr(
-            "band", "node", "node AS component", "false AS is_major", "count AS n_minor", "0 AS n_major"
+            *("band", "node", "node AS component", "false AS is_major"),
+            *("count AS n_minor", "0 AS n_major"),
         )
-        links, quota = None, 1
-        while True:
-            proposals, unfinished = self._propose(members, quota, across_blocks=links is not None)
-            confirmed = self._store(self._confirm(proposals))
-            if links is None or not confirmed.isEmpty():
-                links = confirmed if links is None else links.union(confirmed)
-                components = self._store(_connect(links))
-            members = self._store(self._still_apart(unfinished, components))
-            if members.isEmpty():
-                return components
+        pairs, unfinished = self._propose(members, quota := 1, across_blocks=False)
+        links = self._store(self._confirm(pairs))
+        components, unfinished = self._store(_connect(links)), self._with_enough_shared(unfinished)
+        while not (members := self._store(self._still_apart(unfinished, components))).isEmpty():
             quota *= _QUOTA_GROWTH
+            pairs, unfinished = self._propose(members, quota, across_blocks=True)
+            if not (confirmed := self._store(self._confirm(pairs))).isEmpty():
+                links = links.union(confirmed)
+                components = self._store(_connect(links))
+        return components
 
     def _propose(
         self, members: DataFrame, quota: int, across_blocks: bool
@@ -136,7 +138,9 @@ class _LinkSearch:
             blocked.join(self._nodes.drop("text"), "node")
             .withColumn("other", F.expr(f"explode({met})" if across_blocks else "block"))
             .selectExpr(
-                *("band", "least(block, other) AS low_block", "greatest(block, other) AS high_block"),
+                "band",
+                "least(block, other) AS low_block",
+                "greatest(block, other) AS high_block",
                 *("block", "node", "component", "n_shingles", "odd_sketch", "set_parity"),
             )
         )
@@ -172,10 +176,28 @@ class _LinkSearch:
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return both.where(are_near("text_a", "text_b")).select("a", "b")
 
+    def _with_enough_shared(self, nodes: DataFrame) -> DataFrame:
+        """Those of the nodes that all the others together share enough shingles with for a link.
+
+        This empties the buckets that mere boilerplate has crowded, without comparing any pair.
+        """
+        rule, texts = self._rule, self._nodes.join(nodes.distinct(), "node", "semi")
+        shingles = per_text(lambda block: to_lists(*rule.shingle_hashes(block)), "array<bigint>")
+        unshared = (
+            texts.select("node", F.explode(shingles).alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .count()
+        )
+        enough = f"100 * (n_shingles - zeroifnull(count)) >= {rule.percent} * n_shingles"
+        return self._store(texts.join(unshared, "node", "left").where(enough).select("node"))
+
     def _still_apart(self, unfinished: DataFrame, components: DataFrame) -> DataFrame:
         """The unfinished members of buckets in which such members lie in several components."""
         members = self._entries.join(_with_component(unfinished.distinct(), components), "node")
-        buckets = (
+        buckets = self._store(
             members.groupBy("band", "component")
             .count()
             .groupBy("band")
@@ -202,10 +224,9 @@ def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "variant")
 
 
-def _name_groups(sketched: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _name_groups(sketched: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     """Give each document the id of the most senior one in its component."""
-    sets = _with_component(sets, components)
-    seniors = sets.groupBy("component").agg(F.min("senior").alias("senior"))
+    seniors = store(sets.groupBy("component").agg(F.min("senior").alias("senior")))
     named = sketched.join(sets.drop("senior").join(seniors, "component"), _SET, "left")
     senior = F.coalesce("senior", _seniority())
     return named.select(

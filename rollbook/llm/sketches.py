@@ -73,14 +73,17 @@ class Similarity:
         """Whether two sets whose sizes add up to ``n_together`` may differ in so many shingles."""
         return n_different * (100 + self.percent) <= n_together * (100 - self.percent)
 
-    def sketch(self, texts: Texts) -> pa.Array:
-        """For each text, the fields of ``SKETCH``; the two set numbers are a digest of its set."""
+    def shingle_hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's distinct shingles, and their offsets."""
         words = Words(texts.lower(), NOT_SPACE)
         remaining = words.remaining()
         whole = remaining >= np.minimum(words.counts, self.shingle_words).repeat(words.counts)
         hashes = gram_hashes(words.hashes(), remaining, self.shingle_words)[whole]
-        shingles, offsets = distinct(hashes, offsets_of(sums(whole, words.offsets)))
+        return distinct(hashes, offsets_of(sums(whole, words.offsets)))
 
+    def sketch(self, texts: Texts) -> pa.Array:
+        """For each text, the fields of ``SKETCH``; the two set numbers are a digest of its set."""
+        shingles, offsets = self.shingle_hashes(texts)
         samples = _min_hashes(shingles, offsets)
         n_bands, length = self.banding()
         bands = samples[:, : n_bands * length].reshape(-1, length).sum(axis=1)

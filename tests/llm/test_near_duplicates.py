@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rollbook.llm import near_duplicates
 from rollbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from rollbook.llm.sketches import Similarity, estimate_similarity
 from rollbook.llm.texts import Texts
@@ -47,7 +48,8 @@ def families():
     for centre in (prose(2, 400), edited(prose(2, 400), 0, 8)):
         texts += [f"{centre} end{no}" for no in range(40)]
     texts += [prose(3, 50)] * 30 + [prose(3, 50).upper(), *(prose(no, 30) for no in range(4, 40))]
-    texts += [None, None, "", " ", "a", "A", "a b", "a\tb", "b a", "a a a a a", "a a a a a a", "É", "é"]
+    texts += [None, None, "", " ", "a", "A", "a b", "a\tb", "b a"]
+    texts += ["a a a a a", "a a a a a a", "É", "é"]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -59,6 +61,23 @@ def test_groups_equal_those_from_all_pairs(spark, length, percent, block_nodes):
     assert bag(found.drop("variant")) == brute_force(texts, length, percent)
 
 
+def test_a_crowd_of_copies_or_of_boilerplate_is_never_compared_across_blocks(
+    spark, any_group_size, monkeypatch
+):
+    passes, propose = [], near_duplicates._LinkSearch._propose
+
+    def counted(*arguments, across_blocks):
+        passes.append(across_blocks)
+        return propose(*arguments, across_blocks)
+
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_propose", counted)
+    texts = [f"{prose(0, 200)} copy{no}" for no in range(200)]
+    texts += [f"{prose(1, 150)} {prose(no, 50)}" for no in range(200, 400)]
+    found = group_near_duplicates(corpus(spark, texts), block_nodes=8)
+    assert bag(found, "component_id") == bag(zip([0] * 200 + list(range(200, 400))))
+    assert passes == [False]
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{no}" for no in range(2_001)]
     texts = [" ".join(words[:1_700]), " ".join(words[:2_000]), " ".join(words[300:])]
