@@ -1,9 +1,9 @@
 """Mixing sources to target weights, exact to the word, in Spark SQL alone.
 
 A source gives its budget in whole epochs and one partial epoch. For that one, documents get
-hash-random keys and are taken in key order until the budget is spent. Keys are uniform, so equal
-key ranges hold about equally many documents, however large a source is. Prefix sums over the
-ranges' totals find the range in which the budget ends, and a sort of that range finds the
+hash-random keys and are taken in key order until the budget is spent. Keys are uniform, so a source
+of n documents falls into √n equal key ranges of about √n each, however large it is. Prefix sums
+over the ranges' totals find the range in which the budget ends, and a sort of that range finds the
 document. What remains is one cut per source, so texts are never sorted.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidRequest, require_range
 from rollbook.llm.frames import unused_name, with_match, with_results
 from rollbook.operators.ordering import OrderedGroups
-from rollbook.session import max_group_rows
 from rollbook.sources.scratch import Store, scratch_table, working_tables
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -89,7 +88,8 @@ def mix(
     def shortened(left: Column) -> dict[str, Column]:
         n_words = left.cast("int")
         words = F.slice(F.split("text", _AFTER_A_WORD, n_words + 1), 1, n_words)
-        return {"text": F.when(left < F.col(size), F.array_join(words, "")).otherwise(F.col("text"))}
+        beginning = F.when(left < F.col(size), F.array_join(words, ""))
+        return {"text": F.coalesce(beginning, "text")}
 
     return with_results(planned, words_left, shortened).drop(size, taken)
 
@@ -128,10 +128,8 @@ def _cuts(
         ranged = sized.join(budgets, "group").withColumn("range", F.expr("key DIV range_width"))
         last_range = store(_where_it_ends(ranged, "range").select("group", "range", "rest"))
         last_key = _where_it_ends(ranged.drop("rest").join(last_range, ["group", "range"]), "key")
-        cuts = budgets.join(last_key.selectExpr("group", "key", "rest DIV n AS words"), "group", "left")
-        return scratch_table(
-            cuts.select("group.source", "source_size", "target", "epochs", "key", "words")
-        )
+        ends = last_key.selectExpr("group", "key", "rest DIV n AS words")
+        return scratch_table(budgets.drop("rest", "range_width").join(ends, "group", "left"))
 
 
 def _budgets(
@@ -147,7 +145,6 @@ def _budgets(
     )
     (all_words,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
     words, weight = _open_share(sources.where("weight > 0"), total_share * all_words)
-    rows_per_range = max_group_rows(sized.sparkSession)
     return (
         sources.withColumn("target", F.least("cap", F.col("weight") * words / weight))
         .withColumn("budget", F.round("target").cast("bigint"))
@@ -155,7 +152,7 @@ def _budgets(
             *("group", "source_size", "target"),
             "budget DIV greatest(source_size, 1) AS epochs",
             "budget % greatest(source_size, 1) AS rest",
-            f"{_LARGEST_KEY} DIV (n_rows DIV {rows_per_range} + 64) + 1 AS range_width",
+            f"{_LARGEST_KEY} DIV ceil(sqrt(n_rows)) + 1 AS range_width",
         )
     )
 
