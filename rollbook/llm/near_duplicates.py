@@ -27,6 +27,7 @@ from rollbook.llm.sketch_tiles import PROPOSALS, TILE, propose_partners
 from rollbook.llm.sketches import SKETCH, Similarity
 from rollbook.llm.texts import per_text
 from rollbook.operators.components import connected_components
+from rollbook.operators.fan_out import join_documents
 from rollbook.sources.scratch import Store, scratch_table, working_tables
 
 _SET = ["set_high", "set_low"]
@@ -103,7 +104,8 @@ class _LinkSearch:
             *("band", "node", "node AS component", "false AS is_major"),
             *("count AS n_minor", "0 AS n_major"),
         )
-        pairs, unfinished = self._propose(members, quota := 1, across_blocks=False)
+        quota = 1
+        pairs, unfinished = self._propose(members, quota, across_blocks=False)
         links = self._store(self._confirm(pairs))
         components, unfinished = self._store(_connect(links)), self._with_enough_shared(unfinished)
         while not (members := self._store(self._still_apart(unfinished, components))).isEmpty():
@@ -173,7 +175,8 @@ class _LinkSearch:
                 yield pa.array([holds(a.as_py(), b.as_py()) for a, b in texts], pa.bool_())
 
         texts = self._nodes.select("node", "text")
-        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        one = join_documents(texts.toDF("a", "text_a"), self._store(pairs), "a")
+        both = one.join(texts.toDF("b", "text_b"), "b")
         return both.where(are_near("text_a", "text_b")).select("a", "b")
 
     def _with_enough_shared(self, nodes: DataFrame) -> DataFrame:
