@@ -13,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.errors import require_range
 from rollbook.llm.arrays import to_struct
 from rollbook.llm.frames import with_results
 from rollbook.llm.texts import Texts, text_blocks
+from rollbook.llm.training import hashed_draw
 
 UNDETERMINED = "und"
 _EXCERPT_CHARS = 256
+_DRAWN_PER_EXCERPT = 4
 # Dictionaries are broadcast, so their number is bounded.
 _MAX_LANGUAGES = 500
 # A long text soon matches itself better than any dictionary, so it is compressed in parts.
@@ -45,18 +47,22 @@ def fit_dictionaries(documents: DataFrame, excerpts_per_language: int = 400) ->
     require_range("excerpts_per_language", excerpts_per_language, 1, 1_000)
     labelled = documents.where(F.isnotnull("lang"))
     by_frequency = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    parts: dict[str, list[bytes]] = {lang: [] for lang, _ in by_frequency.take(_MAX_LANGUAGES + 1)}
-    require_range("the number of languages", len(parts), 0, _MAX_LANGUAGES)
-
+    counts = dict(by_frequency.take(_MAX_LANGUAGES + 1))
+    require_range("the number of languages", len(counts), 0, _MAX_LANGUAGES)
+    if not counts:
+        return {}
+
+    # Only draws low enough to have a chance leave their task, however common a language is.
+    drawn = _DRAWN_PER_EXCERPT * excerpts_per_language
+    chances = F.map_from_arrays(F.lit(list(counts)), F.lit([drawn / n for n in counts.values()]))
+    draw = hashed_draw("text")
     start = f"int(1 + pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
-    excerpts = labelled.where(F.col("text").rlike(_LETTER.pattern)).selectExpr(
-        "lang", "xxhash64(text) AS draw", f"binary(substring(text, {start}, {_EXCERPT_CHARS}))"
-    )
-    choice = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = excerpts.withColumn("choice", choice).where(F.col("choice") <= excerpts_per_language)
-    for lang, _, excerpt, _ in sorted(chosen.distinct().collect()):
-        parts[lang].append(_plain(excerpt.decode(errors="replace")))
-    return {lang: b"".join(some) for lang, some in parts.items() if some}
+    excerpt = F.expr(f"binary(substring(text, {start}, {_EXCERPT_CHARS}))")
+    lucky = labelled.where((draw < chances[F.col("lang")]) & F.col("text").rlike(_LETTER.pattern))
+    parts: dict[str, list[bytes]] = {lang: [] for lang in counts}
+    for lang, _, content in sorted(lucky.select("lang", draw, excerpt).distinct().collect()):
+        parts[lang].append(_plain(content.decode(errors="replace")))
+    return {lang: b"".join(some[:excerpts_per_language]) for lang, some in parts.items() if some}
 
 
 def identify_language(
