@@ -33,8 +33,8 @@ _WINDOWS_PER_STEP = 1 << 16
 
 
 def anchor_runs(window: int, texts: Texts) -> pa.Array:
-    """For each text, the runs of windows that share an anchor, and how often a run holds it."""
-    starts, anchors = _anchor_changes(texts.data, window)
+    """For each text, the runs of windows that share an anchor, and how often a run may hold it."""
+    starts, anchors, occurrences = map(np.concatenate, _anchor_changes(texts.data, window))
     # The buffer is searched as a whole; each text takes the changes among its own windows.
     firsts, ends = texts.offsets[:-1], texts.offsets[1:] - window
     first_change = np.searchsorted(starts, firsts, "right") - 1
@@ -47,18 +47,20 @@ def anchor_runs(window: int, texts: Texts) -> pa.Array:
         anchor=anchors[opening].view(np.int64),
         start=np.maximum(starts[opening] - firsts[text], 0).astype(np.int32),
         stop=(stops - firsts[text]).astype(np.int32),
-        occurrences=np.diff(runs).astype(np.int32),
+        occurrences=sums(occurrences[changes], runs, np.int32),
     )
     offsets = np.searchsorted(text, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), fields)
 
 
-def _anchor_changes(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor lies elsewhere than that of the window before, and its hash."""
+def _anchor_changes(data: bytes, window: int) -> tuple[list[np.ndarray], ...]:
+    """Step by step, the windows at which the anchor changes, its hash, and at how many places it
+    is chosen until the next change."""
     anchor_bytes = min(window, max(8, min(32, window // 3)))
     choices = window - anchor_bytes + 1
     place_mask = np.uint64(2 * _WINDOWS_PER_STEP - 1)
-    starts, anchors, last_place = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], -1
+    starts, anchors, occurrences = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
+    last_place = -1
     for base in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
         hashes = rolling_hashes(data[base : base + _WINDOWS_PER_STEP + window - 1], anchor_bytes)
         # With the place in the low bits, a running minimum tells where the leftmost least lies.
@@ -70,9 +72,12 @@ def _anchor_changes(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
         places = (least & place_mask).view(np.int64)
         changes = np.flatnonzero(np.diff(places, prepend=last_place - base))
         last_place = base + places[-1]
-        starts.append(base + changes)
-        anchors.append(hashes[places[changes]])
-    return np.concatenate(starts), np.concatenate(anchors)
+        chosen = hashes[places[changes]]
+        runs = equal_runs(chosen)
+        starts.append(base + changes[runs[:-1]])
+        anchors.append(chosen[runs[:-1]])
+        occurrences.append(np.diff(runs))
+    return starts, anchors, occurrences
 
 
 def cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
