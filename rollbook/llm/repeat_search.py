@@ -7,11 +7,11 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
 from rollbook.llm.arrays import (
     bounded_slices,
     equal_runs,
-    is_repeated,
     offsets_of,
     ranges,
     split_at,
@@ -23,10 +23,15 @@ from rollbook.llm.texts import Texts, rolling_hashes, text_blocks
 
 ANCHOR_RUNS = "array<struct<anchor: bigint, start: int, stop: int, occurrences: int>>"
 PIECES = "home_doc bigint, home_tile int, doc bigint, variant bigint, start int, piece binary"
-VERDICTS = "doc bigint, variant bigint, start int, stop int, unsettled binary"
+RANGES = "doc bigint, variant bigint, start int, stop int"
+VERDICTS = f"{RANGES}, unsettled binary"
+PARCELS = "bucket bigint, parcel binary"
+_PLACE = ("doc", "variant", "start")
+_SIGHTING = np.dtype([("digest", "<i8", 2), ("doc", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 
 LONGEST_WINDOW = 2_048
 PIECE_WINDOWS = 1_024
+WINDOWS_PER_BUCKET = 1 << 19
 _LANE_BYTES = 8_192
 _BYTES_PER_SORT = 3 << 20
 _WINDOWS_PER_STEP = 1 << 16
@@ -112,8 +117,8 @@ def cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 def judge_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated and the unsettled ranges of pieces that are sorted by home, then by place.
 
-    A window is unsettled if it is first in its suffix array while an equal one may lie in another:
-    its home goes on beyond this batch, or it shares its hash with such a window in the batch.
+    Where a home needs several suffix arrays, their first windows are compared by digest. Those
+    that are still first stay unsettled if their home may go on beyond this batch.
     """
     for batch in batches:
         pieces = _Pieces(batch, window)
@@ -126,21 +131,60 @@ def judge_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         for some in bounded_slices(lane_bytes, lane_bytes.sum() // n_sorts + _LANE_BYTES):
             chosen = placed[lane_offsets[some.start] : lane_offsets[some.stop]]
             is_repeat[pieces.repeated_windows(chosen, lane_bytes[some])] = True
+        leaders = pieces.windows(is_split)
+        leaders = leaders[~is_repeat[leaders]]
+        is_repeat[leaders[_later_equals(pieces.digests(leaders))]] = True
         yield pieces.verdicts(np.flatnonzero(is_repeat), with_bytes=False)
+        unsettled = pieces.windows(pieces.at_edge())
+        yield pieces.verdicts(unsettled[~is_repeat[unsettled]], with_bytes=True)
 
-        is_open = pieces.at_edge()
-        split, unsettled = (pieces.windows(flags) for flags in (is_split & ~is_open, is_open))
-        split = split[~is_repeat[split]]
-        twins = split[is_repeated(pieces.hashes(split))]
-        unsettled = np.sort(np.concatenate([unsettled[~is_repeat[unsettled]], twins]))
-        yield pieces.verdicts(unsettled, with_bytes=True)
+
+def deal_unsettled(
+    window: int, n_buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The digest and place of every unsettled window, packed in one parcel for each bucket."""
+    for batch in batches:
+        counts = batch["stop"].to_numpy() - batch["start"].to_numpy() - window + 1
+        for some in bounded_slices(counts, WINDOWS_PER_BUCKET):
+            runs, sightings = batch[some], np.empty(counts[some].sum(), _SIGHTING)
+            sightings["digest"] = _digests(runs["unsettled"].to_pylist(), window)
+            sightings["start"] = ranges(runs["start"].to_numpy(), counts[some])
+            for name in ("doc", "variant"):
+                sightings[name] = runs[name].to_numpy().repeat(counts[some])
+            buckets = sightings["digest"][:, 0] % n_buckets
+            order = np.argsort(buckets)
+            parts = np.split(order, equal_runs(buckets[order])[1:-1])
+            parcels = [sightings[part].tobytes() for part in parts]
+            yield pa.record_batch({"bucket": np.unique(buckets), "parcel": parcels})
+
+
+def settle_bucket(window: int, parcels: pa.Table) -> pa.Table:
+    """The byte ranges of the windows in one bucket that have an earlier equal."""
+    sightings = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _SIGHTING)
+    sightings = sightings[np.lexsort([sightings[name] for name in reversed(_PLACE)])]
+    # A repeated row shows one place twice, which is no repeat.
+    sightings = sightings[equal_runs(*(sightings[name] for name in _PLACE))[:-1]]
+    later = sightings[_later_equals(sightings["digest"])]
+    return pa.table({name: later[name] for name in _PLACE} | {"stop": later["start"] + window})
+
+
+def _digests(runs: list[bytes], window: int) -> np.ndarray:
+    """128 bits for each window of each run of bytes, as rows of two numbers."""
+    contents = (run[at : at + window] for run in runs for at in range(len(run) - window + 1))
+    return np.fromiter(map(xxh3_128_digest, contents), "S16").view(np.int64).reshape(-1, 2)
+
+
+def _later_equals(digests: np.ndarray) -> np.ndarray:
+    """The numbers of the rows that equal an earlier row."""
+    order = np.lexsort(digests.T)
+    return np.delete(order, equal_runs(*digests[order].T)[:-1])
 
 
 class _Pieces:
     """The distinct pieces of a batch, end to end. A window is named by where it starts in them."""
 
     def __init__(self, batch: pa.RecordBatch, window: int):
-        place = (batch[name].to_numpy() for name in ("doc", "variant", "start"))
+        place = (batch[name].to_numpy() for name in _PLACE)
         self._batch = batch = batch.take(equal_runs(*place)[:-1])
         self._window = window
         self._homes = equal_runs(batch["home_doc"].to_numpy(), batch["home_tile"].to_numpy())
@@ -177,12 +221,9 @@ class _Pieces:
         """All windows of some pieces."""
         return ranges(self.offsets[:-1][pieces], self.sizes[pieces] - self._window + 1)
 
-    def hashes(self, windows: np.ndarray) -> np.ndarray:
-        """The hashes of some ascending windows."""
-        firsts, counts = self._runs(windows)
-        data = b"".join(self._covered(firsts, counts))
-        starts = offsets_of(counts + self._window - 1)[:-1]
-        return rolling_hashes(data, self._window)[ranges(starts, counts)]
+    def digests(self, windows: np.ndarray) -> np.ndarray:
+        """The digests of some ascending windows."""
+        return _digests(self._covered(*self._runs(windows)), self._window)
 
     def repeated_windows(self, pieces: np.ndarray, lane_bytes: np.ndarray) -> np.ndarray:
         """Suffix-sort some lanes; equal windows are then neighbours, and all but one repeat."""

@@ -102,7 +102,7 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
             .mapInArrow(partial(search.judge_pieces, window), search.VERDICTS)
         )
         repeats = verdicts.where("unsettled IS NULL").select(*_KEY, "start", "stop")
-        return scratch_table(_merge(repeats.union(_across_arrays(verdicts, window, store))))
+        return scratch_table(_merge(repeats.union(_across_batches(verdicts, window))))
 
 
 def _candidates(texts: DataFrame, window: int, store: Store) -> DataFrame:
@@ -121,25 +121,20 @@ def _candidates(texts: DataFrame, window: int, store: Store) -> DataFrame:
         return store(by_document.agg(F.collect_set(run).alias("runs")))
 
 
-def _across_arrays(verdicts: DataFrame, window: int, store: Store) -> DataFrame:
-    """The unsettled windows that are first in their suffix array but not in the corpus."""
-    content = F.expr(f"substring(unsettled, shift + 1, {window})")
-    windows = (
-        verdicts.where("unsettled IS NOT NULL")
-        .withColumn("shift", F.expr(f"explode(sequence(0, stop - start - {window}))"))
-        .select(
-            F.xxhash64(content).alias("high"),
-            F.xxhash64(F.lit("low"), content).alias("low"),
-            F.struct(*_KEY, F.expr("start + shift AS start")).alias("place"),
-        )
-    )
-    firsts = windows.groupBy("high", "low").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("occurrences")
-    )
+def _across_batches(verdicts: DataFrame, window: int) -> DataFrame:
+    """The windows that are first in their batch of pieces but not in the corpus.
+
+    Equal digests meet in one bucket. There are enough buckets to keep each small, and even the
+    commonest window comes only once from each batch.
+    """
+    unsettled = verdicts.where("unsettled IS NOT NULL")
+    (n_windows,) = unsettled.selectExpr(f"zeroifnull(sum(stop - start - {window - 1}))").first()
+    n_tasks = int(verdicts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_tasks, n_windows // search.WINDOWS_PER_BUCKET + 1)
     return (
-        windows.join(store(firsts.where("occurrences > 1")), ["high", "low"])
-        .where("place > first_place")
-        .selectExpr("place.*", f"place.start + {window} AS stop")
+        unsettled.mapInArrow(partial(search.deal_unsettled, window, n_buckets), search.PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: search.settle_bucket(window, parcels), search.RANGES)
     )
 
 

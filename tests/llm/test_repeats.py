@@ -81,6 +81,13 @@ def test_a_document_without_an_id_comes_last(spark):
     assert mapping(cleaned, "doc_id", "text") == {None: "", 2**62: text}
 
 
+def test_a_repeated_row_is_one_document_even_if_its_copies_are_judged_apart(spark):
+    rows = [document(1, prose(1, 40))] * 100 + [document(2, prose(1, 40))]
+    with temporary_settings(spark, SMALL_TASKS):
+        cleaned = bag(remove_repeats(table(spark, rows)), "doc_id", "text")
+    assert cleaned == {(1, prose(1, 40)): 100, (2, ""): 1}
+
+
 def test_odd_rows_lose_only_what_repeats_within_them(spark):
     cleaned = remove_repeats(odd_corpus(spark))
     wanted = [(no, "x" if no == 5 else text) for no, text, *_ in odd_rows()]
