@@ -150,7 +150,7 @@ class _LinkSearch:
             "distance", "partner"
         )
         ranked = self._store(
-            tiled.repartition(*TILE)
+            tiled.repartitionByRange(*TILE)
             .sortWithinPartitions(*TILE, "block")
             .mapInArrow(partial(propose_partners, self._rule, quota + 1), PROPOSALS)
             .distinct()
