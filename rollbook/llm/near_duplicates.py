@@ -152,12 +152,13 @@ class _LinkSearch:
         ranked = self._store(
             tiled.repartitionByRange(*TILE)
             .sortWithinPartitions(*TILE, "block")
-            .mapInArrow(partial(propose_partners, self._rule, quota + 1), PROPOSALS)
-            .distinct()
+            .mapInArrow(partial(propose_partners, self._rule, quota), PROPOSALS)
+            .groupBy("node", "partner", "distance")
+            .agg(F.bool_or("has_more").alias("has_more"))
             .withColumn("choice", F.row_number().over(nearest_first))
             .where(F.col("choice") <= quota + 1)
         )
-        unfinished = ranked.where(F.col("choice") > quota).select("node")
+        unfinished = ranked.where(f"has_more OR choice > {quota}").select("node")
         if not across_blocks:
             unfinished = unfinished.union(blocked.where("minor_blocks > 1").select("node"))
         pairs = ranked.where(F.col("choice") <= quota).selectExpr(

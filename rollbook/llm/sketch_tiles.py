@@ -11,7 +11,7 @@ from rollbook.llm.arrays import bounded_slices, equal_runs, from_lists, ranges
 from rollbook.llm.sketches import ODD_SKETCH_WORDS, Similarity
 
 TILE = ("band", "low_block", "high_block")
-PROPOSALS = "node bigint, partner bigint, distance bigint"
+PROPOSALS = "node bigint, partner bigint, distance bigint, has_more boolean"
 _PAIRS_PER_STEP = 1 << 20
 _WORDS_PER_STEP = 1 << 16
 
@@ -20,7 +20,7 @@ def propose_partners(
     similarity: Similarity, most: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each member of each tile, its ``most`` nearest plausible partners with a smaller node
-    number and as many with a greater one, leaving out those of its own component.
+    number and as many with a greater one, outside its own component, and whether it has more.
 
     Rows are sorted by tile and block. A tile of two blocks pairs each member with the other block.
     """
@@ -104,7 +104,7 @@ def _nearest(a: np.ndarray, b: np.ndarray, distances: np.ndarray, most: int) ->
     # A pair that shares several bands comes from several tiles, but takes up one choice.
     order = order[equal_runs(node[order], partner[order])[:-1]]
     choices = equal_runs(node[order], (partner > node)[order])
-    best = order[ranges(choices[:-1], np.minimum(np.diff(choices), most))]
-    return pa.record_batch(
-        {"node": node[best], "partner": partner[best], "distance": distance[best]}
-    )
+    n_chosen = np.minimum(np.diff(choices), most)
+    best = order[ranges(choices[:-1], n_chosen)]
+    columns = {"node": node[best], "partner": partner[best], "distance": distance[best]}
+    return pa.record_batch(columns | {"has_more": (np.diff(choices) > most).repeat(n_chosen)})
