@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.rules import first_match
 from rollbook.ingest import manifests
+from rollbook.ingest.files import named_by
 from rollbook.ingest.pages import STATE_KEY
 from rollbook.operators.chains import follow_chains
 from rollbook.operators.leading import keep_first
@@ -32,9 +33,13 @@ def resume_points(
     ``outcome`` tells why that stopped: SKIP for a state already complete, COMPLETED on reaching
     the total, FETCH where no batch is listed, BATCH_ARTIFACT_INVALID (with the reason in
     ``detail``) or INVALID_COUNT. ``next_offset`` and ``records_written`` are the values there.
+    Only the files that lie beyond a checkpoint are hashed.
     """
     unfinished = checkpoints.where("status <> 'COMPLETED'")
-    links = checkpoint(_links(unfinished, _listed_batches(lines, files, store)))
+    ahead = unfinished.join(_listed_batches(lines), list(STATE_KEY))
+    ahead = checkpoint(ahead.where("position >= last_completed_offset"))
+    verified = manifests.with_artifact_verdict(ahead, named_by(files, ahead), store)
+    links = checkpoint(_links(unfinished, verified))
     visited = follow_chains(links, OrderedGroups(links, STATE_KEY))
     ends = visited.groupBy(*STATE_KEY).agg(
         F.max("position").alias("position"), F.count("*").alias("steps")
@@ -57,19 +62,20 @@ def resume_points(
     )
 
 
-def _listed_batches(lines: DataFrame, files: DataFrame, store: str) -> DataFrame:
+def _listed_batches(lines: DataFrame) -> DataFrame:
     """The first SUCCESS entry of each batch id, under the state and offset that the id spells."""
     listed = manifests.entries(lines).where("status = 'SUCCESS'")
     first = keep_first(listed, manifests.BATCH_KEY, ["line_id"])
     offset_text = "substring_index(batch_id, '_', -1)"
     state_length = f"length(batch_id) - length(run_id) - length({offset_text}) - 2"
-    placed = manifests.with_artifact_verdict(first, files, store).selectExpr(
+    placed = first.selectExpr(
         "run_id",
         "batch_id",
         f"substring(batch_id, length(run_id) + 2, {state_length}) AS source_state",
         f"try_cast({offset_text} AS bigint) AS position",
         "record_count",
-        "verdict",
+        "batch_file",
+        "checksum",
     )
     return placed.where("batch_id = concat(run_id, '_', source_state, '_', position)")
 
@@ -77,9 +83,7 @@ def _listed_batches(lines: DataFrame, files: DataFrame, store: str) -> DataFrame
 def _links(checkpoints: DataFrame, batches: DataFrame) -> DataFrame:
     """One link per offset that a walk could reach; it has a ``stop`` or else a ``target``."""
     listed = (
-        checkpoints.join(batches, list(STATE_KEY))
-        .where("position >= last_completed_offset")
-        .withColumn("batch_end", F.try_add("position", "record_count"))
+        batches.withColumn("batch_end", F.try_add("position", "record_count"))
         .withColumn("stop", first_match(_STOPS))
         .withColumn("target", F.expr("if(stop IS NULL, batch_end, NULL)"))
         .select(*STATE_KEY, "position", "target", "stop", "batch_end", "verdict")

@@ -196,7 +196,8 @@ def _chosen_responses(responses: DataFrame, outcomes: DataFrame, chosen: DataFra
     keeps that list small enough to broadcast, so that no body is shuffled.
     """
     ids, how = chosen.select("response_id"), "semi"
-    if 2 * ids.count() > outcomes.count():
+    n_chosen, n_all = run_together(responses.sparkSession, ids.count, outcomes.count)
+    if 2 * n_chosen > n_all:
         ids, how = outcomes.select("response_id").join(ids, "response_id", "anti"), "anti"
     return responses.join(scratch_table(ids), "response_id", how)
 

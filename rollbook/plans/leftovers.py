@@ -21,8 +21,9 @@ class Leftovers:
     run_id: str | None
     saves: DataFrame
     lines: DataFrame
-    given_files: DataFrame
+    batch_files: DataFrame
     given_entries: DataFrame
+    given_compacted_files: DataFrame
     store: str
     layout: StoreLayout
 
@@ -34,23 +35,24 @@ class Leftovers:
         lines = of_run(read_documents(spark, folder, "manifest_lines"), run_id)
         files = read_documents(spark, folder, "stored_files")
         entries = of_run(read_table(spark, folder, "compaction_entries"), run_id)
-        return cls(zone, run_id, saves, lines, files, entries, store, BUCKET_LAYOUT)
+        return cls(zone, run_id, saves, lines, files, entries, files, store, BUCKET_LAYOUT)
 
     @classmethod
     def in_zone(cls, zone: LandingZone, run_id: str | None) -> Leftovers:
         """From the landing zone alone."""
         saves, lines = zone.checkpoint_saves(run_id), zone.manifest_lines(run_id)
         files = zone.stored_files(run_id, BATCH_FILES)
-        entries = empty_table(zone.spark, "compaction_entries")
-        return cls(zone, run_id, saves, lines, files, entries, zone.folder.uri, zone.layout)
+        nothing = (empty_table(zone.spark, name) for name in ("compaction_entries", "stored_files"))
+        return cls(zone, run_id, saves, lines, files, *nothing, zone.folder.uri, zone.layout)
 
     def batches(self) -> DataFrame:
         """The batches that the extraction manifests list."""
         return manifests.batches(self.lines, self.layout)
 
-    def files(self) -> DataFrame:
-        """The batch files, and the compacted files as they are now."""
-        return self.given_files.unionByName(self.zone.stored_files(self.run_id, COMPACTED_FILES))
+    def compacted_files(self) -> DataFrame:
+        """The files among which those of ``entries`` are to be found now."""
+        rebuilt = self.zone.stored_files(self.run_id, COMPACTED_FILES)
+        return self.given_compacted_files.unionByName(rebuilt)
 
     def entries(self) -> DataFrame:
         """Each run's compaction entries as they are now, with their verdicts."""

@@ -96,7 +96,8 @@ class Refresh:
             taken, keys = self._changed_batches(raw, watermark), bronze.BATCH_KEY
         table = self.catalog.stage(BRONZE, self.stamped(bronze.records(taken), "bronze_loaded_at"))
         if self._extends(BRONZE):
-            if table.read(self.catalog.spark).isEmpty():
+            new_rows = table.read(self.catalog.spark)
+            if new_rows.columns == self.catalog.read(BRONZE).columns and new_rows.isEmpty():
                 return
             table = self.catalog.upserted(BRONZE, table, keys)
         self.catalog.publish({BRONZE: table})

@@ -74,33 +74,28 @@ def _copies(broken: DataFrame, left: Leftovers) -> DataFrame:
 
     Copies sort with the batch file first.
     """
-    own_files = broken.selectExpr(
-        *_BATCH, "batch_file", "checksum AS sha256", "'BATCH' AS file_kind", "0L AS entry_id"
-    )
+    own_files = broken.selectExpr(*_BATCH, "batch_file", "checksum AS sha256", "0L AS entry_id")
     compacted_files = (
         left.entries()
         .where("verdict = 'OK'")
         .selectExpr("run_id", "batch_file", "checksum AS sha256", "entry_id", "inline(batches)")
         .join(broken, [*_BATCH, "checksum"], "semi")
-        .withColumn("file_kind", F.lit("COMPACTED"))
-    )
-    sources = checkpoint(own_files.unionByName(compacted_files.select(*own_files.columns)))
-    files = with_kind(named_by(left.files(), sources)).selectExpr(
-        "file_uri AS batch_file", "sha2(file_text, 256) AS sha256", "file_kind", "file_text"
     )
-    # The rows of a compacted file name their batch; those of a batch file need not.
-    named = "if(file_kind = 'COMPACTED', {}, '') AS named_batch"
-    return (
-        parsed_records(files)
-        .selectExpr("*", named.format("lineage.batch_id"))
-        .join(
-            sources.selectExpr("*", named.format("batch_id")),
-            ["batch_file", "sha256", "file_kind", "named_batch"],
-        )
-        .select(*_BATCH, F.struct("file_kind", "entry_id").alias("copy"), *RECORD_COLUMNS)
+    return _rows_of(own_files, left.batch_files, "BATCH").unionByName(
+        _rows_of(checkpoint(compacted_files), left.compacted_files(), "COMPACTED", "batch_id")
     )
 
 
+def _rows_of(sources: DataFrame, files: DataFrame, kind: str, *lineage: str) -> DataFrame:
+    """The records of each source's file if it is sound, as far as they share its ``lineage``."""
+    of_kind = with_kind(named_by(files, sources)).where(F.col("file_kind") == kind)
+    hashed = of_kind.selectExpr("*", "file_uri AS batch_file", "sha2(file_text, 256) AS sha256")
+    records = parsed_records(hashed).select("*", *(f"lineage.{name}" for name in lineage))
+    copy = F.struct("file_kind", "entry_id").alias("copy")
+    found = records.join(sources, ["batch_file", "sha256", *lineage])
+    return found.select(*_BATCH, copy, *RECORD_COLUMNS)
+
+
 def _differences(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     record = [*_BATCH, *RECORD_COLUMNS]
     signed = old_rows.selectExpr(*record, "-1 AS gain").union(new_rows.selectExpr(*record, "1"))

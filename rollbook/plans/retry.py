@@ -73,7 +73,7 @@ def _after_extraction(left: Leftovers, batches: DataFrame, catalog: Catalog) ->
     """Each run with the ``outcome`` that ends it before compaction, or null if it goes on."""
 
     def summaries() -> DataFrame:
-        resumed = resume(left.saves, left.lines, left.given_files, left.store, left.zone)
+        resumed = resume(left.saves, left.lines, left.batch_files, left.store, left.zone)
         return write_run_summaries(resumed.checkpoints, left.zone)
 
     def open_questions() -> DataFrame:
@@ -102,10 +102,11 @@ def _compact_and_load(
 ) -> DataFrame:
     """For each run, its ``refused_batches``, ``refused_files`` and ``loaded_rows``."""
     earlier = left.entries().join(batches.select("run_id").distinct(), "run_id", "semi")
-    kept = reusable_entries(batches, checkpoint(earlier), left.files())
-    compacted = compact(batches, left.given_files, kept, left.zone, whole_runs_only=True).runs
+    kept = reusable_entries(batches, checkpoint(earlier), left.compacted_files())
+    compacted = compact(batches, left.batch_files, kept, left.zone, whole_runs_only=True).runs
     entries = left.entries().join(compacted.where("refused_batches = 0"), "run_id", "semi")
-    units = load(catalog, left.files(), entries=checkpoint(entries), loaded_at=loaded_at).units()
+    files = left.compacted_files()
+    units = load(catalog, files, entries=checkpoint(entries), loaded_at=loaded_at).units()
     return sum_tallies(
         ["run_id"],
         compacted.select("run_id", "refused_batches"),

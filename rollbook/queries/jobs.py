@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,11 +84,10 @@ def compact_run(
 ) -> DataFrame:
     """Compact the batch files of a run, or of all, and give each batch's outcome."""
     left = Leftovers.in_tables(data_dir, DEFAULT_STORE, open_zone(spark, output_dir), run_id)
-    batches, entries = run_together(
-        spark, lambda: checkpoint(left.batches()), lambda: checkpoint(left.entries())
-    )
-    kept = reusable_entries(batches, entries, left.files())
-    return compact(batches, left.given_files, kept, left.zone, max_rows).batches
+    manifests = left.batches(), left.entries().drop("batch_count", "verdict")
+    batches, entries = run_together(spark, *(partial(checkpoint, rows) for rows in manifests))
+    kept = reusable_entries(batches, entries, left.compacted_files())
+    return compact(batches, left.batch_files, kept, left.zone, max_rows).batches
 
 
 def load_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,6 @@ from rollbook.operators.merge import sync_columns
 from rollbook.sources.filesystem import Folder, literal_path
 from rollbook.sources.tables import no_rows
 
-
 # Patches are merged into their table once they reach this share of its bytes.
 _MAX_PATCH_SHARE = 1 / 8
 # So many folders of similar size are written again as one; a table's own parts only while small.
@@ -120,12 +119,16 @@ class Catalog:
         if self.is_new(name):
             return staged
         stored, keys = self._tables[name], tuple(keys)
+        new_keys = staged.read(self.spark).select(*keys)
         same_layout = stored.schema.simpleString() == staged.schema.simpleString()
         if not same_layout or stored.keys not in ((), keys):
-            new_keys = staged.read(self.spark).select(*keys)
             kept = stored.read(self.spark).join(new_keys, list(keys), "anti")
             rewritten = self.stage(name, sync_columns(kept, staged.schema))
             return replace(staged, parts=rewritten.parts + staged.parts)
+        # Reading through a large patch needs a shuffle, so it pays to find out that none is needed.
+        is_large = sum(self._sizes(staged.parts)) >= _SMALL_PART_BYTES
+        if is_large and not stored.patches and not self._parts_holding(stored, new_keys):
+            return self.appended(name, staged)
         table = replace(stored, patches=stored.patches + staged.parts, keys=keys)
         if sum(self._sizes(table.patches)) > _MAX_PATCH_SHARE * sum(self._sizes(table.parts)):
             return self._without_patches(name, table)

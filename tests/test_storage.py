@@ -102,6 +102,14 @@ def test_patches_that_have_grown_are_merged_into_their_table(spark, catalog):
     assert bag(stored) == bag(wanted)
 
 
+def test_a_large_change_with_only_new_keys_is_appended(spark, catalog, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.catalog._SMALL_PART_BYTES", 1)
+    catalog.replace("t", frame(spark, PAIRS, [(no, sha256(str(no))) for no in range(2_000)]))
+    stored = catalog.upsert("t", frame(spark, PAIRS, [(-1, "new")]), ["id"])
+    assert "LeftAnti" not in plan_of(stored)
+    assert stored.count() == rows_written(catalog) == 2_001
+
+
 def test_many_small_appends_are_gathered(spark, catalog):
     for no in range(15):
         staged = catalog.stage("t", frame(spark, PAIRS, [(no, "")]))

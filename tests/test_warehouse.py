@@ -127,6 +127,16 @@ def test_a_refresh_without_new_rows_writes_no_bronze_or_silver_file(spark, catal
     assert files() == before
 
 
+def test_tables_stored_without_spellings_are_brought_up_to_date(spark, catalog):
+    raw = frame(spark, "raw_records", [raw_row("A")])
+    Refresh(catalog).run(raw, through=ENTERPRISES)
+    columns = catalog.read(ENTERPRISES).columns
+    for model in (BRONZE, ENTERPRISES):
+        catalog.replace(model, catalog.read(model).drop(bronze.SPELLING, "bronze_refresh_no"))
+    Refresh(catalog).run(raw, through=ENTERPRISES)
+    assert (catalog.read(ENTERPRISES).columns, catalog.read(ENTERPRISES).count()) == (columns, 1)
+
+
 def test_a_batch_that_is_loaded_again_replaces_its_bronze_rows(spark, catalog):
     rows = [raw_row("A"), raw_row("B")]
     Refresh(catalog).update_bronze(frame(spark, "raw_records", rows))
