@@ -149,9 +149,10 @@ class _LinkSearch:
         nearest_first = Window.partitionBy("node", F.expr("partner > node")).orderBy(
             "distance", "partner"
         )
+        # The order is total, so a task that is repeated after a loss makes the same proposals.
         ranked = self._store(
             tiled.repartitionByRange(*TILE)
-            .sortWithinPartitions(*TILE, "block")
+            .sortWithinPartitions(*TILE, "block", "node")
             .mapInArrow(partial(propose_partners, self._rule, quota), PROPOSALS)
             .groupBy("node", "partner", "distance")
             .agg(F.bool_or("has_more").alias("has_more"))
