@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ from rollbook.sources.catalog import Catalog
 from rollbook.sources.scratch import checkpoint
 
 
+class Census(NamedTuple):
+    """The ``enterprises`` of some groups, in all and by industry, and the industry dimension."""
+
+    totals: DataFrame
+    by_industry: DataFrame
+    industries: DataFrame
+
+
 class Star(Protocol):
     """What search and analytics read. Callers name the enterprise columns that they need."""
 
@@ -34,6 +42,9 @@ class Star(Protocol):
     def industry_sizes(self, *columns: str) -> DataFrame:
         """The ``enterprises`` per value of the columns and industry, with its description."""
 
+    def census(self, *columns: str) -> Census:
+        """Several counts per value of the columns, for a question that needs more than one."""
+
     def load_times(self) -> DataFrame:
         """The ``ingested_at`` of the registration facts."""
 
@@ -72,6 +83,10 @@ class PublishedStar:
     def industry_sizes(self, *columns: str) -> DataFrame:
         return _described(_industry_tally(self.activities(*columns), columns), self.industries())
 
+    def census(self, *columns: str) -> Census:
+        totals = self.enterprises(*columns).groupBy(*columns).agg(F.count("*").alias("enterprises"))
+        return Census(totals, self.industry_sizes(*columns), self.industries())
+
     def load_times(self) -> DataFrame:
         return self._catalog.read("fct_registrations").select("ingested_at")
 
@@ -101,11 +116,19 @@ class LiveStar:
         return gold.dim_nic_code(self.activities())
 
     def industry_sizes(self, *columns: str) -> DataFrame:
-        tally = _industry_tally(self.activities(*columns), columns)
-        if not columns:
-            return tally
-        tally = checkpoint(tally)
-        return _described(tally, gold.dim_nic_code(tally))
+        if columns:
+            return self.census(*columns).by_industry
+        return _industry_tally(self.activities(), columns)
+
+    def census(self, *columns: str) -> Census:
+        # Every enterprise also counts once without a code, so one pass gives the totals too.
+        entries = F.expr("inline(array_append(activities, NULL))")
+        listed = self.profiles(*columns).select(*columns, entries)
+        tally = checkpoint(_industry_tally(listed, columns))
+        coded = tally.where("nic_code IS NOT NULL")
+        totals = tally.where("nic_code IS NULL").select(*columns, "enterprises")
+        industries = gold.dim_nic_code(coded)
+        return Census(totals, _described(coded, industries), industries)
 
     def load_times(self) -> DataFrame:
         return self.enterprises("ingested_at")

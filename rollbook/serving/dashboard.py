@@ -41,14 +41,14 @@ def summary_tiles(star: Star, districts_per_state: bool = False) -> DataFrame:
     A district name that several states use counts once, or with ``districts_per_state`` once for
     each of them.
     """
-    places = star.enterprises("state_name", "district_name").groupBy("state_name", "district_name")
+    places = star.census("state_name", "district_name")
     districts = F.count if districts_per_state else F.count_distinct
-    by_place = places.count().agg(
-        F.sum("count").alias("total_enterprises"),
+    by_place = places.totals.agg(
+        F.sum("enterprises").alias("total_enterprises"),
         F.count_distinct("state_name").alias("total_states"),
         districts("district_name").alias("total_districts"),
     )
-    return sum_tallies([], by_place, star.industries().selectExpr("1 AS total_industries"))
+    return sum_tallies([], by_place, places.industries.selectExpr("1 AS total_industries"))
 
 
 def data_freshness(star: Star) -> DataFrame:
@@ -76,15 +76,16 @@ def top_industries(star: Star, count: int = 10) -> DataFrame:
 
 def state_top_industries(star: Star, count: int = 10) -> DataFrame:
     """Each state's leading industries, with their share of all the state's enterprises."""
-    leaders = _ranked(star.industry_sizes("state_name"), "nic_code", count, "state_name")
-    state_sizes = star.enterprises("state_name").groupBy("state_name").count()
+    states = star.census("state_name")
+    leaders = _ranked(states.by_industry, "nic_code", count, "state_name")
+    state_sizes = states.totals.withColumnRenamed("enterprises", "state_size")
     return leaders.join(state_sizes, "state_name").selectExpr(
         "state_name",
         "nic_code",
         "rank_no",
         "nic_description",
         "enterprises",
-        "enterprises / count AS share",
+        "enterprises / state_size AS share",
     )
 
 

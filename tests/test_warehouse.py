@@ -64,6 +64,8 @@ def test_the_live_star_equals_the_published_one_whichever_columns_are_read(
     for method, *columns in questions:
         live, stored = (bag(getattr(star, method)(*columns)) for star in stars)
         assert live == stored, (method, columns)
+    live, stored = (list(map(bag, star.census("state_name", "district_name"))) for star in stars)
+    assert live == stored
 
 
 def test_merges_replace_insert_and_never_delete(spark, catalog):
