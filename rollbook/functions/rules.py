@@ -40,3 +40,11 @@ def with_costly_columns(rows: DataFrame, **values: Column) -> DataFrame:
     """
     named = (value.alias(name) for name, value in values.items())
     return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that the rows do not have in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import first_match
 from rollbook.functions.text import ascii_upper
 from rollbook.models.star import Star
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.sources.scratch import checkpoint, scratch_table
 
 # Keys are hashes, so their first digit holds out an even three sixteenths for testing.
@@ -45,8 +46,10 @@ def predict_divisions(star: Star) -> DataFrame:
     )
     train = examples.where("split = 'train'")
     prior = _rules(train.withColumn("clue", F.lit(""))).first()
-    rules = _rules(_clues(train)).where(F.col("reliability") > (prior.reliability if prior else 0))
-    votes = _clues(examples).join(scratch_table(rules), "clue", "left")
+    beats_prior = F.col("reliability") > (prior.reliability if prior else 0)
+    rules = scratch_table(_rules(_clues(train)))
+    by_clue = CrowdedKeys(rules, ["clue"], "seen")
+    votes = by_clue.join(_clues(examples), rules.where(beats_prior), "left")
     best = F.expr("min(struct(-reliability, vote)) FILTER (WHERE vote IS NOT NULL)")["vote"]
     return votes.groupBy("enterprise_key", "division", "split").agg(
         F.coalesce(best, F.lit(prior.vote if prior else None)).alias("predicted_division")
@@ -66,12 +69,12 @@ def _clues(examples: DataFrame) -> DataFrame:
 
 
 def _rules(clues: DataFrame) -> DataFrame:
-    """Per clue, the commonest division as its ``vote`` and how far that can be trusted."""
+    """Per clue, how often it is ``seen``, its commonest division, and how reliable that is."""
     return (
         clues.groupBy("clue", "division")
         .count()
         .groupBy("clue")
         .agg(F.sum("count").alias("seen"), F.expr("min(struct(-count AS lack, division)) AS best"))
         .withColumn("hits", F.expr("-best.lack"))
-        .selectExpr("clue", "best.division AS vote", f"{_RELIABILITY} AS reliability")
+        .selectExpr("clue", "seen", "best.division AS vote", f"{_RELIABILITY} AS reliability")
     )

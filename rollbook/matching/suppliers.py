@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fold
 from rollbook.models.star import Star
 from rollbook.operators.components import connected_components, edges_by_shared_token
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.near_texts import one_edit_pairs
 from rollbook.sources.scratch import checkpoint, scratch_table
 
@@ -56,12 +57,15 @@ def with_suppliers(enterprises: DataFrame, edges: DataFrame) -> DataFrame:
     components = connected_components(edges).withColumnRenamed("node", "enterprise_key")
     dates = enterprises.select("enterprise_key", "registration_date")
     members = checkpoint(components.join(dates, "enterprise_key"))
-    groups = members.groupBy("component").agg(
-        F.min("enterprise_key").alias("smallest_key"),
-        F.count("*").alias("size"),
-        F.min("registration_date").alias("earliest"),
+    groups = checkpoint(
+        members.groupBy("component").agg(
+            F.min("enterprise_key").alias("smallest_key"),
+            F.count("*").alias("size"),
+            F.min("registration_date").alias("earliest"),
+        )
     )
-    described = members.drop("registration_date").join(checkpoint(groups), "component")
+    by_component = CrowdedKeys(groups, ["component"], "size")
+    described = by_component.join(members.drop("registration_date"), groups)
     return enterprises.join(described, "enterprise_key", "left").selectExpr(
         *enterprises.columns,
         "coalesce(smallest_key, enterprise_key) AS supplier_key",

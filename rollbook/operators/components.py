@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.session import ship_with_tasks
 from rollbook.sources.scratch import scratch_table
@@ -29,8 +30,9 @@ def edges_by_shared_token(tokens: DataFrame) -> DataFrame:
     Each is tied to the smallest of them, so a token held by n nodes gives n - 1 edges, not n².
     """
     hubs = tokens.groupBy("scope", "token").agg(F.min("node").alias("b"), F.count("*").alias("n"))
-    shared = scratch_table(hubs.where("n > 1").drop("n"))
-    return tokens.withColumnRenamed("node", "a").join(shared, ["scope", "token"]).where("a <> b")
+    shared = scratch_table(hubs.where("n > 1"))
+    by_token = CrowdedKeys(shared, ["scope", "token"], "n")
+    return by_token.join(tokens.withColumnRenamed("node", "a"), shared.drop("n")).where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import merge, trends
 from rollbook.operators.chains import follow_chains
 from rollbook.operators.components import connected_components, edges_by_shared_token
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.fan_out import join_documents
 from rollbook.operators.leading import first_rows
 from rollbook.operators.near_texts import one_edit_pairs
@@ -197,3 +198,15 @@ def test_a_merge_replaces_whole_rows_and_follows_the_new_layout(spark):
     assert bag(merge.with_merge_action(merged, stored, updates, ["id"])) == bag(
         [(1, "a", 1, None, "KEPT"), (2, None, 1, 5, "UPDATED"), (3, "c", 2, 6, "INSERTED")]
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_join_on_crowded_keys_equals_the_plain_join(spark, any_group_size, how):
+    keys = skewed_keys(random.Random(0), 300)
+    rows = frame(spark, "key string, _salt int", [(key, no % 9) for no, key in enumerate(keys)])
+    rows = rows.repartition(5)
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n_copies"))
+    table = sizes.where("key IS DISTINCT FROM 'warm' AND key IS DISTINCT FROM 'a'")
+    found = CrowdedKeys(sizes, ["key"], "n_copies").join(rows, table, how)
+    wanted = rows.join(table, "key", how)
+    assert found.dtypes == wanted.dtypes and bag(found) == bag(wanted)

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.ingest import compaction, ledger, manifests, pages
 from rollbook.models import silver
 from rollbook.operators.components import edges_by_shared_token
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.queries import serving
 from rollbook.serving import saved_searches
@@ -28,6 +30,11 @@ def test_copies_and_other_keys_are_dropped_before_the_only_shuffle(spark, tables
     assert "from_json" not in before_shuffle
 
 
+@pytest.mark.parametrize("query", [serving.summary_tiles, serving.state_top_industries])
+def test_totals_come_from_the_stored_tally_of_industries(spark, tables, query):
+    assert "raw_records" not in plan_of(query(spark, tables))
+
+
 def test_flattening_activities_needs_no_shuffle(published):
     assert "Exchange" not in plan_of(silver.activities(published.read("silver_enterprises")))
 
@@ -97,3 +104,20 @@ def test_the_join_on_a_token_that_most_rows_share_is_split(spark):
         edges = edges_by_shared_token(tokens)
         assert len(edges.collect()) == 39_999 + 10_000
         assert "skew=true" in plan_of(edges)
+
+
+def test_equal_rows_of_a_crowded_key_are_joined_by_many_tasks_without_adaptive_execution(spark):
+    rows = spark.range(0, 60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    sizes = scratch_table(rows.groupBy("key").count())
+    unaided = {
+        "spark.sql.shuffle.partitions": "60",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, {MAX_GROUP_ROWS: "1000"}):
+        crowded = CrowdedKeys(sizes, ["key"], "count")
+    assert "hashpartitioning" not in plan_of(crowded.join(rows, sizes))
+    with temporary_settings(spark, unaided):
+        joined = crowded.join(rows, sizes).withColumn("task", F.spark_partition_id())
+        loads = [n for _, n in joined.where("key = 0").groupBy("task").count().collect()]
+    assert sum(loads) == 20_000 and max(loads) <= 20_000 / 5
