@@ -69,27 +69,29 @@ class Words:
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``max_bytes`` bytes."""
-        lengths = self.stops - self.starts
-        if max_bytes:
-            lengths = np.minimum(lengths, max_bytes)
-        octets = _octets(self._data)
-        hashes = scramble(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        longer = np.flatnonzero(lengths > 8)
-        further = (lengths[longer] - 1) // 8
-        owner, skipped = np.repeat(longer, further), 8 * ranges(1, further)
-        rest = octets[self.starts[owner] + skipped]
-        rest &= _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
-        rest = scramble(scramble(rest) + skipped.astype(np.uint64))
-        hashes[longer] += sums(rest, offsets_of(further), np.uint64)
-        return scramble(hashes + lengths.astype(np.uint64))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return string_hashes(self._data, self.starts, self.stops - self.starts)
 
     def remaining(self) -> np.ndarray:
         """How many words its text has from each word on, that word included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
 
+def string_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some strings within the buffer of a ``Texts``."""
+    octets = _octets(data)
+    hashes = scramble(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owner, skipped = np.repeat(longer, further), 8 * ranges(1, further)
+    rest = octets[starts[owner] + skipped]
+    rest &= _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    rest = scramble(scramble(rest) + skipped.astype(np.uint64))
+    hashes[longer] += sums(rest, offsets_of(further), np.uint64)
+    return scramble(hashes + lengths.astype(np.uint64))
+
+
 def gram_hashes(hashes: np.ndarray, remaining: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each word on, or of as many as its text has left."""
     grams, factor = hashes.copy(), 1

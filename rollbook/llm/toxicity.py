@@ -7,21 +7,34 @@ a group and a mild insult, can count when they meet.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.errors import require_range
-from rollbook.llm.arrays import distinct, from_lists, owners_of, sigmoid, sums, to_lists
-from rollbook.llm.texts import ALPHANUMERIC, Texts, Words, per_text
+from rollbook.llm.arrays import (
+    distinct,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    sigmoid,
+    sums,
+    to_lists,
+)
+from rollbook.llm.texts import ALPHANUMERIC, Texts, Words, per_text, string_hashes
 from rollbook.llm.training import Adam, collect_examples, labelled_sample
 from rollbook.sources.scratch import working_tables
 
-# A word gives four terms: itself and three stems, which reach inflections that no label covers.
-_TERM_BYTES = (None, 4, 6, 8)
+# A word's beginnings of these many bytes are terms too. They reach forms that no label covers.
+_STEM_BYTES = range(4, 11)
+_INVISIBLE = regex.compile(r"\p{Default_Ignorable_Code_Point}+")
+_WIDE_SEPARATORS = regex.compile(r"[^\x00-\x7F\p{L}\p{M}\p{N}]+")
 _FILTER_BITS = 18
 _STEPS = 150
 _WEIGHT_PENALTY = 0.5
@@ -100,7 +113,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, which depends on the whole text and on nothing else.
 
-    A null or empty text gets the score of any text without a known term.
+    Words are runs of letters and digits of any script. Case, invisible characters and variants
+    such as full-width letters make no difference. A null or empty text gets the score of any text
+    without a known term.
     """
     return documents.withColumn("toxicity", per_text(model.score, "double"))
 
@@ -111,12 +126,25 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 
 def _term_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    folded = [item.decode(errors="replace").casefold().encode() for item in texts.items]
-    words = Words(Texts(folded), ALPHANUMERIC)
-    hashes = np.stack([words.hashes(length) for length in _TERM_BYTES], axis=1)
+    """The hash of each word, followed by those of its stems, and the offsets of the texts."""
+    plain = Texts(list(map(_plain, texts.items)))
+    words = Words(plain, ALPHANUMERIC)
+    word_bytes = words.stops - words.starts
+    n_terms = 1 + np.clip(word_bytes - _STEM_BYTES.start, 0, len(_STEM_BYTES))
+    offsets, lengths = offsets_of(n_terms), ranges(_STEM_BYTES.start - 1, n_terms)
+    is_stem = lengths >= _STEM_BYTES.start
+    lengths[offsets[:-1]] = word_bytes
     # A stem must not pass for the short word that is spelt like it.
-    hashes[:, 1:] += hashes[:, 1:] != hashes[:, :1]
-    return hashes.ravel(), words.offsets * len(_TERM_BYTES)
+    hashes = string_hashes(plain.data, words.starts.repeat(n_terms), lengths) + is_stem
+    return hashes, offsets[words.offsets]
+
+
+def _plain(text: bytes) -> bytes:
+    """The text in one spelling, with nothing beyond ASCII that is not part of a word."""
+    if text.isascii():
+        return text.lower()
+    visible = _INVISIBLE.sub("", text.decode(errors="replace"))
+    return _WIDE_SEPARATORS.sub(" ", unicodedata.normalize("NFKC", visible).casefold()).encode()
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:

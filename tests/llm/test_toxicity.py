@@ -49,6 +49,30 @@ def test_one_insult_at_the_end_of_a_long_text_counts_in_any_case_or_inflection(s
     assert bag(drop_toxic(documents, model, 0.3), "doc_id") == bag([(0,), (3,)])
 
 
+def test_an_insult_is_found_behind_punctuation_and_variant_spellings(spark, model):
+    full_width = "".join(chr(ord(letter) + 0xFEE0) for letter in "grumpwit")
+    hidden = [
+        "“grumpwit”",
+        "¡Grumpwit!",
+        "you—grumpwit",
+        "a\u00a0grumpwit",
+        "😀grumpwit",
+        "gr\u200bump\u00adwit",
+        full_width,
+    ]
+    documents = corpus(spark, [*hidden, "“kalo” — «mira» 😀"])
+    assert bag(drop_toxic(documents, model, 0.3), "doc_id") == bag([(len(hidden),)])
+
+
+@pytest.mark.parametrize(("rude", "polite"), [("snarf", "snarl"), ("blorgum", "blorgun")])
+def test_unseen_forms_are_told_apart_by_the_last_letter_of_their_stem(spark, rude, polite):
+    examples = [
+        (with_words(no, f"{polite if no % 3 else rude}{chr(97 + no % 23)}{no}"), int(no % 3 == 0))
+        for no in range(80)
+    ]
+    assert held_out_accuracy(spark, examples) == 1
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     scored = score_toxicity(odd_corpus(spark), model)
     scores = mapping(scored, "doc_id", "toxicity")
