@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
+from rollbook.functions.rules import unused_name
 from rollbook.llm.arrays import bounded_slices, from_lists, offsets_of, to_lists, to_struct
 from rollbook.llm.chunk_encoder import ChunkEncoder, cut_chunks
-from rollbook.llm.frames import unused_name, with_match
+from rollbook.llm.frames import with_match
 from rollbook.llm.texts import Texts, per_text, text_blocks
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.sources.scratch import scratch_table, working_tables
 
 _ENCODED_CHUNKS = pa.list_(pa.struct({"digest": pa.binary(), "tokens": pa.binary()}))
@@ -158,9 +160,10 @@ def _shared_chunks(documents: DataFrame, definition: str) -> DataFrame:
         packed = texts.select("holder", per_text(_pack, "binary").alias("packed"))
         on_duty = packed.join(_in_own_stage(duties), "holder").dropDuplicates(["holder"])
         encoded = scratch_table(on_duty.select(F.inline(encode_listed("packed", "digests"))))
-        uses = scratch_table(held.join(shared, "digest", "semi"))
+        by_digest = CrowdedKeys(shared, ["digest"], "n")
+        uses = scratch_table(by_digest.join(held, shared.select("digest"), "semi"))
     chunks = F.collect_list(F.struct("digest", "tokens")).alias("chunks")
-    return uses.distinct().join(encoded, "digest").groupBy("holder").agg(chunks)
+    return by_digest.join(uses.distinct(), encoded).groupBy("holder").agg(chunks)
 
 
 def _digests(texts: Texts) -> pa.Array:

@@ -7,15 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Results = Callable[[Column], Mapping[str, Column]]
-
+from rollbook.functions.rules import unused_name
+from rollbook.operators.crowds import CrowdedKeys
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A column name that the rows do not have in any case."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
+Results = Callable[[Column], Mapping[str, Column]]
 
 
 def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
@@ -25,20 +20,29 @@ def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
 
 
 def with_match(
-    rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], results: Results
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Mapping[str, Column],
+    results: Results,
+    n_rows: str | None = None,
 ) -> DataFrame:
     """Add the columns that ``results`` derives from each row's one match in a table.
 
     ``keys`` tells what each key column of the table must equal. The match is handed over as a
-    struct, which is null if there is none.
+    struct, which is null if there is none. Where many rows may share a match, ``n_rows`` names the
+    column of the table that counts them, and they are split over tasks.
     """
     match = unused_name(rows, "_match")
     own = {key: unused_name(rows, f"_key_{key}") for key in keys}
     keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
     their_keys = (F.col(key).alias(own[key]) for key in keys)
     matches = table.select(*their_keys, F.struct("*").alias(match))
-    joined = keyed.join(matches, list(own.values()), "left")
-    return joined.withColumns(dict(results(F.col(match)))).drop(match, *own.values())
+    names = list(own.values())
+    if n_rows:
+        joined = CrowdedKeys(matches, names, f"{match}.{n_rows}").join(keyed, matches, "left")
+    else:
+        joined = keyed.join(matches, names, "left")
+    return joined.withColumns(dict(results(F.col(match)))).drop(match, *names)
 
 
 def document_key() -> dict[str, Column]:

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidRequest, require_range
-from rollbook.llm.frames import unused_name, with_match, with_results
+from rollbook.functions.rules import unused_name
+from rollbook.llm.frames import with_match, with_results
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.sources.scratch import Store, scratch_table, working_tables
 
@@ -60,6 +62,7 @@ def plan_mix(
             "target": cut["target"],
             "taken": _taken(cut, F.col("size"), seed),
         },
+        n_rows="n_rows",
     )
 
 
@@ -82,6 +85,7 @@ def mix(
         _cuts(documents, weights, total_share, max_epochs, seed),
         {"group": _group()},
         lambda cut: {taken: _taken(cut, F.col(size), seed)},
+        n_rows="n_rows",
     )
     words_left = F.expr(f"explode(if({taken} > 0, sequence({taken}, 1, -{size}), NULL))")
 
@@ -125,7 +129,8 @@ def _cuts(
         sized = store(documents.select(source, _key(seed).alias("key"), _size().alias("size")))
         weighted = weights.groupBy(source).agg(F.max("weight").cast("double").alias("weight"))
         budgets = store(_budgets(sized, weighted, total_share, max_epochs, store))
-        ranged = sized.join(budgets, "group").withColumn("range", F.expr("key DIV range_width"))
+        budgeted = CrowdedKeys(budgets, ["group"], "n_rows").join(sized, budgets)
+        ranged = budgeted.withColumn("range", F.expr("key DIV range_width"))
         last_range = store(_where_it_ends(ranged, "range").select("group", "range", "rest"))
         last_key = _where_it_ends(ranged.drop("rest").join(last_range, ["group", "range"]), "key")
         ends = last_key.selectExpr("group", "key", "rest DIV n AS words")
@@ -149,7 +154,7 @@ def _budgets(
         sources.withColumn("target", F.least("cap", F.col("weight") * words / weight))
         .withColumn("budget", F.round("target").cast("bigint"))
         .selectExpr(
-            *("group", "source_size", "target"),
+            *("group", "n_rows", "source_size", "target"),
             "budget DIV greatest(source_size, 1) AS epochs",
             "budget % greatest(source_size, 1) AS rest",
             f"{_LARGEST_KEY} DIV ceil(sqrt(n_rows)) + 1 AS range_width",

@@ -8,7 +8,7 @@ the search goes in passes. In each, a node proposes only its nearest few partner
 component. A node that had no more than that is done; the others try again with a larger quota,
 until no bucket has two components left. No candidate is ever given up for being one too many.
 
-Aggregates are stored before they are joined back, since only then can Spark split a crowded key.
+Sets, buckets and components are counted before they are joined back, and crowded ones are split.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from rollbook.llm.sketch_tiles import PROPOSALS, TILE, propose_partners
 from rollbook.llm.sketches import SKETCH, Similarity
 from rollbook.llm.texts import per_text
 from rollbook.operators.components import connected_components
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.operators.fan_out import join_documents
 from rollbook.sources.scratch import Store, scratch_table, working_tables
 
@@ -59,11 +60,15 @@ def group_near_duplicates(
         sets = store(
             sketched.where("n_shingles > 0")
             .groupBy(*_SET)
-            .agg(F.min("row_no").alias("node"), F.min(_seniority()).alias("senior"))
+            .agg(
+                F.min("row_no").alias("node"),
+                F.min(_seniority()).alias("senior"),
+                F.count("*").alias("n_rows"),
+            )
         )
         nodes = sketched.withColumnRenamed("row_no", "node").join(sets, "node", "semi")
         components = _LinkSearch(nodes, texts, similarity, block_nodes, store).components()
-        return scratch_table(_name_groups(sketched, _with_component(sets, components), store))
+        return scratch_table(_name_groups(sketched, sets, components, store))
 
 
 def drop_near_duplicates(
@@ -89,7 +94,7 @@ class _LinkSearch:
         self._rule, self._block_nodes, self._store = rule, block_nodes, store
         entries = nodes.select("node", F.explode("bands").alias("band"))
         shared = store(entries.groupBy("band").count().where("count > 1"))
-        self._entries = store(entries.join(shared, "band"))
+        self._entries = store(CrowdedKeys(shared, ["band"], "count").join(entries, shared))
         involved = nodes.join(self._entries.select("node").distinct(), "node", "semi")
         same_document = [involved[key].eqNullSafe(texts[key]) for key in ("doc_id", "variant")]
         self._nodes = store(
@@ -209,7 +214,8 @@ class _LinkSearch:
             .agg(F.max(F.struct("count", "component")).alias("major"), F.sum("count").alias("n"))
             .where("n > major.count")
         )
-        return members.join(buckets, "band").selectExpr(
+        apart = CrowdedKeys(buckets, ["band"], "n").join(members, buckets)
+        return apart.selectExpr(
             *("band", "node", "component", "component = major.component AS is_major"),
             *("n - major.count AS n_minor", "major.count AS n_major"),
         )
@@ -229,10 +235,18 @@ def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "variant")
 
 
-def _name_groups(sketched: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+def _name_groups(
+    sketched: DataFrame, sets: DataFrame, components: DataFrame, store: Store
+) -> DataFrame:
     """Give each document the id of the most senior one in its component."""
-    seniors = store(sets.groupBy("component").agg(F.min("senior").alias("senior")))
-    named = sketched.join(sets.drop("senior").join(seniors, "component"), _SET, "left")
+    members = _with_component(sets, components)
+    seniors = store(
+        members.groupBy("component").agg(F.min("senior").alias("senior"), F.count("*").alias("n"))
+    )
+    led = CrowdedKeys(seniors, ["component"], "n").join(members.drop("senior"), seniors)
+    named = CrowdedKeys(sets, _SET, "n_rows").join(
+        sketched, store(led.select(*_SET, "senior")), "left"
+    )
     senior = F.coalesce("senior", _seniority())
     return named.select(
         "doc_id",

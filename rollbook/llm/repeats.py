@@ -26,6 +26,7 @@ from rollbook.errors import require_range
 from rollbook.llm import repeat_search as search
 from rollbook.llm.frames import document_key, with_match
 from rollbook.llm.texts import per_text
+from rollbook.operators.crowds import CrowdedKeys
 from rollbook.sources.scratch import Store, scratch_table, working_tables
 
 _KEY = ["doc", "variant"]
@@ -115,8 +116,11 @@ def _candidates(texts: DataFrame, window: int, store: Store) -> DataFrame:
             F.expr(f"int(min(start) DIV {search.PIECE_WINDOWS}) AS home_tile"),
             F.sum("occurrences").alias("occurrences"),
         )
-        homes = store_briefly(homes.where("occurrences > 1").drop("occurrences"))
-        by_document = anchors.join(homes, "anchor").repartition(*_KEY).groupBy(*_KEY)
+        homes = store_briefly(homes.where("occurrences > 1"))
+        housed = CrowdedKeys(homes, ["anchor"], "occurrences").join(
+            anchors, homes.drop("occurrences")
+        )
+        by_document = housed.repartition(*_KEY).groupBy(*_KEY)
         run = F.struct("start", "stop", "home_doc", "home_tile")
         return store(by_document.agg(F.collect_set(run).alias("runs")))
 

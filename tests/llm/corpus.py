@@ -16,7 +16,7 @@ SYLLABLES = {
 CLASHING = (
     "doc variant key group row node component place words gram template start stop spans runs "
     "label draw choice holder sketch weight rest range score kept _value _match _key _packed "
-    "_key_doc _key_source _size _taken"
+    "_key_doc _key_source _size _taken _salt n_rows"
 ).split()
 
 

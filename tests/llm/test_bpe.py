@@ -68,6 +68,13 @@ def test_shared_chunks_are_not_encoded_again(spark, file, monkeypatch):
     assert 0 < encoded_bytes.value < sum(n_chars for *_, n_chars in rows) / 3
 
 
+def test_a_chunk_that_all_documents_hold_reaches_each_of_them(spark, file, any_group_size):
+    documents = corpus(spark, [prose(no, 20) + prose(0, 900) for no in range(30)])
+    encoded = bpe.encode(documents, file)
+    assert bag(encoded, "doc_id") == bag(documents, "doc_id")
+    assert_equals_the_library(encoded, file)
+
+
 def test_odd_rows_come_back_with_their_tokens(spark, file):
     encoded = bpe.encode(odd_corpus(spark), file)
     assert_equals_the_library(encoded, file)

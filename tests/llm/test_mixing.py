@@ -4,8 +4,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.mixing import cyclic_weights, mix, plan_mix
+from rollbook.session import MAX_GROUP_ROWS, temporary_settings
 from tests.llm.corpus import document, odd_corpus, odd_rows, prose, table, untouched, words_of
 from tests.support import bag, frame, mapping
 
@@ -63,7 +65,24 @@ def test_a_cut_through_repeated_rows_and_a_source_without_weight(spark):
     assert bag(planned, "doc_id", "target", "taken") == bag([(1, 25.0, 6)] * 4 + [(2, 0.0, 0)])
 
 
-def test_odd_rows_are_planned_and_mixed(spark):
+def test_a_huge_source_is_split_when_the_sources_are_too_many_to_broadcast(spark):
+    documents = spark.range(0, 6_000, numPartitions=20).selectExpr(
+        "id AS doc_id", "'two words' AS text", "if(id % 3 = 0, NULL, string(id % 60)) AS source"
+    )
+    as_if_large = {
+        MAX_GROUP_ROWS: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with temporary_settings(spark, as_if_large):
+        planned = plan_mix(documents, cyclic_weights(documents, (1, 2, 3)))
+        placed = planned.select("source", "taken", F.spark_partition_id().alias("task")).collect()
+    loads = Counter(row.task for row in placed if row.source is None)
+    assert loads.total() == 2_000 and max(loads.values()) < 2_000 / 3
+    assert sum(row.taken for row in placed) == pytest.approx(12_000, abs=41 / 2)
+
+
+def test_odd_rows_are_planned_and_mixed(spark, any_group_size):
     documents = odd_corpus(spark)
     weights = cyclic_weights(documents, (1, 2, 3))
     planned, mixed = plan_mix(documents, weights), mix(documents, weights)

@@ -78,6 +78,12 @@ def test_a_crowd_of_copies_or_of_boilerplate_is_never_compared_across_blocks(
     assert passes == [False]
 
 
+def test_crowded_sets_buckets_and_components_keep_their_groups(spark, any_group_size):
+    texts = [f"{prose(0, 200)} copy{no % 5}" for no in range(40)] + [prose(1, 50), None] * 6
+    found = group_near_duplicates(corpus(spark, texts))
+    assert bag(found.drop("variant")) == brute_force(texts, 5, 80)
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{no}" for no in range(2_001)]
     texts = [" ".join(words[:1_700]), " ".join(words[:2_000]), " ".join(words[300:])]

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from rollbook.llm.repeats import mark_repeats, remove_repeats
 from rollbook.llm.suffix_array import suffix_arrays
-from rollbook.session import temporary_settings
+from rollbook.session import MAX_GROUP_ROWS, temporary_settings
 from tests.llm.corpus import corpus, document, edited, odd_corpus, odd_rows, prose, table, untouched
 from tests.support import bag, mapping
 
 SMALL_TASKS = {
+    MAX_GROUP_ROWS: "20",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "40",
 }
