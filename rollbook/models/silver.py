@@ -76,11 +76,15 @@ def named_records(records: DataFrame) -> DataFrame:
     return _identified(records.where(is_valid_name("enterprise_name")))
 
 
+def recency(row: Column) -> Column:
+    """The leading part of ``precedence``; it decides unless both versions came in one batch."""
+    return _nulls_greatest([row[column] for column in RECENCY])
+
+
 def precedence(row: Column) -> Column:
     """A value that is greater for the later of two versions, however each of them arrived."""
     order = [*(row[column] for column in RECENCY), *bronze.raw_texts(row), row["source_file"]]
-    parts = (part for value in order for part in (value.isNull(), value))
-    return F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(parts)))
+    return _nulls_greatest(order)
 
 
 def sightings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,6 +147,11 @@ def activities(enterprise_rows: DataFrame, carry: Sequence[str] = ()) -> DataFra
     return coded.select(key, "enterprise_key", "nic_code", "nic_description", *carry)
 
 
+def _nulls_greatest(order: Sequence[Column]) -> Column:
+    parts = (part for value in order for part in (value.isNull(), value))
+    return F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(parts)))
+
+
 def _varying(columns: Sequence[str]) -> list[str]:
     """Those of the columns in which two records of one enterprise can differ."""
     return [column for column in columns if column not in (*IDENTITY, *_ADDED_COLUMNS)]

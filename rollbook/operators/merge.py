@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.rules import first_match
 from rollbook.functions.times import timestamp_literal
+from rollbook.operators.places import PLACE, mark, pick
+from rollbook.operators.tallies import union_all
 
 
 def high_watermark(rows: DataFrame, column: str) -> Any:
@@ -77,6 +79,43 @@ def merge_rows(
     return both.selectExpr(*(name if name in keys else merged(name) for name in updates.columns))
 
 
+def merge_placed_rows(
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str],
+    precedence: Callable[[Column], Column],
+    lead: Callable[[Column], Column],
+) -> DataFrame:
+    """``merge_rows`` for rows of different files that carry their ``PLACE``.
+
+    ``lead`` is a short leading part of ``precedence``, never null. Rows are compared by it, and
+    only those that tie there are shuffled whole. The ``keep`` columns should have few values.
+    """
+    columns = updates.drop(PLACE).columns
+    sides = sync_columns(stored, updates.schema), updates
+    summary = F.struct(PLACE, *keep, lead(F.struct(*columns)).alias("_lead"))
+    old, new = (
+        side.select(*keys, summary.alias(name))
+        for side, name in zip(sides, ("old", "new"), strict=True)
+    )
+    unbeaten = f"""
+        array(if(old._lead < new._lead, NULL, old.{PLACE}),
+              if(new._lead < old._lead, NULL, new.{PLACE}))
+    """
+    chosen = old.join(new, list(keys), "full").selectExpr(
+        f"explode({unbeaten}) AS {PLACE}",
+        "old._lead <=> new._lead AS _is_tied",
+        *(f"if(old IS NULL, new.`{column}`, old.`{column}`) AS `{column}`" for column in keep),
+    )
+    marks = mark(chosen.where(F.isnotnull(PLACE)), "_is_tied", *keep)
+    winners, tied = (
+        [pick(side.drop(*keep), marks.where(kind)).select(*columns) for side in sides]
+        for kind in ("NOT _is_tied", "_is_tied")
+    )
+    return union_all([*winners, merge_rows(*tied, keys, keep, precedence)])
+
+
 def with_merge_action(
     merged: DataFrame, stored: DataFrame, updates: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

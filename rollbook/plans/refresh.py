@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import timestamp_literal, utc_now
 from rollbook.models import bronze, gold, silver
-from rollbook.operators.merge import high_watermark, merge_rows, newer_than, within_range
+from rollbook.operators.merge import (
+    high_watermark,
+    merge_placed_rows,
+    merge_rows,
+    newer_than,
+    within_range,
+)
+from rollbook.operators.places import PLACE
 from rollbook.operators.tallies import sum_tallies, union_all
 from rollbook.session import run_together
 from rollbook.sources.catalog import Catalog, Table
@@ -106,17 +113,18 @@ class Refresh:
         """Let the latest version of each enterprise among the new bronze rows meet the stored one.
 
         The watermark is the refresh that wrote the bronze row, which no stream moves. Every run
-        lists the whole register again, so the table is written anew in one join.
+        lists the whole register again, so the table is written anew, from the winners of both.
         """
-        records = self.catalog.read(BRONZE).withColumnRenamed("refresh_no", "bronze_refresh_no")
+        records = self.catalog.read(BRONZE, placed=True)
+        records = records.withColumnRenamed("refresh_no", "bronze_refresh_no")
         watermark = self._watermark(ENTERPRISES, "bronze_refresh_no")
         records = newer_than(records, "bronze_refresh_no", watermark)
-        rows = self.stamped_enterprises(silver.enterprises(records, ["bronze_refresh_no"]))
+        if self._extends(ENTERPRISES) and records.isEmpty():
+            return
+        rows = self.stamped_enterprises(silver.enterprises(records, ["bronze_refresh_no", PLACE]))
         if self._extends(ENTERPRISES):
-            if records.isEmpty():
-                return
-            rows = merge_enterprises(self.catalog.read(ENTERPRISES), rows)
-        self.catalog.replace(ENTERPRISES, rows)
+            rows = merge_enterprises(self.catalog.read(ENTERPRISES, placed=True), rows)
+        self.catalog.replace(ENTERPRISES, rows.drop(PLACE))
 
     def update_activities(self) -> None:
         """Upsert the codes of the enterprises that were written since codes last were."""
@@ -193,9 +201,14 @@ class Refresh:
 
 
 def merge_enterprises(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The later version of each enterprise, which keeps the ``first_refresh_no`` of the stored."""
-    keys = MODEL_KEYS[ENTERPRISES]
-    return merge_rows(stored, arrived, keys, ["first_refresh_no"], silver.precedence)
+    """The later version of each enterprise, which keeps the ``first_refresh_no`` of the stored.
+
+    If both sides carry their ``PLACE``, the winners are picked from their files.
+    """
+    rules = MODEL_KEYS[ENTERPRISES], ["first_refresh_no"], silver.precedence
+    if PLACE in stored.columns and PLACE in arrived.columns:
+        return merge_placed_rows(stored, arrived, *rules, lead=silver.recency)
+    return merge_rows(stored, arrived, *rules)
 
 
 def stored_models(catalog: Catalog) -> dict[str, DataFrame]:

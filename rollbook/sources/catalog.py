@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.errors import InvalidRequest, PublishConflict
-from rollbook.operators.merge import sync_columns
+from rollbook.operators.merge import sync_columns, within_range
+from rollbook.operators.places import PLACE, PLACE_TYPE, with_place
 from rollbook.sources.filesystem import Folder, literal_path
 from rollbook.sources.tables import no_rows
 
@@ -52,20 +53,24 @@ class Table:
     patches: Parts = ()
     keys: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of this version."""
-        rows = self.scan(spark, self.parts)
-        return self._overlay(rows, self.changes(spark, self.patches)) if self.patches else rows
+    def read(self, spark: SparkSession, placed: bool = False) -> DataFrame:
+        """The rows of this version; ``placed`` adds the ``PLACE`` of each."""
+        rows = self.scan(spark, self.parts, placed)
+        if not self.patches:
+            return rows
+        return self._overlay(rows, self.changes(spark, self.patches, placed))
 
-    def scan(self, spark: SparkSession, folders: Parts) -> DataFrame:
+    def scan(self, spark: SparkSession, folders: Parts, placed: bool = False) -> DataFrame:
         """All rows in some of the folders."""
         if not folders:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*map(literal_path, folders))
+            rows = no_rows(spark, self.schema)
+            return rows.withColumn(PLACE, F.lit(None).cast(PLACE_TYPE)) if placed else rows
+        rows = spark.read.schema(self.schema).parquet(*map(literal_path, folders))
+        return with_place(rows) if placed else rows
 
-    def changes(self, spark: SparkSession, patches: Parts) -> DataFrame:
+    def changes(self, spark: SparkSession, patches: Parts, placed: bool = False) -> DataFrame:
         """One patch with the effect of several in a row."""
-        return reduce(self._overlay, (self.scan(spark, (patch,)) for patch in patches))
+        return reduce(self._overlay, (self.scan(spark, (patch,), placed) for patch in patches))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         return new.unionByName(old.join(new.select(*self.keys), list(self.keys), "anti"))
@@ -92,11 +97,11 @@ class Catalog:
         """Whether nothing has been written to a table yet."""
         return name not in self or not self._tables[name].parts
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, placed: bool = False) -> DataFrame:
         """The published rows of a table. Later versions do not change the result."""
         if name not in self:
             raise InvalidRequest(f"no table {name} has been published in {self.folder.uri}")
-        return self._tables[name].read(self.spark)
+        return self._tables[name].read(self.spark, placed)
 
     def stage(self, name: str, rows: DataFrame) -> Table:
         """Write rows where no reader sees them yet."""
@@ -236,7 +241,9 @@ class Catalog:
             return table.parts
         part_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         stored = table.scan(self.spark, staged).withColumn("_part", F.expr(part_name))
-        hits = stored.join(keys, keys.columns, "semi").select("_part").distinct()
+        nearby = within_range(stored, keys.columns[0], keys)
+        # Keys compress so well that Spark would take millions of them for a small table.
+        hits = nearby.join(keys.hint("merge"), keys.columns, "semi").select("_part").distinct()
         names = {name for (name,) in hits.collect()}
         unaffected = {part for part in staged if posixpath.basename(part) not in names}
         return tuple(part for part in table.parts if part not in unaffected)
