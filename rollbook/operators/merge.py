@@ -116,6 +116,12 @@ def merge_placed_rows(
     return union_all([*winners, merge_rows(*tied, keys, keep, precedence)])
 
 
+def without_keys(placed: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on the columns of ``keys`` that shuffles only those and the rows' ``PLACE``."""
+    others = placed.join(keys.hint("merge"), keys.columns, "anti")
+    return pick(placed, mark(others)).drop(PLACE)
+
+
 def with_merge_action(
     merged: DataFrame, stored: DataFrame, updates: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

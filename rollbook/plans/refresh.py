@@ -22,7 +22,9 @@ from rollbook.operators.merge import (
     merge_placed_rows,
     merge_rows,
     newer_than,
+    sync_columns,
     within_range,
+    without_keys,
 )
 from rollbook.operators.places import PLACE
 from rollbook.operators.tallies import sum_tallies, union_all
@@ -134,10 +136,12 @@ class Refresh:
         if self._extends(ACTIVITIES):
             if written.isEmpty():
                 return
-            stored = self.catalog.read(ACTIVITIES)
             if self.exact:
-                stored = stored.join(written.select("enterprise_key"), "enterprise_key", "anti")
-            rows = merge_rows(stored, rows, MODEL_KEYS[ACTIVITIES])
+                stored = self.catalog.read(ACTIVITIES, placed=True)
+                kept = without_keys(stored, written.select("enterprise_key"))
+                rows = rows.unionByName(sync_columns(kept, rows.schema))
+            else:
+                rows = merge_rows(self.catalog.read(ACTIVITIES), rows, MODEL_KEYS[ACTIVITIES])
         self.catalog.replace(ACTIVITIES, rows)
 
     def rebuild_gold(self) -> None:

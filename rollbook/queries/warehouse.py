@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_valid_name
@@ -134,15 +134,15 @@ def refresh_with_lookback(
     The warehouse then always equals a rebuild. ``dropped_codes`` counts the industry codes that an
     enterprise had after the delivery before and has lost.
     """
-    catalog, snapshots = open_catalog(spark, None), []
+    catalog, snapshots, earlier = open_catalog(spark, None), [], None
     for delivered in replay.deliveries(read_raw(spark, data_dir), boundaries):
         refresh = Refresh(catalog, exact=True)
         refresh.run(delivered)
-        snapshots.append(_enterprise_snapshot(catalog, refresh.number))
-    codes = F.col("activity_list.nic_code")
-    earlier_codes = F.lag(codes).over(Window.partitionBy("enterprise_key").orderBy("delivery"))
-    dropped = F.zeroifnull(F.array_size(F.array_except(earlier_codes, codes))).cast("bigint")
-    return union_all(snapshots).withColumn("dropped_codes", dropped)
+        lists = PublishedStar(catalog).profiles("enterprise_key").hint("merge")
+        snapshot = _enterprise_snapshot(catalog, refresh.number, lists)
+        snapshots.append(_with_dropped_codes(snapshot, earlier))
+        earlier = lists
+    return union_all(snapshots)
 
 
 def bronze_incremental(
@@ -211,9 +211,8 @@ def incremental_drift(
     return history.drift(raw, catalog.read(ENTERPRISES), catalog.read(ACTIVITIES))
 
 
-def _enterprise_snapshot(catalog: Catalog, delivery: int) -> DataFrame:
+def _enterprise_snapshot(catalog: Catalog, delivery: int, lists: DataFrame) -> DataFrame:
     sightings = silver.named_records(catalog.read(BRONZE)).groupBy("enterprise_key").count()
-    lists = PublishedStar(catalog).profiles("enterprise_key")
     shown = ("enterprise_key", "enterprise_name", "pincode", "communication_address")
     return (
         catalog.read(ENTERPRISES)
@@ -224,6 +223,16 @@ def _enterprise_snapshot(catalog: Catalog, delivery: int) -> DataFrame:
     )
 
 
+def _with_dropped_codes(snapshot: DataFrame, earlier_lists: DataFrame | None) -> DataFrame:
+    """Both sides are partitioned by key already, so comparing them costs no further shuffle."""
+    if earlier_lists is None:
+        return snapshot.withColumn("dropped_codes", F.lit(0).cast("bigint"))
+    dropped = F.array_size(F.array_except("activities.nic_code", "activity_list.nic_code"))
+    return snapshot.join(earlier_lists, "enterprise_key", "left").select(
+        *snapshot.columns, F.zeroifnull(dropped).cast("bigint").alias("dropped_codes")
+    )
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, boundaries: Sequence[str], through: str
 ) -> Catalog:

@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from rollbook.operators.places import mark, pick
-from rollbook.plans.refresh import ENTERPRISES, Refresh
-from tests.support import NOON, bag, frame, plan_of, raw_row
+from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh
+from rollbook.queries import warehouse
+from tests.support import NOON, activities, bag, frame, plan_of, raw_row, write_tables
 
 
 def later(hours, name, **changes):
@@ -68,3 +69,29 @@ def test_enterprises_of_one_batch_are_still_decided_by_their_texts(spark, catalo
     assert bag(catalog.read(ENTERPRISES), *columns) == bag(
         [("SAME", "403001", 1, 1), ("BEATEN", "999999", 1, 2)]
     )
+
+
+def merge_changed_codes(spark, catalog, exact):
+    rows = [
+        later(0, "A", activities=activities("1", "2")),
+        later(0, "B", activities=activities("3")),
+    ]
+    for delivered in (rows, [*rows, later(1, "A", activities=activities("2", "4"))]):
+        Refresh(catalog, exact=exact).run(frame(spark, "raw_records", delivered), ACTIVITIES)
+    return bag(catalog.read(ACTIVITIES), "nic_code", "refresh_no")
+
+
+def test_replacing_the_codes_of_enterprises_shuffles_no_activity(spark, catalog, staged):
+    assert merge_changed_codes(spark, catalog, exact=True) == bag([("2", 2), ("3", 1), ("4", 2)])
+    assert "hashpartitioning" not in plans_that_wrote(staged, ACTIVITIES)
+
+
+def test_dropped_codes_are_counted_without_sorting_all_snapshots_together(spark, tmp_path):
+    versions = [activities("1", "2", "3"), activities("2", "4"), "[]"]
+    rows = [later(no, "A", activities=listed) for no, listed in enumerate(versions)]
+    folder = write_tables(tmp_path, raw_records=[*rows, later(2, "B")])
+    snapshots = warehouse.refresh_with_lookback(spark, folder, ["run 1", "run 2"])
+    assert "Window" not in plan_of(snapshots)
+    assert bag(snapshots, "delivery", "enterprise_name", "dropped_codes") == bag(
+        [(1, "A", 0), (2, "A", 2), (3, "A", 2), (3, "B", 0)]
+    )
