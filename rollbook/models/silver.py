@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import json_items
@@ -13,6 +13,7 @@ from rollbook.functions.rules import with_costly_columns
 from rollbook.functions.text import is_valid_name
 from rollbook.models import bronze
 from rollbook.operators.leading import keep_first, top_per_group
+from rollbook.operators.places import PLACE, mark, pick
 
 COUNTRY = "IND"
 
@@ -103,7 +104,8 @@ def enterprises_from_raw(
     number is needed. That order is cut after the last column asked for, since rows that tie up
     to there give the same answer: a count by state never reads addresses or activities.
 
-    With ``per``, a winner is chosen for each value of those lineage columns.
+    With ``per``, a winner is chosen for each value of those lineage columns. Of rows that carry
+    their ``PLACE``, only each enterprise's most recent are shuffled with their texts.
     """
     wanted = _varying([column for column in columns if column not in per])
     if not wanted:
@@ -165,7 +167,12 @@ def _winners(raw: DataFrame, tie_break: Sequence[str], per: Sequence[str]) -> Da
     """
     identity = {f"_{column}": bronze.typed(column) for column in IDENTITY}
     order = [F.desc_nulls_first(column) for column in dict.fromkeys([*RECENCY, *tie_break])]
-    return keep_first(raw.withColumns(identity), [*identity, *per], order)
+    rows, keys = raw.withColumns(identity), [*identity, *per]
+    if PLACE in rows.columns:
+        by_recency = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order[: len(RECENCY)])
+        most_recent = rows.withColumn("_rank", F.rank().over(by_recency)).where("_rank = 1")
+        rows = pick(rows, mark(most_recent))
+    return keep_first(rows, keys, order)
 
 
 def _identified(rows: DataFrame) -> DataFrame:

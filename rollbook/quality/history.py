@@ -9,7 +9,6 @@ from rollbook.functions.rules import first_match
 from rollbook.models import silver
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.tallies import sum_tallies
-from rollbook.sources.scratch import checkpoint
 
 _ORIGIN = ("run_id", "batch_id", "source_file", "source_offset", "ingested_at")
 _ADDRESS = ("pincode", "communication_address")
@@ -106,20 +105,23 @@ def drift(raw: DataFrame, kept_enterprises: DataFrame, kept_activities: DataFram
     rebuilt = silver.with_activity_list(
         silver.enterprises_from_raw(raw, ["enterprise_key", *VERSION_COLUMNS, "activities"])
     ).select("enterprise_key", version.alias("version"), F.expr("activities.nic_code AS codes"))
-    rebuilt = checkpoint(rebuilt)
-    sides = sum_tallies(
-        ["enterprise_key", "nic_code"],
-        kept_activities.selectExpr("enterprise_key", "nic_code", "1 AS extra_codes"),
-        rebuilt.selectExpr("enterprise_key", "explode(codes) AS nic_code", "1 AS missing_codes"),
-    )
-    one_sided = sides.where("extra_codes <> missing_codes").drop("nic_code")
     kept = kept_enterprises.select("enterprise_key", version.alias("kept_version"))
+    # Lists that are built before a shuffle would make every task sort its rows.
+    kept_lists = (
+        kept_activities.repartition("enterprise_key")
+        .groupBy("enterprise_key")
+        .agg(F.collect_list("nic_code").alias("kept_codes"))
+    )
+    kept_codes = F.coalesce("kept_codes", F.array())
     states = {"MISSING": "kept_version IS NULL", "OUTDATED": "kept_version <> version"}
     return (
-        rebuilt.join(kept, "enterprise_key", "left")
-        .join(sum_tallies(["enterprise_key"], one_sided), "enterprise_key", "left")
-        .withColumn("row_state", first_match(states, "CURRENT"))
-        .where("row_state <> 'CURRENT' OR extra_codes IS NOT NULL")
-        .select("enterprise_key", "row_state", "extra_codes", "missing_codes")
-        .fillna(0)
+        rebuilt.join(kept.hint("merge"), "enterprise_key", "left")
+        .join(kept_lists.hint("merge"), "enterprise_key", "left")
+        .select(
+            "enterprise_key",
+            first_match(states, "CURRENT").alias("row_state"),
+            F.array_size(F.array_except(kept_codes, "codes")).cast("bigint").alias("extra_codes"),
+            F.array_size(F.array_except("codes", kept_codes)).cast("bigint").alias("missing_codes"),
+        )
+        .where("row_state <> 'CURRENT' OR extra_codes + missing_codes > 0")
     )

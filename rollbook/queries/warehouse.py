@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import is_valid_name
 from rollbook.models import bronze, gold, silver
 from rollbook.models.star import PublishedStar
+from rollbook.operators.places import with_place
 from rollbook.operators.tallies import union_all
 from rollbook.plans import replay
 from rollbook.plans.refresh import (
@@ -207,7 +208,7 @@ def incremental_drift(
 ) -> DataFrame:
     """Where the incrementally kept silver tables differ from a full rebuild."""
     catalog = _replayed(spark, data_dir, boundaries, through=ACTIVITIES)
-    raw = read_raw(spark, data_dir)
+    raw = with_place(read_raw(spark, data_dir))
     return history.drift(raw, catalog.read(ENTERPRISES), catalog.read(ACTIVITIES))
 
 

@@ -4,6 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from rollbook.models import silver
+from rollbook.operators.leading import keep_first
 from rollbook.operators.places import mark, pick
 from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh
 from rollbook.queries import warehouse
@@ -95,3 +97,19 @@ def test_dropped_codes_are_counted_without_sorting_all_snapshots_together(spark,
     assert bag(snapshots, "delivery", "enterprise_name", "dropped_codes") == bag(
         [(1, "A", 0), (2, "A", 2), (3, "A", 2), (3, "B", 0)]
     )
+
+
+def test_the_rebuild_that_shows_drift_shuffles_no_superseded_record(spark, tmp_path, monkeypatch):
+    def counting_keep_first(rows, *rules):
+        shuffled.append(rows.count())
+        return keep_first(rows, *rules)
+
+    shuffled = []
+    monkeypatch.setattr(silver, "keep_first", counting_keep_first)
+    rows = [later(no, "A", activities=activities(str(no))) for no in range(6)]
+    rows.append(later(5, "A", activities=activities("9", "0")))
+    rows.append({**later(6, "LATE", activities=activities("7")), "ingested_at": NOON})
+    folder = write_tables(tmp_path, raw_records=rows)
+    drift = warehouse.incremental_drift(spark, folder, ["run 1", "run 2"])
+    assert bag(drift.drop("enterprise_key")) == bag([("CURRENT", 1, 0), ("MISSING", 0, 1)])
+    assert shuffled == [3]
