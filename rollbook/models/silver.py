@@ -65,10 +65,13 @@ _FIRST_OF_EACH_CODE = """
 def enterprises(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The latest bronze record of each enterprise that has a valid name, with its spelling.
 
-    The result is partitioned and sorted by key, which a merge into the stored table reuses.
+    Records that carry their ``PLACE`` compete by key and lineage alone, and the winners are picked
+    from their files, so no task has to sort addresses and activities.
     """
     newest_first = [F.desc(column) for column in (*RECENCY, "source_row_number")]
     winners = top_per_group(named_records(records), ["enterprise_key"], newest_first, 1)
+    if PLACE in records.columns:
+        winners = _identified(pick(records, mark(winners)))
     return winners.select(*ENTERPRISE_COLUMNS, bronze.SPELLING, *carry)
 
 

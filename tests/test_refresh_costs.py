@@ -113,3 +113,12 @@ def test_the_rebuild_that_shows_drift_shuffles_no_superseded_record(spark, tmp_p
     drift = warehouse.incremental_drift(spark, folder, ["run 1", "run 2"])
     assert bag(drift.drop("enterprise_key")) == bag([("CURRENT", 1, 0), ("MISSING", 0, 1)])
     assert shuffled == [3]
+
+
+def test_a_rebuild_neither_sorts_nor_shuffles_whole_bronze_rows(spark, catalog, staged):
+    rows = [later(no, name, pincode=str(no)) for no in range(3) for name in ("A", "B", "42")]
+    Refresh(catalog, full=True).run(frame(spark, "raw_records", rows * 2), through=ENTERPRISES)
+    plan = plans_that_wrote(staged, ENTERPRISES)
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    stored = bag(catalog.read(ENTERPRISES), "enterprise_name", "pincode")
+    assert stored == bag([("A", "000002"), ("B", "000002")])
