@@ -37,6 +37,8 @@ _MAX_PATCH_SHARE = 1 / 8
 # So many folders of similar size are written again as one; a table's own parts only while small.
 _GATHERED_AT = 6
 _SMALL_PART_BYTES = 128 * 1024 * 1024
+# Much of a model is hexadecimal keys, which this codec halves and Snappy leaves as they are.
+_COMPRESSION = "zstd"
 
 Parts = tuple[str, ...]
 
@@ -106,7 +108,7 @@ class Catalog:
     def stage(self, name: str, rows: DataFrame) -> Table:
         """Write rows where no reader sees them yet."""
         part = f"{self.folder.uri}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(part)
+        rows.write.parquet(part, compression=_COMPRESSION)
         return Table(rows.schema.toNullable(), (part,))
 
     def appended(self, name: str, staged: Table) -> Table:

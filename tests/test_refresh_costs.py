@@ -122,3 +122,8 @@ def test_a_rebuild_neither_sorts_nor_shuffles_whole_bronze_rows(spark, catalog,
     assert "Sort" not in plan and "hashpartitioning" not in plan
     stored = bag(catalog.read(ENTERPRISES), "enterprise_name", "pincode")
     assert stored == bag([("A", "000002"), ("B", "000002")])
+
+
+def test_hash_keys_are_stored_in_little_more_than_their_sixteen_bytes(spark, catalog):
+    catalog.replace("t", spark.range(20_000).selectExpr("md5(string(id)) AS key"))
+    assert catalog.folder.size("t") < 20_000 * 22
