@@ -133,16 +133,18 @@ class Refresh:
         last_seen = self._watermark(ACTIVITIES, "refresh_no")
         written = newer_than(self.catalog.read(ENTERPRISES), "refresh_no", last_seen)
         rows = silver.activities(written, ["silver_loaded_at", "refresh_no"])
+        if self._extends(ACTIVITIES) and written.isEmpty():
+            return
+        table = self.catalog.stage(ACTIVITIES, rows)
         if self._extends(ACTIVITIES):
-            if written.isEmpty():
-                return
             if self.exact:
-                stored = self.catalog.read(ACTIVITIES, placed=True)
-                kept = without_keys(stored, written.select("enterprise_key"))
-                rows = rows.unionByName(sync_columns(kept, rows.schema))
+                replaced = written.select("enterprise_key")
             else:
-                rows = merge_rows(self.catalog.read(ACTIVITIES), rows, MODEL_KEYS[ACTIVITIES])
-        self.catalog.replace(ACTIVITIES, rows)
+                replaced = table.read(self.catalog.spark).select(*MODEL_KEYS[ACTIVITIES])
+            others = without_keys(self.catalog.read(ACTIVITIES, placed=True), replaced)
+            kept = self.catalog.stage(ACTIVITIES, sync_columns(others, table.schema))
+            table = Table(table.schema, kept.parts + table.parts)
+        self.catalog.publish({ACTIVITIES: table})
 
     def rebuild_gold(self) -> None:
         """Replace the five gold tables together, so that readers never see a mixed star."""

@@ -184,7 +184,7 @@ def activities_incremental(
     owners = catalog.read(ENTERPRISES).selectExpr("enterprise_key", "refresh_no AS latest")
     return (
         catalog.read(ACTIVITIES)
-        .join(owners, "enterprise_key")
+        .join(owners.hint("merge"), "enterprise_key")
         .selectExpr(
             "activity_key",
             "enterprise_key",

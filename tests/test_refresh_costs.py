@@ -127,3 +127,9 @@ def test_a_rebuild_neither_sorts_nor_shuffles_whole_bronze_rows(spark, catalog,
 def test_hash_keys_are_stored_in_little_more_than_their_sixteen_bytes(spark, catalog):
     catalog.replace("t", spark.range(20_000).selectExpr("md5(string(id)) AS key"))
     assert catalog.folder.size("t") < 20_000 * 22
+
+
+def test_upserting_codes_shuffles_no_activity(spark, catalog, staged):
+    merged = merge_changed_codes(spark, catalog, exact=False)
+    assert merged == bag([("1", 1), ("2", 2), ("3", 1), ("4", 2)])
+    assert "hashpartitioning" not in plans_that_wrote(staged, ACTIVITIES)
