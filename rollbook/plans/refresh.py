@@ -246,14 +246,14 @@ def trial_models(raw: DataFrame) -> dict[str, DataFrame]:
 
 def model_sizes(models: Mapping[str, DataFrame], count_keys: bool = False) -> DataFrame:
     """Each model's ``row_count`` and, if asked, the number of its distinct keys."""
-    rows = union_all(
-        table.selectExpr(f"'{model}' AS model", *(MODEL_KEYS[model] if count_keys else ()))
-        for model, table in models.items()
-    )
-    if count_keys:
-        keys = rows.groupBy(*rows.columns).count()
-        tally = keys.selectExpr("model", "count AS row_count", "1 AS key_count")
-    else:
-        tally = rows.selectExpr("model", "1 AS row_count")
-    names = rows.sparkSession.tvf.explode(F.lit(list(models))).toDF("model")
-    return sum_tallies(["model"], tally, names)
+
+    def size(model: str, rows: DataFrame) -> DataFrame:
+        counts = ["count(*) AS row_count"]
+        if count_keys:
+            # Keys hardly repeat, so counting them before the shuffle would only fill memory.
+            keys = MODEL_KEYS[model]
+            rows = rows.repartition(*keys).groupBy(*keys).count()
+            counts = ["zeroifnull(sum(count)) AS row_count", "count(*) AS key_count"]
+        return rows.selectExpr(f"'{model}' AS model", *counts)
+
+    return union_all(size(model, rows) for model, rows in models.items())

@@ -7,7 +7,7 @@ import pytest
 from rollbook.models import silver
 from rollbook.operators.leading import keep_first
 from rollbook.operators.places import mark, pick
-from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh
+from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh, model_sizes
 from rollbook.queries import warehouse
 from tests.support import NOON, activities, bag, frame, plan_of, raw_row, write_tables
 
@@ -133,3 +133,10 @@ def test_upserting_codes_shuffles_no_activity(spark, catalog, staged):
     merged = merge_changed_codes(spark, catalog, exact=False)
     assert merged == bag([("1", 1), ("2", 2), ("3", 1), ("4", 2)])
     assert "hashpartitioning" not in plans_that_wrote(staged, ACTIVITIES)
+
+
+def test_keys_are_counted_only_after_their_shuffle(spark):
+    keys = spark.range(5).selectExpr("nullif(id div 2, 0) AS enterprise_key")
+    sizes = model_sizes({ENTERPRISES: keys}, count_keys=True)
+    assert "Aggregate" not in plan_of(sizes).rpartition("Exchange hashpartitioning")[2]
+    assert bag(sizes) == bag([(ENTERPRISES, 5, 3)])
