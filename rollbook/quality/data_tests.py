@@ -88,7 +88,7 @@ def run_tests(
 ) -> DataFrame:
     """One row per declared test with its number of ``failures`` and status pass, warn or fail.
 
-    The tested values of all columns are counted together, so the suite costs one shuffle and no
+    The tested values of all columns are counted together, so they cost one shuffle and no
     failure keeps another test from running.
     """
     rules = [(model, rule) for model, required in suite.items() for rule in required]
@@ -104,9 +104,8 @@ def run_tests(
         for test in rule.tests()
     ]
     scanned = dict.fromkeys([*suite, *(rule.parent for _, rule in rules if rule.parent)])
-    values = sum_tallies(
-        ["rule_no", "value"], *(_tested_values(name, models[name], rules) for name in scanned)
-    )
+    tested = (part for name in scanned for part in _tested_values(name, models[name], rules))
+    values = sum_tallies(["rule_no", "value"], *tested)
     failures = (
         values.groupBy("rule_no")
         .agg(*(F.expr(f"sum({failing}) AS `{test}`") for test, failing in _FAILURES.items()))
@@ -126,18 +125,29 @@ def has_failed(report: DataFrame) -> bool:
     return not report.where("status = 'fail'").isEmpty()
 
 
-def _tested_values(name: str, rows: DataFrame, rules: Sequence[tuple[str, Required]]) -> DataFrame:
-    """What one scan of a model contributes: its keys, its nulls, and what its children refer to."""
-    entries = []
+def _tested_values(
+    name: str, rows: DataFrame, rules: Sequence[tuple[str, Required]]
+) -> Iterator[DataFrame]:
+    """What a model contributes: its keys, what its children refer to, and its numbers of nulls.
+
+    Only keys become a row per value. The nulls of other columns are counted as they are read.
+    """
+    keys, nulls = [], {}
     for no, (model, rule) in enumerate(rules):
         if model == name and (rule.unique or rule.parent):
-            entries.append(f"{no}, string({rule.column}), 1, 0")
+            keys.append(f"{no}, string({rule.column}), 1, 0")
         elif model == name:
             # A column that cannot be null, such as a row number, need not even be computed.
-            is_null = f"{rule.column} IS NULL" if rows.schema[rule.column].nullable else "false"
-            entries.append(f"{no}, string(NULL), int({is_null}), 0")
+            nulls[no] = f"{rule.column} IS NULL" if rows.schema[rule.column].nullable else "false"
         if rule.parent == name:
-            entries.append(f"{no}, string({rule.column}), 0, 1")
+            keys.append(f"{no}, string({rule.column}), 0, 1")
+    if keys:
+        yield _stacked(rows, keys)
+    if nulls:
+        counts = rows.selectExpr(*(f"count_if({test}) AS nulls_{no}" for no, test in nulls.items()))
+        yield _stacked(counts, [f"{no}, string(NULL), nulls_{no}, 0" for no in nulls])
+
+
+def _stacked(rows: DataFrame, entries: Sequence[str]) -> DataFrame:
     stacked = f"stack({len(entries)}, {', '.join(entries)})"
-    values = rows.selectExpr(f"{stacked} AS (rule_no, value, uses, uses_in_parent)")
-    return values.where("uses + uses_in_parent > 0")
+    return rows.selectExpr(f"{stacked} AS (rule_no, value, uses, uses_in_parent)")

@@ -8,6 +8,7 @@ from rollbook.models import silver
 from rollbook.operators.leading import keep_first
 from rollbook.operators.places import mark, pick
 from rollbook.plans.refresh import ACTIVITIES, ENTERPRISES, Refresh, model_sizes
+from rollbook.quality.data_tests import Required, run_tests
 from rollbook.queries import warehouse
 from tests.support import NOON, activities, bag, frame, plan_of, raw_row, write_tables
 
@@ -140,3 +141,10 @@ def test_keys_are_counted_only_after_their_shuffle(spark):
     sizes = model_sizes({ENTERPRISES: keys}, count_keys=True)
     assert "Aggregate" not in plan_of(sizes).rpartition("Exchange hashpartitioning")[2]
     assert bag(sizes) == bag([(ENTERPRISES, 5, 3)])
+
+
+def test_nulls_are_counted_without_a_row_for_every_value(spark):
+    rows = spark.range(6).selectExpr("id", "nullif(id % 2, 0) AS odd")
+    report = run_tests({"t": rows}, {"t": [Required("id"), Required("odd")]})
+    assert "Aggregate" in plan_of(report).rpartition("Generate")[2]
+    assert bag(report, "column_name", "failures") == bag([("id", 0), ("odd", 3)])
